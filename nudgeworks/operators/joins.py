@@ -1,0 +1,15 @@
+"""Joining many rows to one, when a single key may hold a large part of the many."""
+
+from pyspark.sql import DataFrame
+
+from nudgeworks.session import checkpointed
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to an aggregated ``table`` that has one row per ``key``.
+
+    Adaptive execution splits a hot key's side of a join only if both sides come straight from a shuffle,
+    which a side aggregated on the join key does not. Checkpointing that side makes it so, and Spark still
+    broadcasts it instead when it turns out to be small.
+    """
+    return rows.join(checkpointed(table), key, how)
