@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.operators import registry
 from nudgeworks.operators.joins import look_up
-from nudgeworks.session import cached
+from nudgeworks.session import checkpointed
 from nudgeworks.sources.keyed_table import KeyedTable
 from nudgeworks.sources.tables import REGISTRY_LOG
 from nudgeworks.streaming.running import run_stream
@@ -22,11 +22,11 @@ def follow_approvals(spark: SparkSession, source: str, output: str, checkpoint:
     entries = KeyedTable(spark, f"{output}/entries", _ENTRIES, registry.ENTRY_KEY)
     groups = KeyedTable(spark, f"{output}/groups", _GROUPS, ["model_group"])
 
-    def update(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            entries.upsert(changed)
-            affected = look_up(entries.read(), changed.select("model_group").distinct(), "model_group", "left_semi")
-            groups.upsert(registry.approval_summary(affected))
+    def update(batch: DataFrame, _: int) -> None:
+        changed = checkpointed(batch)
+        entries.upsert(changed)
+        affected = look_up(entries.read(), changed.select("model_group").distinct(), "model_group", "left_semi")
+        groups.upsert(registry.approval_summary(affected))
 
     latest = registry.current_entries(REGISTRY_LOG.stream(spark, source))
     run_stream(spark, latest.writeStream.outputMode("update").foreachBatch(update), checkpoint, every)
