@@ -117,8 +117,8 @@ def map_radial_features(
     rows = finite_features(INDICATOR_ROWS.read(spark, source), "row_id")
     file = f"{mapping}/landmarks.json"
     if not storage.exists(spark, file):
-        drawn = rows.selectExpr("features", f"{draw(['row_id'], seed, 'landmarks')} AS draw")
-        vectors = feature_maps.draw_landmarks(drawn, rows.count(), n_landmarks, len(INDICATORS))
+        drawn = rows.selectExpr("features", "0 AS code", f"{draw(['row_id'], seed, 'landmarks')} AS draw")
+        (vectors,) = feature_maps.draw_landmarks(drawn, [rows.count()], n_landmarks, len(INDICATORS))
         projection = Landmarks.spanning(Kernel("rbf", gamma), vectors).projection
         storage.write_json(spark, file, {"gamma": gamma, "vectors": vectors.tolist(), "projection": projection.tolist()})
     saved = storage.read_json(spark, file)

@@ -1,4 +1,4 @@
-"""Kernels, and finite feature spaces in which a linear trainer can fit them."""
+"""Kernels, and the finite features that stand in for them."""
 
 import math
 from collections import Counter
@@ -26,13 +26,14 @@ class Kernel:
         """The kernel's value for each row of ``x`` and each of ``vectors``."""
         if self.name == "linear":
             return x @ vectors.T
-        products = x @ (self.gamma * vectors).T
         if self.name == "poly":
+            products = x @ (self.gamma * vectors).T
             return math.prod([products] * self.degree, start=np.ones_like(products))
-        products *= 2
-        products -= self.gamma * np.square(x).sum(axis=1)[:, None]
-        products -= self.gamma * np.square(vectors).sum(axis=1)
-        return np.exp(products, out=products)
+        # Two extra columns let one product give 2·x·z - ‖x‖² - ‖z‖².
+        left = np.column_stack([x, np.square(x).sum(axis=1), np.ones(len(x))])
+        right = np.column_stack([2 * vectors, -np.ones(len(vectors)), -np.square(vectors).sum(axis=1)])
+        exponents = left @ (self.gamma * right).T
+        return np.exp(exponents, out=exponents)
 
 
 def monomial_terms(width: int, degree: int) -> list[tuple[tuple[int, ...], int]]:
@@ -43,45 +44,6 @@ def monomial_terms(width: int, degree: int) -> list[tuple[tuple[int, ...], int]]
     ]
 
 
-class Unchanged:
-    """The feature space of the linear kernel: the indicators themselves."""
-
-    def __call__(self, x: np.ndarray) -> np.ndarray:
-        return x
-
-    def expansion(self, kernel: Kernel, weights: np.ndarray) -> tuple[None, np.ndarray]:
-        """Linear weights need no support vectors."""
-        return None, weights
-
-
-class Monomials:
-    """Features whose dot products are exactly (x·z)^degree. Gamma only rescales them, so it is left out."""
-
-    def __init__(self, width: int, degree: int):
-        terms = monomial_terms(width, degree)
-        self._degree = degree
-        self._powers = np.array([np.bincount(positions, minlength=width) for positions, _ in terms], dtype=float)
-        self._factors = np.sqrt([count for _, count in terms])
-
-    def __call__(self, x: np.ndarray) -> np.ndarray:
-        columns = terms = np.ascontiguousarray(x.T)
-        for done in range(1, self._degree):
-            tails = (math.comb(len(columns) - first + done - 1, done) for first in range(len(columns)))
-            terms = np.concatenate([column * terms[-tail:] for column, tail in zip(columns, tails)])
-        return (terms * self._factors[:, None]).T
-
-    def stretch(self, kernel: Kernel) -> float:
-        """The kernel's value divided by the dot product of these features."""
-        return kernel.gamma**kernel.degree
-
-    def expansion(self, kernel: Kernel, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Support vectors and coefficients that give the same margins as ``weights``.
-
-        The terms' own exponents serve as the vectors, because their features span the whole space.
-        """
-        return self._powers, np.linalg.solve(self(self._powers).T, weights.T).T / self.stretch(kernel)
-
-
 @dataclass(frozen=True, eq=False)
 class Landmarks:
     """Features whose dot products approximate a kernel (the Nyström method; Williams and Seeger, 2001)."""
@@ -99,14 +61,3 @@ class Landmarks:
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         return self.kernel.between(x, self.vectors) @ self.projection
-
-    def stretch(self, kernel: Kernel) -> float:
-        """The kernel's value divided by the dot product of these features."""
-        return 1.0
-
-    def expansion(self, kernel: Kernel, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Support vectors and coefficients that give the same margins as ``weights``."""
-        return self.vectors, weights @ self.projection.T
-
-
-FeatureSpace = Unchanged | Monomials | Landmarks

@@ -23,6 +23,14 @@ def winner(votes: np.ndarray) -> np.ndarray:
     return votes.argmax(axis=-1).astype(np.int32)
 
 
+def shared_vectors(listed: np.ndarray, coefs: np.ndarray, per_pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the pairs' support vectors end to end, the distinct ones and every pair's weight for each."""
+    vectors, places = np.unique(listed, axis=0, return_inverse=True)
+    weights = np.zeros((len(per_pair), len(vectors)))
+    np.add.at(weights, (np.repeat(np.arange(len(per_pair)), per_pair), places.ravel()), coefs)
+    return vectors, weights
+
+
 @dataclass(frozen=True, eq=False)
 class PairwiseClassifier:
     """A one-against-one margin classifier.

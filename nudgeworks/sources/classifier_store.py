@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nudgeworks.domain import INDICATORS, N_CODES
 from nudgeworks.functions.arrow import from_matrix, from_ragged, to_matrix, to_ragged, to_vector
 from nudgeworks.models.kernels import Kernel
-from nudgeworks.models.pairwise import PairwiseClassifier
+from nudgeworks.models.pairwise import PairwiseClassifier, shared_vectors
 from nudgeworks.session import checkpointed
 from nudgeworks.sources import storage
 
@@ -57,14 +57,14 @@ def save_classifier(spark: SparkSession, classifier: PairwiseClassifier, locatio
     if classifier.vectors is None:
         columns["weights"] = from_matrix(classifier.weights)
     else:
-        vectors = from_matrix(np.tile(classifier.vectors, (n_pairs, 1)))
+        used = classifier.weights != 0
         columns |= {
             "model_name": [kernel.name] * n_pairs,
             "kernel": [kernel.name] * n_pairs,
             "poly_degree": np.full(n_pairs, kernel.degree, np.int32),
             "gamma": np.full(n_pairs, kernel.gamma),
-            "vectors": from_ragged(vectors, np.full(n_pairs, len(classifier.vectors))),
-            "coefs": from_matrix(classifier.weights),
+            "vectors": from_ragged(from_matrix(classifier.vectors[used.nonzero()[1]]), used.sum(axis=1)),
+            "coefs": from_ragged(classifier.weights[used], used.sum(axis=1)),
         }
     columns["intercept"] = classifier.intercepts
     if classifier.sigmoids is not None:
@@ -178,7 +178,4 @@ def _kernel_expansion(table: pa.Table, width: int) -> tuple[Kernel, np.ndarray,
     _require((_lengths(vector_lists) == _lengths(coefs)).all(), "every support vector must have one coefficient")
     _require((_lengths(vector_lists.flatten()) == width).all(), f"every support vector must have {width} values")
     listed, per_pair = to_ragged(vector_lists, width)
-    vectors, places = np.unique(listed, axis=0, return_inverse=True)
-    weights = np.zeros((table.num_rows, len(vectors)))
-    np.add.at(weights, (np.repeat(np.arange(table.num_rows), per_pair), places.ravel()), to_vector(coefs.flatten()))
-    return kernel, vectors, weights
+    return kernel, *shared_vectors(listed, to_vector(coefs.flatten()), per_pair)

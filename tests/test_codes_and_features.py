@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from nudgeworks.jobs.prepare import map_radial_features
-from nudgeworks.models.kernels import Kernel, Monomials
+from nudgeworks.models.kernels import Kernel
 from nudgeworks.operators import examples
 from nudgeworks.operators.feature_maps import polynomial_features
 from nudgeworks.plans import preparation, shared_sql
+from nudgeworks.training.spaces import Monomials
 from tests.brute_force import radial_kernel
 from tests.support import column, in_duckdb, table_of, write_table
 
@@ -32,16 +33,16 @@ def test_polynomial_features_give_the_kernel(spark, degree):
     rows = spark.createDataFrame(x.tolist())
     features = column(rows.select(polynomial_features(rows.columns, degree, 0.3).alias("f")).toArrow(), "f")
     np.testing.assert_allclose(features @ features.T, (0.3 * x @ x.T) ** degree, atol=1e-10)
-    np.testing.assert_allclose(Monomials(11, degree)(x) * 0.3 ** (degree / 2), features)
+    np.testing.assert_allclose(Monomials(11, degree).features(x) * 0.3 ** (degree / 2), features)
 
 
 @pytest.mark.parametrize("degree", [1, 2, 4])
 def test_monomial_weights_become_support_vectors_with_the_same_margins(degree):
     random, space, kernel = np.random.default_rng(0), Monomials(11, degree), Kernel("poly", 0.05, degree)
     x = random.normal(size=(9, 11))
-    weights = random.normal(size=(3, space(x).shape[1]))
-    vectors, coefs = space.expansion(kernel, weights)
-    np.testing.assert_allclose(kernel.between(x, vectors) @ coefs.T, space(x) @ weights.T, rtol=1e-7)
+    solution = random.normal(size=(1, space.features(x).shape[1] + 1))
+    stored = space.classifier(kernel, np.array([[0, 1]]), solution)
+    np.testing.assert_allclose(stored.margins(x), space.features(x) @ solution[:, :-1].T + solution[:, -1], rtol=1e-7)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
