@@ -4,6 +4,7 @@
 INDICATORS = tuple(f"i{number}" for number in range(1, 12))
 INTERVENTIONS = ("Peer-Work", "Reflection", "Additional-Resources", "Reminders")
 LABEL_COLUMNS = ("peer_work", "reflection", "additional_resources", "reminders")
+EXPORT_COLUMNS = (*INDICATORS, *INTERVENTIONS)
 N_CODES = 2 ** len(INTERVENTIONS)
 
 # The columns of the housing regression.

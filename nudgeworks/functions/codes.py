@@ -12,7 +12,7 @@ from nudgeworks.functions import sql
 
 def are_binary(labels: Sequence[str] = LABEL_COLUMNS) -> str:
     """True if every label is 0 or 1; otherwise false or null."""
-    return "(" + " AND ".join(f"{label} IN (0, 1)" for label in labels) + ")"
+    return f"(({' | '.join(labels)}) IN (0, 1))"
 
 
 def label_problem(labels: Sequence[str] = LABEL_COLUMNS) -> str:
@@ -22,15 +22,14 @@ def label_problem(labels: Sequence[str] = LABEL_COLUMNS) -> str:
 
 
 def pack_labels(labels: Sequence[str] = LABEL_COLUMNS) -> str:
-    """The class code of integer labels, null unless all are 0 or 1."""
-    value = " + ".join(f"shiftleft({label}, {bit})" for bit, label in enumerate(reversed(labels)))
-    return f"IF({are_binary(labels)}, int({value}), NULL)"
+    """The class code of integer labels. It means something only where ``are_binary`` holds."""
+    return "(" + " | ".join(f"shiftleft({label}, {bit})" for bit, label in enumerate(reversed(labels))) + ")"
 
 
 def pack_label_cells(cells: str) -> str:
-    """The class code of an array of up to 31 text labels, null unless each is exactly 0 or 1."""
-    binary = f"forall({cells}, label -> label IN ('0', '1'))"
-    return f"IF({binary}, int(conv(array_join({cells}, ''), 2, 10)), NULL)"
+    """The class code of an array of up to 31 text labels; null unless each, trimmed, is exactly 0 or 1."""
+    bit = "CASE trim(label) WHEN '0' THEN 0 WHEN '1' THEN 1 END"
+    return f"aggregate({cells}, 0, (code, label) -> 2 * code + {bit})"
 
 
 def label_bit(code: str, place: int, n_labels: int = len(INTERVENTIONS)) -> str:

@@ -6,8 +6,6 @@ the end of the line. Any other quote is plain text. Spark's own CSV reader repai
 accepts numbers such as ``2d``, whereas these jobs have to report both.
 """
 
-from collections.abc import Sequence
-
 from nudgeworks.functions import sql
 
 # The spellings of a missing cell.
@@ -17,7 +15,8 @@ MISSING_CELLS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
 CELL_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 NUMBER_PATTERN = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 _NUMBER = rf"\A{NUMBER_PATTERN}\z"
-_INTEGER = r"\A[+-]?+[0-9]++\z"
+_SHORT_DECIMAL = r"\A-?+[0-9]{1,18}+(?:\.[0-9]++)?+\z"
+_INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 
 
 def is_csv_path(path: str) -> str:
@@ -56,22 +55,27 @@ def values(row: str) -> str:
     return f"transform({row}, cell -> {value('cell')})"
 
 
-def is_number(cell: str) -> str:
-    """Whether a cell is a finite number in decimal or exponent notation."""
-    return f"({cell} RLIKE r'{_NUMBER}' AND {sql.is_finite(f'try_cast({cell} AS double)')})"
+def kind(cell: str) -> str:
+    """``i`` for a 64-bit integer, ``n`` for any other finite number, ``m`` if missing, and ``t`` for text."""
+    return f"""CASE
+        WHEN {cell} RLIKE r'{_SHORT_DECIMAL}' THEN IF(contains({cell}, '.'), 'n', 'i')
+        WHEN {value(cell)} IS NULL THEN 'm'
+        WHEN {cell} RLIKE r'{_INTEGER}' AND try_cast({cell} AS bigint) IS NOT NULL THEN 'i'
+        WHEN {cell} RLIKE r'{_NUMBER}' AND {sql.is_finite(f'try_cast({cell} AS double)')} THEN 'n'
+        ELSE 't'
+    END"""
 
 
-def is_integer(cell: str) -> str:
-    """Whether a trimmed cell is just digits with an optional sign, and fits 64 bits."""
-    return f"({cell} RLIKE r'{_INTEGER}' AND try_cast({cell} AS bigint) IS NOT NULL)"
+def numbers(row: str) -> str:
+    """An array of cells as doubles: null for a cell that is missing or text, infinite for one out of range."""
+    return f"transform({row}, cell -> IF(cell RLIKE r'{_NUMBER}', double(cell), NULL))"
 
 
-def numbers(row: str) -> str:
-    """An array of cells as doubles, with null for each cell that is missing or text."""
-    parsed = f"transform({row}, cell -> IF(cell RLIKE r'{_NUMBER}', double(cell), NULL))"
-    return f"transform({parsed}, number -> IF({sql.is_finite('number')}, number, NULL))"
+def places_of(names: str, header: str = "header") -> str:
+    """For an array of names, each one's position from 0 (the first, if repeated), or -1 if the header lacks it."""
+    return f"transform({names}, name -> int(array_position({header}, name)) - 1)"
 
 
-def cells_named(names: Sequence[str], row: str = "cells", header: str = "header") -> str:
-    """The cells under the given header names, with null where a column or a cell is absent."""
-    return sql.array(f"get({row}, int(array_position({header}, {sql.text(name)})) - 1)" for name in names)
+def cells_at(places: str, row: str = "cells") -> str:
+    """The cells at an array of positions, with null where there is none."""
+    return f"transform({places}, place -> get({row}, place))"

@@ -17,7 +17,7 @@ def dense(layer: Layer, inputs: Sequence[str]) -> list[str]:
 
 def sigmoid(value: str) -> str:
     """The logistic function."""
-    return f"(1 / (1 + exp(-{value})))"
+    return f"pow(1 + exp(-{value}), -1)"
 
 
 def log_sum_exp(logits: str, n_classes: int) -> str:

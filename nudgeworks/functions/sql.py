@@ -20,18 +20,19 @@ def array(items: Iterable[str]) -> str:
 
 def is_finite(*values: str) -> str:
     """True if no value is null, NaN or infinite; otherwise false or null."""
-    return "(" + " AND ".join(f"abs({value}) < double('inf')" for value in values) + ")"
+    # Only a finite number times zero is zero. One sum compiles to far less code than a test per value.
+    return "(" + " + ".join(f"{value} * 0" for value in values) + " = 0)"
 
 
-def is_finite_vector(vector: str, width: int) -> str:
-    """Whether an array holds exactly ``width`` finite values. Never null."""
-    items = (f"get({vector}, {place})" for place in range(width))
-    return f"((size({vector}) = {width} AND {is_finite(*items)}) IS TRUE)"
+def all_finite(items: str) -> str:
+    """``is_finite`` for the items of an array, which must not be empty."""
+    # A null item makes the search null, and NaN sorts above infinity.
+    return f"(NOT array_contains({items}, float('-inf')) AND array_max({items}) < float('inf'))"
 
 
-def has_null(items: str) -> str:
-    """Whether an array holds a null."""
-    return f"exists({items}, item -> item IS NULL)"
+def is_finite_vector(vector: str, width: int) -> str:
+    """Whether an array holds exactly ``width`` finite values. Never null."""
+    return f"((size({vector}) = {width} AND {all_finite(vector)}) IS TRUE)"
 
 
 def share(part: str, whole: str) -> str:

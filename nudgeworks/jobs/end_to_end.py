@@ -107,7 +107,9 @@ class _Run:
         classifiers.train_classifier(self.spark, self.at("train"), self.at("model"), probability=False)
 
     def evaluate(self) -> tuple[int, float | None]:
-        scores = evaluate.evaluate_classifier(self.spark, self.at("model"), self.at("test"), self.at("evaluation")).first()
+        scores = evaluate.evaluate_classifier(
+            self.spark, self.at("model"), self.at("test"), self.at("evaluation")
+        ).first()
         return scores.n_correct, scores.accuracy
 
     def report_json(self) -> str:
@@ -115,9 +117,13 @@ class _Run:
 
     def register(self, registry_log: str | None, status: str, accuracy: float | None) -> tuple[int, str]:
         table = release.registry_table(self.spark, f"{self.output}/registry")
-        versions = table.read().selectExpr("model_group", "model_version", f"is_new AND run_id = {self.run_id} AS is_own")
+        versions = table.read().selectExpr(
+            "model_group", "model_version", f"is_new AND run_id = {self.run_id} AS is_own"
+        )
         if registry_log:
-            versions = versions.union(REGISTRY_LOG.read(self.spark, registry_log).selectExpr(*registry.ENTRY_KEY, "false"))
+            versions = versions.union(
+                REGISTRY_LOG.read(self.spark, registry_log).selectExpr(*registry.ENTRY_KEY, "false")
+            )
         own_or_next = "coalesce(max(IF(is_own, model_version, NULL)), max(model_version) + 1, 1)"
         version = versions.where(F.col("model_group") == self.model_group).selectExpr(own_or_next).first()[0]
 

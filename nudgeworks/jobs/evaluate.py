@@ -32,8 +32,12 @@ def evaluate_classifier(
     """Measure how often a stored classifier gets all interventions right, and write the report."""
     with read_examples(spark, test, layout, n_indicators) as examples:
         classifier = load_classifier(spark, model, version, examples.width)
-        judged = examples.rows.select("code", scoring.predicted_code(classifier, "IF(problem IS NULL, features, NULL)"))
-        n_all, n_rows, n_correct = judged.selectExpr("count(*)", "count(predicted)", "count_if(predicted = code)").first()
+        judged = examples.rows.select(
+            "code", scoring.predicted_code(classifier, f"IF({examples.is_usable}, features, NULL)")
+        )
+        n_all, n_rows, n_correct = judged.selectExpr(
+            "count(*)", "count(predicted)", "count_if(predicted = code)"
+        ).first()
     accuracy = n_correct / n_rows if n_rows else None
     content = metric_report("accuracy", accuracy)
     storage.write_json(spark, f"{report}/{REPORT_FILE}", content)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from nudgeworks.domain import HOUSING_COLUMNS, HOUSING_FEATURES, HOUSING_TARGET, INDICATORS, N_CODES
 from nudgeworks.functions import csv_text, sql
 from nudgeworks.operators import csv_records
-from nudgeworks.operators.examples import checked_examples
+from nudgeworks.operators.examples import IS_USABLE, checked_examples
 from nudgeworks.operators.sequences import sample_problem
-from nudgeworks.session import cached, spread
+from nudgeworks.session import cached
 from nudgeworks.sources import storage
-from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
+from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles, read_lines
 from nudgeworks.sources.tables import HOUSING_BLOCKS, INDICATOR_ROWS, SEQUENCE_SAMPLES
 
 LAYOUTS = ("first", "last", "names")
 
-# The housing columns as CSV files head them.
+# The housing columns as CSV files head them. The table's own names are accepted too.
 HOUSING_HEADER = (
     "longitude",
     "latitude",
@@ -35,19 +35,23 @@ HOUSING_HEADER = (
 
 @dataclass(frozen=True)
 class Checked:
-    """Rows with a ``problem`` column that is null for the usable ones, and the ``key`` that tells them apart."""
+    """Rows with a ``problem`` column that is null for the usable ones, and the ``key`` that tells them apart.
+
+    ``is_usable`` may state the same condition directly on the input columns, which is cheaper to test.
+    """
 
     rows: DataFrame
     key: tuple[str, ...]
+    is_usable: str = field(default="problem IS NULL", kw_only=True)
 
     @property
     def usable(self) -> DataFrame:
         """The rows without a problem."""
-        return self.rows.where("problem IS NULL").drop("problem")
+        return self.rows.where(self.is_usable).drop("problem")
 
     def quarantine(self, location: str) -> None:
-        """Write the other rows, with their problems, in place of an earlier quarantine."""
-        storage.write_table(self.rows.where("problem IS NOT NULL"), location)
+        """Write the other rows as they came in, with their problems, in place of an earlier quarantine."""
+        storage.write_table(self.rows.where(f"({self.is_usable}) IS NOT TRUE").drop("features", "code"), location)
 
 
 @dataclass(frozen=True)
@@ -57,9 +61,9 @@ class Examples(Checked):
     width: int
 
 
-def require_files(lines: DataFrame, location: str) -> None:
+def require_files(files: CsvFiles, location: str) -> None:
     """Fail if a scan took no file at all."""
-    if lines.where("header IS NOT NULL").isEmpty():
+    if files.headers().isEmpty():
         raise ValueError(f"There is no file to read in {location}")
 
 
@@ -76,10 +80,12 @@ def read_examples(
     if layout not in LAYOUTS:
         raise ValueError(f"Unknown layout {layout!r}; expected one of {', '.join(LAYOUTS)}")
     if storage.is_table(location):
-        yield Examples(checked_examples(INDICATOR_ROWS.read(spark, location)), ("row_id",), len(INDICATORS))
+        rows = checked_examples(INDICATOR_ROWS.read(spark, location))
+        yield Examples(rows, ("row_id",), len(INDICATORS), is_usable=IS_USABLE)
         return
 
-    lines = read_lines(spark, location, csv_only=layout != "first")
+    files = CsvFiles.at(spark, location, csv_only=layout != "first")
+    lines = files.lines()
     if layout == "first":
         parsed = csv_records.examples_from_first(lines, width)
     elif layout == "last":
@@ -90,7 +96,7 @@ def read_examples(
         widths = parsed.groupBy(F.expr("IF(problem IS NULL, size(features), NULL) AS width")).count()
         commonest = widths.orderBy(F.isnull("width"), F.desc("count"), "width").first()
         if commonest is None:
-            require_files(lines, location)
+            require_files(files, location)
         elif commonest.width:
             width = commonest.width
         misfit = f"IF(size(features) <> {width} OR code >= {N_CODES}, 'wrong_width', NULL)"
@@ -107,12 +113,12 @@ def read_housing(spark: SparkSession, location: str, channel: str) -> Checked:
         rows = HOUSING_BLOCKS.read(spark, location).where(f"channel = {sql.text(channel)}")
         return Checked(rows.selectExpr("*", f"{problem} AS problem"), ("block_id",))
 
-    either_name = f"zip_with({csv_text.cells_named(HOUSING_HEADER)}, {csv_text.cells_named(HOUSING_COLUMNS)}, (a, b) -> coalesce(a, b))"
-    parsed = csv_records.data_lines(read_lines(spark, location)).selectExpr(
-        "*", sql.computed_once(numbers=csv_text.numbers(either_name))
-    )
+    lines = csv_records.data_lines(read_lines(spark, location, names=HOUSING_HEADER + HOUSING_COLUMNS))
+    n_columns = len(HOUSING_COLUMNS)
+    either_name = sql.array(f"greatest(places[{place}], places[{place + n_columns}])" for place in range(n_columns))
+    parsed = lines.selectExpr("*", sql.computed_once(numbers=csv_text.numbers(csv_text.cells_at(either_name))))
     columns = (f"numbers[{place}] AS {name}" for place, name in enumerate(HOUSING_COLUMNS))
-    rows = parsed.selectExpr(*LINE_KEY, "line", *columns, f"IF(cells IS NULL, 'malformed', {problem}) AS problem")
+    rows = parsed.selectExpr(*LINE_KEY, "line", *columns, f"IF(is_malformed, 'malformed', {problem}) AS problem")
     return Checked(rows, LINE_KEY)
 
 
@@ -120,9 +126,3 @@ def read_samples(spark: SparkSession, location: str, channel: str, width: int, n
     """One channel of a table of sequence samples."""
     rows = SEQUENCE_SAMPLES.read(spark, location).where(f"channel = {sql.text(channel)}")
     return Checked(rows.selectExpr("*", f"{sample_problem(width, n_classes)} AS problem"), ("sample_id",))
-
-
-def spread_usable(checked: Checked, *columns: str) -> DataFrame:
-    """The key and ``columns`` of the usable rows, on all cores. Rows from files already are."""
-    usable = checked.usable.selectExpr(*checked.key, *columns)
-    return usable if checked.key == LINE_KEY else spread(usable, *checked.key)

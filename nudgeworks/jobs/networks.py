@@ -17,12 +17,12 @@ from nudgeworks.domain import (
     STEP_WIDTH,
 )
 from nudgeworks.functions import sql
-from nudgeworks.jobs.inputs import read_housing, read_samples, spread_usable
+from nudgeworks.jobs.inputs import read_housing, read_samples
 from nudgeworks.models.network import Network
 from nudgeworks.models.regression import Scaling
 from nudgeworks.operators import scoring, sequences
 from nudgeworks.operators.splits import draw
-from nudgeworks.session import cached, small_frame, spread
+from nudgeworks.session import small_frame, spread
 from nudgeworks.sources import network_store, storage
 from nudgeworks.sources.tables import HOUSING_BLOCKS, SEQUENCE_SAMPLES
 from nudgeworks.training import lstm, regression
@@ -46,7 +46,9 @@ def train_housing(
     ``train`` and ``test`` are CSV files or folders, or housing tables, of which that channel is read.
     """
     folder = _next_version_folder(spark, model)
-    inputs = {channel: read_housing(spark, location, channel) for channel, location in (("train", train), ("test", test))}
+    inputs = {
+        channel: read_housing(spark, location, channel) for channel, location in (("train", train), ("test", test))
+    }
     usable = {}
     for channel, checked in inputs.items():
         checked.quarantine(f"{folder}/quarantine/{channel}")
@@ -117,7 +119,7 @@ def train_lstm(
     train_samples.quarantine(f"{model}/quarantine/train")
     test_samples.quarantine(f"{model}/quarantine/test")
 
-    held_out = spread_usable(test_samples, "x", "y")
+    held_out = spread(test_samples.usable, "sample_id")
     recipe = lstm.Recipe(epochs, batch_size, learning_rate, hidden_size, n_layers)
     classifier, curve = lstm.fit_in_batches(train_samples.usable, held_out, recipe, train)
     _save_curve(spark, lstm.CURVE, curve, model)
@@ -142,8 +144,10 @@ def finetune_lstm(
 
 def train_softmax(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Fit and save a logistic regression on sequence summaries, and return every sample's probabilities."""
-    with cached(sequences.summary_vectors(_sample_channels(spark, source), "sample_id", "channel", "y")) as samples:
-        network = fit_softmax(samples.where("channel = 'train'"), SEQUENCE_CLASSES, source)
+    samples = sequences.summary_vectors(
+        spread(_sample_channels(spark, source), "sample_id"), "sample_id", "channel", "y"
+    )
+    network = fit_softmax(samples.where("channel = 'train'"), sequences.SUMMARY_WIDTH, SEQUENCE_CLASSES, source)
     network_store.save_networks(spark, {network_store.SOFTMAX: network}, model)
     predictions = scoring.with_softmax_classes(samples, network)
     return predictions.selectExpr("sample_id", "channel", "int(y) AS actual", "probabilities", "predicted")

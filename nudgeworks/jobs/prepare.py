@@ -5,8 +5,8 @@ import logging
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from nudgeworks.domain import INDICATORS, INTERVENTIONS, SEED, SEQUENCE_STEPS, TRAIN_FRACTION
-from nudgeworks.functions import csv_text
+from nudgeworks.domain import EXPORT_COLUMNS, INDICATORS, INTERVENTIONS, SEED, SEQUENCE_STEPS, TRAIN_FRACTION
+from nudgeworks.functions import csv_text, sql
 from nudgeworks.jobs.inputs import Checked, require_files
 from nudgeworks.models.kernels import Kernel, Landmarks
 from nudgeworks.operators import csv_records, feature_maps, profiling, sequences
@@ -15,7 +15,7 @@ from nudgeworks.operators.splits import draw, exact_split
 from nudgeworks.session import cached, spread
 from nudgeworks.sources import storage
 from nudgeworks.sources.csv_folders import read_indicator_csv, write_csv_folder, write_indicator_csv
-from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
+from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles, read_lines
 from nudgeworks.sources.tables import ACTIVITY_STEPS, INDICATOR_ROWS
 
 log = logging.getLogger(__name__)
@@ -37,19 +37,31 @@ def preprocess(
     """
     quarantine = quarantine or f"{train.rstrip('/')}-quarantine"
     storage.require_apart(spark, [source], [train, test, quarantine])
-    with cached(csv_records.with_cells(read_lines(spark, source))) as lines:
-        columns = csv_records.union_columns(lines)
-        if not columns:
-            require_files(lines, source)
-        split = exact_split(lines.where("cells IS NOT NULL"), LINE_KEY, fraction, seed)
-        log.info("The union of %s has %d rows and %d columns", source, split.n_train + split.n_test, len(columns))
-
-        malformed = lines.where("row_no > 0 AND cells IS NULL").selectExpr(*LINE_KEY, "line", "'malformed' AS problem")
-        storage.write_table(malformed, quarantine)
-        for rows, location in ((split.train, train), (split.test, test)):
-            write_csv_folder(csv_records.aligned(rows, columns or INDICATORS + INTERVENTIONS), location)
-    labels = csv_text.cells_named(INTERVENTIONS)
-    return split.rows.selectExpr(*LINE_KEY, f"{csv_records.named_indicators()} AS indicators", f"{labels} AS labels", "split")
+    files = CsvFiles.at(spark, source)
+    columns = csv_records.union_columns(files.headers())
+    if not columns:
+        require_files(files, source)
+    wanted = list(dict.fromkeys([*EXPORT_COLUMNS, *columns]))
+    lines = csv_records.data_lines(files.lines(wanted))
+
+    verdicts = lines.selectExpr(
+        *LINE_KEY, "IF(is_malformed, line, NULL) AS line", "IF(is_malformed, 'malformed', NULL) AS problem"
+    )
+    with cached(verdicts):
+        checked = Checked(verdicts, LINE_KEY)
+        checked.quarantine(quarantine)
+        split = exact_split(checked.usable, LINE_KEY, fraction, seed).of(lines.where("NOT is_malformed"))
+    log.info("The union of %s has %d rows and %d columns", source, split.n_train + split.n_test, len(columns))
+    for rows, location in ((split.train, train), (split.test, test)):
+        write_csv_folder(csv_records.aligned(rows, wanted, columns or wanted), location)
+
+    numbers = csv_text.numbers(csv_records.INDICATOR_CELLS)
+    return split.rows.selectExpr(
+        *LINE_KEY,
+        f"transform({numbers}, number -> IF({sql.is_finite('number')}, number, NULL)) AS indicators",
+        f"{csv_text.values(csv_records.LABEL_CELLS)} AS labels",
+        "split",
+    )
 
 
 def check_folder(spark: SparkSession, source: str, folder: str = "") -> DataFrame:
@@ -106,7 +118,7 @@ def map_radial_features(
     source: str,
     mapping: str,
     gamma: float = 1 / len(INDICATORS),
-    n_landmarks: int = 128,
+    n_landmarks: int = 64,
     seed: int = SEED,
 ) -> DataFrame:
     """Give indicator rows features whose dot products approximate the radial kernel.
@@ -120,7 +132,9 @@ def map_radial_features(
         drawn = rows.selectExpr("features", "0 AS code", f"{draw(['row_id'], seed, 'landmarks')} AS draw")
         (vectors,) = feature_maps.draw_landmarks(drawn, [rows.count()], n_landmarks, len(INDICATORS))
         projection = Landmarks.spanning(Kernel("rbf", gamma), vectors).projection
-        storage.write_json(spark, file, {"gamma": gamma, "vectors": vectors.tolist(), "projection": projection.tolist()})
+        storage.write_json(
+            spark, file, {"gamma": gamma, "vectors": vectors.tolist(), "projection": projection.tolist()}
+        )
     saved = storage.read_json(spark, file)
     landmarks = Landmarks(Kernel("rbf", saved["gamma"]), np.array(saved["vectors"]), np.array(saved["projection"]))
     return spread(rows, "row_id").select("row_id", feature_maps.radial_features(landmarks).alias("features"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgeworks.domain import MODEL_GROUP, SERVED_VERSION
-from nudgeworks.functions import codes, sql
+from nudgeworks.functions import codes
 from nudgeworks.operators import csv_records, registry, requests, scoring
 from nudgeworks.operators.examples import finite_features
 from nudgeworks.operators.hooks import Hooks, answer_with_hooks, load_pairs
@@ -29,16 +29,12 @@ def transform_files(
     quarantine = quarantine or f"{output.rstrip('/')}-quarantine"
     storage.require_apart(spark, [source, model], [output, quarantine])
     classifier = load_classifier(spark, model, version)
-    status = f"CASE WHEN cells IS NULL THEN 'malformed' WHEN {sql.has_null('features')} THEN 'bad_indicators' ELSE 'ok' END"
-    checked = (
-        csv_records.data_lines(read_lines(spark, source))
-        .selectExpr("*", f"{csv_records.named_indicators()} AS features")
-        .selectExpr(*LINE_KEY, "features", f"{status} AS status", "IF(status = 'ok', NULL, line) AS refused_line")
-    )
+    examples = csv_records.examples_by_name(read_lines(spark, source))
+    checked = examples.selectExpr(*LINE_KEY, "line", "features", "nullif(problem, 'bad_labels') AS problem")
     with cached(checked):
-        refused = checked.where("status <> 'ok'").selectExpr(*LINE_KEY, "refused_line AS line", "status AS problem")
+        refused = checked.where("problem IS NOT NULL").drop("features")
         storage.write_table(refused, quarantine)
-        scored = checked.where("status = 'ok'").select(*LINE_KEY, scoring.predicted_code(classifier))
+        scored = checked.where("problem IS NULL").select(*LINE_KEY, scoring.predicted_code(classifier))
         answers = scored.selectExpr(*LINE_KEY, f"{codes.label_struct('predicted')} AS response")
         storage.replacing(answers, output).format("json").save()
 
@@ -87,10 +83,16 @@ def refresh_recommendations(
     rows = finite_features(INDICATOR_ROWS.read(spark, source), "row_id")
     old_code = scoring.predicted_code(load_classifier(spark, model, base_version)).alias("old_code")
     if not table.exists():
-        table.upsert(rows.select("row_id", old_code).selectExpr("*", "old_code AS code", f"{base_version}L AS set_by_version"))
+        table.upsert(
+            rows.select("row_id", old_code).selectExpr("*", "old_code AS code", f"{base_version}L AS set_by_version")
+        )
 
-    entries = registry.current_entries(REGISTRY_LOG.read(spark, registry_log).where(F.col("model_group") == model_group))
-    loadable = entries.where(registry.IS_APPROVED).join(of_width(read_pairs(spark, model)), "model_version", "left_semi")
+    entries = registry.current_entries(
+        REGISTRY_LOG.read(spark, registry_log).where(F.col("model_group") == model_group)
+    )
+    loadable = entries.where(registry.IS_APPROVED).join(
+        of_width(read_pairs(spark, model)), "model_version", "left_semi"
+    )
     target = loadable.selectExpr(f"coalesce(max(model_version), {base_version})").first()[0]
 
     code = scoring.predicted_code(load_classifier(spark, model, target)).alias("code")

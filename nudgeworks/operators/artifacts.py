@@ -12,7 +12,9 @@ def model_files(runs: DataFrame) -> DataFrame:
     """
     evaluation = _model_in(_first_path("substring_index(path, '/', -1) = 'model.tar.gz'"))
     loose, packed = _first_path("endswith(path, '.joblib')"), _model_in(_first_path("endswith(path, '.tar.gz')"))
-    found = runs.selectExpr("run_id", f"{evaluation} AS evaluation_model", f"coalesce({loose}, {packed}) AS serving_model")
+    found = runs.selectExpr(
+        "run_id", f"{evaluation} AS evaluation_model", f"coalesce({loose}, {packed}) AS serving_model"
+    )
     return found.distinct()
 
 

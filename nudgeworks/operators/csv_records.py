@@ -2,6 +2,7 @@
 
 The loaders return every data line with its ``features``, ``code`` and ``problem``. The problem is null
 for a usable line, and otherwise ``malformed``, ``wrong_width``, ``bad_indicators`` or ``bad_labels``.
+Only a line with a problem keeps its text.
 """
 
 from collections.abc import Sequence
@@ -12,48 +13,45 @@ from pyspark.sql import functions as F
 from nudgeworks.domain import INDICATORS, INTERVENTIONS
 from nudgeworks.functions import codes, csv_text, sql
 
+INDICATOR_CELLS = csv_text.cells_at(f"slice(places, 1, {len(INDICATORS)})")
+LABEL_CELLS = csv_text.cells_at(f"slice(places, {len(INDICATORS) + 1}, {len(INTERVENTIONS)})")
 MAX_LABELS = 31
 # Spark's CSV reader refuses files with more columns than this.
 MAX_UNION_COLUMNS = 20_480
 
 
 def with_cells(lines: DataFrame) -> DataFrame:
-    """Add each data line's trimmed ``cells``, missing ones as null. They are null for a malformed line."""
-    raw = lines.selectExpr("*", f"IF(row_no > 0, {csv_text.cells('line')}, NULL) AS raw_cells")
-    cells = f"IF(size(raw_cells) <= size(header), {csv_text.values('raw_cells')}, NULL)"
-    return raw.selectExpr(*lines.columns, sql.computed_once(cells=cells))
+    """Add each line's ``cells``, and whether it ``is_malformed``: broken in its quoting, or too wide."""
+    split = lines.selectExpr("*", sql.computed_once(cells=csv_text.cells("line")))
+    return split.selectExpr("*", "(array_size(cells) <= n_columns) IS NOT TRUE AS is_malformed")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with their ``cells``."""
+    """``with_cells`` of the data lines."""
     return with_cells(lines.where("row_no > 0"))
 
 
-def named_indicators() -> str:
-    """SQL for the numbers under the indicators' header names, null where there is none."""
-    return csv_text.numbers(csv_text.cells_named(INDICATORS))
-
-
 def examples_by_name(lines: DataFrame) -> DataFrame:
     """Examples from the columns named after the indicators and interventions, wherever they stand."""
-    return _examples(lines, csv_text.cells_named(INDICATORS), csv_text.cells_named(INTERVENTIONS), len(INTERVENTIONS))
+    return _examples(lines, "true", INDICATOR_CELLS, LABEL_CELLS, str(len(INTERVENTIONS)))
 
 
 def examples_from_first(lines: DataFrame, n_features: int = len(INDICATORS)) -> DataFrame:
     """Examples whose first ``n_features`` columns are indicators and whose other columns are labels."""
-    return _by_position(lines, str(n_features), f"(size(header) - {n_features})")
+    return _by_position(lines, str(n_features), f"(n_columns - {n_features})")
 
 
 def examples_from_last(lines: DataFrame, n_labels: int = len(INTERVENTIONS)) -> DataFrame:
     """Examples whose last ``n_labels`` columns are labels and whose other columns are indicators."""
-    return _by_position(lines, f"(size(header) - {n_labels})", str(n_labels))
+    return _by_position(lines, f"(n_columns - {n_labels})", str(n_labels))
 
 
-def union_columns(lines: DataFrame) -> list[str]:
+def union_columns(headers: DataFrame) -> list[str]:
     """The columns of a union by name: the most common header's in its order, then all others by name."""
-    headers = lines.where("row_no = 0 AND header IS NOT NULL").groupBy("header").count()
     names = (
-        headers.selectExpr("count", "xxhash64(header) AS layout", "posexplode(header) AS (place, name)")
+        headers.groupBy("header")
+        .count()
+        .selectExpr("count", "xxhash64(header) AS layout", "posexplode(header) AS (place, name)")
         .groupBy("name")
         .agg(F.expr("min(struct(-count AS rarity, layout, place)) AS home"))
         .take(MAX_UNION_COLUMNS + 1)
@@ -61,33 +59,43 @@ def union_columns(lines: DataFrame) -> list[str]:
     if len(names) > MAX_UNION_COLUMNS:
         raise ValueError(f"The files have more than {MAX_UNION_COLUMNS} different columns; do they all have headers?")
     usual = min((row.home[:2] for row in names), default=None)
-    return [row.name for row in sorted(names, key=lambda row: (0, row.home) if row.home[:2] == usual else (1, row.name))]
+    return [
+        row.name for row in sorted(names, key=lambda row: (0, row.home) if row.home[:2] == usual else (1, row.name))
+    ]
 
 
-def aligned(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One string column for each of ``names``, null where a line's file lacks it."""
-    wanted = records.withColumn("names", F.lit(list(names)))
-    row = wanted.selectExpr("transform(names, name -> get(cells, int(array_position(header, name)) - 1)) AS row")
-    return row.selectExpr(*(f"row[{place}]" for place in range(len(names)))).toDF(*names)
+def aligned(records: DataFrame, wanted: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The trimmed cells under ``columns``, from lines read with the ``wanted`` names; null where missing."""
+    row = records.selectExpr(f"{csv_text.values(csv_text.cells_at('places'))} AS row")
+    place_of = {name: place for place, name in enumerate(wanted)}
+    return row.selectExpr(*(f"get(row, {place_of[name]})" for name in columns)).toDF(*columns)
 
 
 def _by_position(lines: DataFrame, n_features: str, n_labels: str) -> DataFrame:
     fits = f"{n_features} >= 1 AND {n_labels} BETWEEN 1 AND {MAX_LABELS}"
-    features = f"IF({fits}, transform(sequence(0, {n_features} - 1), place -> get(cells, place)), NULL)"
-    labels = f"IF({fits}, transform(sequence({n_features}, size(header) - 1), place -> get(cells, place)), NULL)"
-    return _examples(lines, features, labels, n_labels)
+    features = f"IF(size(cells) >= {n_features}, slice(cells, 1, {n_features}), NULL)"
+    labels = f"IF(size(cells) = n_columns, slice(cells, {n_features} + 1, {n_labels}), NULL)"
+    return _examples(lines, fits, features, labels, n_labels)
 
 
-def _examples(lines: DataFrame, feature_cells: str, label_cells: str, n_labels: int | str) -> DataFrame:
-    parsed = data_lines(lines).selectExpr(
-        "*", sql.computed_once(features=csv_text.numbers(feature_cells), code=codes.pack_label_cells(label_cells))
+def _examples(lines: DataFrame, fits: str, feature_cells: str, label_cells: str, n_labels: str) -> DataFrame:
+    parsed = sql.computed_once(
+        n_cells="array_size(cells)",
+        features=f"IF({fits}, {csv_text.numbers(feature_cells)}, NULL)",
+        code=f"IF({fits}, {codes.pack_label_cells(label_cells)}, NULL)",
     )
     problem = f"""CASE
-        WHEN cells IS NULL THEN 'malformed'
-        WHEN features IS NULL THEN 'wrong_width'
-        WHEN {sql.has_null('features')} THEN 'bad_indicators'
+        WHEN (n_cells <= n_columns) IS NOT TRUE THEN 'malformed'
+        WHEN NOT ({fits}) THEN 'wrong_width'
+        WHEN {sql.all_finite('features')} IS NOT TRUE THEN 'bad_indicators'
         WHEN code IS NULL THEN 'bad_labels'
     END"""
-    return parsed.selectExpr(
-        "file_path", "row_no", "line", "features", f"{n_labels} AS n_labels", "code", f"{problem} AS problem"
+    return (
+        lines.where("row_no > 0")
+        .selectExpr("*", f"{csv_text.cells('line')} AS cells")
+        .selectExpr("*", parsed)
+        .selectExpr(
+            "file_path", "row_no", "line", "features", f"{n_labels} AS n_labels", "code", f"{problem} AS problem"
+        )
+        .withColumn("line", F.expr("IF(problem IS NULL, NULL, line)"))
     )

@@ -32,7 +32,9 @@ def encode_labels(rows: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         failure = f"raise_error(concat('Row ', row_id, ' has an invalid label: ', {codes.label_problem()}))"
         rows = rows.where(f"IF({codes.are_binary()}, true, {failure})")
-    packed = rows.selectExpr("row_id", f"{codes.pack_labels()} AS code", f"{codes.label_problem()} AS problem")
+    packed = rows.selectExpr(
+        "row_id", f"{codes.label_problem()} AS problem", f"IF(problem IS NULL, {codes.pack_labels()}, NULL) AS code"
+    )
     return packed.selectExpr("row_id", f"{codes.code_bits('code')} AS bits", "code", "problem")
 
 

@@ -29,7 +29,9 @@ def load_pairs(uri: str, version: int | None = None) -> PairwiseClassifier:
     """The default load hook: read a stored classifier from within a task."""
     system, path = open_uri(pair_table(uri))
     wanted = None if version is None else [("model_version", "=", version)]
-    return classifier_from_pairs(parquet.read_table(path, filesystem=system, filters=wanted), f"The classifier at {uri}")
+    return classifier_from_pairs(
+        parquet.read_table(path, filesystem=system, filters=wanted), f"The classifier at {uri}"
+    )
 
 
 def parse_csv(body: str | None, content_type: str | None) -> np.ndarray:

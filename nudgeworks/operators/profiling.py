@@ -1,6 +1,6 @@
 """Reports on a tree of exports, from its line table. Each is a map-side aggregation over the lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks.functions import csv_text
@@ -10,20 +10,16 @@ from nudgeworks.session import checkpointed
 
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per file: whether the scan takes it, and if so its columns, good lines and malformed lines."""
-    judged = lines.selectExpr(
-        "file_path",
-        "row_no > 0 AS is_data",
-        "array_size(header) AS n_columns",
-        f"(array_size({csv_text.cells('line')}) <= size(header)) IS TRUE AS is_sound",
-    )
-    counts = judged.groupBy("file_path", "n_columns").agg(
-        F.expr("count_if(is_data AND is_sound) AS n_rows"), F.expr("count_if(is_data AND NOT is_sound) AS n_malformed")
+    counts = (
+        with_cells(lines)
+        .groupBy("file_path", "n_columns")
+        .agg(F.expr("count_if(row_no > 0) AS n_lines"), F.expr("count_if(row_no > 0 AND is_malformed) AS n_malformed"))
     )
     return counts.selectExpr(
         "file_path",
         "n_columns IS NOT NULL AS is_csv",
         "n_columns",
-        "IF(is_csv, n_rows, NULL) AS n_rows",
+        "IF(is_csv, n_lines - n_malformed, NULL) AS n_rows",
         "IF(is_csv, n_malformed, NULL) AS n_malformed",
     )
 
@@ -35,9 +31,15 @@ def folder_contents(manifest: DataFrame) -> DataFrame:
     totals = (
         manifest.selectExpr(f"explode({folders}) AS folder", "is_csv", "n_rows")
         .groupBy("folder")
-        .agg(*map(F.expr, ("count(*) AS n_files", "count_if(is_csv) AS n_csv_files", "coalesce(sum(n_rows), 0) AS n_rows")))
+        .agg(
+            *map(
+                F.expr, ("count(*) AS n_files", "count_if(is_csv) AS n_csv_files", "coalesce(sum(n_rows), 0) AS n_rows")
+            )
+        )
+    )
+    return totals.selectExpr(
+        "*", "CASE WHEN n_csv_files = 0 THEN 'no_csv' WHEN n_rows = 0 THEN 'no_rows' ELSE 'ok' END AS status"
     )
-    return totals.selectExpr("*", "CASE WHEN n_csv_files = 0 THEN 'no_csv' WHEN n_rows = 0 THEN 'no_rows' ELSE 'ok' END AS status")
 
 
 def column_types(lines: DataFrame) -> DataFrame:
@@ -46,11 +48,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     A column with any text, or without lines, is ``string``. One of nothing but 64-bit integers is
     ``bigint``. A decimal point or a single missing cell makes it ``double``.
     """
-    counts = (
-        _column_cells(lines)
-        .groupBy("file_path", "place", "column_name")
-        .agg(*_cell_counts(), F.expr(f"count_if({csv_text.is_integer('cell')}) AS n_integers"))
-    )
+    counts = _column_counts(lines, "file_path")
     inferred = """CASE
         WHEN n_filled > n_numbers OR n_lines = 0 THEN 'string' WHEN n_integers = n_lines THEN 'bigint' ELSE 'double'
     END"""
@@ -66,11 +64,12 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 def union_schema(lines: DataFrame) -> DataFrame:
     """One row per column of a union by name: the files that have it, and its numbers, texts and nulls."""
+    totals = ("n_files", "n_filled", "n_numbers")
     counts = checkpointed(
-        _column_cells(lines)
-        .where("array_position(header, column_name) = place + 1")
+        _column_counts(lines)
+        .where("is_first")
         .groupBy("column_name")
-        .agg(*_cell_counts(), F.expr("count_if(NOT is_data) AS n_files"), F.expr("count_if(is_data AND place = 0) AS n_led"))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in totals), F.expr("sum(IF(place = 0, n_lines, 0)) AS n_led"))
     )
     # Every line has exactly one leading column, so these add up to the union's rows.
     n_rows = counts.selectExpr("coalesce(sum(n_led), 0)").first()[0]
@@ -79,16 +78,30 @@ def union_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def _column_cells(lines: DataFrame) -> DataFrame:
-    """One row for each header column of each well-formed line, and of each file's own row."""
-    return (
+def _column_counts(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and column: the files, the well-formed lines, and the cells of each kind.
+
+    A line is first reduced to one letter per cell. Most lines of a file share these, so they are counted
+    together before they are taken apart into columns.
+    """
+    kinds = f"array_join(transform(cells, cell -> {csv_text.kind('cell')}), '')"
+    patterns = (
         with_cells(lines)
-        .where("row_no = 0 OR cells IS NOT NULL")
-        .selectExpr("*", "posexplode(header) AS (place, column_name)")
-        .selectExpr("file_path", "header", "place", "column_name", "row_no > 0 AS is_data", "get(cells, place) AS cell")
+        .where("row_no = 0 OR NOT is_malformed")
+        .selectExpr(*keys, "header", f"IF(row_no > 0, {kinds}, NULL) AS kinds")
+        .groupBy(*keys, "header", "kinds")
+        .count()
+    )
+    conditions = {
+        "n_files": "kind IS NULL",
+        "n_lines": "kind IS NOT NULL",
+        "n_filled": "kind IN ('i', 'n', 't')",
+        "n_numbers": "kind IN ('i', 'n')",
+        "n_integers": "kind = 'i'",
+    }
+    return (
+        patterns.selectExpr("*", "posexplode(header) AS (place, column_name)")
+        .selectExpr("*", "substring(kinds, place + 1, 1) AS kind")
+        .groupBy(*keys, "place", "column_name", F.expr("array_position(header, column_name) = place + 1 AS is_first"))
+        .agg(*(F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in conditions.items()))
     )
-
-
-def _cell_counts() -> list[Column]:
-    numbers = f"count_if({csv_text.is_number('cell')}) AS n_numbers"
-    return [F.expr("count_if(is_data) AS n_lines"), F.expr("count(cell) AS n_filled"), F.expr(numbers)]

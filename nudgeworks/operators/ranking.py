@@ -34,14 +34,15 @@ def with_place(
     n_ranges = min(_MAX_RANGES, max(_RANGES_PER_CORE * parallelism(rows.sparkSession), n_rows // _RANGE_ROWS))
     groups, orders = ", ".join(group), ", ".join(order)
 
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(n_ranges.bit_length())))
-    passed = f"get(cuts, below + stride - 1) <= struct({groups}, {orders})"
-    binary_search = f"aggregate(array({strides}), 0, (below, stride) -> IF({passed}, below + stride, below))"
+    ranged = rows.withColumn("cuts", _cut_points(keys, n_rows, n_ranges)).selectExpr("*", "0 AS range_no")
+    # A binary search for the number of cuts that a row has passed, one projection for each step.
+    for stride in (1 << bit for bit in reversed(range((n_ranges - 1).bit_length()))):
+        passed = f"get(cuts, range_no + {stride - 1}) <= struct({groups}, {orders})"
+        ranged = ranged.withColumn("range_no", F.expr(f"range_no + IF({passed}, {stride}, 0)"))
+
     at_a_cut = " OR ".join(
         " AND ".join(f"get(cuts, {side}).{name} <=> {name}" for name in group) for side in ("range_no", "range_no - 1")
     )
-    ranged = rows.withColumn("cuts", _cut_points(keys, n_rows, n_ranges)).selectExpr("*", f"{binary_search} AS range_no")
-
     offsets = (
         ranged.selectExpr(*group, f"explode(IF({at_a_cut}, array(range_no), NULL)) AS range_no")
         .groupBy(*group, "range_no")

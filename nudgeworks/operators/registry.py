@@ -38,7 +38,9 @@ def next_entries(runs: DataFrame, registered: DataFrame, approval_status: str =
     A group's runs get consecutive versions after its highest, in the order in which they finished.
     """
     require_status(approval_status)
-    evaluated = runs.where("finished_at IS NOT NULL AND accuracy IS NOT NULL").select("model_group", "finished_at", "run_id")
+    evaluated = runs.where("finished_at IS NOT NULL AND accuracy IS NOT NULL").select(
+        "model_group", "finished_at", "run_id"
+    )
     waiting = checkpointed(evaluated.join(registered.select("run_id").distinct(), "run_id", "left_anti"))
     highest = registered.groupBy("model_group").agg(F.expr("max(model_version) AS highest"))
     queued = with_place(waiting, ["model_group"], ["finished_at", "run_id"])

@@ -43,7 +43,7 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     lines = csv_text.lines(csv_text.without_byte_order_mark("request_body"))
     has_header = f"size(lines) > 1 AND {csv_text.cells('get(lines, 0)')} = {sql.array(map(sql.text, INDICATORS))}"
     numbers = f"transform(slice(lines, 2, size(lines)), line -> {csv_text.numbers(csv_text.cells('line'))})"
-    is_sound = f"forall(numbers, row -> size(row) = {len(INDICATORS)} AND NOT {sql.has_null('row')})"
+    is_sound = f"forall(numbers, row -> {sql.is_finite_vector('row', len(INDICATORS))})"
     status = f"CASE WHEN NOT {is_csv} THEN 'unsupported_type' WHEN feature_rows IS NULL THEN 'bad_body' ELSE 'ok' END"
     return (
         requests.selectExpr("*", f"IF({is_csv}, {lines}, NULL) AS lines")
@@ -82,7 +82,9 @@ def with_deployed_version(requests: DataFrame, deployments: DataFrame) -> DataFr
         "lead(deployed_at) OVER (PARTITION BY endpoint_name ORDER BY deployed_at) AS until",
         "model_version",
     )
-    during = F.expr("endpoint_name = served_endpoint AND since <= received_at AND (until IS NULL OR received_at < until)")
+    during = F.expr(
+        "endpoint_name = served_endpoint AND since <= received_at AND (until IS NULL OR received_at < until)"
+    )
     return requests.join(periods, during, "left").select(*requests.columns, "model_version")
 
 

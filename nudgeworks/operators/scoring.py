@@ -47,7 +47,9 @@ def predictions_of_each(
     each = F.expr("CAST(array() AS array<int>)")
     if models:
         each = _per_row(
-            "array<int>", models[0].width, "features", lambda x: from_matrix(np.column_stack([m.predict(x) for m in models]))
+            "array<int>", models[0].width, "features", lambda x: from_matrix(
+                np.column_stack([m.predict(x) for m in models])
+            )
         )
     names = F.lit(list(classifiers)).cast(f"array<{key_type}>")
     exploded = rows.select(*map(F.expr, keep), F.posexplode(each).alias("model_no", "predicted"))
@@ -61,7 +63,9 @@ def recommend(rows: DataFrame, classifier: PairwiseClassifier) -> DataFrame:
         votes = classifier.votes(x)
         return pa.StructArray.from_arrays([winner(votes), votes.max(axis=1).astype(np.int32)], ["predicted", "n_votes"])
 
-    vote = _per_row("predicted int, n_votes int", classifier.width, f"IF({HAS_FEATURES}, {FEATURES}, NULL)", winning_vote)
+    vote = _per_row(
+        "predicted int, n_votes int", classifier.width, f"IF({HAS_FEATURES}, {FEATURES}, NULL)", winning_vote
+    )
     labels = (f"string({codes.label_bit('vote.predicted', at)}) AS {name}" for at, name in enumerate(LABEL_COLUMNS))
     return rows.select("row_id", vote.alias("vote")).selectExpr("row_id", "vote.*", *labels)
 
@@ -109,7 +113,9 @@ def with_softmax_classes(rows: DataFrame, network: Network) -> DataFrame:
 def with_house_values(blocks: DataFrame, network: Network) -> DataFrame:
     """Add the housing network's output as ``predicted``; null unless all features are finite."""
     first, second, last = network.layers()
-    rows, inputs = blocks, HOUSING_FEATURES
+    # Without null checks the generated code stays small enough for the JVM to compile.
+    inputs = [f"input_{place}" for place in range(len(HOUSING_FEATURES))]
+    rows = blocks.selectExpr("*", *(f"coalesce({name}, 0D) AS {unit}" for name, unit in zip(HOUSING_FEATURES, inputs)))
     for name, layer, activation in (("tanh", first, "tanh({})".format), ("sigmoid", second, layers.sigmoid)):
         units = {f"{name}_{unit}": activation(value) for unit, value in enumerate(layers.dense(layer, inputs))}
         rows, inputs = rows.selectExpr("*", *(f"{value} AS {unit}" for unit, value in units.items())), list(units)

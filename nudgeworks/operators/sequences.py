@@ -15,6 +15,7 @@ SUMMARIES = {
     "max_values": "array_max({0})",
     "change_values": "element_at({0}, -1) - element_at({0}, 1)",
 }
+SUMMARY_WIDTH = len(SUMMARIES) * STEP_WIDTH
 STEP_PROBLEM = f"""CASE
     WHEN learner_id IS NULL THEN 'no_learner'
     WHEN recorded_at IS NULL THEN 'no_time'
@@ -26,7 +27,7 @@ _ORDERED_STEPS = "sort_array(collect_list(struct(recorded_at, step_id, readings)
 
 def has_steps(width: int = STEP_WIDTH) -> str:
     """SQL, never null: whether ``x`` has steps and each holds ``width`` finite values."""
-    return f"((size(x) > 0 AND forall(x, step -> {sql.is_finite_vector('step', width)})) IS TRUE)"
+    return f"((forall(x, step -> size(step) = {width}) AND {sql.all_finite('flatten(x)')}) IS TRUE)"
 
 
 def sample_problem(width: int = STEP_WIDTH, n_classes: int = SEQUENCE_CLASSES) -> str:

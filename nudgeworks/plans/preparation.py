@@ -60,7 +60,9 @@ def resolve_param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def poly_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 66 features whose dot products equal the quadratic kernel."""
     features = feature_maps.polynomial_features(INDICATORS, degree=2, gamma=1 / len(INDICATORS))
-    return INDICATOR_ROWS.load(spark, data_dir).where(examples.HAS_FEATURES).select("row_id", features.alias("features"))
+    return INDICATOR_ROWS.load(spark, data_dir).where(examples.HAS_FEATURES).select(
+        "row_id", features.alias("features")
+    )
 
 
 def rbf_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:

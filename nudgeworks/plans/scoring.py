@@ -55,7 +55,9 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A JSON recommendation for every line of the CSV exports, or why it gets none."""
     output = scratch_location(spark, "responses")
-    return score.transform_files(spark, EXPORT_FILES.within(data_dir), SVM_PAIRS.within(data_dir), output, SERVED_VERSION)
+    return score.transform_files(
+        spark, EXPORT_FILES.within(data_dir), SVM_PAIRS.within(data_dir), output, SERVED_VERSION
+    )
 
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

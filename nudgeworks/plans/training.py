@@ -63,7 +63,9 @@ def cross_validate_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_svm_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear recommender for every course: each class pair's weights and objective."""
-    return classifiers.train_per_course(spark, INDICATOR_ROWS.within(data_dir), scratch_location(spark, "course-models"))
+    return classifiers.train_per_course(
+        spark, INDICATOR_ROWS.within(data_dir), scratch_location(spark, "course-models")
+    )
 
 
 def fit_pair_sigmoids(spark: SparkSession, data_dir: str) -> DataFrame:

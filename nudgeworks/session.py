@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LEAST_ROWS_PER_TASK = 12_000
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,15 +60,18 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan to all cores by the SQL expressions ``keys``, ahead of costly work per row.
+def spread(scan: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
+    """Deal a small scan to idle cores by the SQL expressions ``keys``, ahead of costly work per row.
 
-    A scan with more partitions than there are cores is left alone, so large inputs are not shuffled.
+    A scan that has a partition for every core is left alone, so large inputs are never shuffled. Where
+    ``n_rows`` is known, no more tasks are made than are worth starting.
     """
-    cores = parallelism(scan.sparkSession)
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+    n_tasks = parallelism(scan.sparkSession)
+    if n_rows is not None:
+        n_tasks = min(n_tasks, n_rows // _LEAST_ROWS_PER_TASK)
+    if n_tasks <= 1 or scan.isStreaming or scan.rdd.getNumPartitions() >= n_tasks:
         return scan
-    return scan.repartition(cores, *map(F.expr, keys))
+    return scan.repartition(n_tasks, *map(F.expr, keys))
 
 
 def small_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

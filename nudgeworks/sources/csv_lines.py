@@ -1,73 +1,103 @@
 """CSV files as a table of numbered lines, whether they lie in a folder tree or in a table of texts.
 
-The line table has the columns ``file_path``, ``header`` (the file's own column names), ``row_no`` and
-``line``. Data lines count from 1. Every file also has one row with ``row_no`` 0 that stands for the file
-itself, so empty files stay visible. A file that the scan passes over has only that row and a null header.
+The *line table* has ``file_path``, ``row_no`` and ``line``. Data lines count from 1, and every file also has
+one row with ``row_no`` 0 that stands for the file itself, so empty files stay visible.
+
+Each row also describes its file: its ``header``, its ``n_columns``, and the ``places`` at which the wanted
+column names stand. These are worked out once per file. A file that the scan passes over has only its own
+row, with a null header.
 """
 
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nudgeworks.domain import EXPORT_COLUMNS
 from nudgeworks.functions import csv_text
-from nudgeworks.session import spread
+from nudgeworks.session import checkpointed, parallelism
 from nudgeworks.sources import storage
 from nudgeworks.sources.file_tree import PIECE_BYTES, FileTree
 from nudgeworks.sources.tables import EXPORT_FILES
 
 LINE_KEY = ("file_path", "row_no")
+_FROM_THE_TOP = ("0L AS lines_before", "string(NULL) AS header_line")
 _LINES_KEPT_TOGETHER = 512
-
-
-def read_lines(spark: SparkSession, location: str, csv_only: bool = True) -> DataFrame:
-    """The line table of an export table, a folder tree or a single file.
-
-    With ``csv_only``, the scan takes just the files whose path ends in ``.csv``, in any case.
-    """
-    if storage.is_table(location):
-        return lines_of_texts(EXPORT_FILES.read(spark, location), csv_only)
-    return lines_of_tree(FileTree.open(spark, location), csv_only)
-
-
-def lines_of_texts(files: DataFrame, csv_only: bool = True) -> DataFrame:
-    """The line table of rows that each hold a ``file_path`` and its whole ``file_text``."""
-    taken = _is_taken(csv_only)
-    text = f"IF({taken}, {csv_text.without_byte_order_mark('file_text')}, '')"
-    pieces = files.selectExpr(
-        "file_path",
-        f"{taken} AS is_taken",
-        "0L AS start",
-        "0L AS lines_before",
-        "string(NULL) AS header_line",
-        f"{csv_text.lines(text)} AS lines",
-    )
-    return spread(_numbered_lines(pieces), "file_path", f"row_no DIV {_LINES_KEPT_TOGETHER}")
-
-
-def lines_of_tree(tree: FileTree, csv_only: bool = True, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The line table of a folder tree, read in pieces so that no file has to fit one task.
-
-    Files longer than one piece are read twice. The first reading only finds the header and counts each
-    piece's lines, which lets the second number them without shuffling any text.
-    """
-    sized = tree.files.selectExpr(
-        "file_path", f"{_is_taken(csv_only)} AS is_taken", "IF(is_taken, n_bytes, 0) AS n_wanted"
-    )
-    pieces = sized.selectExpr(
-        "*", f"explode(sequence(0L, greatest(n_wanted - 1, 0), {piece_bytes}L)) AS start"
-    ).selectExpr("*", f"least(start + {piece_bytes}, n_wanted) AS stop")
-
-    counted = _with_lines(tree, pieces.where(f"n_wanted > {piece_bytes}")).selectExpr(
-        *pieces.columns, "size(lines) AS n_lines", "get(lines, 0) AS first_line"
-    )
-    so_far = "OVER (PARTITION BY file_path ORDER BY start)"
-    long_files = counted.selectExpr(
-        *pieces.columns,
-        f"sum(n_lines) {so_far} - n_lines AS lines_before",
-        "min_by(first_line, IF(n_lines > 0, start, NULL)) OVER (PARTITION BY file_path) AS header_line",
-    )
-    short_files = pieces.where(f"n_wanted <= {piece_bytes}").selectExpr(
-        "*", "0L AS lines_before", "string(NULL) AS header_line"
-    )
-    return _numbered_lines(_with_lines(tree, short_files.unionByName(long_files)))
+# A text in a table is below 2 GB, which is the work of at most this many scan partitions.
+_PARTITIONS_IN_LARGEST_TEXT = 16
+
+
+def read_lines(
+    spark: SparkSession, location: str, csv_only: bool = True, names: Sequence[str] = EXPORT_COLUMNS
+) -> DataFrame:
+    """The line table of an export table, a folder tree or a single file."""
+    return CsvFiles.at(spark, location, csv_only).lines(names)
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Files as ``pieces`` of whole lines. With ``csv_only``, a scan takes just the paths that end in .csv."""
+
+    pieces: DataFrame
+    pieces_are_bounded: bool
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, csv_only: bool = True) -> "CsvFiles":
+        """The files of an export table or a folder tree, or a single file."""
+        if storage.is_table(location):
+            return cls.of_texts(EXPORT_FILES.read(spark, location), csv_only)
+        return cls.of_tree(FileTree.open(spark, location), csv_only)
+
+    @classmethod
+    def of_texts(cls, files: DataFrame, csv_only: bool = True) -> "CsvFiles":
+        """The files of rows that each hold a ``file_path`` and its whole ``file_text``."""
+        taken = _is_taken(csv_only)
+        lines = csv_text.lines(f"IF({taken}, {csv_text.without_byte_order_mark('file_text')}, '')")
+        pieces = files.selectExpr(
+            "file_path", f"{taken} AS is_taken", "0L AS start", *_FROM_THE_TOP, f"{lines} AS lines"
+        )
+        return cls(_with_header(pieces), pieces_are_bounded=False)
+
+    @classmethod
+    def of_tree(cls, tree: FileTree, csv_only: bool = True, piece_bytes: int = PIECE_BYTES) -> "CsvFiles":
+        """The files of a folder tree, cut so that none has to fit one task.
+
+        Files longer than one piece are read twice. The first reading only finds the header and counts
+        each piece's lines, which lets the second number them without shuffling any text.
+        """
+        pieces = (
+            tree.files.selectExpr("*", f"{_is_taken(csv_only)} AS is_taken", "IF(is_taken, n_bytes, 0) AS n_wanted")
+            .selectExpr(
+                "*", f"posexplode(sequence(0L, greatest(n_wanted - 1, 0), {piece_bytes}L)) AS (piece_no, start)"
+            )
+            .selectExpr("*", f"least(start + {piece_bytes}, n_wanted) AS stop")
+        )
+        placed = pieces.where(f"n_wanted <= {piece_bytes}").selectExpr("*", *_FROM_THE_TOP)
+        if tree.largest > piece_bytes:
+            counted = _with_lines(tree, pieces.where(f"n_wanted > {piece_bytes}")).selectExpr(
+                *pieces.columns, "size(lines) AS n_lines", "get(lines, 0) AS first_line"
+            )
+            lines_before = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY start) - n_lines"
+            header_line = "min_by(first_line, IF(n_lines > 0, start, NULL)) OVER (PARTITION BY file_path)"
+            placed = placed.union(checkpointed(counted.selectExpr(*pieces.columns, lines_before, header_line)))
+        return cls(_with_header(_with_lines(tree, placed)), pieces_are_bounded=True)
+
+    def headers(self) -> DataFrame:
+        """The ``header`` of each file that the scan takes."""
+        return self.pieces.where("is_taken AND start = 0").select("header")
+
+    def lines(self, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+        """The line table, with the ``places`` of the columns ``names``."""
+        described = self.pieces.withColumn("names", F.from_json(F.lit(json.dumps(names)), "array<string>")).selectExpr(
+            "*", "array_size(header) AS n_columns", f"{csv_text.places_of('names')} AS places"
+        )
+        kept = "CASE WHEN n_columns > 0 THEN lines WHEN start = 0 THEN array('') END"
+        lines = described.selectExpr("*", f"posexplode({kept}) AS (place, line)").selectExpr(
+            "file_path", "lines_before + place AS row_no", "line", "header", "n_columns", "places"
+        )
+        return lines if self.pieces_are_bounded else _evened_out(lines)
 
 
 def _is_taken(csv_only: bool) -> str:
@@ -78,12 +108,15 @@ def _with_lines(tree: FileTree, pieces: DataFrame) -> DataFrame:
     return tree.with_text(pieces).selectExpr(*pieces.columns, f"{csv_text.lines('text')} AS lines")
 
 
-def _numbered_lines(pieces: DataFrame) -> DataFrame:
-    """Give each line its file's header and its number. A broken header makes a file count as empty."""
+def _with_header(pieces: DataFrame) -> DataFrame:
+    """A header with broken quoting has no columns, which makes its file count as empty."""
     names = csv_text.cells("coalesce(header_line, get(lines, 0))")
-    kept = "CASE WHEN size(header) > 0 THEN lines WHEN start = 0 THEN array('') END"
-    return (
-        pieces.selectExpr("*", f"IF(is_taken, coalesce({names}, array()), NULL) AS header")
-        .selectExpr("file_path", "header", "lines_before", f"posexplode({kept}) AS (place, line)")
-        .selectExpr("file_path", "header", "lines_before + place AS row_no", "line")
-    )
+    return pieces.selectExpr("*", f"IF(is_taken, coalesce({names}, array()), NULL) AS header")
+
+
+def _evened_out(lines: DataFrame) -> DataFrame:
+    """Deal runs of lines to all cores, unless the scan is so large that no one text can hold it up."""
+    n_partitions, cores = lines.rdd.getNumPartitions(), parallelism(lines.sparkSession)
+    if n_partitions > _PARTITIONS_IN_LARGEST_TEXT * cores:
+        return lines
+    return lines.repartition(max(n_partitions, cores), "file_path", F.expr(f"row_no DIV {_LINES_KEPT_TOGETHER}"))

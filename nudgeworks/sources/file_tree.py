@@ -9,6 +9,7 @@ import io
 import math
 import posixpath
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nudgeworks.session import checkpointed, parallelism
 from nudgeworks.sources import storage
@@ -24,7 +26,7 @@ from nudgeworks.sources import storage
 PIECE_BYTES = 8 << 20
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
-_ENTRIES = pa.schema([("file_path", pa.string()), ("n_bytes", pa.int64()), ("is_folder", pa.bool_())])
+_ENTRIES = pa.schema({"file_path": pa.string(), "n_bytes": pa.int64(), "turn": pa.int64(), "is_folder": pa.bool_()})
 
 
 def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
@@ -34,11 +36,15 @@ def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass(frozen=True)
 class FileTree:
-    """The files below ``root``. ``files`` has their relative ``file_path`` and their ``n_bytes``."""
+    """The files below ``root``, the size of the ``largest``, and how many tasks it takes to read them.
+
+    ``files`` has each one's relative ``file_path``, its ``n_bytes``, and its ``turn`` when dealt to tasks.
+    """
 
     system: fs.FileSystem
     root: str
     files: DataFrame
+    largest: int
     n_tasks: int
 
     @classmethod
@@ -52,17 +58,18 @@ class FileTree:
             root = posixpath.dirname(root)
         first = _entries("", [top] if top.is_file else system.get_file_info(fs.FileSelector(root)))
         entries = level = spark.createDataFrame(pa.Table.from_batches([first]))
-        while not level.where("is_folder").isEmpty():
+        is_nested = any(first["is_folder"].to_pylist())
+        while is_nested:
             folders = level.where("is_folder").repartition(parallelism(spark), "file_path")
             level = checkpointed(folders.mapInArrow(partial(_list_folders, system, root), entries.schema))
-            entries = entries.union(level)
+            entries, is_nested = entries.union(level), not level.where("is_folder").isEmpty()
         files = entries.where("NOT is_folder").drop("is_folder")
-        cost = files.selectExpr(f"sum(n_bytes + {_OPEN_COST_BYTES})").first()[0] or 0
-        return cls(system, root, files, max(parallelism(spark), math.ceil(cost / _TASK_BYTES)))
+        cost, largest = files.selectExpr(f"sum(n_bytes + {_OPEN_COST_BYTES})", "max(n_bytes)").first()
+        return cls(system, root, files, largest or 0, max(parallelism(spark), math.ceil((cost or 0) / _TASK_BYTES)))
 
     def with_text(self, pieces: DataFrame) -> DataFrame:
-        """Add ``text``: the whole lines of ``file_path`` that begin from byte ``start`` up to ``stop``."""
-        dealt = pieces.repartition(self.n_tasks, "file_path", "start")
+        """Add ``text`` to numbered pieces of the files: the lines that begin from byte ``start`` up to ``stop``."""
+        dealt = pieces.repartitionById(self.n_tasks, F.expr(f"int((turn + piece_no) % {self.n_tasks})"))
         schema = pieces.selectExpr("*", "string(NULL) AS text").schema
         return dealt.mapInArrow(partial(_read_pieces, self.system, self.root), schema)
 
@@ -73,10 +80,16 @@ def _is_checksum(name: str) -> bool:
 
 def _entries(folder: str, found: Iterable[fs.FileInfo]) -> pa.RecordBatch:
     """The entries of one folder, without the checksum files that Hadoop keeps beside local files."""
+    kept = (
+        info for info in found if info.type == fs.FileType.Directory or (
+            info.is_file and not _is_checksum(info.base_name)
+        )
+    )
     rows = [
-        {"file_path": posixpath.join(folder, info.base_name), "n_bytes": info.size, "is_folder": not info.is_file}
-        for info in found
-        if info.type == fs.FileType.Directory or (info.is_file and not _is_checksum(info.base_name))
+        dict(zip(_ENTRIES.names, (posixpath.join(folder, info.base_name), info.size, turn, not info.is_file)))
+        for turn, info in enumerate(
+            sorted(kept, key=lambda info: (info.size or 0, info.path)), zlib.crc32(folder.encode())
+        )
     ]
     return pa.RecordBatch.from_pylist(rows, _ENTRIES)
 

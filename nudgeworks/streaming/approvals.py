@@ -13,7 +13,9 @@ _ENTRIES = "model_group string, model_version bigint, run_id bigint, approval_st
 _GROUPS = "model_group string, n_versions bigint, n_approved bigint, model_version bigint, run_id bigint"
 
 
-def follow_approvals(spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None) -> DataFrame:
+def follow_approvals(
+    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
+) -> DataFrame:
     """Keep every group's highest approved version in ``output/groups``, falling back after a withdrawal.
 
     The stream's state is one latest change per version, so a busy group is spread over all tasks. Changed

@@ -10,7 +10,7 @@ from nudgeworks.operators.csv_records import examples_by_name
 from nudgeworks.session import cached, small_frame
 from nudgeworks.sources import storage
 from nudgeworks.sources.classifier_store import save_classifier
-from nudgeworks.sources.csv_lines import LINE_KEY, lines_of_texts
+from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles
 from nudgeworks.sources.tables import EXPORT_FILES
 from nudgeworks.streaming.running import batch_folder, run_stream
 from nudgeworks.training.svm import Setting, fit_classifier
@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 _EXAMPLES = "file_path string, row_no bigint, features array<double>, code int"
 
 
-def ingest_exports(spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None) -> DataFrame:
+def ingest_exports(
+    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
+) -> DataFrame:
     """Append the usable lines of arriving exports to ``output/examples``, the others to ``output/quarantine``."""
     writer = EXPORT_FILES.stream(spark, source).writeStream
     run_stream(spark, writer.foreachBatch(lambda files, batch_id: _ingest(files, batch_id, output)), checkpoint, every)
@@ -66,7 +68,7 @@ def _read(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(files: DataFrame, batch_id: int, output: str) -> None:
-    with cached(examples_by_name(lines_of_texts(files))) as lines:
+    with cached(examples_by_name(CsvFiles.of_texts(files).lines())) as lines:
         examples = Checked(lines, LINE_KEY)
         usable = examples.usable.select(*LINE_KEY, "features", "code")
         storage.write_table(usable, batch_folder(f"{output}/examples", batch_id))

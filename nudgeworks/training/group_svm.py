@@ -6,7 +6,7 @@ the same solver and meet the same tolerance.
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
 from itertools import combinations, groupby
 
 import numpy as np
@@ -18,14 +18,14 @@ from nudgeworks.functions.arrow import from_matrix
 from nudgeworks.operators.metrics import PAIR_OBJECTIVES
 from nudgeworks.session import checkpointed, parallelism, scratch_location
 from nudgeworks.training.blocks import BLOCK_ROWS
-from nudgeworks.training.hinge import Sums, hinge_sums, minimise_hinge
+from nudgeworks.training.hinge import Measure, hinge_sums, minimise_hinge, n_sums
 from nudgeworks.training.linear_svm import NO_FOLD, ClassRows, Problem, fit_problems, rows_by_class
 
 GROUP_PAIRS = f"group bigint, {PAIR_OBJECTIVES}"
 _TASK_ROWS = (20_000, 250_000)
 _BUNDLE_ROWS = 4_000
 _BUNDLES_PER_TASK = 250
-_PADDED_ROWS_AT_ONCE = 1 << 16
+_PADDED_ROWS_AT_ONCE = 1024
 _GROUPS_PER_WAVE = 256
 _MAX_BROADCAST_GROUPS = 1_000_000
 
@@ -64,18 +64,17 @@ def _problems(counts: dict[tuple[int, int], int], c: float) -> list[Problem]:
 def _pair_table(problems: list[Problem], points: np.ndarray, objectives: np.ndarray) -> pa.Table:
     types = {"group": pa.int64(), "class_a": pa.int32(), "class_b": pa.int32(), "n_rows": pa.int64()}
     keys = {name: pa.array([getattr(problem, name) for problem in problems], kind) for name, kind in types.items()}
-    return pa.table(keys | {"weights": from_matrix(points[:, :-1]), "intercept": points[:, -1], "objective": objectives})
+    return pa.table(
+        keys | {"weights": from_matrix(points[:, :-1]), "intercept": points[:, -1], "objective": objectives}
+    )
 
 
 def _fit_small(rows: DataFrame, n_rows: int, width: int, c: float) -> DataFrame:
     def solve(bundle: pa.Table) -> pa.Table:
         classes = rows_by_class(bundle.sort_by("draw"), width)
-        problems = _problems({key: len(folds) for key, (_, folds) in classes.items()}, c)
-        problems.sort(key=lambda problem: -problem.n_rows)
-        points, objectives = np.empty((len(problems), width + 1)), np.empty(len(problems))
-        for alike in _of_like_size(problems):
-            points[alike], objectives[alike] = _solve_padded(classes, problems[alike], width)
-        return _pair_table(problems, points, objectives)
+        problems = _problems({key[:2]: rows.shape[1] for key, rows in classes.items()}, c)
+        costs, sizes = np.full(len(problems), c), np.array([problem.n_rows for problem in problems])
+        return _pair_table(problems, *minimise_hinge(_measure_in_task(classes, problems, width), costs, sizes, width))
 
     n_bundles = max(1, n_rows // _BUNDLE_ROWS)
     n_tasks = min(n_bundles, max(2 * parallelism(rows.sparkSession), n_bundles // _BUNDLES_PER_TASK))
@@ -83,28 +82,38 @@ def _fit_small(rows: DataFrame, n_rows: int, width: int, c: float) -> DataFrame:
     return bundled.repartitionById(n_tasks, "task").groupBy("task", "bundle").applyInArrow(solve, GROUP_PAIRS)
 
 
-def _of_like_size(problems: list[Problem]) -> Iterator[slice]:
-    """Cut problems, sorted from large to small, into runs that waste little when padded to one size."""
-    sizes, start = np.array([problem.n_rows for problem in problems]), 0
-    while start < len(sizes):
-        room = sizes[start : start + max(1, _PADDED_ROWS_AT_ONCE // sizes[start])]
-        stop = start + int((room > 0.6 * sizes[start]).sum())
-        yield slice(start, stop)
-        start = stop
-
-
-def _solve_padded(classes: ClassRows, problems: list[Problem], width: int) -> tuple[np.ndarray, np.ndarray]:
-    signed = np.zeros((len(problems), width + 1, problems[0].n_rows))
-    for columns, problem in zip(signed, problems):
-        first, second = classes[problem.group, problem.class_a][0], classes[problem.group, problem.class_b][0]
-        columns[:, : first.shape[1]], columns[:, first.shape[1] : problem.n_rows] = first, -second
-
-    def measure(which: np.ndarray, points: np.ndarray, smoothing: np.ndarray) -> Sums:
-        unfinished = signed if len(which) == len(signed) else signed[which]
-        return hinge_sums(unfinished, unfinished[:, -1] != 0, points, smoothing)
-
-    costs, n_rows = np.array([(problem.c, problem.n_rows) for problem in problems], dtype=float).T
-    return minimise_hinge(measure, costs, n_rows, width)
+def _measure_in_task(classes: ClassRows, problems: list[Problem], width: int) -> Measure:
+    """Stack classes of like size, padded with zeros, so that a few array operations measure them all."""
+    seats, stacks = defaultdict(list), []
+    for at, problem in enumerate(problems):
+        seats[problem.group, problem.class_a, 0].append(2 * at)
+        seats[problem.group, problem.class_b, 0].append(2 * at + 1)
+
+    def size_class(key: tuple[int, int, int]) -> int:
+        return max(classes[key].shape[1] - 1, 2).bit_length()
+
+    for _, alike in groupby(sorted(seats, key=size_class), size_class):
+        keys = list(alike)
+        rows = np.zeros((len(keys), width + 1, max(classes[key].shape[1] for key in keys)))
+        taken = np.full((len(keys), max(len(seats[key]) for key in keys)), -1)
+        for at, key in enumerate(keys):
+            rows[at, :, : classes[key].shape[1]], taken[at, : len(seats[key])] = classes[key], seats[key]
+        stacks.append((rows, *np.divmod(taken, 2)))
+
+    def measure(which: np.ndarray, points: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+        # Finished problems and unused seats all lead to one spare row at the end.
+        places, sums = np.full(len(problems) + 1, -1), np.empty((len(which) + 1, 2, n_sums(width)))
+        places[which] = np.arange(len(which))
+        for rows, problem, side in stacks:
+            needed = np.flatnonzero((places[problem] >= 0).any(axis=1))
+            step = max(1, _PADDED_ROWS_AT_ONCE // max(rows.shape[2], 16))
+            for some in (needed[first : first + step] for first in range(0, len(needed), step)):
+                at, part = places[problem[some]], rows[some]
+                signed = points[at] * (1 - 2 * side[some, :, None])
+                sums[at, side[some]] = hinge_sums(part, signed, smoothing[at])
+        return sums[:-1]
+
+    return measure
 
 
 def _fit_large(rows: DataFrame, n_groups: int, n_rows: int, width: int, c: float) -> DataFrame:

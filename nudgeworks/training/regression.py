@@ -19,6 +19,7 @@ from nudgeworks.functions.arrow import to_vector
 from nudgeworks.functions.layers import dense
 from nudgeworks.models.network import Network
 from nudgeworks.models.regression import Scaling, error_gradient, squared_error, untrained
+from nudgeworks.session import spread
 from nudgeworks.training.blocks import Blocks, in_random_shares
 from nudgeworks.training.progress import Progress, fingerprint
 
@@ -57,7 +58,8 @@ class RegressionRows:
 
     def blocks(self) -> Blocks:
         """The train and test rows in standard units."""
-        return Blocks(self.rows.select("is_train", *HOUSING_COLUMNS), partial(_channels, scaling=self.scaling))
+        rows = spread(self.rows.select("is_train", *HOUSING_COLUMNS), n_rows=self.n_train + self.n_test)
+        return Blocks(rows, partial(_channels, scaling=self.scaling))
 
     def curve(self, squared_errors: np.ndarray, first_epoch: int) -> list[tuple]:
         """Rows of ``CURVE`` from each epoch's summed train and test errors."""

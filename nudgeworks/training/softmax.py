@@ -1,30 +1,58 @@
-"""Multinomial logistic regression, the cheap alternative to the LSTM."""
+"""Multinomial logistic regression, the cheap alternative to the LSTM.
+
+Sequence summaries are strongly correlated, so first-order solvers such as MLlib's need well over a hundred
+passes. With so few parameters the whole Hessian is small, and Newton's method needs about ten.
+"""
+
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from nudgeworks.functions import sql
+from nudgeworks.functions.arrow import to_matrix, to_vector
+from nudgeworks.models.lstm import cross_entropy
 from nudgeworks.models.network import Network
+from nudgeworks.training.blocks import Blocks
+from nudgeworks.training.newton import NewtonSearch
 
-_NEVER = -1e3
+_NEVER = -1e300
+_TOLERANCE_PER_ROW = 1e-4
+_MAX_PASSES = 200
 
 
-def fit_softmax(train: DataFrame, n_classes: int, origin: str) -> Network:
+def fit_softmax(train: DataFrame, width: int, n_classes: int, origin: str) -> Network:
     """One dense layer from ``features`` to the logits of the classes ``y``, fitted without a penalty.
 
     A class without train rows gets a logit so low that it is never chosen.
     """
-    width, classes = train.selectExpr("max(size(features))", "sort_array(collect_set(y))").first()
-    if not classes:
+    n_rows, classes = train.selectExpr("count(*)", "sort_array(collect_set(y))").first()
+    if not n_rows:
         raise ValueError(f"There is no usable train sample in {origin}")
-    weights, bias = np.zeros((n_classes, width)), np.full(n_classes, _NEVER)
-    bias[classes] = 0
-    if len(classes) > 1:
-        label = F.expr(f"double(array_position({sql.array(map(str, classes))}, y) - 1) AS label")
-        labelled = train.select(array_to_vector(F.col("features")).alias("features"), label)
-        model = LogisticRegression(family="multinomial", maxIter=500, tol=1e-5, aggregationDepth=3).fit(labelled)
-        weights[classes], bias[classes] = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-    return Network.of({"dense1": (weights, bias)})
+    # Only differences between logits matter, so the first class's stay at zero.
+    search = NewtonSearch(np.zeros((1, (len(classes) - 1) * (width + 1))))
+    with Blocks(train.select("features", "y"), partial(_packed, width=width, classes=classes)) as blocks:
+        for _ in range(_MAX_PASSES if len(classes) > 1 else 0):
+            sums = blocks.total(_loss_sums, search.trials.reshape(-1, width + 1))
+            if search.advance(np.array([0]), *(np.array([part]) for part in sums))[0] < _TOLERANCE_PER_ROW * n_rows:
+                break
+
+    layer = np.zeros((n_classes, width + 1))
+    layer[np.setdiff1d(range(n_classes), classes), -1] = _NEVER
+    layer[classes[1:]] = search.trials.reshape(-1, width + 1)
+    return Network.of({"dense1": (layer[:, :-1], layer[:, -1])})
+
+
+def _packed(table: pa.Table, width: int, classes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    inputs = np.column_stack([to_matrix(table["features"], width), np.ones(table.num_rows)])
+    return inputs, np.searchsorted(classes, to_vector(table["y"]))
+
+
+def _loss_sums(block: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    inputs, targets = block
+    losses, at_logits = cross_entropy(np.column_stack([np.zeros(len(inputs)), inputs @ weights.T]), targets)
+    free = range(1, len(weights) + 1)
+    shares = {a: at_logits[:, a] + (targets == a) for a in free}
+    hessian = np.block([[inputs.T * (shares[a] * ((a == b) - shares[b])) @ inputs for b in free] for a in free])
+    return losses.sum(), (at_logits[:, 1:].T @ inputs).ravel(), hessian

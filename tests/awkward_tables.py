@@ -32,7 +32,9 @@ def export_texts() -> dict[str, str]:
     return {
         "plain.csv": f"{HEADER}\n{ROW},1,0,1,0\n{ROW},1,0,1,0\n\n{ROW},0,0,0,1",
         "a/cells.CSV": "\n".join([HEADER, *(f"{cell},{TEN},0,1,1,0" for cell in ODD_CELLS)]),
-        "a/labels.Csv": "\n".join([HEADER, *(f"{ROW},{cell},1,0,0" for cell in ["1.0", "2", "yes", " 1", '"1"', "", "01"])]),
+        "a/labels.Csv": "\n".join(
+            [HEADER, *(f"{ROW},{cell},1,0,0" for cell in ["1.0", "2", "yes", " 1", '"1"', "", "01"])]
+        ),
         "a/b/_draft.csv": f"{MARK}\r\n{quoted}\r\n{ROW},1,1,1,1\r\n\r\n{ROW},1,1\r\n{ROW},1,1,1,1,\r\n \r\n",
         "a/b/.hidden.csv": f"Reminders,Reflection,Peer-Work,Additional-Resources,{NAMES}\n1,0,0,0,{ROW}\n",
         "a/old.csv/notes.txt": f"{HEADER}\n{ROW},0,1,0,1\n",
@@ -60,31 +62,63 @@ def indicator_rows() -> list[tuple]:
     draw = random.Random(1)
     sound = [[round(draw.gauss(0.5, 1), 3) for _ in range(11)] + draw.choices([0, 1], [3, 1], k=4) for _ in range(60)]
     broken = [[value, *sound[0][1:]] for value in (None, nan, inf, -inf, -0.0, 5e-324, 0.1 + 0.2)]
-    labelled = [[*sound[1][:11], *labels] for labels in ([None] * 4, [None, 2, 0, 0], [0, 9, 0, 0], [-1, 1, 1, 1], [1] * 4)]
+    labelled = [
+        [*sound[1][:11], *labels] for labels in ([None] * 4, [None, 2, 0, 0], [0, 9, 0, 0], [-1, 1, 1, 1], [1] * 4)
+    ]
     rows = [*sound, *sound[:3], *broken, *labelled]
     ids = draw.sample(range(-(2**62), 2**62 - 1), len(rows))
-    return [(key, draw.choice([1, 1, 2, None]), draw.choice([day(0), day(0, 23), day(9), None]), *row) for key, row in zip(ids, rows)]
+    return [
+        (key, draw.choice([1, 1, 2, None]), draw.choice([day(0), day(0, 23), day(9), None]), *row)
+        for key, row in zip(ids, rows)
+    ]
 
 
 def score_requests() -> list[tuple]:
     good = f"{NAMES}\n{ROW}\n2.5,{TEN}\n{ROW}\n"
     quoted = ",".join(f'"{name}"' for name in NAMES.split(","))
     bodies = [
-        *(good, None, "", NAMES, ROW, f"{MARK}\r\n{quoted}\r\n\r\n{ROW}\r\n", f"{good}{TEN}", f"{good}{ROW},1", f"{good}{ROW},"),
-        *(f"{NAMES},i12\n{ROW},1", f"i2,i1{NAMES[5:]}\n{ROW}", f" {good}", f'"{good}', f"{MARK}{MARK}{good}", f"{good} "),
+        *(
+            good,
+            None,
+            "",
+            NAMES,
+            ROW,
+            f"{MARK}\r\n{quoted}\r\n\r\n{ROW}\r\n",
+            f"{good}{TEN}",
+            f"{good}{ROW},1",
+            f"{good}{ROW},",
+        ),
+        *(
+            f"{NAMES},i12\n{ROW},1",
+            f"i2,i1{NAMES[5:]}\n{ROW}",
+            f" {good}",
+            f'"{good}',
+            f"{MARK}{MARK}{good}",
+            f"{good} ",
+        ),
         *(f"{NAMES}\n{cell},{TEN}" for cell in ODD_CELLS),
     ]
     requests = [(day(115, at), "advice-web", "text/csv", body) for at, body in enumerate(bodies)]
-    requests += [(day(115), "advice-web", kind, good) for kind in (None, "TEXT/CSV", "text/csv; charset=utf-8", "text/csv ")]
+    requests += [
+        (day(115), "advice-web", kind, good) for kind in (None, "TEXT/CSV", "text/csv; charset=utf-8", "text/csv ")
+    ]
     moments = (day(0), day(2, 8), day(18, 15), day(18, 15) - timedelta(microseconds=1), day(135), day(175))
-    requests += [(at, name, "text/csv", good) for at in moments for name in ("advice-web", "advice-canary", "Advice-Web")]
+    requests += [
+        (at, name, "text/csv", good) for at in moments for name in ("advice-web", "advice-canary", "Advice-Web")
+    ]
     numbered = [(2**40 + at, *request) for at, request in enumerate(requests)]
     return numbered + numbered[:1] * 30 + numbered[:5]
 
 
 def housing_blocks() -> list[tuple]:
     sound = [-31.2, -40.27, 13.0, 1426.0, 280.0, 927.0, 281.0, 5.6, 322400.0]
-    rows = [("train", *sound), ("train", *sound), ("Train", *sound), ("test", *[0.0] * 9), ("test", *sound[:3], 1e12, *sound[4:])]
+    rows = [
+        ("train", *sound),
+        ("train", *sound),
+        ("Train", *sound),
+        ("test", *[0.0] * 9),
+        ("test", *sound[:3], 1e12, *sound[4:]),
+    ]
     rows += [(channel, value, *sound[1:]) for value in (None, nan, inf) for channel in ("train", "unusable")]
     rows += [("test", *sound[:-1], value) for value in (None, nan, -inf)]
     return [(at, *row) for at, row in enumerate(rows)]
@@ -97,7 +131,9 @@ def sequence_samples() -> list[tuple]:
         return [[draw.gauss(0, 1) for _ in range(4)] for _ in range(count)]
 
     faults = ([None], [[1.0, 2.0, 3.0]], [[1.0] * 5], [[]], [[1.0, None, 1.0, 1.0]], [[nan] * 4], [[inf] * 4])
-    rows = [(channel, steps(count), count % 4) for channel in ("train", "test") for count in (1, 2, 3, 12, 12, 40, 1500)]
+    rows = [
+        (channel, steps(count), count % 4) for channel in ("train", "test") for count in (1, 2, 3, 12, 12, 40, 1500)
+    ]
     rows += [("train", x, 0) for x in (None, [], *(steps(2) + fault for fault in faults))]
     rows += [("test", steps(3), y) for y in (None, -1, 4, 2**40)] + [("Train", steps(2), 1), ("void", None, 1)]
     return [(1000 - at, *row) for at, row in enumerate(rows)]
@@ -106,9 +142,14 @@ def sequence_samples() -> list[tuple]:
 def activity_steps() -> list[tuple]:
     draw = random.Random(3)
     counts = {1: 1, 2: 12, 3: 13, 4: 400}
-    rows = [(learner, day(draw.randrange(3)), [draw.random() for _ in range(4)]) for learner, n in counts.items() for _ in range(n)]
+    rows = [
+        (learner, day(draw.randrange(3)), [draw.random() for _ in range(4)])
+        for learner, n in counts.items() for _ in range(n)
+    ]
     rows += [(None, day(0), [1.0] * 4), (1, None, [1.0] * 4)]
-    rows += [(learner, day(5), bad) for learner in (2, 5) for bad in (None, [], [1.0] * 3, [nan] * 4, [1.0, 1.0, 1.0, None])]
+    rows += [
+        (learner, day(5), bad) for learner in (2, 5) for bad in (None, [], [1.0] * 3, [nan] * 4, [1.0, 1.0, 1.0, None])
+    ]
     draw.shuffle(rows)
     numbered = [(at, *row) for at, row in enumerate(rows)]
     return numbered + numbered[::7] + numbered[:1] * 100
@@ -116,7 +157,9 @@ def activity_steps() -> list[tuple]:
 
 def training_runs() -> list[tuple]:
     def report(**values: str) -> str:
-        metrics = ", ".join(f'"{name}": {{"value": {value}, "standard_deviation": "NaN"}}' for name, value in values.items())
+        metrics = ", ".join(
+            f'"{name}": {{"value": {value}, "standard_deviation": "NaN"}}' for name, value in values.items()
+        )
         return f'{{"regression_metrics": {{{metrics}}}}}'
 
     def files(*entries: tuple | None) -> list:
@@ -127,7 +170,19 @@ def training_runs() -> list[tuple]:
     reports = [
         *(report(accuracy=value) for value in values),
         *(report(mse="0.75"), report(mse="0.76"), report(accuracy="0.5", mse="0.5"), report(Accuracy="0.9")),
-        *(None, "", "{}", "[]", "7", f"[{good}]", good[:-1], f"{good} x", f"{good}}}", f"{good},{good}", f"\n {good}\n"),
+        *(
+            None,
+            "",
+            "{}",
+            "[]",
+            "7",
+            f"[{good}]",
+            good[:-1],
+            f"{good} x",
+            f"{good}}}",
+            f"{good},{good}",
+            f"\n {good}\n",
+        ),
         good.replace('"', "'"),
         '{"a.b": {"c.d": {"standard_deviation": 2, "value": -3}, "": {"value": 0}, "e": 5}, "f": "{}", "g": [1], "h": null}',
         '{"f": "{\\"m\\": {\\"value\\": 1}}", "é": {"ü": {"value": 12345678901234567890, "standard_deviation": "1"}}}',

@@ -121,4 +121,6 @@ def usable_samples(data_dir, channel) -> list[dict]:
 def losses_and_hits(layers, samples):
     logits = np.array([sequence_logits(layers, sample["x"]) for sample in samples])
     classes = np.array([sample["y"] for sample in samples])
-    return np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(classes)), classes], logits.argmax(axis=1) == classes
+    return np.log(np.exp(logits).sum(axis=1)) - logits[
+        np.arange(len(classes)), classes
+    ], logits.argmax(axis=1) == classes

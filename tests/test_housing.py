@@ -92,7 +92,9 @@ def test_csv_columns_are_chosen_by_name_and_each_run_is_a_new_version(spark, sma
 
     folder = write_files(tmp_path / "in", {"train.csv": text("train"), "test.csv": text("test")})
     for version in ("1", "2"):
-        result = networks.train_housing(spark, f"{folder}/train.csv", f"{folder}/test.csv", str(tmp_path / "model"), epochs=2)
+        result = networks.train_housing(
+            spark, f"{folder}/train.csv", f"{folder}/test.csv", str(tmp_path / "model"), epochs=2
+        )
         set_aside = spark.read.parquet(str(tmp_path / "model" / version / "quarantine/test"))
         assert [row.problem for row in set_aside.collect()] == ["bad_target"]
     assert [row.actual for row in result.orderBy("row_no").collect()] == channel_rows(small_dir, "test")[:, -1].tolist()

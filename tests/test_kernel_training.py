@@ -27,7 +27,9 @@ def test_predictions_agree_with_the_exact_solution(spark, request, tables, query
     data_dir = request.getfixturevalue(tables)
     result, x = query(spark, data_dir).toArrow().sort_by("row_id"), column(usable_rows(data_dir), "x")
     train = column(result, "split") == "train"
-    exact = brute_force.exact_predictions(kernel(1 / (11 * x[train].var())), x[train], column(result, "actual")[train], x)
+    exact = brute_force.exact_predictions(
+        kernel(1 / (11 * x[train].var())), x[train], column(result, "actual")[train], x
+    )
     assert train.sum() == round(0.8 * len(x))
     assert (exact == column(result, "predicted")).mean() > 0.95
 
@@ -35,7 +37,9 @@ def test_predictions_agree_with_the_exact_solution(spark, request, tables, query
 @pytest.mark.parametrize("name", ["poly", "rbf"])
 def test_a_saved_kernel_model_scores_as_it_did_in_training(spark, awkward_dir, tmp_path, name):
     source = f"{awkward_dir}/indicator_rows.parquet"
-    result = classifiers.train_and_hold_out(spark, source, str(tmp_path), 5, name, probability=True, degree=2, gamma=0.2)
+    result = classifiers.train_and_hold_out(
+        spark, source, str(tmp_path), 5, name, probability=True, degree=2, gamma=0.2
+    )
     result, saved = result.toArrow().sort_by("row_id"), load_classifier(spark, str(tmp_path))
     x = column(usable_rows(awkward_dir), "x")
     assert (saved.kernel.name, saved.kernel.gamma) == (name, 0.2)
@@ -48,7 +52,9 @@ def test_many_shards_and_a_rare_class_still_give_the_exact_boundaries(spark, nam
     random = np.random.default_rng(0)
     codes = np.repeat([0, 1, 2], [2400, 900, 12])
     x = np.array([[1, 0, 1], [-1, 1, 1], [0, -3, 1]])[codes] + 0.8 * random.normal(size=(len(codes), 3))
-    rows = small_frame(spark, "id int, code int, features array<double>", zip(range(len(x)), codes.tolist(), x.tolist()))
+    rows = small_frame(
+        spark, "id int, code int, features array<double>", zip(range(len(x)), codes.tolist(), x.tolist())
+    )
     fit = Fit(Kernel(name, 0.2, 3 if name == "poly" else 1), 1.0)
     sharded = fit_all(TrainingSet.of(rows, ["id"], 3), [fit], shard_rows=400).classifier(fit).predict(x)
     exact = brute_force.exact_predictions(kernel(0.2), x, codes, x)

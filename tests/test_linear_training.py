@@ -12,7 +12,7 @@ from nudgeworks.sources.classifier_store import load_classifier
 from nudgeworks.training import group_svm
 from tests import brute_force
 from tests.awkward_tables import HEADER, ROW, write_data_dir
-from tests.support import column, table_of, usable_rows, write_files
+from tests.support import column, usable_rows, write_files
 
 
 def indicator_table(folder, source_dir, x, codes):
@@ -29,7 +29,10 @@ def test_every_pair_is_close_to_its_optimum(spark, request, tables):
 
 def test_a_model_trained_from_csv_files_is_saved_for_evaluation(spark, tmp_path):
     lines = [f"{value},{ROW[6:]},{int(value > 0)},0,0,1" for value in range(-9, 10) if value]
-    texts = {"a.csv": "\n".join([HEADER, *lines[:7], f"{ROW},2,0,0,0"]), "deep/b.data": "\n".join([HEADER.upper(), *lines[7:]])}
+    texts = {
+        "a.csv": "\n".join([HEADER, *lines[:7], f"{ROW},2,0,0,0"]),
+        "deep/b.data": "\n".join([HEADER.upper(), *lines[7:]]),
+    }
     folder, model = write_files(tmp_path / "train", texts), str(tmp_path / "model")
     classifiers.train_classifier(spark, folder, model, c=10)
     assert load_classifier(spark, model).sigmoids.shape == (1, 2)
@@ -73,7 +76,9 @@ def test_every_course_gets_near_optimal_pairs(spark, request, tables):
     assert {pair["course_id"] for pair in pairs} <= set(courses) - {None}
     for course in set(courses) - {None}:
         own = rows.filter(courses == course)
-        brute_force.assert_near_optimal([p for p in pairs if p["course_id"] == course], column(own, "x"), column(own, "actual"))
+        brute_force.assert_near_optimal(
+            [p for p in pairs if p["course_id"] == course], column(own, "x"), column(own, "actual")
+        )
 
 
 @pytest.mark.parametrize("groups_per_wave", [256, 1])
@@ -94,7 +99,9 @@ def test_groups_too_large_for_a_task_are_as_good(spark, monkeypatch, groups_per_
 def test_one_course_can_be_loaded(spark, awkward_dir, tmp_path):
     pairs = classifiers.train_per_course(spark, f"{awkward_dir}/indicator_rows.parquet", str(tmp_path))
     own = pairs.where("course_id = 2").orderBy("class_a", "class_b").toArrow()
-    np.testing.assert_array_equal(classifiers.load_course_classifier(spark, str(tmp_path), 2).weights, column(own, "weights"))
+    np.testing.assert_array_equal(
+        classifiers.load_course_classifier(spark, str(tmp_path), 2).weights, column(own, "weights")
+    )
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
@@ -113,7 +120,9 @@ def test_pair_sigmoids_minimise_the_log_loss(spark, request, tables):
             shares, other_shares = brute_force.logistic(-exponents), brute_force.logistic(exponents)
             assert (fit.n_a, fit.n_b) == (first.sum(), second.sum())
             assert abs((shares - targets).mean()) < 1e-9 and abs(((shares - targets) * margins).mean()) < 1e-9
-            assert fit.log_loss == pytest.approx(-(targets * np.log(shares) + (1 - targets) * np.log(other_shares)).mean())
+            assert fit.log_loss == pytest.approx(
+                -(targets * np.log(shares) + (1 - targets) * np.log(other_shares)).mean()
+            )
     assert not fits
 
 

@@ -51,7 +51,11 @@ def test_a_late_run_gets_a_new_version_and_moves_no_old_one(spark, small_dir, tm
         data_dir = write_data_dir(tmp_path / status, small_dir, training_runs=runs[:n_runs], registry_log=log)
         entries = release.register_runs(spark, *locations(data_dir), str(tmp_path / "registry"), status)
     old, first, late = entries.orderBy("model_version").collect()
-    assert [entry[1:4] for entry in (old, first, late)] == [(4, 77, "Rejected"), (5, 1, "PendingManualApproval"), (6, 2, "Approved")]
+    assert [entry[1:4] for entry in (old, first, late)] == [
+        (4, 77, "Rejected"),
+        (5, 1, "PendingManualApproval"),
+        (6, 2, "Approved"),
+    ]
     assert late[6:] == (runs[1][3], [("model.tar.gz", ["m.joblib"])], "text/csv", "application/json")
 
 
@@ -63,7 +67,9 @@ def test_deployment_follows_pins_and_withdrawals(spark, small_dir, tmp_path):
     after = locations(write_data_dir(tmp_path / "after", small_dir, training_runs=runs, registry_log=log))
 
     def served(inputs, **options):
-        return sorted(row[:2] for row in release.deploy_approved(spark, *inputs, str(tmp_path / "serving"), **options).collect())
+        return sorted(
+            row[:2] for row in release.deploy_approved(spark, *inputs, str(tmp_path / "serving"), **options).collect()
+        )
 
     assert served(before) == served(before) == [("a", 2), ("b", 1)]
     assert len(list((tmp_path / "serving").iterdir())) == 1
@@ -97,7 +103,9 @@ def test_a_stopped_run_skips_finished_stages_and_registers_once(spark, tmp_path,
         patch.delattr(classifiers, "train_classifier")
         assert end_to_end.run_end_to_end(spark, source, output).first() == (16, 4, 1, 4, 1.0, 1, "Approved", True)
 
-    assert end_to_end.run_end_to_end(spark, source, output, run_id=2, threshold=1.1).first()[5:] == (2, "Approved", False)
+    assert end_to_end.run_end_to_end(
+        spark, source, output, run_id=2, threshold=1.1
+    ).first()[5:] == (2, "Approved", False)
     assert release.registry_table(spark, f"{output}/registry").read().count() == 2
     assert [row.model_version for row in release.serving_table(spark, f"{output}/serving").read().collect()] == [1]
 

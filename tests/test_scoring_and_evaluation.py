@@ -40,7 +40,9 @@ def test_evaluation_counts_the_rows_with_all_labels_right(spark, request, tables
     n_rows, hits = in_duckdb(data_dir, SERVED_ACCURACY).to_pylist()[0].values()
     accuracy, row = hits / n_rows if n_rows else None, evaluation.evaluate_model_job(spark, data_dir).first()
     assert row[:4] == (n_rows, table_of(data_dir, "indicator_rows").num_rows - n_rows, hits, accuracy)
-    assert json.loads(row.report_json) == {"regression_metrics": {"accuracy": {"value": accuracy, "standard_deviation": "NaN"}}}
+    assert json.loads(row.report_json) == {
+        "regression_metrics": {"accuracy": {"value": accuracy, "standard_deviation": "NaN"}}
+    }
 
 
 def test_the_report_replaces_an_older_one(spark, small_dir, tmp_path):
@@ -52,7 +54,9 @@ def test_the_report_replaces_an_older_one(spark, small_dir, tmp_path):
 
 def test_evaluation_names_a_folder_without_files(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match=f"no file to read in {tmp_path}"):
-        evaluate.evaluate_classifier(spark, f"{small_dir}/svm_pairs.parquet", str(tmp_path), str(tmp_path / "report"), 8)
+        evaluate.evaluate_classifier(
+            spark, f"{small_dir}/svm_pairs.parquet", str(tmp_path), str(tmp_path / "report"), 8
+        )
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
@@ -68,7 +72,9 @@ def test_the_accuracy_estimate_of_a_small_table_is_exact(spark, request, tables)
 def test_the_accuracy_estimate_of_a_larger_table_rests_on_a_stable_sample(spark, medium_dir):
     examples = usable_examples(INDICATOR_ROWS.load(spark, medium_dir), "row_id")
     served = {"served": load_classifier(spark, f"{medium_dir}/svm_pairs.parquet", 8)}
-    estimate, again = (metrics.estimated_accuracy(rows, served, error=0.04).first() for rows in (examples, examples.repartition(5)))
+    estimate, again = (
+        metrics.estimated_accuracy(rows, served, error=0.04).first() for rows in (examples, examples.repartition(5))
+    )
     n_rows, hits = in_duckdb(medium_dir, SERVED_ACCURACY).to_pylist()[0].values()
     assert estimate == again and estimate.n_rows == n_rows
     assert np.log(2 / 0.001) / (2 * 0.04**2) < estimate.n_scored < n_rows / 4
@@ -114,7 +120,9 @@ def test_a_users_hooks_take_over_every_step(spark, awkward_dir):
 
     source = f"{awkward_dir}/score_requests.parquet"
     hooks = Hooks(lambda uri: uri.rpartition("/")[2], parse, lambda size, model: [model, size], repr)
-    answers = {row.request_id: row[1:] for row in score.answer_requests(spark, source, "/models/mine", hooks=hooks).collect()}
+    answers = {
+        row.request_id: row[1:] for row in score.answer_requests(spark, source, "/models/mine", hooks=hooks).collect()
+    }
     for asked in table_of(awkward_dir, "score_requests").to_pylist():
         body = asked["request_body"]
         expected = ("bad_body", None, "no body") if body is None else ("ok", repr(["mine", len(body)]), None)

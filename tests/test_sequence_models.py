@@ -19,7 +19,9 @@ def named_layers(network):
 
 
 def numeric_gradient(loss, parameters):
-    return np.array([(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))])
+    return np.array(
+        [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
+    )
 
 
 def mean_of_batch_means(losses, size=32):
@@ -46,14 +48,22 @@ def test_the_batch_loss_is_the_mean_of_batch_means(spark, request, tables):
     for channel in set(table_of(data_dir, "sequence_samples")["channel"].to_pylist()):
         if samples := brute_force.usable_samples(data_dir, channel):
             losses, hits = brute_force.losses_and_hits(layers, samples)
-            figures = (len(losses), -(-len(losses) // 32), mean_of_batch_means(losses), losses.mean(), 100 * hits.mean())
+            figures = (
+                len(losses),
+                -(-len(losses) // 32),
+                mean_of_batch_means(losses),
+                losses.mean(),
+                100 * hits.mean(),
+            )
             expected[channel] = pytest.approx(figures)
     assert {row.channel: row[1:] for row in evaluation.sequence_batch_loss(spark, data_dir).collect()} == expected
 
 
 @pytest.mark.parametrize(("n_layers", "dropout"), [(1, 0.0), (3, 0.3)])
 def test_the_gradient_matches_finite_differences(n_layers, dropout):
-    network, lengths, targets = lstm.untrained(2, 3, n_layers, 3, seed=0), np.array([2, 5, 1, 5]), np.array([0, 2, 1, 2])
+    network, lengths, targets = lstm.untrained(
+        2, 3, n_layers, 3, seed=0
+    ), np.array([2, 5, 1, 5]), np.array([0, 2, 1, 2])
     network = network.at(network.parameters + 0.01)
     batch = lstm.Batch(np.random.default_rng(0).normal(size=(13, 2)), lengths.cumsum() - lengths, lengths)
 
@@ -67,7 +77,9 @@ def test_the_gradient_matches_finite_differences(n_layers, dropout):
 
 def test_finetuning_takes_exact_adam_steps_and_resumes(spark, small_dir, tmp_path):
     samples = brute_force.usable_samples(small_dir, "train")[:5]
-    data_dir = write_data_dir(tmp_path / "data", small_dir, sequence_samples=[tuple(sample.values()) for sample in samples])
+    data_dir = write_data_dir(
+        tmp_path / "data", small_dir, sequence_samples=[tuple(sample.values()) for sample in samples]
+    )
     network, start, model = lstm.untrained(4, 2, 2, 4, seed=0), str(tmp_path / "start"), str(tmp_path / "model")
     save_networks(spark, {"sequence": network}, start)
     networks.finetune_lstm(spark, f"{data_dir}/sequence_samples.parquet", start, model, epochs=2)
@@ -149,7 +161,9 @@ def test_the_softmax_model_reaches_the_least_loss_and_can_be_loaded(spark, reque
 @pytest.mark.parametrize("classes", [[2], [1, 3]])
 def test_the_softmax_model_never_predicts_an_unseen_class(spark, small_dir, tmp_path, classes):
     rows = [(y, "train", [[float(y)] * 4], y) for y in classes] + [(9, "test", [[-5.0] * 4], 0)]
-    result = training.train_sequence_softmax(spark, write_data_dir(tmp_path, small_dir, sequence_samples=rows)).toArrow()
+    result = training.train_sequence_softmax(
+        spark, write_data_dir(tmp_path, small_dir, sequence_samples=rows)
+    ).toArrow()
     assert set(column(result, "predicted")) == set(classes)
     np.testing.assert_allclose(column(result, "probabilities")[:, classes].sum(axis=1), 1)
 

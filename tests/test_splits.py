@@ -44,7 +44,9 @@ def test_a_fraction_outside_the_unit_range_is_refused(spark):
 @pytest.mark.parametrize("hot", ["'hot'", "string(NULL)", "'é\"\\\\'"])
 def test_places_equal_a_plain_window_when_one_group_is_hot(spark, hot):
     moment = "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, id % 3 / 1e6)"
-    rows = spark.range(9000).selectExpr(f"IF(id % 2 = 0, {hot}, string(id % 501)) AS owner", f"{moment} AS at", "-id AS key")
+    rows = spark.range(9000).selectExpr(
+        f"IF(id % 2 = 0, {hot}, string(id % 501)) AS owner", f"{moment} AS at", "-id AS key"
+    )
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY at, key) - 1L AS place")
     assert_same_rows(with_place(rows, ["owner"], ["at", "key"]).toArrow(), expected.toArrow())
 

@@ -31,14 +31,18 @@ def test_upserts_keep_the_newest_row_of_each_key_across_snapshots(spark, tmp_pat
         table.upsert(small_frame(spark, SCHEMA, rows.items()))
         expected |= rows
         if turn in (1, 8, 11):
-            assert sorted(table.read().collect(), key=repr) == sorted(small_frame(spark, SCHEMA, expected.items()).collect(), key=repr)
+            assert sorted(table.read().collect(), key=repr) == sorted(
+                small_frame(spark, SCHEMA, expected.items()).collect(), key=repr
+            )
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
 def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert_row((1, "kept"))
-    write_table(pa.table({"key": pa.array([1], pa.int32()), "value": ["torn"]}), tmp_path / "000000002-changes/part-0.parquet")
+    write_table(
+        pa.table({"key": pa.array([1], pa.int32()), "value": ["torn"]}), tmp_path / "000000002-changes/part-0.parquet"
+    )
     table.upsert_row((2, "added"))
     assert sorted(table.read().collect()) == [(1, "kept"), (2, "added")]
 

@@ -58,8 +58,12 @@ def test_table_streams_count_every_row_once(spark, small_dir, tmp_path, job, nam
 
 
 def test_hooks_serve_a_stream(spark, awkward_dir, tmp_path):
-    hooks, source = Hooks(load=str, predict=lambda features, model: len(features)), f"{awkward_dir}/score_requests.parquet"
-    answers = serving.serve_requests(spark, source, "/unused", str(tmp_path / "out"), str(tmp_path / "state"), hooks=hooks)
+    hooks, source = Hooks(
+        load=str, predict=lambda features, model: len(features)
+    ), f"{awkward_dir}/score_requests.parquet"
+    answers = serving.serve_requests(
+        spark, source, "/unused", str(tmp_path / "out"), str(tmp_path / "state"), hooks=hooks
+    )
     expected = in_duckdb(awkward_dir, streams_sql.REQUEST_RESPONSES).select(["request_id", "status"])
     assert_same_rows(answers.select(expected.column_names).toArrow(), expected)
     assert {row.response_json for row in answers.collect()} == {None, "1", "3"}
@@ -87,7 +91,9 @@ def test_learners_are_classified_from_their_latest_steps(spark, request, tables)
 
 def test_learners_keep_their_steps_across_stops(spark, awkward_dir, tmp_path):
     model, arrivals = f"{awkward_dir}/net_layers.parquet", shuffled_thirds(awkward_dir, "activity_steps")
-    result = run_over_arrivals(tmp_path, arrivals, lambda **places: learners.classify_learners(spark, model=model, **places))
+    result = run_over_arrivals(
+        tmp_path, arrivals, lambda **places: learners.classify_learners(spark, model=model, **places)
+    )
     assert_learners_are_classified(result, awkward_dir)
     reasons = {row.problem for row in spark.read.parquet(str(tmp_path / "output/quarantine")).collect()}
     assert reasons == {"no_learner", "no_time", "bad_readings"}
@@ -103,7 +109,9 @@ def test_the_newest_model_is_near_optimal_for_all_exports(spark, request, tables
 
 def test_each_useful_arrival_makes_exactly_one_version(spark, small_dir, tmp_path):
     lines = [f"{ROW},0,0,0,0", f"5,{ROW[6:]},0,0,0,1", "junk", f"9,{ROW[6:]},1,0,0,0"]
-    arrivals = [like(small_dir, "export_files", [(f"{at}.csv", day(-at), f"{HEADER}\n{line}")]) for at, line in enumerate(lines)]
+    arrivals = [
+        like(small_dir, "export_files", [(f"{at}.csv", day(-at), f"{HEADER}\n{line}")]) for at, line in enumerate(lines)
+    ]
     model = run_over_arrivals(tmp_path, arrivals, lambda **places: ingest.retrain_on_arrival(spark, **places))
     assert sorted(folder.name for folder in (tmp_path / "output/models").iterdir()) == ["1", "2"]
     assert load_classifier(spark, model, 2).pairs.tolist() == [[0, 1], [0, 8], [1, 8]]
