@@ -23,9 +23,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     except AttributeError as error:
         raise ValueError(f"There is no query {name}") from error
     result = plan(spark, data_dir)
-    if output:
-        storage.write_table(result, output)
-    return spark.read.parquet(output) if output else result
+    return storage.stored(result, output) if output else result
 
 
 JOBS = (
@@ -52,7 +50,11 @@ JOBS = (
     release.gate_runs,
     release.register_runs,
     release.deploy_approved,
+    release.deploy_registered,
     score.transform_files,
+    score.score_rows,
+    score.score_housing,
+    score.score_sequences,
     score.refresh_recommendations,
     serving.serve_requests,
     ingest.ingest_exports,

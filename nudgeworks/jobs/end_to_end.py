@@ -20,11 +20,11 @@ from nudgeworks.domain import (
 )
 from nudgeworks.functions import codes
 from nudgeworks.jobs import classifiers, evaluate, release
-from nudgeworks.jobs.inputs import Checked
 from nudgeworks.operators import csv_records, registry, reports
 from nudgeworks.operators.splits import exact_split
 from nudgeworks.session import cached, small_frame
 from nudgeworks.sources import storage
+from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.classifier_store import pair_table
 from nudgeworks.sources.csv_folders import write_csv_folder
 from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
@@ -107,9 +107,8 @@ class _Run:
         classifiers.train_classifier(self.spark, self.at("train"), self.at("model"), probability=False)
 
     def evaluate(self) -> tuple[int, float | None]:
-        scores = evaluate.evaluate_classifier(
-            self.spark, self.at("model"), self.at("test"), self.at("evaluation")
-        ).first()
+        model, test, report = self.at("model"), self.at("test"), self.at("evaluation")
+        scores = evaluate.evaluate_classifier(self.spark, model, test, report).first()
         return scores.n_correct, scores.accuracy
 
     def report_json(self) -> str:
@@ -117,13 +116,11 @@ class _Run:
 
     def register(self, registry_log: str | None, status: str, accuracy: float | None) -> tuple[int, str]:
         table = release.registry_table(self.spark, f"{self.output}/registry")
-        versions = table.read().selectExpr(
-            "model_group", "model_version", f"is_new AND run_id = {self.run_id} AS is_own"
-        )
+        is_own = f"is_new AND run_id = {self.run_id}"
+        versions = table.read().selectExpr(*registry.ENTRY_KEY, f"{is_own} AS is_own")
         if registry_log:
-            versions = versions.union(
-                REGISTRY_LOG.read(self.spark, registry_log).selectExpr(*registry.ENTRY_KEY, "false")
-            )
+            logged = REGISTRY_LOG.read(self.spark, registry_log)
+            versions = versions.union(logged.selectExpr(*registry.ENTRY_KEY, "false AS is_own"))
         own_or_next = "coalesce(max(IF(is_own, model_version, NULL)), max(model_version) + 1, 1)"
         version = versions.where(F.col("model_group") == self.model_group).selectExpr(own_or_next).first()[0]
 

@@ -9,6 +9,7 @@ from nudgeworks.domain import HOUSING_TARGET, INDICATORS
 from nudgeworks.functions import sql
 from nudgeworks.jobs.inputs import read_examples
 from nudgeworks.operators import scoring
+from nudgeworks.operators.relational import totals_by
 from nudgeworks.operators.reports import metric_report
 from nudgeworks.session import checkpointed, small_frame
 from nudgeworks.sources import storage
@@ -32,12 +33,9 @@ def evaluate_classifier(
     """Measure how often a stored classifier gets all interventions right, and write the report."""
     with read_examples(spark, test, layout, n_indicators) as examples:
         classifier = load_classifier(spark, model, version, examples.width)
-        judged = examples.rows.select(
-            "code", scoring.predicted_code(classifier, f"IF({examples.is_usable}, features, NULL)")
-        )
-        n_all, n_rows, n_correct = judged.selectExpr(
-            "count(*)", "count(predicted)", "count_if(predicted = code)"
-        ).first()
+        predicted = scoring.predicted_code(classifier, f"IF({examples.is_usable}, features, NULL)")
+        hits = examples.rows.select((predicted == F.col("code")).alias("is_hit"))
+        n_all, n_rows, n_correct = hits.selectExpr("count(*)", "count(is_hit)", "count_if(is_hit)").first()
     accuracy = n_correct / n_rows if n_rows else None
     content = metric_report("accuracy", accuracy)
     storage.write_json(spark, f"{report}/{REPORT_FILE}", content)
@@ -48,9 +46,10 @@ def evaluate_housing(spark: SparkSession, model: str, source: str, report: str)
     """Measure a stored housing network's mean squared error per channel, and report the test channel's."""
     predictions = scoring.with_house_values(HOUSING_BLOCKS.read(spark, source), load_housing_network(spark, model))
     error = f"IF({sql.is_finite(HOUSING_TARGET)}, pow(predicted - {HOUSING_TARGET}, 2), NULL)"
-    totals = ("count(error) AS n_rows", "count(*) - count(error) AS n_skipped", "avg(error) AS mse")
     errors = predictions.selectExpr("channel", f"{error} AS error")
-    by_channel = checkpointed(errors.groupBy("channel").agg(*map(F.expr, totals)))
+    by_channel = checkpointed(
+        totals_by(errors, ["channel"], n_rows="count(error)", n_skipped="count(*) - count(error)", mse="avg(error)")
+    )
     test = by_channel.where("channel = 'test'").first()
     storage.write_json(spark, f"{report}/{REPORT_FILE}", metric_report("mse", test.mse if test else None))
     return by_channel

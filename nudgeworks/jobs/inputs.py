@@ -2,9 +2,9 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from nudgeworks.domain import HOUSING_COLUMNS, HOUSING_FEATURES, HOUSING_TARGET, INDICATORS, N_CODES
@@ -14,8 +14,10 @@ from nudgeworks.operators.examples import IS_USABLE, checked_examples
 from nudgeworks.operators.sequences import sample_problem
 from nudgeworks.session import cached
 from nudgeworks.sources import storage
+from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles, read_lines
 from nudgeworks.sources.tables import HOUSING_BLOCKS, INDICATOR_ROWS, SEQUENCE_SAMPLES
+from nudgeworks.sources.tensor_files import TENSOR_KEY, read_tensor_files
 
 LAYOUTS = ("first", "last", "names")
 
@@ -33,27 +35,6 @@ HOUSING_HEADER = (
 )
 
 
-@dataclass(frozen=True)
-class Checked:
-    """Rows with a ``problem`` column that is null for the usable ones, and the ``key`` that tells them apart.
-
-    ``is_usable`` may state the same condition directly on the input columns, which is cheaper to test.
-    """
-
-    rows: DataFrame
-    key: tuple[str, ...]
-    is_usable: str = field(default="problem IS NULL", kw_only=True)
-
-    @property
-    def usable(self) -> DataFrame:
-        """The rows without a problem."""
-        return self.rows.where(self.is_usable).drop("problem")
-
-    def quarantine(self, location: str) -> None:
-        """Write the other rows as they came in, with their problems, in place of an earlier quarantine."""
-        storage.write_table(self.rows.where(f"({self.is_usable}) IS NOT TRUE").drop("features", "code"), location)
-
-
 @dataclass(frozen=True)
 class Examples(Checked):
     """Checked rows with ``width`` ``features`` and a ``code``."""
@@ -123,6 +104,9 @@ def read_housing(spark: SparkSession, location: str, channel: str) -> Checked:
 
 
 def read_samples(spark: SparkSession, location: str, channel: str, width: int, n_classes: int) -> Checked:
-    """One channel of a table of sequence samples."""
-    rows = SEQUENCE_SAMPLES.read(spark, location).where(f"channel = {sql.text(channel)}")
-    return Checked(rows.selectExpr("*", f"{sample_problem(width, n_classes)} AS problem"), ("sample_id",))
+    """One channel of a table of sequence samples, or all samples of .npz archives."""
+    if storage.is_table(location):
+        rows, key = SEQUENCE_SAMPLES.read(spark, location).where(f"channel = {sql.text(channel)}"), ("sample_id",)
+    else:
+        rows, key = read_tensor_files(spark, location), TENSOR_KEY
+    return Checked(rows.selectExpr("*", f"{sample_problem(width, n_classes)} AS problem"), key)

@@ -17,13 +17,14 @@ from nudgeworks.domain import (
     STEP_WIDTH,
 )
 from nudgeworks.functions import sql
+from nudgeworks.functions.draws import draw
 from nudgeworks.jobs.inputs import read_housing, read_samples
 from nudgeworks.models.network import Network
 from nudgeworks.models.regression import Scaling
 from nudgeworks.operators import scoring, sequences
-from nudgeworks.operators.splits import draw
 from nudgeworks.session import small_frame, spread
 from nudgeworks.sources import network_store, storage
+from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.tables import HOUSING_BLOCKS, SEQUENCE_SAMPLES
 from nudgeworks.training import lstm, regression
 from nudgeworks.training.softmax import fit_softmax
@@ -46,15 +47,10 @@ def train_housing(
     ``train`` and ``test`` are CSV files or folders, or housing tables, of which that channel is read.
     """
     folder = _next_version_folder(spark, model)
-    inputs = {
-        channel: read_housing(spark, location, channel) for channel, location in (("train", train), ("test", test))
-    }
-    usable = {}
-    for channel, checked in inputs.items():
-        checked.quarantine(f"{folder}/quarantine/{channel}")
-        extras = (f"{channel == 'train'} AS is_train", f"{draw(checked.key, SEED, 'training')} AS draw")
-        usable[channel] = checked.usable.selectExpr(*extras, *HOUSING_COLUMNS)
-    data = regression.RegressionRows.of(usable["train"].union(usable["test"]), train)
+    train_rows, test_rows = read_housing(spark, train, "train"), read_housing(spark, test, "test")
+    train_rows.quarantine(f"{folder}/quarantine/train")
+    test_rows.quarantine(f"{folder}/quarantine/test")
+    data = regression.RegressionRows.of(_drawn(train_rows, True).union(_drawn(test_rows, False)), train)
     shapes = {"train_shape": [data.n_train, len(HOUSING_FEATURES)], "test_shape": [data.n_test, len(HOUSING_FEATURES)]}
     log.info("Training the housing network on %s", shapes)
 
@@ -66,8 +62,8 @@ def train_housing(
     storage.write_json(spark, f"{folder}/summary.json", shapes | {"test_mse": test_mse})
     _save_curve(spark, regression.CURVE, curve, folder)
     served = _save_housing(spark, network, data.scaling, folder)
-    predictions = scoring.with_house_values(inputs["test"].usable, served)
-    return predictions.selectExpr(*inputs["test"].key, f"{HOUSING_TARGET} AS actual", "predicted")
+    predictions = scoring.with_house_values(test_rows.usable, served)
+    return predictions.selectExpr(*test_rows.key, f"{HOUSING_TARGET} AS actual", "predicted")
 
 
 def descend_housing(
@@ -119,13 +115,12 @@ def train_lstm(
     train_samples.quarantine(f"{model}/quarantine/train")
     test_samples.quarantine(f"{model}/quarantine/test")
 
-    held_out = spread(test_samples.usable, "sample_id")
     recipe = lstm.Recipe(epochs, batch_size, learning_rate, hidden_size, n_layers)
-    classifier, curve = lstm.fit_in_batches(train_samples.usable, held_out, recipe, train)
+    classifier, curve = lstm.fit_in_batches(train_samples, test_samples, recipe, train)
     _save_curve(spark, lstm.CURVE, curve, model)
     network_store.save_networks(spark, {network_store.SEQUENCE: classifier.network}, model, classifier.classes)
-    predictions = scoring.with_sequence_classes(held_out, classifier)
-    return predictions.selectExpr("sample_id", "int(y) AS actual", "logits", "predicted")
+    predictions = scoring.with_sequence_classes(spread(test_samples.usable, *test_samples.key), classifier)
+    return predictions.selectExpr(*test_samples.key, "int(y) AS actual", "logits", "predicted")
 
 
 def finetune_lstm(
@@ -144,15 +139,19 @@ def finetune_lstm(
 
 def train_softmax(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Fit and save a logistic regression on sequence summaries, and return every sample's probabilities."""
-    samples = sequences.summary_vectors(
-        spread(_sample_channels(spark, source), "sample_id"), "sample_id", "channel", "y"
-    )
+    usable = spread(_sample_channels(spark, source), "sample_id")
+    samples = sequences.summary_vectors(usable, "sample_id", "channel", "y")
     network = fit_softmax(samples.where("channel = 'train'"), sequences.SUMMARY_WIDTH, SEQUENCE_CLASSES, source)
     network_store.save_networks(spark, {network_store.SOFTMAX: network}, model)
     predictions = scoring.with_softmax_classes(samples, network)
     return predictions.selectExpr("sample_id", "channel", "int(y) AS actual", "probabilities", "predicted")
 
 
+def _drawn(blocks: Checked, is_train: bool) -> DataFrame:
+    own_draw = draw(blocks.key, SEED, "training")
+    return blocks.usable.selectExpr(f"{is_train} AS is_train", f"{own_draw} AS draw", *HOUSING_COLUMNS)
+
+
 def _in_channels(rows: DataFrame) -> DataFrame:
     return rows.where("channel IN ('train', 'test')").selectExpr("*", "channel = 'train' AS is_train")
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import EXPORT_COLUMNS, INDICATORS, INTERVENTIONS, SEED, SEQUENCE_STEPS, TRAIN_FRACTION
 from nudgeworks.functions import csv_text, sql
-from nudgeworks.jobs.inputs import Checked, require_files
+from nudgeworks.functions.draws import draw
+from nudgeworks.jobs.inputs import require_files
 from nudgeworks.models.kernels import Kernel, Landmarks
 from nudgeworks.operators import csv_records, feature_maps, profiling, sequences
 from nudgeworks.operators.examples import finite_features
-from nudgeworks.operators.splits import draw, exact_split
+from nudgeworks.operators.splits import exact_split
 from nudgeworks.session import cached, spread
 from nudgeworks.sources import storage
+from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.csv_folders import read_indicator_csv, write_csv_folder, write_indicator_csv
 from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles, read_lines
 from nudgeworks.sources.tables import ACTIVITY_STEPS, INDICATOR_ROWS
@@ -108,9 +110,7 @@ def build_sequences(
     storage.require_apart(spark, [source], [output, quarantine])
     steps = ACTIVITY_STEPS.read(spark, source)
     Checked(steps.selectExpr("*", f"{sequences.STEP_PROBLEM} AS problem"), ("step_id",)).quarantine(quarantine)
-    tensors = sequences.cut_sequences(steps, length)
-    storage.write_table(tensors, output)
-    return spark.read.schema(tensors.schema).parquet(output)
+    return storage.stored(sequences.cut_sequences(steps, length), output)
 
 
 def map_radial_features(
@@ -132,9 +132,8 @@ def map_radial_features(
         drawn = rows.selectExpr("features", "0 AS code", f"{draw(['row_id'], seed, 'landmarks')} AS draw")
         (vectors,) = feature_maps.draw_landmarks(drawn, [rows.count()], n_landmarks, len(INDICATORS))
         projection = Landmarks.spanning(Kernel("rbf", gamma), vectors).projection
-        storage.write_json(
-            spark, file, {"gamma": gamma, "vectors": vectors.tolist(), "projection": projection.tolist()}
-        )
+        content = {"gamma": gamma, "vectors": vectors.tolist(), "projection": projection.tolist()}
+        storage.write_json(spark, file, content)
     saved = storage.read_json(spark, file)
     landmarks = Landmarks(Kernel("rbf", saved["gamma"]), np.array(saved["vectors"]), np.array(saved["projection"]))
     return spread(rows, "row_id").select("row_id", feature_maps.radial_features(landmarks).alias("features"))

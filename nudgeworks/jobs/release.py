@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import APPROVED, GATE_THRESHOLD, REQUEST_TYPE, RESPONSE_TYPE
 from nudgeworks.functions import sql
-from nudgeworks.operators import registry as versions
 from nudgeworks.operators import reports
+from nudgeworks.operators import registry as versions
 from nudgeworks.operators.registry import ENTRY_KEY
 from nudgeworks.session import checkpointed
 from nudgeworks.sources import storage
@@ -107,3 +107,18 @@ def deploy_approved(
     table = serving_table(spark, serving)
     table.mirror(versions.newest_deployable(candidates, threshold, pins))
     return table.read()
+
+
+def deploy_registered(
+    spark: SparkSession,
+    registry: str,
+    serving: str,
+    threshold: float = GATE_THRESHOLD,
+    pins: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Like ``deploy_approved``, but from a registry table, which also has the versions registered here."""
+    entries, table = registry_table(spark, registry), serving_table(spark, serving)
+    if not entries.exists():
+        raise ValueError(f"There is no registry at {registry}")
+    table.mirror(versions.newest_deployable(entries.read().where(versions.IS_APPROVED), threshold, pins))
+    return table.read()

@@ -1,21 +1,22 @@
-"""Jobs that turn indicators into recommendations."""
+"""Jobs that apply stored models to new rows."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nudgeworks.domain import MODEL_GROUP, SERVED_VERSION
+from nudgeworks.domain import MODEL_GROUP, SERVED_VERSION, STEP_WIDTH
 from nudgeworks.functions import codes
 from nudgeworks.operators import csv_records, registry, requests, scoring
 from nudgeworks.operators.examples import finite_features
 from nudgeworks.operators.hooks import Hooks, answer_with_hooks, load_pairs
-from nudgeworks.session import cached
+from nudgeworks.session import cached, spread
 from nudgeworks.sources import storage
 from nudgeworks.sources.classifier_store import load_classifier, of_width, read_pairs, with_every_classifier
 from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
 from nudgeworks.sources.keyed_table import KeyedTable
-from nudgeworks.sources.tables import DEPLOYMENTS, INDICATOR_ROWS, REGISTRY_LOG, SCORE_REQUESTS
+from nudgeworks.sources.network_store import load_housing_network, load_sequence_classifier
+from nudgeworks.sources.tables import DEPLOYMENTS, HOUSING_BLOCKS, INDICATOR_ROWS, REGISTRY_LOG, SCORE_REQUESTS
 
 
 def transform_files(
@@ -45,6 +46,30 @@ def transform_files(
     )
 
 
+def score_rows(spark: SparkSession, source: str, model: str, output: str, version: int | None = None) -> DataFrame:
+    """Write a stored classifier's recommendation for every row of an indicator table."""
+    classifier = load_classifier(spark, model, version)
+    storage.require_apart(spark, [source, model], [output])
+    return storage.stored(scoring.recommend(INDICATOR_ROWS.read(spark, source), classifier), output)
+
+
+def score_housing(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
+    """Write a stored housing network's value for every block of a housing table."""
+    valued = scoring.with_house_values(HOUSING_BLOCKS.read(spark, source), load_housing_network(spark, model))
+    storage.require_apart(spark, [source, model], [output])
+    return storage.stored(valued.select("block_id", "predicted"), output)
+
+
+def score_sequences(
+    spark: SparkSession, source: str, model: str, output: str, step_width: int = STEP_WIDTH
+) -> DataFrame:
+    """Write a stored LSTM's logits and class for every row of a table that has the steps ``x``."""
+    classifier = load_sequence_classifier(spark, model, width=step_width)
+    classified = scoring.with_sequence_classes(spread(spark.read.parquet(source)), classifier)
+    storage.require_apart(spark, [source, model], [output])
+    return storage.stored(classified.drop("x"), output)
+
+
 def answer_requests(
     spark: SparkSession, source: str, model: str, version: int | None = None, hooks: Hooks | None = None
 ) -> DataFrame:
@@ -83,16 +108,12 @@ def refresh_recommendations(
     rows = finite_features(INDICATOR_ROWS.read(spark, source), "row_id")
     old_code = scoring.predicted_code(load_classifier(spark, model, base_version)).alias("old_code")
     if not table.exists():
-        table.upsert(
-            rows.select("row_id", old_code).selectExpr("*", "old_code AS code", f"{base_version}L AS set_by_version")
-        )
+        first = rows.select("row_id", old_code)
+        table.upsert(first.selectExpr("*", "old_code AS code", f"{base_version}L AS set_by_version"))
 
-    entries = registry.current_entries(
-        REGISTRY_LOG.read(spark, registry_log).where(F.col("model_group") == model_group)
-    )
-    loadable = entries.where(registry.IS_APPROVED).join(
-        of_width(read_pairs(spark, model)), "model_version", "left_semi"
-    )
+    changes = REGISTRY_LOG.read(spark, registry_log).where(F.col("model_group") == model_group)
+    approved = registry.current_entries(changes).where(registry.IS_APPROVED)
+    loadable = approved.join(of_width(read_pairs(spark, model)), "model_version", "left_semi")
     target = loadable.selectExpr(f"coalesce(max(model_version), {base_version})").first()[0]
 
     code = scoring.predicted_code(load_classifier(spark, model, target)).alias("code")

@@ -8,10 +8,10 @@ Only a line with a problem keeps its text.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nudgeworks.domain import INDICATORS, INTERVENTIONS
 from nudgeworks.functions import codes, csv_text, sql
+from nudgeworks.operators.relational import totals_by
 
 INDICATOR_CELLS = csv_text.cells_at(f"slice(places, 1, {len(INDICATORS)})")
 LABEL_CELLS = csv_text.cells_at(f"slice(places, {len(INDICATORS) + 1}, {len(INTERVENTIONS)})")
@@ -48,20 +48,15 @@ def examples_from_last(lines: DataFrame, n_labels: int = len(INTERVENTIONS)) ->
 
 def union_columns(headers: DataFrame) -> list[str]:
     """The columns of a union by name: the most common header's in its order, then all others by name."""
-    names = (
-        headers.groupBy("header")
-        .count()
-        .selectExpr("count", "xxhash64(header) AS layout", "posexplode(header) AS (place, name)")
-        .groupBy("name")
-        .agg(F.expr("min(struct(-count AS rarity, layout, place)) AS home"))
-        .take(MAX_UNION_COLUMNS + 1)
-    )
-    if len(names) > MAX_UNION_COLUMNS:
+    layouts = totals_by(headers, ["header"], rarity="-count(*)")
+    listed = layouts.selectExpr("struct(rarity, xxhash64(header)) AS layout", "posexplode(header) AS (place, name)")
+    homes = totals_by(listed, ["name"], home="min(struct(layout, place))")
+    columns = homes.select("home.*", "name").take(MAX_UNION_COLUMNS + 1)
+    if len(columns) > MAX_UNION_COLUMNS:
         raise ValueError(f"The files have more than {MAX_UNION_COLUMNS} different columns; do they all have headers?")
-    usual = min((row.home[:2] for row in names), default=None)
-    return [
-        row.name for row in sorted(names, key=lambda row: (0, row.home) if row.home[:2] == usual else (1, row.name))
-    ]
+    columns.sort()
+    usual = [column.name for column in columns if column.layout == columns[0].layout]
+    return usual + sorted(column.name for column in columns[len(usual) :])
 
 
 def aligned(records: DataFrame, wanted: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -90,12 +85,8 @@ def _examples(lines: DataFrame, fits: str, feature_cells: str, label_cells: str,
         WHEN {sql.all_finite('features')} IS NOT TRUE THEN 'bad_indicators'
         WHEN code IS NULL THEN 'bad_labels'
     END"""
-    return (
-        lines.where("row_no > 0")
-        .selectExpr("*", f"{csv_text.cells('line')} AS cells")
-        .selectExpr("*", parsed)
-        .selectExpr(
-            "file_path", "row_no", "line", "features", f"{n_labels} AS n_labels", "code", f"{problem} AS problem"
-        )
-        .withColumn("line", F.expr("IF(problem IS NULL, NULL, line)"))
+    split = lines.where("row_no > 0").selectExpr("*", f"{csv_text.cells('line')} AS cells")
+    judged = split.selectExpr("*", parsed).selectExpr("*", f"{n_labels} AS n_labels", f"{problem} AS problem")
+    return judged.selectExpr(
+        "file_path", "row_no", "IF(problem IS NULL, NULL, line) AS line", "features", "n_labels", "code", "problem"
     )

@@ -1,10 +1,10 @@
 """Indicator rows as training examples: a ``features`` array and a class ``code``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nudgeworks.domain import INDICATORS, N_CODES
 from nudgeworks.functions import codes, sql
+from nudgeworks.operators.relational import totals_by
 
 FEATURES = sql.array(INDICATORS)
 HAS_FEATURES = sql.is_finite(*INDICATORS)
@@ -52,4 +52,4 @@ def code_counts(rows: DataFrame) -> DataFrame:
     """``n_rows`` for every ``code``, 0 for one that was never chosen."""
     chosen = rows.where(codes.are_binary()).selectExpr(f"{codes.pack_labels()} AS code", "1L AS n_rows")
     every = rows.sparkSession.range(0, N_CODES, 1, 1).selectExpr("int(id)", "0L")
-    return chosen.union(every).groupBy("code").agg(F.expr("sum(n_rows) AS n_rows"))
+    return totals_by(chosen.union(every), ["code"], n_rows="sum(n_rows)")

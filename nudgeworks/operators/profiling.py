@@ -1,19 +1,20 @@
 """Reports on a tree of exports, from its line table. Each is a map-side aggregation over the lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nudgeworks.functions import csv_text
 from nudgeworks.operators.csv_records import with_cells
+from nudgeworks.operators.relational import totals_by
 from nudgeworks.session import checkpointed
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per file: whether the scan takes it, and if so its columns, good lines and malformed lines."""
-    counts = (
-        with_cells(lines)
-        .groupBy("file_path", "n_columns")
-        .agg(F.expr("count_if(row_no > 0) AS n_lines"), F.expr("count_if(row_no > 0 AND is_malformed) AS n_malformed"))
+    counts = totals_by(
+        with_cells(lines),
+        ["file_path", "n_columns"],
+        n_lines="count_if(row_no > 0)",
+        n_malformed="count_if(row_no > 0 AND is_malformed)",
     )
     return counts.selectExpr(
         "file_path",
@@ -28,18 +29,15 @@ def folder_contents(manifest: DataFrame) -> DataFrame:
     """One row per folder, the root being '': what lies below it, and whether a job would find rows there."""
     depths = "sequence(0, size(split(file_path, '/')) - 1)"
     folders = f"array_distinct(transform({depths}, depth -> substring_index(file_path, '/', depth)))"
-    totals = (
-        manifest.selectExpr(f"explode({folders}) AS folder", "is_csv", "n_rows")
-        .groupBy("folder")
-        .agg(
-            *map(
-                F.expr, ("count(*) AS n_files", "count_if(is_csv) AS n_csv_files", "coalesce(sum(n_rows), 0) AS n_rows")
-            )
-        )
-    )
-    return totals.selectExpr(
-        "*", "CASE WHEN n_csv_files = 0 THEN 'no_csv' WHEN n_rows = 0 THEN 'no_rows' ELSE 'ok' END AS status"
+    totals = totals_by(
+        manifest.selectExpr("*", f"explode({folders}) AS folder"),
+        ["folder"],
+        n_files="count(*)",
+        n_csv_files="count_if(is_csv)",
+        n_rows="coalesce(sum(n_rows), 0)",
     )
+    status = "CASE WHEN n_csv_files = 0 THEN 'no_csv' WHEN n_rows = 0 THEN 'no_rows' ELSE 'ok' END"
+    return totals.selectExpr("*", f"{status} AS status")
 
 
 def column_types(lines: DataFrame) -> DataFrame:
@@ -48,11 +46,12 @@ def column_types(lines: DataFrame) -> DataFrame:
     A column with any text, or without lines, is ``string``. One of nothing but 64-bit integers is
     ``bigint``. A decimal point or a single missing cell makes it ``double``.
     """
-    counts = _column_counts(lines, "file_path")
     inferred = """CASE
-        WHEN n_filled > n_numbers OR n_lines = 0 THEN 'string' WHEN n_integers = n_lines THEN 'bigint' ELSE 'double'
+        WHEN n_filled > n_numbers OR n_lines = 0 THEN 'string'
+        WHEN n_integers = n_lines THEN 'bigint'
+        ELSE 'double'
     END"""
-    return counts.selectExpr(
+    return _column_counts(lines, "file_path").selectExpr(
         "file_path",
         "place + 1 AS column_no",
         "column_name",
@@ -64,15 +63,17 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 def union_schema(lines: DataFrame) -> DataFrame:
     """One row per column of a union by name: the files that have it, and its numbers, texts and nulls."""
-    totals = ("n_files", "n_filled", "n_numbers")
-    counts = checkpointed(
-        _column_counts(lines)
-        .where("is_first")
-        .groupBy("column_name")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in totals), F.expr("sum(IF(place = 0, n_lines, 0)) AS n_led"))
+    by_name = totals_by(
+        _column_counts(lines).where("is_first_of_its_name"),
+        ["column_name"],
+        n_files="sum(n_files)",
+        n_filled="sum(n_filled)",
+        n_numbers="sum(n_numbers)",
+        n_lines_led="sum(IF(place = 0, n_lines, 0))",
     )
+    counts = checkpointed(by_name)
     # Every line has exactly one leading column, so these add up to the union's rows.
-    n_rows = counts.selectExpr("coalesce(sum(n_led), 0)").first()[0]
+    n_rows = counts.selectExpr("coalesce(sum(n_lines_led), 0)").first()[0]
     return counts.selectExpr(
         "column_name", "n_files", "n_numbers", "n_filled - n_numbers AS n_text", f"{n_rows}L - n_filled AS n_null"
     )
@@ -85,23 +86,20 @@ def _column_counts(lines: DataFrame, *keys: str) -> DataFrame:
     together before they are taken apart into columns.
     """
     kinds = f"array_join(transform(cells, cell -> {csv_text.kind('cell')}), '')"
-    patterns = (
-        with_cells(lines)
-        .where("row_no = 0 OR NOT is_malformed")
-        .selectExpr(*keys, "header", f"IF(row_no > 0, {kinds}, NULL) AS kinds")
-        .groupBy(*keys, "header", "kinds")
-        .count()
+    sound = with_cells(lines).where("row_no = 0 OR NOT is_malformed")
+    lettered = sound.selectExpr("*", f"IF(row_no > 0, {kinds}, NULL) AS kinds")
+    patterns = totals_by(lettered, [*keys, "header", "kinds"], n="count(*)")
+    cells = patterns.selectExpr("*", "posexplode(header) AS (place, column_name)").selectExpr(
+        "*",
+        "substring(kinds, place + 1, 1) AS kind",
+        "array_position(header, column_name) = place + 1 AS is_first_of_its_name",
     )
-    conditions = {
-        "n_files": "kind IS NULL",
-        "n_lines": "kind IS NOT NULL",
-        "n_filled": "kind IN ('i', 'n', 't')",
-        "n_numbers": "kind IN ('i', 'n')",
-        "n_integers": "kind = 'i'",
-    }
-    return (
-        patterns.selectExpr("*", "posexplode(header) AS (place, column_name)")
-        .selectExpr("*", "substring(kinds, place + 1, 1) AS kind")
-        .groupBy(*keys, "place", "column_name", F.expr("array_position(header, column_name) = place + 1 AS is_first"))
-        .agg(*(F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in conditions.items()))
+    return totals_by(
+        cells,
+        [*keys, "place", "column_name", "is_first_of_its_name"],
+        n_files="sum(IF(kind IS NULL, n, 0))",
+        n_lines="sum(IF(kind IS NULL, 0, n))",
+        n_filled="sum(IF(kind IN ('i', 'n', 't'), n, 0))",
+        n_numbers="sum(IF(kind IN ('i', 'n'), n, 0))",
+        n_integers="sum(IF(kind = 'i', n, 0))",
     )

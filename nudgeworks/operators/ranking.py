@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from nudgeworks.session import parallelism
 
+LEAST_RANGE_ROWS = 4_000
 _RANGE_ROWS = 500_000
 _RANGES_PER_CORE = 8
 _MAX_RANGES = 50_000
@@ -31,8 +32,11 @@ def with_place(
     """
     keys = (rows if similar is None else similar).select(*group, *order)
     n_rows = keys.count() if n_rows is None else n_rows
-    n_ranges = min(_MAX_RANGES, max(_RANGES_PER_CORE * parallelism(rows.sparkSession), n_rows // _RANGE_ROWS))
+    for_all_cores = min(_RANGES_PER_CORE * parallelism(rows.sparkSession), n_rows // LEAST_RANGE_ROWS)
+    n_ranges = min(max(for_all_cores, n_rows // _RANGE_ROWS), _MAX_RANGES)
     groups, orders = ", ".join(group), ", ".join(order)
+    if n_ranges <= 1:
+        return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {groups} ORDER BY {orders}) - 1L AS place")
 
     ranged = rows.withColumn("cuts", _cut_points(keys, n_rows, n_ranges)).selectExpr("*", "0 AS range_no")
     # A binary search for the number of cuts that a row has passed, one projection for each step.

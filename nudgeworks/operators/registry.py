@@ -7,13 +7,12 @@ a group are aggregations with a map-side step, so a group with a great many vers
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nudgeworks.domain import APPROVAL_STATUSES, APPROVED, GATE_THRESHOLD
 from nudgeworks.functions import sql
-from nudgeworks.operators.joins import look_up
 from nudgeworks.operators.metrics import passes_gate
 from nudgeworks.operators.ranking import with_place
+from nudgeworks.operators.relational import look_up, totals_by
 from nudgeworks.session import checkpointed, small_frame
 
 ENTRY_KEY = ["model_group", "model_version"]
@@ -28,8 +27,8 @@ def require_status(approval_status: str) -> None:
 
 def current_entries(log: DataFrame) -> DataFrame:
     """The entries of a log, in batch or as a stream. A late, older change never overrides a newer one."""
-    latest = F.expr("max(struct(changed_at, change_id, run_id, approval_status)) AS latest")
-    return log.groupBy(ENTRY_KEY).agg(latest).select(*ENTRY_KEY, "latest.run_id", "latest.approval_status")
+    changes = totals_by(log, ENTRY_KEY, latest="max(struct(changed_at, change_id, run_id, approval_status))")
+    return changes.select(*ENTRY_KEY, "latest.run_id", "latest.approval_status")
 
 
 def next_entries(runs: DataFrame, registered: DataFrame, approval_status: str = APPROVED) -> DataFrame:
@@ -38,11 +37,10 @@ def next_entries(runs: DataFrame, registered: DataFrame, approval_status: str =
     A group's runs get consecutive versions after its highest, in the order in which they finished.
     """
     require_status(approval_status)
-    evaluated = runs.where("finished_at IS NOT NULL AND accuracy IS NOT NULL").select(
-        "model_group", "finished_at", "run_id"
-    )
-    waiting = checkpointed(evaluated.join(registered.select("run_id").distinct(), "run_id", "left_anti"))
-    highest = registered.groupBy("model_group").agg(F.expr("max(model_version) AS highest"))
+    evaluated = runs.where("finished_at IS NOT NULL AND accuracy IS NOT NULL")
+    unregistered = evaluated.join(registered.select("run_id").distinct(), "run_id", "left_anti")
+    waiting = checkpointed(unregistered.select("model_group", "finished_at", "run_id"))
+    highest = totals_by(registered, ["model_group"], highest="max(model_version)")
     queued = with_place(waiting, ["model_group"], ["finished_at", "run_id"])
     return look_up(queued, highest, "model_group").selectExpr(
         "model_group",
@@ -59,8 +57,8 @@ def approved_with_accuracy(entries: DataFrame, accuracies: DataFrame) -> DataFra
 
 def most_accurate(candidates: DataFrame) -> DataFrame:
     """Each group's candidate with the highest accuracy, ties to the highest version."""
-    best = candidates.groupBy("model_group").agg(
-        F.expr("count(*) AS n_candidates"), F.expr("max(struct(accuracy, model_version, run_id)) AS best")
+    best = totals_by(
+        candidates, ["model_group"], n_candidates="count(*)", best="max(struct(accuracy, model_version, run_id))"
     )
     return best.select("model_group", "n_candidates", "best.model_version", "best.run_id", "best.accuracy")
 
@@ -73,16 +71,17 @@ def newest_deployable(
     if pins:
         pinned = small_frame(candidates.sparkSession, "model_group string, pinned bigint", pins.items())
         deployable = deployable.join(pinned, "model_group", "left").where("pinned IS NULL OR pinned = model_version")
-    newest = F.expr("max(struct(model_version, run_id, accuracy)) AS newest")
-    return deployable.groupBy("model_group").agg(newest).select("model_group", "newest.*")
+    groups = totals_by(deployable, ["model_group"], newest="max(struct(model_version, run_id, accuracy))")
+    return groups.select("model_group", "newest.*")
 
 
 def approval_summary(entries: DataFrame) -> DataFrame:
     """Per group: its versions, the approved ones, and the highest of those with its run."""
-    totals = entries.groupBy("model_group").agg(
-        F.expr("count(*) AS n_versions"),
-        F.expr(f"count_if({IS_APPROVED}) AS n_approved"),
-        F.expr(f"max(IF({IS_APPROVED}, model_version, NULL)) AS highest"),
-        F.expr(f"max_by(run_id, IF({IS_APPROVED}, model_version, NULL)) AS run_id"),
+    return totals_by(
+        entries.selectExpr("*", f"IF({IS_APPROVED}, model_version, NULL) AS approved_version"),
+        ["model_group"],
+        n_versions="count(*)",
+        n_approved="count(approved_version)",
+        model_version="max(approved_version)",
+        run_id="max_by(run_id, approved_version)",
     )
-    return totals.withColumnRenamed("highest", "model_version")

@@ -4,14 +4,14 @@ The classifiers and the LSTM are matrix products over Arrow batches, which is fa
 thousands of terms that they would be as column expressions. A null input gives a null result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nudgeworks.domain import HOUSING_FEATURES, LABEL_COLUMNS
+from nudgeworks.domain import HOUSING_FEATURES, INDICATORS, LABEL_COLUMNS
 from nudgeworks.functions import codes, layers, sql
 from nudgeworks.functions.arrow import from_matrix, from_ragged, to_matrix, to_ragged, to_vector, with_nulls_of
 from nudgeworks.models.lstm import SequenceClassifier
@@ -40,20 +40,18 @@ def with_predictions(examples: DataFrame, classifier: PairwiseClassifier, *keep:
 
 
 def predictions_of_each(
-    rows: DataFrame, classifiers: Mapping[object, PairwiseClassifier], key: str, key_type: str, keep: Sequence[str]
+    rows: DataFrame, classifiers: Mapping[object, PairwiseClassifier], key: str, key_type: str
 ) -> DataFrame:
-    """One row for each input row and classifier, named in ``key``, from a single pass over ``features``."""
-    models = list(classifiers.values())
-    each = F.expr("CAST(array() AS array<int>)")
-    if models:
-        each = _per_row(
-            "array<int>", models[0].width, "features", lambda x: from_matrix(
-                np.column_stack([m.predict(x) for m in models])
-            )
-        )
+    """One row for each input row and classifier, named in ``key``, with ``features`` replaced by ``predicted``."""
+
+    def predict_all(x: np.ndarray) -> pa.Array:
+        predicted = np.array([classifier.predict(x) for classifier in classifiers.values()], np.int32)
+        return from_matrix(predicted.reshape(len(classifiers), len(x)).T)
+
+    each = _per_row("array<int>", len(INDICATORS), "features", predict_all)
     names = F.lit(list(classifiers)).cast(f"array<{key_type}>")
-    exploded = rows.select(*map(F.expr, keep), F.posexplode(each).alias("model_no", "predicted"))
-    return exploded.select(F.get(names, "model_no").alias(key), "*").drop("model_no")
+    exploded = rows.select("*", F.posexplode(each).alias("model_no", "predicted"))
+    return exploded.select(F.get(names, "model_no").alias(key), "*").drop("model_no", "features")
 
 
 def recommend(rows: DataFrame, classifier: PairwiseClassifier) -> DataFrame:
@@ -63,9 +61,8 @@ def recommend(rows: DataFrame, classifier: PairwiseClassifier) -> DataFrame:
         votes = classifier.votes(x)
         return pa.StructArray.from_arrays([winner(votes), votes.max(axis=1).astype(np.int32)], ["predicted", "n_votes"])
 
-    vote = _per_row(
-        "predicted int, n_votes int", classifier.width, f"IF({HAS_FEATURES}, {FEATURES}, NULL)", winning_vote
-    )
+    features = f"IF({HAS_FEATURES}, {FEATURES}, NULL)"
+    vote = _per_row("predicted int, n_votes int", classifier.width, features, winning_vote)
     labels = (f"string({codes.label_bit('vote.predicted', at)}) AS {name}" for at, name in enumerate(LABEL_COLUMNS))
     return rows.select("row_id", vote.alias("vote")).selectExpr("row_id", "vote.*", *labels)
 

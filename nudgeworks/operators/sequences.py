@@ -1,11 +1,11 @@
 """Checking, cutting and summarising activity sequences."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nudgeworks.domain import SEQUENCE_CLASSES, SEQUENCE_STEPS, STEP_WIDTH
 from nudgeworks.functions import sql
 from nudgeworks.operators.ranking import with_place
+from nudgeworks.operators.relational import totals_by
 
 # How the values at one position of a sequence's steps are summarised.
 SUMMARIES = {
@@ -22,7 +22,7 @@ STEP_PROBLEM = f"""CASE
     WHEN NOT {sql.is_finite_vector('readings', STEP_WIDTH)} THEN 'bad_readings'
 END"""
 _STEP_KEY = ["learner_id", "recorded_at", "step_id"]
-_ORDERED_STEPS = "sort_array(collect_list(struct(recorded_at, step_id, readings))) AS steps"
+_ORDERED_STEPS = "sort_array(collect_list(struct(recorded_at, step_id, readings)))"
 
 
 def has_steps(width: int = STEP_WIDTH) -> str:
@@ -58,16 +58,17 @@ def shape_report(samples: DataFrame) -> DataFrame:
         "transform(x, step -> array_size(step)) AS widths",
         f"IF(({sample_problem()}) IS NULL, int(y), NULL) AS usable_class",
     )
-    totals = (
-        "count(*) AS n_samples",
-        "min(n_steps) AS min_steps",
-        "max(n_steps) AS max_steps",
-        "min(array_min(widths)) AS min_width",
-        "max(array_max(widths)) AS max_width",
-        "count(usable_class) AS n_usable",
-        "coalesce(bit_count(bit_or(shiftleft(1, usable_class))), 0) AS n_classes",
+    return totals_by(
+        shapes,
+        ["channel"],
+        n_samples="count(*)",
+        min_steps="min(n_steps)",
+        max_steps="max(n_steps)",
+        min_width="min(array_min(widths))",
+        max_width="max(array_max(widths))",
+        n_usable="count(usable_class)",
+        n_classes="size(collect_set(usable_class))",
     )
-    return shapes.groupBy("channel").agg(*map(F.expr, totals))
 
 
 def summaries(samples: DataFrame, *keep: str) -> DataFrame:
@@ -93,9 +94,13 @@ def cut_sequences(steps: DataFrame, length: int = SEQUENCE_STEPS) -> DataFrame:
     """
     usable = usable_steps(steps)
     placed = with_place(usable.dropDuplicates(_STEP_KEY), _STEP_KEY[:1], _STEP_KEY[1:], similar=usable)
-    gathered = placed.groupBy("learner_id", F.expr(f"place DIV {length} AS sequence_no")).agg(F.expr(_ORDERED_STEPS))
-    return gathered.selectExpr(
-        "learner_id", "sequence_no", "size(steps) AS n_steps", "steps[0].step_id AS first_step_id", "steps.readings AS x"
+    numbered = placed.selectExpr("*", f"place DIV {length} AS sequence_no")
+    return totals_by(numbered, ["learner_id", "sequence_no"], steps=_ORDERED_STEPS).selectExpr(
+        "learner_id",
+        "sequence_no",
+        "size(steps) AS n_steps",
+        "steps[0].step_id AS first_step_id",
+        "steps.readings AS x",
     )
 
 
@@ -107,4 +112,4 @@ def latest_steps(steps: DataFrame, length: int = SEQUENCE_STEPS) -> DataFrame:
     """
     age = "row_number() OVER (PARTITION BY learner_id ORDER BY recorded_at DESC, step_id DESC)"
     newest = steps.dropDuplicates(_STEP_KEY).selectExpr("*", f"{age} AS age").where(f"age <= {length}")
-    return newest.groupBy("learner_id").agg(F.expr(_ORDERED_STEPS))
+    return totals_by(newest, ["learner_id"], steps=_ORDERED_STEPS)

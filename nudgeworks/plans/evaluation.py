@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import SERVED_VERSION
 from nudgeworks.jobs import evaluate
-from nudgeworks.models.pairwise import PairwiseClassifier
-from nudgeworks.operators import metrics, scoring
+from nudgeworks.operators import losses, metrics, scoring
 from nudgeworks.operators.examples import usable_examples
 from nudgeworks.operators.sequences import usable_samples
 from nudgeworks.operators.splits import hash_split
@@ -53,15 +52,12 @@ def evaluate_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored versions that fit today's indicators, scored in one pass and ranked by accuracy."""
     examples = _examples(spark, data_dir)
-
-    def scores_of(classifiers: dict[int, PairwiseClassifier], _: str) -> DataFrame:
-        predictions = scoring.predictions_of_each(examples, classifiers, "model_version", "bigint", ["code AS actual"])
-        return metrics.summary_scores(metrics.confusion_counts(predictions, "model_version"), "model_version")
-
-    scores = with_every_classifier(of_width(read_pairs(spark, SVM_PAIRS.within(data_dir))), "model_version", scores_of)
-    return scores.drop("n_rows").selectExpr(
-        "*", "row_number() OVER (ORDER BY accuracy DESC, model_version DESC) AS place", f"{metrics.passes_gate()} AS passed"
+    scores = with_every_classifier(
+        of_width(read_pairs(spark, SVM_PAIRS.within(data_dir))),
+        "model_version",
+        lambda classifiers, _: metrics.version_scores(examples, classifiers),
     )
+    return metrics.ranked_versions(scores)
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +67,8 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served classifier's training loss on current rows per class pair, which shows stale boundaries."""
-    losses = metrics.margin_losses(_examples(spark, data_dir), served_classifier(spark, data_dir))
-    return losses.drop("weights", "intercept")
+    report = losses.margin_losses(_examples(spark, data_dir), served_classifier(spark, data_dir))
+    return report.drop("weights", "intercept")
 
 
 def estimate_kernel_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +90,7 @@ def housing_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored LSTM's loss and accuracy on each channel, as its training loop reports them."""
     samples = spread(usable_samples(SEQUENCE_SAMPLES.load(spark, data_dir)), "sample_id")
-    return metrics.batch_losses(samples, load_sequence_classifier(spark, NET_LAYERS.within(data_dir)))
+    return losses.batch_losses(samples, load_sequence_classifier(spark, NET_LAYERS.within(data_dir)))
 
 
 def _examples(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -15,7 +15,8 @@ def _scores_by(key: str, predictions: str) -> str:
     """Accuracy and weighted F1 per ``key``: the mean over rows of the F1 of the row's actual code."""
     return f"""(
         WITH predictions AS MATERIALIZED {predictions},
-        own AS (SELECT {key}, actual, count(*) AS n, count(*) FILTER (actual = predicted) AS hits FROM predictions GROUP BY ALL),
+        own AS (SELECT {key}, actual, count(*) AS n, count(*) FILTER (actual = predicted) AS hits
+            FROM predictions GROUP BY ALL),
         given AS (SELECT {key} AS owner, predicted, count(*) AS m FROM predictions GROUP BY ALL)
         SELECT {key}, sum(n)::BIGINT AS n_rows, sum(hits) / sum(n) AS accuracy,
             sum(n * 2 * hits / (n + ifnull(m, 0))) / sum(n) AS weighted_f1
@@ -28,7 +29,8 @@ codes AS (SELECT actual AS code FROM predictions UNION SELECT predicted FROM pre
 CONFUSION_MATRIX = f"""
 WITH {_CODES},
 cells AS (SELECT code AS actual, unnest((SELECT list(code) FROM codes)) AS predicted FROM codes)
-SELECT actual, predicted, count(row_id) AS n_rows FROM cells LEFT JOIN predictions USING (actual, predicted) GROUP BY ALL"""
+SELECT actual, predicted, count(row_id) AS n_rows
+FROM cells LEFT JOIN predictions USING (actual, predicted) GROUP BY ALL"""
 
 CLASS_REPORT = f"""
 WITH {_CODES},
@@ -68,8 +70,8 @@ FROM {_scores_by('version', _EVERY_VERSION)}"""
 MAJORITY_ACCURACY = f"""
 WITH sides AS (SELECT actual, {ROW_HASH} < 3435973836 AS is_train FROM {USABLE_ROWS}),
 majority AS (SELECT actual FROM sides WHERE is_train GROUP BY actual ORDER BY count(*) DESC, actual LIMIT 1)
-SELECT count(*) FILTER (is_train) AS n_train, count(*) FILTER (NOT is_train) AS n_test, (FROM majority) AS majority_code,
-    avg((actual = (FROM majority))::INT) FILTER (NOT is_train) AS accuracy
+SELECT count(*) FILTER (is_train) AS n_train, count(*) FILTER (NOT is_train) AS n_test,
+    (FROM majority) AS majority_code, avg((actual = (FROM majority))::INT) FILTER (NOT is_train) AS accuracy
 FROM sides"""
 
 MARGIN_LOSSES = f"""
@@ -82,5 +84,6 @@ FROM margins GROUP BY class_a, class_b, weights"""
 
 HOUSING_ERRORS = f"""
 SELECT channel, count(miss) AS n_rows, count(*) - count(miss) AS n_skipped, avg(miss * miss) AS mse
-FROM (SELECT *, if(isfinite(median_house_value), predicted - median_house_value, NULL) AS miss FROM {HOUSING_PREDICTIONS})
+FROM (SELECT *, if(isfinite(median_house_value), predicted - median_house_value, NULL) AS miss
+    FROM {HOUSING_PREDICTIONS})
 GROUP BY channel"""

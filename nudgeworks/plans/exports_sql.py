@@ -15,7 +15,8 @@ below AS (
     SELECT DISTINCT file_path, is_csv, n_rows, ifnull(array_to_string(parts[:depth], '/'), '') AS folder
     FROM (SELECT *, unnest(range(len(parts))) AS depth FROM manifest)),
 totals AS (
-    SELECT folder, count(*) AS n_files, count(*) FILTER (is_csv) AS n_csv_files, ifnull(sum(n_rows), 0)::BIGINT AS n_rows
+    SELECT folder, count(*) AS n_files, count(*) FILTER (is_csv) AS n_csv_files,
+        ifnull(sum(n_rows), 0)::BIGINT AS n_rows
     FROM below GROUP BY folder)
 SELECT *, CASE WHEN n_csv_files = 0 THEN 'no_csv' WHEN n_rows = 0 THEN 'no_rows' ELSE 'ok' END AS status FROM totals"""
 
@@ -31,7 +32,8 @@ COLUMN_TYPES = f"""
 WITH {_COLUMN_CELLS}
 SELECT file_path, column_no, column_name,
     CASE WHEN count(cell) > count(amount) OR count(row_no) = 0 THEN 'string'
-        WHEN count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) = count(row_no) THEN 'bigint'
+        WHEN count(try_cast(cell AS BIGINT)) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) = count(row_no)
+            THEN 'bigint'
         ELSE 'double' END AS inferred_type,
     count(row_no) - count(cell) AS n_missing, count(cell) - count(amount) AS n_text
 FROM column_cells GROUP BY file_path, column_no, column_name"""

@@ -10,6 +10,7 @@ from nudgeworks.operators import examples, feature_maps, sequences, splits
 from nudgeworks.session import scratch_location, small_frame
 from nudgeworks.sources.tables import ACTIVITY_STEPS, INDICATOR_ROWS, SEQUENCE_SAMPLES
 from nudgeworks.training.grid_search import GRID, same_as
+from nudgeworks.training.svm import SETTING_COLUMNS
 from nudgeworks.training.training_set import TrainingSet
 
 
@@ -53,16 +54,14 @@ def resolve_param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         (number, *astuple(setting), None if setting.kernel == "linear" else training.gamma(setting.gamma), original)
         for number, (setting, original) in enumerate(zip(GRID, same_as(GRID)))
     )
-    schema = "grid_no int, c double, degree int, gamma string, kernel string, gamma_value double, same_as int"
-    return small_frame(spark, schema, lines)
+    return small_frame(spark, f"grid_no int, {SETTING_COLUMNS}, gamma_value double, same_as int", lines)
 
 
 def poly_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 66 features whose dot products equal the quadratic kernel."""
     features = feature_maps.polynomial_features(INDICATORS, degree=2, gamma=1 / len(INDICATORS))
-    return INDICATOR_ROWS.load(spark, data_dir).where(examples.HAS_FEATURES).select(
-        "row_id", features.alias("features")
-    )
+    rows = INDICATOR_ROWS.load(spark, data_dir).where(examples.HAS_FEATURES)
+    return rows.select("row_id", features.alias("features"))
 
 
 def rbf_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ cells AS (SELECT unnest(x) AS cell FROM {USABLE_ROWS})
 SELECT *,
     CASE WHEN kernel = 'linear' THEN NULL WHEN gamma = 'auto' THEN 1 / 11
         ELSE (SELECT ifnull(1 / (11 * nullif(var_pop(cell), 0)), 1) FROM cells) END AS gamma_value,
-    min(grid_no) OVER (PARTITION BY c, kernel, if(kernel = 'linear', '', gamma), if(kernel = 'poly', degree, 0)) AS same_as
+    min(grid_no) OVER (
+        PARTITION BY c, kernel, if(kernel = 'linear', '', gamma), if(kernel = 'poly', degree, 0)) AS same_as
 FROM grid"""
 
 QUADRATIC_FEATURES = f"""
@@ -45,7 +46,8 @@ FROM {FINITE_ROWS}"""
 _HAS_STEPS = f"len(x) > 0 AND {every('x', 'len(s) = 4 AND ' + every('s', 'isfinite(v)'), 's')}"
 
 SEQUENCE_SHAPES = f"""
-SELECT channel, count(*) AS n_samples, min(ifnull(len(x), 0))::INT AS min_steps, max(ifnull(len(x), 0))::INT AS max_steps,
+SELECT channel, count(*) AS n_samples,
+    min(ifnull(len(x), 0))::INT AS min_steps, max(ifnull(len(x), 0))::INT AS max_steps,
     min(list_min(widths))::INT AS min_width, max(list_max(widths))::INT AS max_width,
     count(*) FILTER (usable) AS n_usable, (count(DISTINCT y) FILTER (usable))::INT AS n_classes
 FROM (SELECT *, list_transform(x, lambda s: len(s)) AS widths, {_HAS_STEPS} AND y BETWEEN 0 AND 3 AS usable
@@ -54,15 +56,18 @@ GROUP BY channel"""
 
 SEQUENCE_SUMMARIES = f"""
 SELECT sample_id, len(x)::INT AS n_steps, list_transform(tracks, lambda t: t[-1]) AS last_values,
-    list_transform(tracks, lambda t: list_avg(t)) AS mean_values, list_transform(tracks, lambda t: list_min(t)) AS min_values,
-    list_transform(tracks, lambda t: list_max(t)) AS max_values, list_transform(tracks, lambda t: t[-1] - t[1]) AS change_values
+    list_transform(tracks, lambda t: list_avg(t)) AS mean_values,
+    list_transform(tracks, lambda t: list_min(t)) AS min_values,
+    list_transform(tracks, lambda t: list_max(t)) AS max_values,
+    list_transform(tracks, lambda t: t[-1] - t[1]) AS change_values
 FROM (SELECT *, list_transform([1, 2, 3, 4], lambda k: list_transform(x, lambda s: s[k]::DOUBLE)) AS tracks
     FROM sequence_samples WHERE {_HAS_STEPS})"""
 
 LEARNER_SEQUENCES = f"""
 WITH steps AS (
     SELECT DISTINCT * FROM activity_steps
-    WHERE learner_id IS NOT NULL AND recorded_at IS NOT NULL AND len(readings) = 4 AND {every('readings', 'isfinite(v)')}),
+    WHERE learner_id IS NOT NULL AND recorded_at IS NOT NULL
+        AND len(readings) = 4 AND {every('readings', 'isfinite(v)')}),
 placed AS (SELECT *, row_number() OVER (PARTITION BY learner_id ORDER BY recorded_at, step_id) - 1 AS place FROM steps)
 SELECT learner_id, place // 12 AS sequence_no, count(*)::INT AS n_steps, arg_min(step_id, place) AS first_step_id,
     list(readings ORDER BY place) AS x

@@ -47,4 +47,5 @@ QUALIFY row_number() OVER (PARTITION BY model_group ORDER BY model_version DESC)
 
 MOST_ACCURATE_VERSIONS = f"""
 SELECT model_group, count(*) OVER (PARTITION BY model_group) AS n_candidates, model_version, run_id, accuracy
-FROM {_CANDIDATES} QUALIFY row_number() OVER (PARTITION BY model_group ORDER BY accuracy DESC, model_version DESC) = 1"""
+FROM {_CANDIDATES}
+QUALIFY row_number() OVER (PARTITION BY model_group ORDER BY accuracy DESC, model_version DESC) = 1"""

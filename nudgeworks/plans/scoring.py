@@ -41,7 +41,7 @@ def score_kernel_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_every_classifier(
         read_pairs(spark, KERNEL_PAIRS.within(data_dir)),
         "model_name",
-        lambda classifiers, _: scoring.predictions_of_each(rows, classifiers, "model_name", "string", ["row_id"]),
+        lambda classifiers, _: scoring.predictions_of_each(rows, classifiers, "model_name", "string"),
     )
 
 

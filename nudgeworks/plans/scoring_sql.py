@@ -22,15 +22,18 @@ FROM indicator_rows LEFT JOIN {linear_winners(FINITE_ROWS, 'row_id')} USING (row
 
 KERNEL_PREDICTIONS = f"""
 WITH ballots AS (
-    SELECT model_name, row_id, class_a, class_b, intercept + ifnull(list_sum(list_transform(vectors, lambda v, k: coefs[k] *
-        if(kernel = 'rbf', exp(-gamma * list_distance(v, x) ** 2), (gamma * list_dot_product(v, x)) ** poly_degree))), 0) AS margin
+    SELECT model_name, row_id, class_a, class_b,
+        intercept + ifnull(list_sum(list_transform(vectors, lambda v, k: coefs[k] * if(kernel = 'rbf',
+            exp(-gamma * list_distance(v, x) ** 2),
+            (gamma * list_dot_product(v, x)) ** poly_degree))), 0) AS margin
     FROM {FINITE_ROWS} JOIN kernel_pairs ON kernel IN ('rbf', 'poly'))
 SELECT model_name, row_id, predicted FROM {winners('ballots', 'model_name, row_id')}"""
 
 LINE_RESPONSES = f"""
 WITH {EXPORT_LINES},
 checked AS MATERIALIZED (
-    SELECT *, CASE WHEN cells IS NULL THEN 'malformed' WHEN list_count(x) < 11 THEN 'bad_indicators' ELSE 'ok' END AS status
+    SELECT *,
+        CASE WHEN cells IS NULL THEN 'malformed' WHEN list_count(x) < 11 THEN 'bad_indicators' ELSE 'ok' END AS status
     FROM (SELECT file_path, row_no, cells, {numbers(named_cells(INDICATOR_NAMES))} AS x FROM data_lines WHERE is_csv)),
 accepted AS (SELECT file_path, row_no, x FROM checked WHERE status = 'ok')
 SELECT file_path, row_no, status, {response('predicted')} AS response_json
@@ -45,7 +48,8 @@ REPLAYED_ANSWERS = f"""
 WITH {REQUEST_LINES},
 versioned AS MATERIALIZED (
     SELECT request_id, model_version, if(model_version IN {FITTING_VERSIONS}, status, 'no_model') AS status
-    FROM requests r ASOF LEFT JOIN deployments d ON r.endpoint_name = d.endpoint_name AND r.received_at >= d.deployed_at),
+    FROM requests r ASOF LEFT JOIN deployments d
+        ON r.endpoint_name = d.endpoint_name AND r.received_at >= d.deployed_at),
 accepted AS (FROM body_lines JOIN versioned USING (request_id) WHERE status = 'ok'),
 answers AS (
     SELECT request_id, list(predicted ORDER BY row_no) AS codes

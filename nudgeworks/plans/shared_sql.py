@@ -32,7 +32,8 @@ def line_cells(line: str) -> str:
     """The unquoted cells of a line, null if its quoting is broken."""
     cell = '"(?:[^"]|"")*"|[^",][^,]*|'
     return f"""CASE WHEN regexp_full_match({line} || ',', '(?:(?:{cell}),)*') THEN list_transform(
-        regexp_extract_all({line} || ',', '({cell}),', 1), lambda c: if(c[1] = '"', replace(c[2:-2], '""', '"'), c)) END"""
+        regexp_extract_all({line} || ',', '({cell}),', 1),
+        lambda c: if(c[1] = '"', replace(c[2:-2], '""', '"'), c)) END"""
 
 
 def number(cell: str) -> str:
@@ -62,7 +63,7 @@ def winners(ballots: str, keys: str) -> str:
 
 def linear_winners(rows: str, keys: str, versions: str = "p.model_version = 8") -> str:
     """``winners`` for rows with features ``x``, by the stored linear pairs ``p`` that meet a condition."""
-    margin = "p.intercept + list_dot_product(list_resize(p.weights, 11, 0), list_transform(r.x, lambda v: ifnull(v, 0)))"
+    margin = "p.intercept + list_sum(list_transform(p.weights, lambda w, k: w * r.x[k]))"
     ballots = f"""(SELECT r.*, p.model_version AS version, p.class_a, p.class_b, {margin} AS margin
         FROM {rows} r JOIN svm_pairs p ON {versions})"""
     return winners(ballots, keys)
@@ -101,7 +102,8 @@ bodies AS (SELECT *, {text_lines('request_body')} AS lines FROM (SELECT DISTINCT
 body_lines AS MATERIALIZED (
     SELECT request_id, row_no, {_BODY_NUMBERS} AS x
     FROM (SELECT request_id, unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS row_no FROM bodies)),
-sound AS (SELECT request_id FROM body_lines GROUP BY ALL HAVING bool_and(ifnull(len(x) = 11 AND list_count(x) = 11, false))),
+sound AS (
+    SELECT request_id FROM body_lines GROUP BY ALL HAVING bool_and(ifnull(len(x) = 11 AND list_count(x) = 11, false))),
 requests AS MATERIALIZED (
     SELECT request_id, received_at, endpoint_name, CASE
         WHEN content_type IS DISTINCT FROM 'text/csv' THEN 'unsupported_type'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import SERVED_VERSION
-from nudgeworks.operators.metrics import PAIR_OBJECTIVES, pair_objectives
+from nudgeworks.operators.losses import PAIR_OBJECTIVES, pair_objectives
 from nudgeworks.session import scratch_location, small_frame
 from nudgeworks.sources.classifier_store import load_classifier
 from nudgeworks.sources.tables import (

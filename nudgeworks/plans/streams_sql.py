@@ -23,7 +23,8 @@ answered AS (FROM requests LEFT JOIN answers USING (request_id))"""
 
 REQUEST_RESPONSES = f"""
 WITH {_ANSWERED}
-SELECT request_id, status, '[' || array_to_string(list_transform(codes, lambda c: {response('c')}), ',') || ']' AS response_json
+SELECT request_id, status,
+    '[' || array_to_string(list_transform(codes, lambda c: {response('c')}), ',') || ']' AS response_json
 FROM answered"""
 
 ENDPOINT_DAYS = f"""
@@ -37,7 +38,8 @@ FROM (SELECT *, unnest(ifnull(codes, [NULL])) AS code FROM answered) GROUP BY AL
 INGESTED_EXAMPLES = f"""
 WITH {EXPORT_LINES}
 SELECT file_path, row_no, features, {binary_value('labels')} AS code
-FROM (SELECT *, {numbers(named_cells(INDICATOR_NAMES))} AS features, {named_cells(LABEL_NAMES)} AS labels FROM data_lines)
+FROM (SELECT *, {numbers(named_cells(INDICATOR_NAMES))} AS features, {named_cells(LABEL_NAMES)} AS labels
+    FROM data_lines)
 WHERE is_csv AND {SOUND_EXAMPLE}"""
 
 ACCURACY_DAYS = f"""
@@ -47,5 +49,6 @@ FROM {SERVED_PREDICTIONS} GROUP BY export_date"""
 
 APPROVED_VERSIONS = f"""
 SELECT model_group, count(*) AS n_versions, count(*) FILTER (approved) AS n_approved,
-    max(e.model_version) FILTER (approved) AS model_version, arg_max(run_id, e.model_version) FILTER (approved) AS run_id
+    max(e.model_version) FILTER (approved) AS model_version,
+    arg_max(run_id, e.model_version) FILTER (approved) AS run_id
 FROM (SELECT *, approval_status = 'Approved' AS approved FROM {REGISTRY_ENTRIES}) e GROUP BY model_group"""

@@ -6,7 +6,7 @@ from nudgeworks.domain import SERVED_VERSION
 from nudgeworks.jobs import classifiers, networks
 from nudgeworks.jobs.end_to_end import run_end_to_end
 from nudgeworks.operators.examples import usable_examples
-from nudgeworks.operators.metrics import pair_objectives
+from nudgeworks.operators.losses import pair_objectives
 from nudgeworks.session import scratch_location
 from nudgeworks.sources.tables import (
     EXPORT_FILES,

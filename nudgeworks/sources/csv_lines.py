@@ -67,11 +67,10 @@ class CsvFiles:
         Files longer than one piece are read twice. The first reading only finds the header and counts
         each piece's lines, which lets the second number them without shuffling any text.
         """
+        starts = f"sequence(0L, greatest(n_wanted - 1, 0), {piece_bytes}L)"
         pieces = (
             tree.files.selectExpr("*", f"{_is_taken(csv_only)} AS is_taken", "IF(is_taken, n_bytes, 0) AS n_wanted")
-            .selectExpr(
-                "*", f"posexplode(sequence(0L, greatest(n_wanted - 1, 0), {piece_bytes}L)) AS (piece_no, start)"
-            )
+            .selectExpr("*", f"posexplode({starts}) AS (piece_no, start)")
             .selectExpr("*", f"least(start + {piece_bytes}, n_wanted) AS stop")
         )
         placed = pieces.where(f"n_wanted <= {piece_bytes}").selectExpr("*", *_FROM_THE_TOP)

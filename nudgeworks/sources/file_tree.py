@@ -74,22 +74,18 @@ class FileTree:
         return dealt.mapInArrow(partial(_read_pieces, self.system, self.root), schema)
 
 
-def _is_checksum(name: str) -> bool:
-    return name.startswith(".") and name.endswith(".crc")
+def _is_content(info: fs.FileInfo) -> bool:
+    """Whether an entry is a folder or a file, other than the checksums that Hadoop keeps beside local files."""
+    is_checksum = info.base_name.startswith(".") and info.base_name.endswith(".crc")
+    return info.type == fs.FileType.Directory or (info.is_file and not is_checksum)
 
 
 def _entries(folder: str, found: Iterable[fs.FileInfo]) -> pa.RecordBatch:
-    """The entries of one folder, without the checksum files that Hadoop keeps beside local files."""
-    kept = (
-        info for info in found if info.type == fs.FileType.Directory or (
-            info.is_file and not _is_checksum(info.base_name)
-        )
-    )
+    """The entries of one folder. Files take their turns in order of size, which deals them out evenly."""
+    by_size = sorted(filter(_is_content, found), key=lambda info: (info.size or 0, info.path))
     rows = [
         dict(zip(_ENTRIES.names, (posixpath.join(folder, info.base_name), info.size, turn, not info.is_file)))
-        for turn, info in enumerate(
-            sorted(kept, key=lambda info: (info.size or 0, info.path)), zlib.crc32(folder.encode())
-        )
+        for turn, info in enumerate(by_size, start=zlib.crc32(folder.encode()))
     ]
     return pa.RecordBatch.from_pylist(rows, _ENTRIES)
 

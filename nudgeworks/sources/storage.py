@@ -1,13 +1,14 @@
 """Small files and folder listings, through the file system that Spark itself uses."""
 
 import json
+import re
 from itertools import combinations, product
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# How the names begin that Spark's writers leave in an output folder.
-_OUTPUT_NAMES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
+# The names that Spark's writers leave in an output folder.
+_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.spark-staging-*}"
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -15,6 +16,11 @@ def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _below(folder: str, pattern: str) -> str:
+    """A glob pattern within a folder whose own name is taken literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern
+
+
 def is_table(location: str) -> bool:
     """Whether a location names Parquet data."""
     return location.rstrip("/").endswith(".parquet")
@@ -34,8 +40,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    files, path = _resolve(spark, f"{literal}/{pattern}")
+    files, path = _resolve(spark, _below(folder, pattern))
     depth = pattern.count("/") + 1
     found = (status.getPath().toString().split("/") for status in files.globStatus(path) or ())
     return sorted("/".join(parts[-depth:]) for parts in found)
@@ -86,14 +91,18 @@ def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     path cannot cost anyone their data.
     """
     files, path = _resolve(rows.sparkSession, location)
-    if files.exists(path):
-        for status in files.listStatus(path):
-            name = status.getPath().getName()
-            if not name.startswith(_OUTPUT_NAMES):
-                raise ValueError(f"Refusing to replace {location}: {name} is not part of an earlier output")
+    _, earlier_output = _resolve(rows.sparkSession, _below(location, _OUTPUT_NAMES))
+    if files.exists(path) and len(files.listStatus(path)) > len(files.globStatus(earlier_output) or ()):
+        raise ValueError(f"Refusing to replace {location}, which holds more than an earlier output")
     return rows.write.mode("overwrite").option("path", location)
 
 
 def write_table(rows: DataFrame, location: str) -> None:
     """Write ``rows`` as a Parquet folder, in place of an earlier output."""
     replacing(rows, location).format("parquet").save()
+
+
+def stored(rows: DataFrame, location: str) -> DataFrame:
+    """``write_table``, and then the rows as read from there."""
+    write_table(rows, location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

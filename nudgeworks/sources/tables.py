@@ -33,12 +33,10 @@ class Table:
         """Read the table from a data folder."""
         return self.read(spark, self.within(data_dir))
 
-    def stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, location: str) -> DataFrame:
         """Read the files that arrive in a folder, or one file, as a stream."""
         self._require(spark, location)
         reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only if its path is written as a pattern.
         parent, slash, name = location.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}" if storage.is_table(location) else location)

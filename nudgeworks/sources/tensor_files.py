@@ -1,0 +1,83 @@
+"""Sequence samples from NumPy ``.npz`` archives that hold ``x`` (samples, steps, values) and ``y`` (samples).
+
+Tasks read separate ranges of an archive, so it need not fit any one machine. An archive written by
+``numpy.savez`` allows that directly; a compressed one has to be unpacked up to each range.
+"""
+
+import math
+import posixpath
+import zipfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import IO
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib import format as npy
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from nudgeworks.functions.arrow import from_matrix, from_ragged
+from nudgeworks.session import checkpointed
+from nudgeworks.sources.file_tree import PIECE_BYTES, FileTree
+
+TENSOR_KEY = ("file_path", "sample_no")
+_RANGES = "file_path string, n_samples bigint, per_piece bigint"
+_SAMPLES = "file_path string, sample_no bigint, x array<array<float>>, y bigint"
+
+
+def read_tensor_files(spark: SparkSession, location: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """One row per sample of an archive, or of all archives in a folder tree, numbered from 0 in each."""
+    tree = FileTree.open(spark, location)
+    archives = tree.files.where("endswith(file_path, '.npz')").repartition(tree.n_tasks, "file_path")
+    sizes = checkpointed(archives.mapInArrow(partial(_measure, tree.system, tree.root, piece_bytes), _RANGES))
+    pieces = sizes.where("n_samples > 0").selectExpr("*", "explode(sequence(0L, n_samples - 1, per_piece)) AS first")
+    dealt = pieces.repartition(tree.n_tasks, "file_path", "first")
+    return dealt.mapInArrow(partial(_read_samples, tree.system, tree.root), _SAMPLES)
+
+
+@contextmanager
+def _member(system: fs.FileSystem, path: str, name: str) -> Iterator[tuple[IO[bytes], tuple[int, ...], np.dtype]]:
+    """An array of an archive, opened at its first value, with its shape and type."""
+    with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive, archive.open(f"{name}.npy") as member:
+        read_header = npy.read_array_header_1_0 if npy.read_magic(member) == (1, 0) else npy.read_array_header_2_0
+        shape, by_column, dtype = read_header(member)
+        if by_column or dtype.kind not in "biuf":
+            raise ValueError(f"Array {name} of {path} must hold plain numbers in row order")
+        yield member, shape, dtype
+
+
+def _slice_of(system: fs.FileSystem, path: str, name: str, first: int, count: int) -> np.ndarray:
+    with _member(system, path, name) as (member, shape, dtype):
+        sample_bytes = math.prod(shape[1:]) * dtype.itemsize
+        member.seek(member.tell() + first * sample_bytes)
+        return np.frombuffer(member.read(count * sample_bytes), dtype).reshape(count, *shape[1:])
+
+
+def _measure(
+    system: fs.FileSystem, root: str, piece_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+        path = posixpath.join(root, name)
+        with _member(system, path, "x") as (_, shape, dtype), _member(system, path, "y") as (_, label_shape, _):
+            if len(shape) != 3 or label_shape != shape[:1]:
+                raise ValueError(f"{path} holds arrays of shape {shape} and {label_shape}, not (N, T, D) and (N,)")
+        per_piece = 1 + piece_bytes // (1 + math.prod(shape[1:]) * dtype.itemsize)
+        yield pa.record_batch({"file_path": [name], "n_samples": [shape[0]], "per_piece": [per_piece]})
+
+
+def _read_samples(system: fs.FileSystem, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        name, first = piece["file_path"], piece["first"]
+        count = min(piece["per_piece"], piece["n_samples"] - first)
+        x, y = (_slice_of(system, posixpath.join(root, name), array, first, count) for array in ("x", "y"))
+        steps = from_matrix(x.reshape(count * x.shape[1], x.shape[2]).astype(np.float32))
+        yield pa.record_batch(
+            {
+                "file_path": [name] * count,
+                "sample_no": np.arange(first, first + count),
+                "x": from_ragged(steps, np.full(count, x.shape[1])),
+                "y": y.astype(np.int64),
+            }
+        )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.operators import registry
-from nudgeworks.operators.joins import look_up
+from nudgeworks.operators.relational import look_up
 from nudgeworks.session import checkpointed
 from nudgeworks.sources.keyed_table import KeyedTable
 from nudgeworks.sources.tables import REGISTRY_LOG

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import INDICATORS
-from nudgeworks.jobs.inputs import Checked
 from nudgeworks.operators.csv_records import examples_by_name
 from nudgeworks.session import cached, small_frame
 from nudgeworks.sources import storage
+from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.classifier_store import save_classifier
 from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles
 from nudgeworks.sources.tables import EXPORT_FILES

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import SEQUENCE_STEPS
-from nudgeworks.jobs.inputs import Checked
 from nudgeworks.operators import sequences
 from nudgeworks.operators.scoring import with_sequence_classes
+from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.keyed_table import KeyedTable
 from nudgeworks.sources.network_store import load_sequence_classifier
 from nudgeworks.sources.tables import ACTIVITY_STEPS

@@ -4,13 +4,13 @@ The running totals live in the stream's state, and each micro-batch upserts the
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nudgeworks.domain import GATE_THRESHOLD, LABEL_COLUMNS
 from nudgeworks.functions import codes
 from nudgeworks.operators import requests
 from nudgeworks.operators.examples import usable_examples
 from nudgeworks.operators.metrics import passes_gate
+from nudgeworks.operators.relational import totals_by
 from nudgeworks.operators.scoring import with_predictions
 from nudgeworks.sources.classifier_store import load_classifier
 from nudgeworks.sources.keyed_table import KeyedTable
@@ -34,18 +34,20 @@ def count_recommendations(
     """Keep each endpoint's daily counts of requests, rejections, scored lines and recommended interventions."""
     arrivals = requests.distinct_requests(SCORE_REQUESTS.stream(spark, source))
     scored = requests.scored_requests(arrivals, load_classifier(spark, model, version))
-    recommended = (
-        f"coalesce(sum(aggregate(codes, 0, (n, code) -> n + {codes.label_bit('code', place)})), 0) AS {name}"
+    recommended = {
+        name: f"coalesce(sum(aggregate(codes, 0, (n, code) -> n + {codes.label_bit('code', place)})), 0)"
         for place, name in enumerate(LABEL_COLUMNS)
+    }
+    key = ["endpoint_name", "request_date"]
+    days = totals_by(
+        scored.selectExpr("*", "date(received_at) AS request_date"),
+        key,
+        n_requests="count(*)",
+        n_rejected="count_if(status <> 'ok')",
+        n_scored="coalesce(sum(array_size(codes)), 0)",
+        **recommended,
     )
-    totals = (
-        "count(*) AS n_requests",
-        "count_if(status <> 'ok') AS n_rejected",
-        "coalesce(sum(array_size(codes)), 0) AS n_scored",
-        *recommended,
-    )
-    days = scored.groupBy("endpoint_name", F.expr("date(received_at) AS request_date")).agg(*map(F.expr, totals))
-    return _keep_current(days, KeyedTable(spark, output, _ENDPOINT_DAYS, days.columns[:2]), checkpoint, every)
+    return _keep_current(days, KeyedTable(spark, output, _ENDPOINT_DAYS, key), checkpoint, every)
 
 
 def watch_accuracy(
@@ -60,12 +62,9 @@ def watch_accuracy(
 ) -> DataFrame:
     """Keep the served classifier's accuracy on each day's labelled rows, and flag days that miss the gate."""
     examples = usable_examples(INDICATOR_ROWS.stream(spark, source), "date(exported_at) AS export_date")
-    days = (
-        with_predictions(examples, load_classifier(spark, model, version), "export_date")
-        .groupBy("export_date")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(actual = predicted) AS n_correct"))
-        .selectExpr("*", "n_correct / n_rows AS accuracy", f"{passes_gate(threshold)} AS passed")
-    )
+    predictions = with_predictions(examples, load_classifier(spark, model, version), "export_date")
+    counts = totals_by(predictions, ["export_date"], n_rows="count(*)", n_correct="count_if(actual = predicted)")
+    days = counts.selectExpr("*", "n_correct / n_rows AS accuracy", f"{passes_gate(threshold)} AS passed")
     return _keep_current(days, KeyedTable(spark, output, _ACCURACY_DAYS, ["export_date"]), checkpoint, every)
 
 

@@ -35,7 +35,6 @@ def serve_requests(
             f"{requests.response_json()} AS response_json",
             "IF(status = 'ok', NULL, struct(content_type, request_body)) AS rejected",
         )
-    run_stream(
-        spark, answers.writeStream.format("json").option("path", output).partitionBy("status"), checkpoint, every
-    )
+    writer = answers.writeStream.format("json").option("path", output).partitionBy("status")
+    run_stream(spark, writer, checkpoint, every)
     return spark.read.schema(answers.schema).json(output).select(answers.columns)

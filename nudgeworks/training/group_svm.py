@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import from_matrix
-from nudgeworks.operators.metrics import PAIR_OBJECTIVES
+from nudgeworks.operators.losses import PAIR_OBJECTIVES
+from nudgeworks.operators.relational import totals_by
 from nudgeworks.session import checkpointed, parallelism, scratch_location
 from nudgeworks.training.blocks import BLOCK_ROWS
 from nudgeworks.training.hinge import Measure, hinge_sums, minimise_hinge, n_sums
@@ -37,7 +38,7 @@ def fit_groups(rows: DataFrame, width: int, c: float = 1.0, task_rows: int | Non
     largest group that one task solves; by default about a core's share of the table, within fixed bounds.
     """
     rows = rows.selectExpr("group", "code", "features", "draw", "0 AS fold")
-    sizes = checkpointed(rows.groupBy("group").agg(F.expr("count(*) AS n_rows")))
+    sizes = checkpointed(totals_by(rows, ["group"], n_rows="count(*)"))
     n_rows = sizes.selectExpr("sum(n_rows)").first()[0] or 0
     if task_rows is None:
         task_rows = int(np.clip(n_rows // parallelism(rows.sparkSession), *_TASK_ROWS))
@@ -64,9 +65,8 @@ def _problems(counts: dict[tuple[int, int], int], c: float) -> list[Problem]:
 def _pair_table(problems: list[Problem], points: np.ndarray, objectives: np.ndarray) -> pa.Table:
     types = {"group": pa.int64(), "class_a": pa.int32(), "class_b": pa.int32(), "n_rows": pa.int64()}
     keys = {name: pa.array([getattr(problem, name) for problem in problems], kind) for name, kind in types.items()}
-    return pa.table(
-        keys | {"weights": from_matrix(points[:, :-1]), "intercept": points[:, -1], "objective": objectives}
-    )
+    fitted = {"weights": from_matrix(points[:, :-1]), "intercept": points[:, -1], "objective": objectives}
+    return pa.table(keys | fitted)
 
 
 def _fit_small(rows: DataFrame, n_rows: int, width: int, c: float) -> DataFrame:

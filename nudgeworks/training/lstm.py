@@ -1,7 +1,8 @@
 """Training the LSTM classifier on usable samples, which have the steps ``x`` and the class ``y``."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from nudgeworks.domain import SEED, SEQUENCE_BATCH_SIZE
 from nudgeworks.functions.arrow import to_ragged, to_vector
+from nudgeworks.functions.draws import draw
 from nudgeworks.models.lstm import Batch, Run, SequenceClassifier, batches_by_length, cross_entropy, untrained
 from nudgeworks.models.network import Network
-from nudgeworks.operators.splits import draw
+from nudgeworks.session import spread
+from nudgeworks.sources.checked import Checked
 from nudgeworks.training.blocks import Blocks, in_random_shares
 from nudgeworks.training.progress import Progress, fingerprint
 
@@ -42,48 +45,63 @@ class Recipe:
 
 
 def fit_in_batches(
-    train: DataFrame, test: DataFrame, recipe: Recipe, origin: str
+    train: Checked, test: Checked, recipe: Recipe, origin: str
 ) -> tuple[SequenceClassifier, list[tuple]]:
     """Train a new classifier. Returns it and its ``CURVE`` from epoch 1, with losses as means of batch means.
 
     Each block of the train samples runs Adam over its own shuffled batches, and after every epoch the
     blocks' weights and moments are averaged. The train figures are those that the batches met on the way.
-    The test figures are the averaged network's, over batches in ``sample_id`` order.
+    The test figures are the averaged network's.
     """
-    n_train, width, classes = train.selectExpr("count(*)", "max(size(x[0]))", "sort_array(collect_set(y))").first()
+    samples = train.usable.selectExpr(f"{draw(train.key, recipe.seed, 'training')} AS draw", "x", "y")
+    n_train, width, classes = samples.selectExpr("count(*)", "max(size(x[0]))", "sort_array(collect_set(y))").first()
     if not n_train:
         raise ValueError(f"There is no usable train sample in {origin}")
     network = untrained(width, recipe.hidden_size, recipe.n_layers, len(classes), recipe.seed)
     state, n_steps, curve = _fresh_state(network), 0.0, []
 
-    drawn = train.selectExpr(f"{draw(['sample_id'], recipe.seed, 'training')} AS draw", "x", "y")
-    shares = in_random_shares(drawn, n_train, _LEAST_BATCHES_PER_SHARE * recipe.batch_size)
-    n_test = test.count()
-    n_short = n_test % recipe.batch_size
-    short = [row.sample_id for row in test.select("sample_id").orderBy(F.desc("sample_id")).take(n_short)]
-    marked = test.select((~F.col("sample_id").isin(short)).alias("is_full"), "x", "y")
-
+    shares = in_random_shares(samples, n_train, _LEAST_BATCHES_PER_SHARE * recipe.batch_size)
     with (
-        Blocks(shares, partial(_seeded, width=width, classes=classes), _BLOCK_SAMPLES) as learners,
-        Blocks(marked, partial(_two_parts, flag="is_full", width=width, classes=classes), _BLOCK_SAMPLES) as judges,
+        Blocks(shares, partial(_seeded, width=width, classes=classes), _BLOCK_SAMPLES) as blocks,
+        _in_ordered_batches(test, width, classes, recipe.batch_size) as measure,
     ):
         for epoch in range(1, recipe.epochs + 1):
-            states, steps, (losses, n_batches, n_correct) = learners.total(
+            states, steps, (losses, n_batches, n_correct) = blocks.total(
                 _local_epoch, network.shapes, state.astype(np.float32), n_steps, epoch, recipe
             )
             state, n_steps = states / n_train, steps / n_train
             if not np.isfinite(state).all():
                 raise ValueError(f"Training diverged in epoch {epoch}; lower the learning rate")
-            test_loss = test_accuracy = None
-            if n_test:
-                (in_full, in_short), _ = judges.total(_totals, network.at(state[0]), False)
-                batch_means = in_full[0] / recipe.batch_size + in_short[0] / max(n_short, 1)
-                test_loss = batch_means / math.ceil(n_test / recipe.batch_size)
-                test_accuracy = 100 * (in_full[1] + in_short[1]) / n_test
-            curve.append((epoch, losses / n_batches, 100 * n_correct / n_train, test_loss, test_accuracy))
+            curve.append((epoch, losses / n_batches, 100 * n_correct / n_train, *measure(network.at(state[0]))))
     return SequenceClassifier(network.at(state[0]), tuple(classes)), curve
 
 
+@contextmanager
+def _in_ordered_batches(
+    test: Checked, width: int, classes: Sequence[int], batch_size: int
+) -> Iterator[Callable[[Network], tuple]]:
+    """A function for a network's mean of batch means and its accuracy, over batches in key order.
+
+    Only the last batch can be short, so it is enough to tell its samples from the others.
+    """
+    n_test = test.usable.count()
+    n_short = n_test % batch_size
+    last_keys = test.usable.select(*test.key).orderBy(*map(F.desc, test.key)).limit(n_short)
+    short = F.broadcast(last_keys.withColumn("is_short", F.lit(True)))
+    marked = spread(test.usable, *test.key).join(short, list(test.key), "left").fillna(False, "is_short")
+
+    def measure(network: Network) -> tuple:
+        if not n_test:
+            return None, None
+        ((short_loss, short_hits), (full_loss, full_hits)), _ = blocks.total(_totals, network, False)
+        batch_means = full_loss / batch_size + short_loss / max(n_short, 1)
+        return batch_means / math.ceil(n_test / batch_size), 100 * (full_hits + short_hits) / n_test
+
+    pack = partial(_two_parts, flag="is_short", width=width, classes=classes)
+    with Blocks(marked.select("is_short", "x", "y"), pack, _BLOCK_SAMPLES) as blocks:
+        yield measure
+
+
 def fit_whole_table(
     samples: DataFrame, start: SequenceClassifier, epochs: int, learning_rate: float, progress_at: str, origin: str
 ) -> tuple[SequenceClassifier, list[tuple]]:
@@ -169,7 +187,7 @@ def _local_epoch(
 
 def _totals(block: tuple[Samples, Samples], network: Network, with_gradient: bool) -> tuple[np.ndarray, np.ndarray]:
     """The summed loss and the correct samples of each part, and the summed gradient of the first."""
-    totals, gradient = np.zeros((2, 2)), np.zeros_like(network.parameters)
+    totals, gradient = np.zeros((2, 2)), np.zeros(len(network.parameters) if with_gradient else 0)
     for part, (steps, lengths, targets) in enumerate(block):
         for members, batch in batches_by_length(steps, lengths):
             run = Run(network, batch)

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nudgeworks.domain import HOUSING_COLUMNS, HOUSING_FEATURES, HOUSING_TARGET, SEED
 from nudgeworks.functions import sql
@@ -19,6 +18,7 @@ from nudgeworks.functions.arrow import to_vector
 from nudgeworks.functions.layers import dense
 from nudgeworks.models.network import Network
 from nudgeworks.models.regression import Scaling, error_gradient, squared_error, untrained
+from nudgeworks.operators.relational import totals_by
 from nudgeworks.session import spread
 from nudgeworks.training.blocks import Blocks, in_random_shares
 from nudgeworks.training.progress import Progress, fingerprint
@@ -42,11 +42,13 @@ class RegressionRows:
     @classmethod
     def of(cls, rows: DataFrame, origin: str) -> "RegressionRows":
         """Measure the rows in one pass. Fails, naming their origin, if none can be trained on."""
-        totals = rows.groupBy("is_train").agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(sql.array(f"avg({name})" for name in HOUSING_COLUMNS)).alias("means"),
-            F.expr(sql.array(f"stddev_pop({name})" for name in HOUSING_COLUMNS)).alias("deviations"),
-            F.expr(fingerprint(HOUSING_COLUMNS)).alias("content"),
+        totals = totals_by(
+            rows,
+            ["is_train"],
+            n_rows="count(*)",
+            means=sql.array(f"avg({name})" for name in HOUSING_COLUMNS),
+            deviations=sql.array(f"stddev_pop({name})" for name in HOUSING_COLUMNS),
+            content=fingerprint(HOUSING_COLUMNS),
         )
         found = {row.is_train: row for row in totals.collect()}
         if True not in found:

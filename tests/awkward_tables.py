@@ -184,7 +184,8 @@ def training_runs() -> list[tuple]:
             f"\n {good}\n",
         ),
         good.replace('"', "'"),
-        '{"a.b": {"c.d": {"standard_deviation": 2, "value": -3}, "": {"value": 0}, "e": 5}, "f": "{}", "g": [1], "h": null}',
+        '{"a.b": {"c.d": {"standard_deviation": 2, "value": -3}, "": {"value": 0}, "e": 5}, '
+        '"f": "{}", "g": [1], "h": null}',
         '{"f": "{\\"m\\": {\\"value\\": 1}}", "é": {"ü": {"value": 12345678901234567890, "standard_deviation": "1"}}}',
     ]
     artifacts = [

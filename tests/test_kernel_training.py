@@ -10,6 +10,7 @@ from nudgeworks.models.kernels import Kernel
 from nudgeworks.plans import preparation_sql, training
 from nudgeworks.session import small_frame
 from nudgeworks.sources.classifier_store import load_classifier
+from nudgeworks.training import kernel_svm
 from nudgeworks.training.svm import Fit, Setting, fit_all
 from nudgeworks.training.training_set import TrainingSet
 from tests import brute_force
@@ -47,8 +48,12 @@ def test_a_saved_kernel_model_scores_as_it_did_in_training(spark, awkward_dir, t
     np.testing.assert_allclose(saved.probabilities(x), column(result, "probabilities"), atol=1e-6)
 
 
+@pytest.mark.parametrize("in_regions", [False, True])
 @pytest.mark.parametrize(("name", "kernel"), KERNELS)
-def test_many_shards_and_a_rare_class_still_give_the_exact_boundaries(spark, name, kernel):
+def test_many_shards_and_a_rare_class_still_give_the_exact_boundaries(spark, monkeypatch, name, kernel, in_regions):
+    if in_regions:
+        monkeypatch.setattr(kernel_svm, "_REGION_SIZE_IN_SHARDS", 2)
+        monkeypatch.setattr(kernel_svm, "parallelism", lambda session: 2)
     random = np.random.default_rng(0)
     codes = np.repeat([0, 1, 2], [2400, 900, 12])
     x = np.array([[1, 0, 1], [-1, 1, 1], [0, -3, 1]])[codes] + 0.8 * random.normal(size=(len(codes), 3))

@@ -57,6 +57,8 @@ def test_a_late_run_gets_a_new_version_and_moves_no_old_one(spark, small_dir, tm
         (6, 2, "Approved"),
     ]
     assert late[6:] == (runs[1][3], [("model.tar.gz", ["m.joblib"])], "text/csv", "application/json")
+    served = release.deploy_registered(spark, str(tmp_path / "registry"), str(tmp_path / "serving"))
+    assert served.collect() == [("g", 6, 2, 0.9)]
 
 
 def test_deployment_follows_pins_and_withdrawals(spark, small_dir, tmp_path):

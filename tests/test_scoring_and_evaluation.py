@@ -16,7 +16,8 @@ from nudgeworks.sources.tables import DEPLOYMENTS, INDICATOR_ROWS, SCORE_REQUEST
 from tests import brute_force
 from tests.support import assert_same_rows, column, in_duckdb, table_of
 
-SERVED_ACCURACY = f"SELECT count(*) AS n, count(*) FILTER (actual = predicted) AS hits FROM {shared_sql.SERVED_PREDICTIONS}"
+SERVED_ACCURACY = f"""
+SELECT count(*) AS n, count(*) FILTER (actual = predicted) AS hits FROM {shared_sql.SERVED_PREDICTIONS}"""
 
 
 def test_class_probabilities_solve_the_coupling_problem(spark, awkward_dir):
@@ -46,7 +47,8 @@ def test_evaluation_counts_the_rows_with_all_labels_right(spark, request, tables
 
 
 def test_the_report_replaces_an_older_one(spark, small_dir, tmp_path):
-    model, test, report = f"{small_dir}/svm_pairs.parquet", f"{small_dir}/indicator_rows.parquet", tmp_path / "new/folder"
+    model, test = f"{small_dir}/svm_pairs.parquet", f"{small_dir}/indicator_rows.parquet"
+    report = tmp_path / "new/folder"
     for version in (2, 8):
         row = evaluate.evaluate_classifier(spark, model, test, str(report), version).first()
         assert (report / "evaluation.json").read_text() == row.report_json

@@ -3,10 +3,16 @@
 import numpy as np
 import pytest
 
-from nudgeworks.operators import splits
+from nudgeworks.operators import ranking, splits
 from nudgeworks.operators.ranking import with_place
-from nudgeworks.plans import preparation
-from tests.support import assert_same_rows, table_of
+from nudgeworks.plans import preparation, preparation_sql, release, release_sql
+from tests.support import assert_same_rows, in_duckdb, table_of
+
+
+@pytest.fixture(autouse=True)
+def small_ranges(monkeypatch):
+    """Cut even these few rows into many ranges, as a large table would be."""
+    monkeypatch.setattr(ranking, "LEAST_RANGE_ROWS", 2)
 
 
 def train_ids(split):
@@ -76,3 +82,16 @@ def test_epoch_batches_ignore_partitioning_and_other_channels(spark, awkward_dir
     layout = splits.epoch_batches(samples, epochs=2, batch_size=4).toArrow()
     assert_same_rows(layout, splits.epoch_batches(samples.repartition(5), epochs=2, batch_size=4).toArrow())
     assert layout.num_rows == 2 * samples.where("channel IN ('train', 'test')").count()
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (preparation.stratified_folds, preparation_sql.STRATIFIED_FOLDS),
+        (preparation.build_sequence_tensors, preparation_sql.LEARNER_SEQUENCES),
+        (release.register_models_job, release_sql.MERGED_REGISTRY),
+    ],
+    ids=["folds", "sequences", "registry"],
+)
+def test_results_are_the_same_when_groups_are_cut_into_ranges(spark, awkward_dir, query, statement):
+    assert_same_rows(query(spark, awkward_dir).toArrow(), in_duckdb(awkward_dir, statement))

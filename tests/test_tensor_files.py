@@ -1,0 +1,36 @@
+"""Sequence samples from NumPy archives."""
+
+import numpy as np
+import pytest
+from pyspark.errors import PythonException
+
+from nudgeworks.jobs import networks
+from nudgeworks.sources.tensor_files import read_tensor_files
+from tests.support import column
+
+X = np.random.default_rng(0).normal(size=(50, 3, 2))
+Y = (X[:, -1, 0] > 0).astype(np.int32)
+
+
+@pytest.mark.parametrize("save", [np.savez, np.savez_compressed])
+def test_an_archive_read_in_pieces_gives_back_its_arrays(spark, tmp_path, save):
+    save(tmp_path / "data.npz", x=X, y=Y)
+    save(tmp_path / "none.npz", x=X[:0], y=Y[:0])
+    samples = read_tensor_files(spark, str(tmp_path), piece_bytes=300).orderBy("sample_no").toArrow()
+    np.testing.assert_array_equal(column(samples, "x"), X.astype(np.float32))
+    np.testing.assert_array_equal(column(samples, "y"), Y)
+
+
+@pytest.mark.parametrize(("x", "fault"), [(X[:, 0], "arrays of shape"), (X.astype(object), "plain numbers")])
+def test_an_archive_of_other_arrays_is_refused(spark, tmp_path, x, fault):
+    np.savez(tmp_path / "data.npz", x=x, y=Y)
+    with pytest.raises(PythonException, match=fault):
+        read_tensor_files(spark, str(tmp_path))
+
+
+def test_the_lstm_trains_from_archives(spark, tmp_path):
+    train, test = str(tmp_path / "train.npz"), str(tmp_path / "test.npz")
+    np.savez(train, x=X[:40], y=Y[:40])
+    np.savez(test, x=X[40:], y=Y[40:])
+    result = networks.train_lstm(spark, train, test, str(tmp_path / "model"), 5, 4, 0.02, hidden_size=8, step_width=2)
+    assert result.count() == 10 and result.where("actual = predicted").count() >= 8
