@@ -13,22 +13,25 @@ from nudgeworks.domain import (
     APPROVED,
     GATE_THRESHOLD,
     INDICATORS,
-    INTERVENTIONS,
+    LABEL_COLUMNS,
     MODEL_GROUP,
     REQUEST_TYPE,
     RESPONSE_TYPE,
 )
 from nudgeworks.functions import codes
-from nudgeworks.jobs import classifiers, evaluate, release
+from nudgeworks.jobs import evaluate, release
+from nudgeworks.jobs.inputs import Examples
 from nudgeworks.operators import csv_records, registry, reports
 from nudgeworks.operators.splits import exact_split
 from nudgeworks.session import cached, small_frame
 from nudgeworks.sources import storage
 from nudgeworks.sources.checked import Checked
-from nudgeworks.sources.classifier_store import pair_table
-from nudgeworks.sources.csv_folders import write_csv_folder
+from nudgeworks.sources.classifier_store import load_classifier, pair_table, save_classifier
+from nudgeworks.sources.csv_folders import read_indicator_csv, write_indicator_csv
 from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
 from nudgeworks.sources.tables import REGISTRY_LOG
+from nudgeworks.training.svm import Setting, fit_classifier
+from nudgeworks.training.training_set import TrainingSet
 
 log = logging.getLogger(__name__)
 
@@ -98,17 +101,23 @@ class _Run:
             if not split.n_train:
                 raise ValueError(f"There are no usable CSV lines in {source}")
             indicators = [f"features[{place}] AS {name}" for place, name in enumerate(INDICATORS)]
-            labels = [f"{codes.label_bit('code', place)} AS `{name}`" for place, name in enumerate(INTERVENTIONS)]
-            for name, rows in (("train", split.train), ("test", split.test)):
-                write_csv_folder(rows.selectExpr(*indicators, *labels), self.at(name))
+            labels = [f"{codes.label_bit('code', place)} AS {name}" for place, name in enumerate(LABEL_COLUMNS)]
+            for channel, rows in (("train", split.train), ("test", split.test)):
+                write_indicator_csv(rows.selectExpr(*indicators, *labels), self.at(channel), ids=())
         return split.n_train, split.n_test, n_lines - split.n_train - split.n_test
 
+    def examples(self, channel: str) -> Examples:
+        """The rows of a CSV folder from ``preprocess``. They carry no id, and the linear trainer needs none."""
+        return Examples.of_indicator_rows(read_indicator_csv(self.spark, self.at(channel), ids=()), key=INDICATORS)
+
     def train(self) -> None:
-        classifiers.train_classifier(self.spark, self.at("train"), self.at("model"), probability=False)
+        examples = self.examples("train")
+        training = TrainingSet.of(examples.usable, examples.key, examples.width).require_two_codes(self.at("train"))
+        save_classifier(self.spark, fit_classifier(training, Setting()), self.at("model"))
 
     def evaluate(self) -> tuple[int, float | None]:
-        model, test, report = self.at("model"), self.at("test"), self.at("evaluation")
-        scores = evaluate.evaluate_classifier(self.spark, model, test, report).first()
+        classifier = load_classifier(self.spark, self.at("model"))
+        scores = evaluate.report_accuracy(self.examples("test"), classifier, self.at("evaluation")).first()
         return scores.n_correct, scores.accuracy
 
     def report_json(self) -> str:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nudgeworks.domain import HOUSING_TARGET, INDICATORS
 from nudgeworks.functions import sql
-from nudgeworks.jobs.inputs import read_examples
+from nudgeworks.jobs.inputs import Examples, read_examples
+from nudgeworks.models.pairwise import PairwiseClassifier
 from nudgeworks.operators import scoring
 from nudgeworks.operators.relational import totals_by
 from nudgeworks.operators.reports import metric_report
@@ -32,10 +33,15 @@ def evaluate_classifier(
 ) -> DataFrame:
     """Measure how often a stored classifier gets all interventions right, and write the report."""
     with read_examples(spark, test, layout, n_indicators) as examples:
-        classifier = load_classifier(spark, model, version, examples.width)
-        predicted = scoring.predicted_code(classifier, f"IF({examples.is_usable}, features, NULL)")
-        hits = examples.rows.select((predicted == F.col("code")).alias("is_hit"))
-        n_all, n_rows, n_correct = hits.selectExpr("count(*)", "count(is_hit)", "count_if(is_hit)").first()
+        return report_accuracy(examples, load_classifier(spark, model, version, examples.width), report)
+
+
+def report_accuracy(examples: Examples, classifier: PairwiseClassifier, report: str) -> DataFrame:
+    """Write the report of a classifier's accuracy on the usable examples, and return it with its counts."""
+    spark = examples.rows.sparkSession
+    predicted = scoring.predicted_code(classifier, f"IF({examples.is_usable}, features, NULL)")
+    hits = examples.rows.select((predicted == F.col("code")).alias("is_hit"))
+    n_all, n_rows, n_correct = hits.selectExpr("count(*)", "count(is_hit)", "count_if(is_hit)").first()
     accuracy = n_correct / n_rows if n_rows else None
     content = metric_report("accuracy", accuracy)
     storage.write_json(spark, f"{report}/{REPORT_FILE}", content)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgeworks.domain import HOUSING_COLUMNS, HOUSING_FEATURES, HOUSING_TARGET, INDICATORS, N_CODES
@@ -41,6 +41,11 @@ class Examples(Checked):
 
     width: int
 
+    @classmethod
+    def of_indicator_rows(cls, rows: DataFrame, key: tuple[str, ...] = ("row_id",)) -> "Examples":
+        """The examples of rows with typed indicator and label columns."""
+        return cls(checked_examples(rows), key, len(INDICATORS), is_usable=IS_USABLE)
+
 
 def require_files(files: CsvFiles, location: str) -> None:
     """Fail if a scan took no file at all."""
@@ -61,8 +66,7 @@ def read_examples(
     if layout not in LAYOUTS:
         raise ValueError(f"Unknown layout {layout!r}; expected one of {', '.join(LAYOUTS)}")
     if storage.is_table(location):
-        rows = checked_examples(INDICATOR_ROWS.read(spark, location))
-        yield Examples(rows, ("row_id",), len(INDICATORS), is_usable=IS_USABLE)
+        yield Examples.of_indicator_rows(INDICATOR_ROWS.read(spark, location))
         return
 
     files = CsvFiles.at(spark, location, csv_only=layout != "first")

@@ -1,7 +1,5 @@
 """Jobs that apply stored models to new rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from nudgeworks.domain import MODEL_GROUP, SERVED_VERSION, STEP_WIDTH
 from nudgeworks.functions import codes
 from nudgeworks.operators import csv_records, registry, requests, scoring
 from nudgeworks.operators.examples import finite_features
-from nudgeworks.operators.hooks import Hooks, answer_with_hooks, load_pairs
+from nudgeworks.operators.hooks import Hooks, answer_with_hooks
 from nudgeworks.session import cached, spread
 from nudgeworks.sources import storage
 from nudgeworks.sources.classifier_store import load_classifier, of_width, read_pairs, with_every_classifier
@@ -74,9 +72,8 @@ def answer_requests(
     spark: SparkSession, source: str, model: str, version: int | None = None, hooks: Hooks | None = None
 ) -> DataFrame:
     """Answer a table of requests through ``hooks``; the default hooks serve a stored classifier."""
-    logged = SCORE_REQUESTS.read(spark, source)
-    hooks = hooks or Hooks(load=partial(load_pairs, version=version))
-    return answer_with_hooks(requests.distinct_requests(logged), storage.full_uri(spark, model), hooks)
+    logged = requests.distinct_requests(SCORE_REQUESTS.read(spark, source))
+    return answer_with_hooks(logged, hooks or Hooks(), model, version)
 
 
 def replay_requests(spark: SparkSession, source: str, deployments: str, model: str) -> DataFrame:

@@ -8,14 +8,13 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import parquet
 from pyspark.sql import DataFrame
 
 from nudgeworks.domain import INDICATORS, INTERVENTIONS, REQUEST_TYPE
 from nudgeworks.functions.csv_text import CELL_PATTERN, NUMBER_PATTERN
 from nudgeworks.models.pairwise import PairwiseClassifier
-from nudgeworks.sources.classifier_store import classifier_from_pairs, pair_table
-from nudgeworks.sources.file_tree import open_uri
+from nudgeworks.sources import storage
+from nudgeworks.sources.classifier_store import load_classifier
 
 ANSWERS = "request_id bigint, status string, response_json string, error string"
 _CELL, _NUMBER = re.compile(f"({CELL_PATTERN}),"), re.compile(NUMBER_PATTERN)
@@ -25,15 +24,6 @@ class UnsupportedType(ValueError):
     """Raised by a parse hook for a content type that it does not take."""
 
 
-def load_pairs(uri: str, version: int | None = None) -> PairwiseClassifier:
-    """The default load hook: read a stored classifier from within a task."""
-    system, path = open_uri(pair_table(uri))
-    wanted = None if version is None else [("model_version", "=", version)]
-    return classifier_from_pairs(
-        parquet.read_table(path, filesystem=system, filters=wanted), f"The classifier at {uri}"
-    )
-
-
 def parse_csv(body: str | None, content_type: str | None) -> np.ndarray:
     """The default parse hook: the indicator rows of a CSV body."""
     if content_type != REQUEST_TYPE:
@@ -73,12 +63,13 @@ def compact_json(prediction: Any) -> str:
 class Hooks:
     """The steps of answering a request; replace any of them.
 
-    ``load`` gets the model's URI once per task, so the model need not be picklable. ``parse`` gets the
-    body and content type, and rejects a request by raising ``ValueError``. Any other error fails the task,
-    so that a bug or an outage is never recorded as a request's final answer.
+    ``load`` gets the model's URI once per task, so the model need not be picklable; without it the model is
+    a stored classifier. ``parse`` gets the body and content type, and rejects a request by raising
+    ``ValueError``. Any other error fails the task, so that a bug or an outage is never recorded as a
+    request's final answer.
     """
 
-    load: Callable[[str], Any] = load_pairs
+    load: Callable[[str], Any] | None = None
     parse: Callable[[str | None, str | None], Any] = parse_csv
     predict: Callable[[Any, Any], Any] = predict_interventions
     respond: Callable[[Any], str] = compact_json
@@ -92,11 +83,13 @@ class Hooks:
         return "ok", self.respond(self.predict(parsed, model)), None
 
 
-def answer_with_hooks(requests: DataFrame, model_uri: str, hooks: Hooks) -> DataFrame:
-    """One row of ``ANSWERS`` for each request of a table or a stream."""
+def answer_with_hooks(requests: DataFrame, hooks: Hooks, location: str, version: int | None = None) -> DataFrame:
+    """One row of ``ANSWERS`` for each request of a table or a stream, from the model at ``location``."""
+    uri = storage.full_uri(requests.sparkSession, location)
+    stored = None if hooks.load else load_classifier(requests.sparkSession, location, version)
 
     def answer_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = hooks.load(model_uri)
+        model = hooks.load(uri) if hooks.load else stored
         for batch in filter(len, batches):
             asked = zip(batch["request_body"].to_pylist(), batch["content_type"].to_pylist())
             columns = (pa.array(column, pa.string()) for column in zip(*(hooks.answer(model, *one) for one in asked)))

@@ -7,7 +7,7 @@ from nudgeworks.sources import storage
 from nudgeworks.sources.tables import columns_of_type
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_INDICATOR_SCHEMA = f"row_id bigint, {columns_of_type(INDICATORS, 'double')}, {columns_of_type(INTERVENTIONS, 'int')}"
+_EXPORT_SCHEMA = f"{columns_of_type(INDICATORS, 'double')}, {columns_of_type(INTERVENTIONS, 'int')}"
 
 
 def write_csv_folder(rows: DataFrame, location: str) -> None:
@@ -15,23 +15,22 @@ def write_csv_folder(rows: DataFrame, location: str) -> None:
     storage.replacing(rows, location).options(**_DIALECT).format("csv").save()
 
 
-def write_indicator_csv(rows: DataFrame, location: str) -> None:
-    """Write indicator rows with all their digits. Null and NaN become empty cells."""
+def write_indicator_csv(rows: DataFrame, location: str, ids: tuple[str, ...] = ("row_id",)) -> None:
+    """Write the ``ids``, indicators and labels of rows with all their digits. Null and NaN become empty cells."""
     indicators = (f"nanvl({name}, NULL) AS {name}" for name in INDICATORS)
     labels = (f"{column} AS `{name}`" for column, name in zip(LABEL_COLUMNS, INTERVENTIONS))
-    write_csv_folder(rows.selectExpr("row_id", *indicators, *labels), location)
+    write_csv_folder(rows.selectExpr(*ids, *indicators, *labels), location)
 
 
-def read_indicator_csv(spark: SparkSession, location: str) -> DataFrame:
+def read_indicator_csv(spark: SparkSession, location: str, ids: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """Read a folder, or one file, of ``write_indicator_csv``. Another header or a bad cell is an error."""
-    if not storage.exists(spark, location):
-        raise ValueError(f"There is no file or folder at {location}")
+    storage.require_present(spark, location)
     rows = spark.read.options(**_DIALECT).csv(
         location,
-        schema=_INDICATOR_SCHEMA,
+        schema=", ".join([*(f"{name} bigint" for name in ids), _EXPORT_SCHEMA]),
         mode="FAILFAST",
         enforceSchema=False,
         positiveInf="Infinity",
         negativeInf="-Infinity",
     )
-    return rows.toDF("row_id", *INDICATORS, *LABEL_COLUMNS)
+    return rows.toDF(*ids, *INDICATORS, *LABEL_COLUMNS)

@@ -19,7 +19,7 @@ from nudgeworks.domain import EXPORT_COLUMNS
 from nudgeworks.functions import csv_text
 from nudgeworks.session import checkpointed, parallelism
 from nudgeworks.sources import storage
-from nudgeworks.sources.file_tree import PIECE_BYTES, FileTree
+from nudgeworks.sources.file_tree import PIECE_BYTES, FileTree, UnsupportedFileSystem, read_whole_files
 from nudgeworks.sources.tables import EXPORT_FILES
 
 LINE_KEY = ("file_path", "row_no")
@@ -48,7 +48,10 @@ class CsvFiles:
         """The files of an export table or a folder tree, or a single file."""
         if storage.is_table(location):
             return cls.of_texts(EXPORT_FILES.read(spark, location), csv_only)
-        return cls.of_tree(FileTree.open(spark, location), csv_only)
+        try:
+            return cls.of_tree(FileTree.open(spark, location), csv_only)
+        except UnsupportedFileSystem:
+            return cls.of_texts(read_whole_files(spark, location), csv_only)
 
     @classmethod
     def of_texts(cls, files: DataFrame, csv_only: bool = True) -> "CsvFiles":

@@ -29,9 +29,22 @@ _OPEN_COST_BYTES = 64 << 10
 _ENTRIES = pa.schema({"file_path": pa.string(), "n_bytes": pa.int64(), "turn": pa.int64(), "is_folder": pa.bool_()})
 
 
-def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a URI as Spark writes it."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@%"))
+class UnsupportedFileSystem(ValueError):
+    """Arrow has no way to open a location that Spark can reach."""
+
+
+def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
+    """A tree's ``file_path`` and ``file_text`` through Spark's own reader, for file systems that Arrow lacks.
+
+    Each file must be below 2 GB, and empty ones are not listed. If hidden files hold anything, this fails
+    instead of leaving them out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    if (files.selectExpr("sum(length)").first()[0] or 0) < storage.n_bytes(spark, location):
+        raise ValueError(f"Files whose names begin with '_' or '.' cannot be read from the file system of {location}")
+    depth = storage.full_uri(spark, location).rstrip("/").count("/") + 1
+    relative = f"substring_index(path, '/', -greatest(size(split(path, '/')) - {depth}, 1))"
+    return files.selectExpr(f"{relative} AS file_path", "make_valid_utf8(string(content)) AS file_text")
 
 
 @dataclass(frozen=True)
@@ -50,10 +63,9 @@ class FileTree:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "FileTree":
         """List a tree, or a single file, with one Spark job for each level of subfolders."""
-        system, root = open_uri(storage.full_uri(spark, location))
+        storage.require_present(spark, location)
+        system, root = _open_uri(storage.full_uri(spark, location))
         top = system.get_file_info(root)
-        if top.type == fs.FileType.NotFound:
-            raise ValueError(f"There is no file or folder at {location}")
         if top.is_file:
             root = posixpath.dirname(root)
         first = _entries("", [top] if top.is_file else system.get_file_info(fs.FileSelector(root)))
@@ -74,6 +86,13 @@ class FileTree:
         return dealt.mapInArrow(partial(_read_pieces, self.system, self.root), schema)
 
 
+def _open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+    try:
+        return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@%"))
+    except (pa.ArrowInvalid, OSError) as error:
+        raise UnsupportedFileSystem(f"Arrow cannot open {uri}") from error
+
+
 def _is_content(info: fs.FileInfo) -> bool:
     """Whether an entry is a folder or a file, other than the checksums that Hadoop keeps beside local files."""
     is_checksum = info.base_name.startswith(".") and info.base_name.endswith(".crc")

@@ -38,6 +38,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def require_present(spark: SparkSession, location: str, what: str = "file or folder") -> None:
+    """Fail, naming the location, if nothing is there."""
+    if not exists(spark, location):
+        raise ValueError(f"There is no {what} at {location}")
+
+
+def n_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files at or below a location."""
+    files, path = _resolve(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
     files, path = _resolve(spark, _below(folder, pattern))

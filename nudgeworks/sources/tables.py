@@ -26,7 +26,7 @@ class Table:
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """Read a table of this kind."""
-        self._require(spark, location)
+        storage.require_present(spark, location, f"{self.name} table")
         return spark.read.schema(self.schema).parquet(location)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +35,12 @@ class Table:
 
     def stream(self, spark: SparkSession, location: str) -> DataFrame:
         """Read the files that arrive in a folder, or one file, as a stream."""
-        self._require(spark, location)
+        storage.require_present(spark, location, f"{self.name} table")
         reader = spark.readStream.schema(self.schema)
         # A file stream accepts a single file only if its path is written as a pattern.
         parent, slash, name = location.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}" if storage.is_table(location) else location)
 
-    def _require(self, spark: SparkSession, location: str) -> None:
-        if not storage.exists(spark, location):
-            raise ValueError(f"There is no {self.name} table at {location}")
-
 
 INDICATOR_ROWS = Table(
     "indicator_rows",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.operators import requests
 from nudgeworks.operators.hooks import Hooks, answer_with_hooks
-from nudgeworks.sources import storage
 from nudgeworks.sources.classifier_store import load_classifier
 from nudgeworks.sources.tables import SCORE_REQUESTS
 from nudgeworks.streaming.running import run_stream
@@ -27,7 +26,7 @@ def serve_requests(
     """
     arrivals = requests.distinct_requests(SCORE_REQUESTS.stream(spark, source))
     if hooks:
-        answers = answer_with_hooks(arrivals, storage.full_uri(spark, model), hooks)
+        answers = answer_with_hooks(arrivals, hooks, model, version)
     else:
         answers = requests.scored_requests(arrivals, load_classifier(spark, model, version)).selectExpr(
             "request_id",

@@ -10,6 +10,7 @@ from nudgeworks.operators import examples
 from nudgeworks.operators.feature_maps import polynomial_features
 from nudgeworks.plans import preparation, shared_sql
 from nudgeworks.training.spaces import Monomials
+from tests.awkward_tables import write_data_dir
 from tests.brute_force import radial_kernel
 from tests.support import column, in_duckdb, table_of, write_table
 
@@ -27,6 +28,12 @@ def test_decoding_fails_for_a_code_out_of_range(spark, code):
         examples.decode_codes(spark.range(code, code + 1).selectExpr("int(id) AS code")).collect()
 
 
+def test_gamma_is_one_when_all_cells_are_equal(spark, small_dir, tmp_path):
+    rows = [(at, 1, None, *[0.1] * 11, 0, 0, 0, int(at < 3)) for at in range(50)]
+    grid = preparation.resolve_param_grid(spark, write_data_dir(tmp_path, small_dir, indicator_rows=rows))
+    assert {row.gamma_value for row in grid.collect()} == {None, 1 / 11, 1}
+
+
 @pytest.mark.parametrize("degree", [2, 3, 4])
 def test_polynomial_features_give_the_kernel(spark, degree):
     x = np.random.default_rng(0).normal(size=(6, 11))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from nudgeworks.jobs import classifiers, end_to_end, release
+from nudgeworks.jobs import end_to_end, release
 from nudgeworks.plans import release_sql, streams_sql, training
 from nudgeworks.sources import storage
 from tests.awkward_tables import HEADER, ROW, day, write_data_dir
@@ -102,7 +102,7 @@ def test_a_stopped_run_skips_finished_stages_and_registers_once(spark, tmp_path,
         patch.setattr(storage, "write_bytes", stop_before_marking_registration)
         end_to_end.run_end_to_end(spark, source, output)
     with monkeypatch.context() as patch:
-        patch.delattr(classifiers, "train_classifier")
+        patch.delattr(end_to_end, "fit_classifier")
         assert end_to_end.run_end_to_end(spark, source, output).first() == (16, 4, 1, 4, 1.0, 1, "Approved", True)
 
     assert end_to_end.run_end_to_end(
