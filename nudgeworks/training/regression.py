@@ -54,6 +54,8 @@ class RegressionRows:
         if True not in found:
             raise ValueError(f"There is no usable train row in {origin}")
         train, test = found[True], found.get(False)
+        if not np.isfinite(train.deviations).all():
+            raise ValueError(f"Some values in {origin} are too large to train on: their squares overflow")
         scaling = Scaling(np.array(train.means), np.array([deviation or 1.0 for deviation in train.deviations]))
         content = tuple(row.content for row in (train, test) if row)
         return cls(rows, train.n_rows, test.n_rows if test else 0, scaling, content)

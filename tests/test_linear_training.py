@@ -48,6 +48,12 @@ def test_training_names_a_location_with_nothing_to_separate(spark, tmp_path, tex
     assert folder in str(error.value)
 
 
+def test_training_refuses_indicators_whose_squares_overflow(spark, small_dir, tmp_path):
+    data_dir = indicator_table(tmp_path, small_dir, 1e300 * np.eye(11)[:2], [0, 1])
+    with pytest.raises(ValueError, match="too large to train on"):
+        training.train_linear_svm_job(spark, data_dir)
+
+
 def test_cross_validation_agrees_with_exact_fits_and_reports_f1(spark, small_dir, tmp_path):
     result = classifiers.cross_validate(spark, f"{small_dir}/indicator_rows.parquet", str(tmp_path))
     result, x = result.toArrow().sort_by("row_id"), column(usable_rows(small_dir), "x")
