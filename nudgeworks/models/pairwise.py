@@ -1,5 +1,6 @@
 """The recommender: one binary classifier for each pair of class codes, combined by vote."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,3 +90,17 @@ class PairwiseClassifier:
         result = np.zeros((len(x), N_CODES))
         result[:, codes] = solution / solution.sum(axis=1, keepdims=True)
         return result
+
+
+@dataclass(frozen=True)
+class SlicedClassifier:
+    """A kernel classifier with too many support vectors to hold at once.
+
+    ``load(number)`` gives a classifier over one slice of them, and the slices' margins add up to the whole's.
+    """
+
+    n_slices: int
+    load: Callable[[int], PairwiseClassifier]
+
+
+StoredClassifier = PairwiseClassifier | SlicedClassifier

@@ -16,9 +16,10 @@ from nudgeworks.functions import codes, layers, sql
 from nudgeworks.functions.arrow import from_matrix, from_ragged, to_matrix, to_ragged, to_vector, with_nulls_of
 from nudgeworks.models.lstm import SequenceClassifier
 from nudgeworks.models.network import Network
-from nudgeworks.models.pairwise import PairwiseClassifier, winner
+from nudgeworks.models.pairwise import PairwiseClassifier, SlicedClassifier, StoredClassifier, count_votes, winner
 from nudgeworks.operators.examples import FEATURES, HAS_FEATURES
 from nudgeworks.operators.sequences import has_steps
+from nudgeworks.session import checkpointed
 
 
 def predicted_code(classifier: PairwiseClassifier, features: str = "features") -> Column:
@@ -40,18 +41,41 @@ def with_predictions(examples: DataFrame, classifier: PairwiseClassifier, *keep:
 
 
 def predictions_of_each(
-    rows: DataFrame, classifiers: Mapping[object, PairwiseClassifier], key: str, key_type: str
+    rows: DataFrame, classifiers: Mapping[object, StoredClassifier], key: str, key_type: str
 ) -> DataFrame:
-    """One row for each input row and classifier, named in ``key``, with ``features`` replaced by ``predicted``."""
+    """One row for each input row and classifier, named in ``key``, with ``features`` replaced by ``predicted``.
+
+    All whole classifiers share one pass over the rows. A sliced one takes a pass for each slice.
+    """
+    whole = {name: model for name, model in classifiers.items() if not isinstance(model, SlicedClassifier)}
 
     def predict_all(x: np.ndarray) -> pa.Array:
-        predicted = np.array([classifier.predict(x) for classifier in classifiers.values()], np.int32)
-        return from_matrix(predicted.reshape(len(classifiers), len(x)).T)
+        predicted = np.array([classifier.predict(x) for classifier in whole.values()], np.int32)
+        return from_matrix(predicted.reshape(len(whole), len(x)).T)
 
     each = _per_row("array<int>", len(INDICATORS), "features", predict_all)
-    names = F.lit(list(classifiers)).cast(f"array<{key_type}>")
+    names = F.lit(list(whole)).cast(f"array<{key_type}>")
     exploded = rows.select("*", F.posexplode(each).alias("model_no", "predicted"))
-    return exploded.select(F.get(names, "model_no").alias(key), "*").drop("model_no", "features")
+    result = exploded.select(F.get(names, "model_no").alias(key), "*").drop("model_no")
+    for name in classifiers.keys() - whole.keys():
+        named = _predicted_in_slices(rows, classifiers[name]).withColumn(key, F.lit(name).cast(key_type))
+        result = result.unionByName(named)
+    return result.drop("features")
+
+
+def _predicted_in_slices(rows: DataFrame, classifier: SlicedClassifier) -> DataFrame:
+    """Add ``predicted``. The running margins are checkpointed, so only one slice is in memory at a time."""
+
+    def margins_by(part: PairwiseClassifier) -> Column:
+        return _per_row("array<double>", part.width, "features", lambda x: from_matrix(part.margins(x)))
+
+    first = classifier.load(0)
+    pairs, summed = first.pairs, rows.withColumn("margins", margins_by(first))
+    for number in range(1, classifier.n_slices):
+        added = F.zip_with("margins", margins_by(classifier.load(number)), lambda so_far, more: so_far + more)
+        summed = checkpointed(summed.withColumn("margins", added))
+    vote = _per_row("int", len(pairs), "margins", lambda margins: pa.array(winner(count_votes(margins, pairs))))
+    return summed.withColumn("predicted", vote).drop("margins")
 
 
 def recommend(rows: DataFrame, classifier: PairwiseClassifier) -> DataFrame:

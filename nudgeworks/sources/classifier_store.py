@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nudgeworks.domain import INDICATORS, N_CODES
 from nudgeworks.functions.arrow import from_matrix, from_ragged, to_matrix, to_ragged, to_vector
 from nudgeworks.models.kernels import Kernel
-from nudgeworks.models.pairwise import PairwiseClassifier, shared_vectors
+from nudgeworks.models.pairwise import PairwiseClassifier, SlicedClassifier, StoredClassifier, shared_vectors
 from nudgeworks.session import checkpointed
 from nudgeworks.sources import storage
 
@@ -91,35 +91,50 @@ def load_classifier(
 def with_every_classifier(
     pairs: DataFrame,
     key: str,
-    apply: Callable[[dict[Any, PairwiseClassifier], str], DataFrame],
+    apply: Callable[[dict[Any, StoredClassifier], str], DataFrame],
     max_values: int = MAX_MODEL_VALUES,
 ) -> DataFrame:
     """The union of ``apply(classifiers by key, SQL condition on the key)`` over all stored models.
 
     The models are loaded together if they are small enough. Otherwise they are taken in shares, and each
     share's result is checkpointed before the next is loaded. Every key, stored or not, meets one condition.
+    A single model that is too large is handed over in slices.
     """
     sizes = pairs.groupBy(key).agg(F.expr(f"sum({_N_VALUES}) AS n_values"))
-    total, largest = sizes.selectExpr("coalesce(sum(n_values), 0)", "coalesce(max(n_values), 0)").first()
-    if largest > max_values:
-        raise ModelError(f"A stored classifier of {largest} values is too large to send to the tasks")
-
-    def apply_to(share: str) -> DataFrame:
-        table = pairs.where(share).toArrow()
-        keys = to_vector(table[key])
-        classifiers = {
-            name: classifier_from_pairs(table.filter(keys == name), f"Classifier {name}")
-            for name in np.unique(keys).tolist()
-        }
-        return apply(classifiers, share)
-
-    n_shares = math.ceil(total / max_values)
+    n_shares = math.ceil((pairs.selectExpr(f"sum({_N_VALUES})").first()[0] or 0) / max_values)
     if n_shares <= 1:
-        return apply_to("true")
-    results = [checkpointed(apply_to(f"pmod(xxhash64({key}), {n_shares}) = {share}")) for share in range(n_shares)]
+        return apply(_load_all(pairs, key), "true")
+
+    results = []
+    for number in range(n_shares):
+        share = f"pmod(xxhash64({key}), {n_shares}) = {number}"
+        oversized = dict(sizes.where(f"{share} AND n_values > {max_values}").collect())
+        classifiers = _load_all(pairs.where(share).where(~F.col(key).isin(list(oversized))), key)
+        for name, n_values in oversized.items():
+            classifiers[name] = _sliced(pairs.where(F.col(key) == name), name, math.ceil(n_values / max_values))
+        results.append(checkpointed(apply(classifiers, share)))
     return reduce(lambda left, right: left.union(right), results)
 
 
+def _load_all(pairs: DataFrame, key: str) -> dict[Any, StoredClassifier]:
+    table = pairs.toArrow()
+    names = to_vector(table[key])
+    return {
+        name: classifier_from_pairs(table.filter(names == name), f"Classifier {name}")
+        for name in np.unique(names).tolist()
+    }
+
+
+def _sliced(pairs: DataFrame, name: object, n_slices: int) -> SlicedClassifier:
+    def load(number: int) -> PairwiseClassifier:
+        in_slice = f"(item, place) -> place % {n_slices} = {number}"
+        columns = {column: F.expr(f"filter({column}, {in_slice})") for column in ("vectors", "coefs")}
+        part = pairs.withColumns(columns).withColumn("intercept", F.col("intercept") * int(number == 0))
+        return classifier_from_pairs(part.toArrow(), f"Classifier {name}")
+
+    return SlicedClassifier(n_slices, load)
+
+
 def of_width(pairs: DataFrame, width: int = len(INDICATORS)) -> DataFrame:
     """The pairs of those linear versions whose pairs all have ``width`` weights."""
     misfits = pairs.where(f"NOT size(weights) <=> {width}").select("model_version")

@@ -13,6 +13,7 @@ from nudgeworks.functions.arrow import in_tables_of
 from nudgeworks.session import parallelism
 
 BLOCK_ROWS = 65_536
+TASK_ROWS = 16 * BLOCK_ROWS
 _RESULTS_PER_MERGE = 32
 
 
@@ -58,5 +59,5 @@ def in_random_shares(rows: DataFrame, n_rows: int, least_rows: int) -> DataFrame
 
     A share needs ``least_rows`` rows to take enough steps of its own, so small tables use fewer cores.
     """
-    wanted = max(parallelism(rows.sparkSession), math.ceil(n_rows / (16 * BLOCK_ROWS)))
+    wanted = max(parallelism(rows.sparkSession), math.ceil(n_rows / TASK_ROWS))
     return rows.repartition(max(1, min(wanted, n_rows // least_rows)), "draw").sortWithinPartitions("draw")

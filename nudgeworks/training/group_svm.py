@@ -7,26 +7,30 @@ the same solver and meet the same tolerance.
 
 import math
 from collections import defaultdict
-from itertools import combinations, groupby
+from collections.abc import Iterator
+from itertools import combinations, groupby, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nudgeworks.domain import N_CODES
 from nudgeworks.functions.arrow import from_matrix
 from nudgeworks.operators.losses import PAIR_OBJECTIVES
 from nudgeworks.operators.relational import totals_by
 from nudgeworks.session import checkpointed, parallelism, scratch_location
-from nudgeworks.training.blocks import BLOCK_ROWS
+from nudgeworks.training.blocks import BLOCK_ROWS, TASK_ROWS
 from nudgeworks.training.hinge import Measure, hinge_sums, minimise_hinge, n_sums
 from nudgeworks.training.linear_svm import NO_FOLD, ClassRows, Problem, fit_problems, rows_by_class
 
 GROUP_PAIRS = f"group bigint, {PAIR_OBJECTIVES}"
-_TASK_ROWS = (20_000, 250_000)
+_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 250_000
 _BUNDLE_ROWS = 4_000
 _BUNDLES_PER_TASK = 250
-_PADDED_ROWS_AT_ONCE = 1024
+_PADDED_ROWS_PER_STACK = 1024
+_PARTS_PER_TASK = 8
 _GROUPS_PER_WAVE = 256
 _MAX_BROADCAST_GROUPS = 1_000_000
 
@@ -41,7 +45,7 @@ def fit_groups(rows: DataFrame, width: int, c: float = 1.0, task_rows: int | Non
     sizes = checkpointed(totals_by(rows, ["group"], n_rows="count(*)"))
     n_rows = sizes.selectExpr("sum(n_rows)").first()[0] or 0
     if task_rows is None:
-        task_rows = int(np.clip(n_rows // parallelism(rows.sparkSession), *_TASK_ROWS))
+        task_rows = int(np.clip(n_rows // parallelism(rows.sparkSession), _LEAST_TASK_ROWS, _MOST_TASK_ROWS))
 
     large = sizes.where(f"n_rows > {task_rows}")
     n_large, n_large_rows = large.selectExpr("count(*)", "sum(n_rows)").first()
@@ -70,6 +74,8 @@ def _pair_table(problems: list[Problem], points: np.ndarray, objectives: np.ndar
 
 
 def _fit_small(rows: DataFrame, n_rows: int, width: int, c: float) -> DataFrame:
+    """Hash the groups into bundles of a few thousand rows, and solve all pairs of a bundle together."""
+
     def solve(bundle: pa.Table) -> pa.Table:
         classes = rows_by_class(bundle.sort_by("draw"), width)
         problems = _problems({key[:2]: rows.shape[1] for key, rows in classes.items()}, c)
@@ -82,35 +88,47 @@ def _fit_small(rows: DataFrame, n_rows: int, width: int, c: float) -> DataFrame:
     return bundled.repartitionById(n_tasks, "task").groupBy("task", "bundle").applyInArrow(solve, GROUP_PAIRS)
 
 
+class _Stack(NamedTuple):
+    """Classes of like size, padded with zeros, with the problems that each is in and its side there."""
+
+    rows: np.ndarray
+    problems: np.ndarray
+    sides: np.ndarray
+
+
+def _stacks(classes: ClassRows, problems: list[Problem], width: int) -> Iterator[_Stack]:
+    """Stack a bundle's classes so that a few array operations measure many. Problem -1 is padding."""
+    roles = defaultdict(list)
+    for number, problem in enumerate(problems):
+        for side, code in enumerate((problem.class_a, problem.class_b)):
+            roles[problem.group, code, 0].append((number, side))
+
+    def padded_size(key: tuple[int, int, int]) -> int:
+        return max(4, 1 << (classes[key].shape[1] - 1).bit_length())
+
+    for size, alike in groupby(sorted(roles, key=padded_size), padded_size):
+        while keys := list(islice(alike, max(1, _PADDED_ROWS_PER_STACK // max(size, N_CODES)))):
+            rows = np.zeros((len(keys), width + 1, max(classes[key].shape[1] for key in keys)))
+            listed = np.full((len(keys), max(len(roles[key]) for key in keys), 2), (-1, 0))
+            for at, key in enumerate(keys):
+                rows[at, :, : classes[key].shape[1]] = classes[key]
+                listed[at, : len(roles[key])] = roles[key]
+            yield _Stack(rows, listed[..., 0], listed[..., 1])
+
+
 def _measure_in_task(classes: ClassRows, problems: list[Problem], width: int) -> Measure:
-    """Stack classes of like size, padded with zeros, so that a few array operations measure them all."""
-    seats, stacks = defaultdict(list), []
-    for at, problem in enumerate(problems):
-        seats[problem.group, problem.class_a, 0].append(2 * at)
-        seats[problem.group, problem.class_b, 0].append(2 * at + 1)
-
-    def size_class(key: tuple[int, int, int]) -> int:
-        return max(classes[key].shape[1] - 1, 2).bit_length()
-
-    for _, alike in groupby(sorted(seats, key=size_class), size_class):
-        keys = list(alike)
-        rows = np.zeros((len(keys), width + 1, max(classes[key].shape[1] for key in keys)))
-        taken = np.full((len(keys), max(len(seats[key]) for key in keys)), -1)
-        for at, key in enumerate(keys):
-            rows[at, :, : classes[key].shape[1]], taken[at, : len(seats[key])] = classes[key], seats[key]
-        stacks.append((rows, *np.divmod(taken, 2)))
-
-    def measure(which: np.ndarray, points: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
-        # Finished problems and unused seats all lead to one spare row at the end.
-        places, sums = np.full(len(problems) + 1, -1), np.empty((len(which) + 1, 2, n_sums(width)))
-        places[which] = np.arange(len(which))
-        for rows, problem, side in stacks:
-            needed = np.flatnonzero((places[problem] >= 0).any(axis=1))
-            step = max(1, _PADDED_ROWS_AT_ONCE // max(rows.shape[2], 16))
-            for some in (needed[first : first + step] for first in range(0, len(needed), step)):
-                at, part = places[problem[some]], rows[some]
-                signed = points[at] * (1 - 2 * side[some, :, None])
-                sums[at, side[some]] = hinge_sums(part, signed, smoothing[at])
+    stacks = list(_stacks(classes, problems, width))
+
+    def measure(unfinished: np.ndarray, points: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
+        # Finished problems and padding get place -1, which is a spare row at the end of the sums.
+        place_of = np.full(len(problems) + 1, -1)
+        place_of[unfinished] = np.arange(len(unfinished))
+        sums = np.empty((len(unfinished) + 1, 2, n_sums(width)))
+        for stack in stacks:
+            needed = (place_of[stack.problems] >= 0).any(axis=1)
+            if needed.any():
+                places, sides = place_of[stack.problems[needed]], stack.sides[needed]
+                sums[places, sides] = hinge_sums(stack.rows[needed], sides, points[places], smoothing[places])
         return sums[:-1]
 
     return measure
@@ -125,8 +143,10 @@ def _fit_large(rows: DataFrame, n_groups: int, n_rows: int, width: int, c: float
         rows.write.partitionBy("wave").parquet(f"{folder}/rows")
         rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
-    n_tasks = max(parallelism(spark), n_rows // (n_waves * 16 * BLOCK_ROWS))
-    part_rows = max(1, min(BLOCK_ROWS, n_rows // (n_waves * 8 * n_tasks)))
+    # Groups are salted into parts, so that a block holds few groups and yet the tasks get equal loads.
+    wave_rows = n_rows // n_waves
+    n_tasks = max(parallelism(spark), wave_rows // TASK_ROWS)
+    part_rows = max(1, min(BLOCK_ROWS, wave_rows // (_PARTS_PER_TASK * n_tasks)))
     for wave in range(n_waves):
         members = rows.where(f"wave = {wave}")
         counts = {(group, code): n for group, code, n in members.groupBy("group", "code").count().collect()}

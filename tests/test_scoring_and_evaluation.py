@@ -8,8 +8,9 @@ from pyspark.errors import PythonException
 
 from nudgeworks.jobs import evaluate, score
 from nudgeworks.operators import metrics, requests
-from nudgeworks.operators.examples import usable_examples
+from nudgeworks.operators.examples import finite_features, usable_examples
 from nudgeworks.operators.hooks import Hooks
+from nudgeworks.operators.scoring import predictions_of_each
 from nudgeworks.plans import evaluation, scoring, scoring_sql, shared_sql, streams_sql
 from nudgeworks.sources.classifier_store import load_classifier, of_width, read_pairs, with_every_classifier
 from nudgeworks.sources.tables import DEPLOYMENTS, INDICATOR_ROWS, SCORE_REQUESTS
@@ -97,6 +98,19 @@ def test_models_too_many_to_send_together_are_taken_in_shares(spark, small_dir):
     assert_same_rows(result.toArrow(), in_duckdb(small_dir, scoring_sql.REPLAYED_ANSWERS))
 
 
+def test_a_kernel_model_too_large_to_send_is_applied_in_slices(spark, awkward_dir):
+    rows, n_slices = finite_features(INDICATOR_ROWS.load(spark, awkward_dir), "row_id"), []
+
+    def predict(classifiers, share):
+        n_slices.extend(classifier.n_slices for classifier in classifiers.values())
+        return predictions_of_each(rows, classifiers, "model_name", "string")
+
+    stored = read_pairs(spark, f"{awkward_dir}/kernel_pairs.parquet")
+    result = with_every_classifier(stored, "model_name", predict, max_values=12_000)
+    assert n_slices == [3, 3, 3]
+    assert_same_rows(result.toArrow(), in_duckdb(awkward_dir, scoring_sql.KERNEL_PREDICTIONS))
+
+
 def test_a_promotion_writes_only_changed_rows_and_a_rerun_none(spark, small_dir, tmp_path):
     inputs = [f"{small_dir}/{name}.parquet" for name in ("indicator_rows", "registry_log", "svm_pairs")]
     expected = in_duckdb(small_dir, scoring_sql.PROMOTED_RECOMMENDATIONS)
