@@ -55,6 +55,7 @@ JOBS = (
     score.score_rows,
     score.score_housing,
     score.score_sequences,
+    score.score_summaries,
     score.refresh_recommendations,
     serving.serve_requests,
     ingest.ingest_exports,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nudgeworks.domain import MODEL_GROUP, SERVED_VERSION, STEP_WIDTH
 from nudgeworks.functions import codes
-from nudgeworks.operators import csv_records, registry, requests, scoring
+from nudgeworks.operators import csv_records, registry, requests, scoring, sequences
 from nudgeworks.operators.examples import finite_features
 from nudgeworks.operators.hooks import Hooks, answer_with_hooks
 from nudgeworks.session import cached, spread
@@ -13,8 +13,15 @@ from nudgeworks.sources import storage
 from nudgeworks.sources.classifier_store import load_classifier, of_width, read_pairs, with_every_classifier
 from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
 from nudgeworks.sources.keyed_table import KeyedTable
-from nudgeworks.sources.network_store import load_housing_network, load_sequence_classifier
-from nudgeworks.sources.tables import DEPLOYMENTS, HOUSING_BLOCKS, INDICATOR_ROWS, REGISTRY_LOG, SCORE_REQUESTS
+from nudgeworks.sources.network_store import load_housing_network, load_sequence_classifier, load_softmax
+from nudgeworks.sources.tables import (
+    DEPLOYMENTS,
+    HOUSING_BLOCKS,
+    INDICATOR_ROWS,
+    REGISTRY_LOG,
+    SCORE_REQUESTS,
+    SEQUENCE_SAMPLES,
+)
 
 
 def transform_files(
@@ -68,6 +75,14 @@ def score_sequences(
     return storage.stored(classified.drop("x"), output)
 
 
+def score_summaries(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
+    """Write a stored softmax model's probabilities and class for every sample with sound steps."""
+    vectors = sequences.summary_vectors(SEQUENCE_SAMPLES.read(spark, source), "sample_id")
+    classified = scoring.with_softmax_classes(vectors, load_softmax(spark, model, sequences.SUMMARY_WIDTH))
+    storage.require_apart(spark, [source, model], [output])
+    return storage.stored(classified.drop("features"), output)
+
+
 def answer_requests(
     spark: SparkSession, source: str, model: str, version: int | None = None, hooks: Hooks | None = None
 ) -> DataFrame:

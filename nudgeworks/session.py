@@ -73,7 +73,7 @@ def spread(scan: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     n_tasks = parallelism(scan.sparkSession)
     if n_rows is not None:
         n_tasks = min(n_tasks, n_rows // _LEAST_ROWS_PER_TASK)
-    if n_tasks <= 1 or scan.isStreaming or scan.rdd.getNumPartitions() >= n_tasks:
+    if n_tasks <= 1 or scan.rdd.getNumPartitions() >= n_tasks:
         return scan
     return scan.repartition(n_tasks, *map(F.expr, keys))
 

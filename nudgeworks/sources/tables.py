@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import HOUSING_COLUMNS, INDICATORS, LABEL_COLUMNS
+from nudgeworks.session import parallelism
 from nudgeworks.sources import storage
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def columns_of_type(names: tuple[str, ...], sql_type: str) -> str:
     """Schema text for columns that share a type."""
@@ -33,10 +36,15 @@ class Table:
         """Read the table from a data folder."""
         return self.read(spark, self.within(data_dir))
 
-    def stream(self, spark: SparkSession, location: str) -> DataFrame:
-        """Read the files that arrive in a folder, or one file, as a stream."""
+    def stream(self, spark: SparkSession, location: str, in_portions: bool = True) -> DataFrame:
+        """Read the files that arrive in a folder, or one file, as a stream.
+
+        With ``in_portions`` a large backlog takes several micro-batches, so a stop loses little work.
+        """
         storage.require_present(spark, location, f"{self.name} table")
         reader = spark.readStream.schema(self.schema)
+        if in_portions:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * parallelism(spark))
         # A file stream accepts a single file only if its path is written as a pattern.
         parent, slash, name = location.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}" if storage.is_table(location) else location)

@@ -51,7 +51,9 @@ def retrain_on_arrival(
             storage.write_bytes(spark, f"{folder}/{batch_id}.batch")
             log.info("Saved version %d, trained on %d rows", version + 1, training.class_counts().sum())
 
-    run_stream(spark, EXPORT_FILES.stream(spark, source).writeStream.foreachBatch(retrain), checkpoint, every)
+    # Every micro-batch refits on all rows, so a backlog is taken at once.
+    arrivals = EXPORT_FILES.stream(spark, source, in_portions=False)
+    run_stream(spark, arrivals.writeStream.foreachBatch(retrain), checkpoint, every)
     version, _ = _newest_version(spark, output)
     return f"{output}/models/{version}" if version else None
 

@@ -3,12 +3,11 @@
 import numpy as np
 import pytest
 
-from nudgeworks.jobs import networks
+from nudgeworks.jobs import networks, score
 from nudgeworks.models import lstm
-from nudgeworks.operators.scoring import with_sequence_classes, with_softmax_classes
-from nudgeworks.operators.sequences import summary_vectors
+from nudgeworks.operators.scoring import with_sequence_classes
 from nudgeworks.plans import evaluation, scoring, training
-from nudgeworks.sources.network_store import load_sequence_classifier, load_softmax, save_networks
+from nudgeworks.sources.network_store import load_sequence_classifier, save_networks
 from tests import brute_force
 from tests.awkward_tables import write_data_dir
 from tests.support import assert_same_rows, column, table_of
@@ -148,14 +147,14 @@ def least_softmax_loss(samples):
 @pytest.mark.parametrize("tables", ["medium_dir", "small_dir", "awkward_dir"])
 def test_the_softmax_model_reaches_the_least_loss_and_can_be_loaded(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
-    source = f"{data_dir}/sequence_samples.parquet"
-    result = networks.train_softmax(spark, source, str(tmp_path)).where("channel = 'train'").toArrow()
+    source, model = f"{data_dir}/sequence_samples.parquet", str(tmp_path / "model")
+    result = networks.train_softmax(spark, source, model).where("channel = 'train'").toArrow()
     own = column(result, "probabilities")[np.arange(result.num_rows), column(result, "actual")]
     assert -np.log(own).mean() < least_softmax_loss(brute_force.usable_samples(data_dir, "train")) + 0.005
 
-    vectors = summary_vectors(spark.read.parquet(source).where("channel = 'train' AND y BETWEEN 0 AND 3"), "sample_id")
-    again = with_softmax_classes(vectors, load_softmax(spark, str(tmp_path), 20)).drop("features")
-    assert_same_rows(again.toArrow(), result.select(again.columns))
+    again = score.score_summaries(spark, source, model, str(tmp_path / "scores")).toArrow()
+    trained_on = again.filter(np.isin(column(again, "sample_id"), column(result, "sample_id")))
+    assert_same_rows(trained_on, result.select(again.column_names))
 
 
 @pytest.mark.parametrize("classes", [[2], [1, 3]])

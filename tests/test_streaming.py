@@ -1,5 +1,9 @@
 """Streams give the same result when rows come late, in pieces, and across stops that replay a micro-batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -57,6 +61,35 @@ def test_table_streams_count_every_row_once(spark, small_dir, tmp_path, job, nam
     assert_same_rows(result.toArrow(), in_duckdb(small_dir, statement))
 
 
+def test_a_backlog_is_worked_off_in_portions(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("nudgeworks.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    for number, table in enumerate(shuffled_thirds(small_dir, "export_files")):
+        write_table(table, tmp_path / "source" / f"{number}.parquet")
+    result = ingest.ingest_exports(spark, *(str(tmp_path / name) for name in ("source", "output", "checkpoint")))
+    assert len(list(tmp_path.glob("output/examples/batch_id=*"))) == 3
+    assert_same_rows(result.toArrow(), in_duckdb(small_dir, streams_sql.INGESTED_EXAMPLES))
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, small_dir, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    with ThreadPoolExecutor() as pool:
+        places = (str(source), str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+        job = pool.submit(approvals.follow_approvals, spark, *places, every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            Path(
+                write_table(table_of(small_dir, "registry_log"), tmp_path / "log.parquet")
+            ).rename(source / "0.parquet")
+            while query.isActive and not any(progress.numInputRows for progress in query.recentProgress):
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_same_rows(job.result().toArrow(), in_duckdb(small_dir, streams_sql.APPROVED_VERSIONS))
+
+
 def test_hooks_serve_a_stream(spark, awkward_dir, tmp_path):
     hooks, source = Hooks(
         load=str, predict=lambda features, model: len(features)
