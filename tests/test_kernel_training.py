@@ -53,6 +53,7 @@ def test_a_saved_kernel_model_scores_as_it_did_in_training(spark, awkward_dir, t
 def test_many_shards_and_a_rare_class_still_give_the_exact_boundaries(spark, monkeypatch, name, kernel, in_regions):
     if in_regions:
         monkeypatch.setattr(kernel_svm, "_REGION_SIZE_IN_SHARDS", 2)
+        monkeypatch.setattr(kernel_svm, "_PARTITIONS_PER_SUM", 3)
         monkeypatch.setattr(kernel_svm, "parallelism", lambda session: 2)
     random = np.random.default_rng(0)
     codes = np.repeat([0, 1, 2], [2400, 900, 12])
