@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a location of its own."""
+"""Transformations from DataFrames to DataFrames."""

@@ -72,7 +72,7 @@ def margin_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_kernel_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kernel classifier's accuracy to within one point, at a cost that does not grow with the table."""
+    """Each kernel classifier's accuracy to within one point, from a sample that does not grow with the table."""
     examples = _examples(spark, data_dir, "row_id")
     return with_every_classifier(
         read_pairs(spark, KERNEL_PAIRS.within(data_dir)),

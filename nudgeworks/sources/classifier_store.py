@@ -100,12 +100,11 @@ def with_every_classifier(
     share's result is checkpointed before the next is loaded. Every key, stored or not, meets one condition.
     A single model that is too large is handed over in slices.
     """
-    sizes = pairs.groupBy(key).agg(F.expr(f"sum({_N_VALUES}) AS n_values"))
     n_shares = math.ceil((pairs.selectExpr(f"sum({_N_VALUES})").first()[0] or 0) / max_values)
     if n_shares <= 1:
         return apply(_load_all(pairs, key), "true")
 
-    results = []
+    sizes, results = pairs.groupBy(key).agg(F.expr(f"sum({_N_VALUES}) AS n_values")), []
     for number in range(n_shares):
         share = f"pmod(xxhash64({key}), {n_shares}) = {number}"
         oversized = dict(sizes.where(f"{share} AND n_values > {max_values}").collect())

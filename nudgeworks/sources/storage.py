@@ -99,8 +99,8 @@ def require_apart(spark: SparkSession, inputs: list[str], outputs: list[str]) ->
 def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
     """A writer whose output takes the place of an earlier output at ``location``.
 
-    A location that holds anything but the files of an earlier Spark write is refused, so a mistyped
-    path cannot cost anyone their data.
+    A location that holds anything but the files of an earlier Spark write is refused, which
+    catches most mistyped paths.
     """
     files, path = _resolve(rows.sparkSession, location)
     _, earlier_output = _resolve(rows.sparkSession, _below(location, _OUTPUT_NAMES))
