@@ -51,7 +51,7 @@ def evaluate_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored versions that fit today's indicators, scored in one pass and ranked by accuracy."""
-    examples = _examples(spark, data_dir)
+    examples = spread(_examples(spark, data_dir, "row_id"), "row_id")
     scores = with_every_classifier(
         of_width(read_pairs(spark, SVM_PAIRS.within(data_dir))),
         "model_version",
@@ -67,7 +67,8 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served classifier's training loss on current rows per class pair, which shows stale boundaries."""
-    report = losses.margin_losses(_examples(spark, data_dir), served_classifier(spark, data_dir))
+    examples = spread(_examples(spark, data_dir, "row_id"), "row_id")
+    report = losses.margin_losses(examples, served_classifier(spark, data_dir))
     return report.drop("weights", "intercept")
 
 

@@ -7,7 +7,7 @@ from nudgeworks.jobs import classifiers, networks
 from nudgeworks.jobs.end_to_end import run_end_to_end
 from nudgeworks.operators.examples import usable_examples
 from nudgeworks.operators.losses import pair_objectives
-from nudgeworks.session import scratch_location
+from nudgeworks.session import scratch_location, spread
 from nudgeworks.sources.tables import (
     EXPORT_FILES,
     HOUSING_BLOCKS,
@@ -29,7 +29,8 @@ def train_linear_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear recommender trained on all usable rows: each class pair's weights and objective."""
     model = scratch_location(spark, "linear-model")
     classifier = classifiers.train_classifier(spark, INDICATOR_ROWS.within(data_dir), model, probability=False)
-    return pair_objectives(usable_examples(INDICATOR_ROWS.load(spark, data_dir)), classifier)
+    examples = usable_examples(INDICATOR_ROWS.load(spark, data_dir), "row_id")
+    return pair_objectives(spread(examples, "row_id"), classifier)
 
 
 def grid_search_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
