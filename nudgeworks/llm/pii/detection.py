@@ -6,7 +6,7 @@ mentions of anything found, in whatever form and wherever in the document they s
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle
 
 import numpy as np
@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from nudgeworks.llm.columns import broadcast_model, text_bytes, text_function, with_fields
 from nudgeworks.llm.pii.patterns import KINDS, Span, pattern_spans
 from nudgeworks.llm.pii.practice import practice_example
-from nudgeworks.llm.pii.random_field import Potentials, fit_potentials, marginals
+from nudgeworks.llm.pii.random_field import Potentials, fit_potentials, supported_labels
 from nudgeworks.llm.pii.token_graph import LABELS, token_graph
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
+_LEAST_TEXTS_PER_FEATURE = 4
 
 
 @dataclass(frozen=True)
 class Sample:
     """The bound on what a tagger is fitted to: distinct whole texts, drawn by hash from those short enough."""
 
-    n_texts: int = 1_500
-    max_chars: int = 1_500
+    n_texts: int = 600
+    max_chars: int = 1_000
     seed: int = 42
 
     def of(self, rows: DataFrame) -> list[Row]:
@@ -49,8 +50,7 @@ class Tagger:
         """For each text its pattern matches, and those together with what the field adds, by kind and start."""
         known = [pattern_spans(text) for text in texts]
         tokens = token_graph(texts, known, lambda feature: self.features.get(feature, 0))
-        beliefs = marginals(tokens.graph, self.potentials)
-        labels = np.where((beliefs[:, 0] < 0.5) & (tokens.labels(known) == 0), 1 + beliefs[:, 1:].argmax(axis=1), 0)
+        labels = supported_labels(tokens.graph, self.potentials) * (tokens.labels(known) == 0)
 
         added = [[] for _ in texts]
         for node in np.flatnonzero(labels).tolist():
@@ -110,7 +110,15 @@ def _fitted(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
     labels = tokens.labels([spans for _, spans in examples])
     if not labels.any():
         raise ValueError("The examples hold no personal data to learn from")
-    return Tagger(features, fit_potentials(tokens.graph, labels, len(features) + 1, len(LABELS)))
+
+    # A feature of very few texts would let the field memorise them instead of learning from their context.
+    graph = tokens.graph
+    uses = np.unique(graph.features * len(texts) + graph.documents[:, None]) // len(texts)
+    is_common = np.bincount(uses, minlength=len(features) + 1) >= _LEAST_TEXTS_PER_FEATURE
+    numbers = np.cumsum(is_common) * is_common
+    common = {feature: int(numbers[number]) for feature, number in features.items() if is_common[number]}
+    graph = replace(graph, features=numbers[graph.features])
+    return Tagger(common, fit_potentials(graph, labels, len(common) + 1, len(LABELS)))
 
 
 def _decoded(texts: list[bytes]) -> list[str]:

@@ -24,7 +24,8 @@ _CUES = {
 _HARMLESS_CUES = ("", "", "", "order", "invoice", "item", "version", "commit", "checksum", "page")
 _ASSIGNED_SECRET = re.compile(r"(?i)(?:token|password|secret|api_?key)\s?[=:]\s?[\"']?([\w/+-]{8,})")
 _GAPS = re.compile(r"\s")
-_STORIES_PER_TEXT = 3
+_STORIES_PER_TEXT = 5
+_PERSONAL_SHARE = 0.6
 
 
 def practice_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
@@ -50,15 +51,20 @@ def _story(rng: random.Random) -> list[tuple[str, str, str]]:
     kind, invent = rng.choice(_INVENTORS)
     first, *variants = invent(rng)
     later = rng.choices(variants, k=rng.choice((0, 1, 1, 2, 3)))
-    if pattern_spans(first):
-        cue = ""
-    elif rng.random() < 0.6:
-        cue = rng.choice(_CUES[kind])
+    if rng.random() < _PERSONAL_SHARE:
+        cue = "" if pattern_spans(first) else rng.choice(_CUES[kind])
     else:
-        kind, cue = "", "" if kind == "name" else rng.choice(_HARMLESS_CUES)
+        kind, cue, first = "", "" if kind == "name" else rng.choice(_HARMLESS_CUES), _spoilt(first, rng)
     return [(kind, cue, first), *((kind, "", value) for value in later)]
 
 
+def _spoilt(value: str, rng: random.Random) -> str:
+    """A look-alike that no pattern accepts."""
+    while pattern_spans(value):
+        value = re.sub("[0-9]", lambda _: _digits(rng, 1), re.sub("[.@]", "-", value.removeprefix("+")))
+    return value
+
+
 def _digits(rng: random.Random, n: int) -> str:
     return "".join(rng.choices(string.digits, k=n))
 
@@ -99,7 +105,7 @@ def _ip(rng: random.Random) -> list[str]:
 
 def _email(rng: random.Random) -> list[str]:
     address = f"{_word(rng)}{rng.choice(('', '.', '_'))}{_digits(rng, rng.randint(0, 2))}@{_word(rng)}.example"
-    return [address, address.upper()]
+    return [address, address.replace(".example", "_example")]
 
 
 def _secret(rng: random.Random) -> list[str]:

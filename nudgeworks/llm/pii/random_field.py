@@ -8,10 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from nudgeworks.llm.components import least_reachable
+
 # A document's messages are passed until none moves by more than this. Loops need not settle; then the last ones hold.
 _TOLERANCE = 1e-2
 _MAX_SWEEPS = 30
 _TRAINING_SWEEPS = 4
+_FIRST_RATE, _DECAY = 0.8, 0.8
 
 
 @dataclass(frozen=True)
@@ -36,22 +39,38 @@ def marginals(graph: Graph, potentials: Potentials) -> np.ndarray:
     return _normalised(_propagate(graph, potentials, _MAX_SWEEPS)[0])
 
 
+def supported_labels(graph: Graph, potentials: Potentials) -> np.ndarray:
+    """Each node's likeliest label other than 0, where 0 is the less likely and the label has a source; otherwise 0.
+
+    A source is a node whose own features speak against label 0. Requiring a path of labelled nodes to one keeps a
+    long run of repeats from talking itself into a label without any evidence.
+    """
+    beliefs = marginals(graph, potentials)
+    labels = np.where(beliefs[:, 0] < 0.5, 1 + beliefs[:, 1:].argmax(axis=1), 0)
+    ends = np.hstack(graph.families)
+    groups = least_reachable(len(labels), *ends[:, labels[ends].all(axis=0)])
+    labelled = np.flatnonzero(labels)
+    sources = labelled[_normalised(_own_beliefs(graph.features[labelled], potentials))[:, 0] < 0.5]
+    return labels * np.isin(groups, groups[sources])
+
+
 def fit_potentials(
-    graph: Graph, labels: np.ndarray, n_features: int, n_labels: int, steps: int = 50, penalty: float = 0.3
+    graph: Graph, labels: np.ndarray, n_features: int, n_labels: int, steps: int = 50, penalty: float = 0.1
 ) -> Potentials:
     """Maximise the conditional likelihood of the labels, less ``penalty`` times half the squared weights.
 
-    Each of the AdaGrad ``steps`` takes its expected counts from belief propagation. Feature 0 keeps weight 0.
+    Each of the Adam ``steps`` takes its expected counts from belief propagation. Feature 0 keeps weight 0.
     """
     weights = Potentials(np.zeros((n_features, n_labels)), np.zeros((len(graph.families), n_labels, n_labels)))
-    squares = [np.full_like(weights.unary, 1e-8), np.full_like(weights.pairwise, 1e-8)]
+    moments = [np.zeros((2, *values.shape)) for values in (weights.unary, weights.pairwise)]
     truth = np.eye(n_labels)[labels]
-    for _ in range(steps):
+    for rate in np.linspace(_FIRST_RATE, 0, steps, endpoint=False):
         gradients = _gradients(graph, weights, truth)
-        for values, gradient, square in zip((weights.unary, weights.pairwise), gradients, squares, strict=True):
+        for values, gradient, (mean, square) in zip((weights.unary, weights.pairwise), gradients, moments, strict=True):
             gradient -= penalty * values
-            square += gradient**2
-            values += gradient / np.sqrt(square)
+            mean += (1 - _DECAY) * (gradient - mean)
+            square += (1 - _DECAY) * (gradient**2 - square)
+            values += rate * mean / np.sqrt(square + 1)
     return weights
 
 
@@ -59,10 +78,14 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / (rows @ np.ones(rows.shape[1]))[:, None]
 
 
+def _own_beliefs(features: np.ndarray, potentials: Potentials) -> np.ndarray:
+    scores = sum(potentials.unary.take(column, axis=0) for column in features.T)
+    return np.exp(scores - scores[:, :1])
+
+
 def _propagate(graph: Graph, potentials: Potentials, max_sweeps: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The nodes' unnormalised beliefs, and for each family the messages into the two ends of its edges."""
-    scores = sum(potentials.unary.take(column, axis=0) for column in graph.features.T)
-    beliefs = np.exp(scores - scores.max(axis=1, keepdims=True))
+    beliefs = _own_beliefs(graph.features, potentials)
     messages = [np.ones((*ends.shape, beliefs.shape[1])) for ends in graph.families]
     unsettled = np.ones(int(graph.documents.max(initial=-1)) + 1, bool)
     for _ in range(max_sweeps):

@@ -77,7 +77,8 @@ def token_graph(texts: Sequence[str], known: Sequence[Sequence[Span]], number_of
     identities = {}
     identity = np.array([identities.setdefault(_identity(word), len(identities)) for word in words], np.int64)[index]
     order = np.argsort(identity, kind="stable")
-    skipped = np.flatnonzero((np.diff(identity[order]) == 0) & (np.diff(owners[order]) == 0))
+    are_similar = (np.diff(identity[order]) == 0) & (np.diff(owners[order]) == 0)
+    skipped = np.flatnonzero(are_similar & (np.diff(nodes[order]) > 1))
     families = np.stack([chained, chained + 1]), np.stack([order[skipped], order[skipped + 1]])
     return TokenGraph(Graph(np.hstack(features), owners, families), starts[nodes], node_ends, offsets)
 
