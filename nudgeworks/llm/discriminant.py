@@ -57,7 +57,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    examples: DataFrame, label: str = "quality", pooling: float = 0.2, shrinkage: float = 0.1
+    examples: DataFrame, label: str = "quality", pooling: float = 0.5, shrinkage: float = 0.02
 ) -> QualityModel:
     """Fit the model in one aggregation over all rows that have text statistics and a label of 0 or 1.
 

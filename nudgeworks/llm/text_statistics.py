@@ -40,7 +40,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     words = F.array_remove(F.split(F.regexp_replace(whole, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
     # Most of any prose is small letters and spaces, so the other classes are counted in what is left without them.
-    unusual = F.regexp_replace(whole, r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
+    unusual = F.regexp_replace(F.regexp_replace(whole, "[a-z ]+", ""), r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
     parts = F.struct(words.alias("words"), lines.alias("lines"), unusual.alias("unusual"))
     counted = with_fields(docs, _given(parts, lambda part: _counts(part["words"], part["lines"], part["unusual"])))
     return counted.withColumns({name: F.coalesce(F.try_divide(*terms), F.lit(0.0)) for name, terms in _RATIOS.items()})
@@ -66,29 +66,56 @@ def _counts(words: Column, lines: Column, unusual: Column) -> Column:
         "n_punctuation": n_of(r"[^\p{L}\p{N}]"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _given(_windows(words), _n_repeat_words)).otherwise(0),
+        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _n_repeat_words(words)).otherwise(0),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + at - 1] for at in range(REPEAT_WINDOW))))
+def _n_repeat_words(words: Column) -> Column:
+    """The number of words that repeated windows cover. Hashes only pick the windows whose words are compared."""
 
-
-def _n_repeat_words(windows: Column) -> Column:
-    """The number of words that repeated windows cover. Sorting brings equal windows together."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return item["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + at] for at in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def n_covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(_given(_given(F.sort_array(placed), repeated_starts), n_covered))
+    suspects = _given(_window_hashes(words), _starts_with_shared_hash)
+    repeated = _with_twin(F.transform(suspects, spelt), lambda item: item["window"])
+    return _given(F.sort_array(repeated["start"]), n_covered)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, built by joining the hashes of two shorter ones."""
+
+    def widened(items: Column, step: int) -> Column:
+        def joined(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda left, right: F.xxhash64(left, right))
+
+        return _given(items, joined)
+
+    hashes, reach = words, 1
+    while step := min(reach, REPEAT_WINDOW - reach):
+        hashes, reach = widened(hashes, step), reach + step
+    return F.slice(hashes, 1, F.size(words) - REPEAT_WINDOW + 1)
+
+
+def _starts_with_shared_hash(hashes: Column) -> Column:
+    placed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+    shared = _with_twin(placed, lambda item: F.shiftright(item, 32))
+    starts = F.transform(shared, lambda item: item.bitwiseAND(0xFFFFFFFF).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
+
+
+def _with_twin(items: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The items that share their value with another. Sorting them has to bring equal values together."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return value_of(item).isin(value_of(F.get(ordered, at - 1)), value_of(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _given(F.sort_array(items), twins)
