@@ -204,9 +204,10 @@ def _weigh_contexts(shard: pa.StructScalar, arrived: pa.Table, summary: KatzSumm
 
 
 def _questions(ids: np.ndarray, summary: KatzSummary) -> tuple[np.ndarray, Grams, np.ndarray]:
-    """``_by_shard`` for the longest n-gram that ends at each position."""
+    """``_by_shard`` for the longest n-gram that ends at each position, and then for each position's word alone."""
     padded = np.append(np.full(summary.order - 1, UNKNOWN), ids)
-    return _by_shard([padded[start : start + len(ids)] for start in reversed(range(summary.order))], summary.n_shards)
+    earlier = (padded[start : start + len(ids)] for start in reversed(range(summary.order - 1)))
+    return _by_shard([np.tile(ids, 2), *(np.pad(column, (0, len(ids))) for column in earlier)], summary.n_shards)
 
 
 def _send_questions(block: pa.StructScalar, summary: KatzSummary) -> Iterator[tuple]:
@@ -240,7 +241,7 @@ def _score_block(block: pa.StructScalar, arrived: pa.Table, summary: KatzSummary
         if length > 1:
             counts[length] = answers[length - 2][answer_of]
         if length < order:
-            weights[length] = answers[order + length - 2][answer_of]
+            weights[length] = answers[order + length - 2][answer_of[len(tokens.ids) * (length == 1) :]]
 
     def log_probability(length: int, positions: np.ndarray) -> np.ndarray:
         count = counts[length][positions]
