@@ -34,7 +34,8 @@ def practice_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
     found = pattern_spans(carrier) + [Span("secret", *match.span(1)) for match in _ASSIGNED_SECRET.finditer(carrier)]
     taken = {at for span in found for at in range(span.start, span.end)}
     gaps = [0, *(gap.end() for gap in _GAPS.finditer(carrier) if gap.end() not in taken)]
-    mentions = sorted((rng.choice(gaps), *mention) for _ in range(_STORIES_PER_TEXT) for mention in _story(rng))
+    stories = [[("", "", _heading(rng))], *(_story(rng) for _ in range(_STORIES_PER_TEXT))]
+    mentions = sorted((rng.choice(gaps), *mention) for story in stories for mention in story)
 
     text, spans = carrier, found
     for at, kind, cue, value in reversed(mentions):
@@ -73,6 +74,12 @@ def _word(rng: random.Random) -> str:
     return "".join(rng.choice("bcdfghklmnprstvwz") + rng.choice("aeiou") for _ in range(5))[: rng.randint(3, 10)]
 
 
+def _heading(rng: random.Random) -> str:
+    """Words whose capitals mean nothing."""
+    words = " ".join(_word(rng)[: rng.randint(1, 12)] for _ in range(rng.randint(1, 5)))
+    return rng.choice((words.upper(), words.upper(), words.title()))
+
+
 def _name(rng: random.Random) -> list[str]:
     given, family = _word(rng).title(), _word(rng).title()
     first = rng.choice((f"{given} {family}", family))

@@ -13,6 +13,7 @@ from nudgeworks.llm.components import least_reachable
 # A document's messages are passed until none moves by more than this. Loops need not settle; then the last ones hold.
 _TOLERANCE = 1e-2
 _MAX_SWEEPS = 30
+_SOURCE_DOUBT = 0.25
 _TRAINING_SWEEPS = 4
 _FIRST_RATE, _DECAY = 0.8, 0.8
 
@@ -42,15 +43,15 @@ def marginals(graph: Graph, potentials: Potentials) -> np.ndarray:
 def supported_labels(graph: Graph, potentials: Potentials) -> np.ndarray:
     """Each node's likeliest label other than 0, where 0 is the less likely and the label has a source; otherwise 0.
 
-    A source is a node whose own features speak against label 0. Requiring a path of labelled nodes to one keeps a
-    long run of repeats from talking itself into a label without any evidence.
+    A source is a node whose own features speak clearly against label 0. Requiring a path of labelled nodes to one
+    keeps a long run of repeats from talking itself into a label without any evidence.
     """
     beliefs = marginals(graph, potentials)
     labels = np.where(beliefs[:, 0] < 0.5, 1 + beliefs[:, 1:].argmax(axis=1), 0)
     ends = np.hstack(graph.families)
     groups = least_reachable(len(labels), *ends[:, labels[ends].all(axis=0)])
     labelled = np.flatnonzero(labels)
-    sources = labelled[_normalised(_own_beliefs(graph.features[labelled], potentials))[:, 0] < 0.5]
+    sources = labelled[_normalised(_own_beliefs(graph.features[labelled], potentials))[:, 0] < _SOURCE_DOUBT]
     return labels * np.isin(groups, groups[sources])
 
 
