@@ -28,6 +28,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 JOBS = (
     end_to_end.run_end_to_end,
+    end_to_end.release_and_serve,
+    end_to_end.answer_as_deployed,
     prepare.check_folder,
     prepare.preprocess,
     prepare.export_csv,
@@ -51,13 +53,16 @@ JOBS = (
     release.register_runs,
     release.deploy_approved,
     release.deploy_registered,
+    release.record_deployments,
     score.transform_files,
+    score.write_responses,
     score.score_rows,
     score.score_housing,
     score.score_sequences,
     score.score_summaries,
     score.refresh_recommendations,
     serving.serve_requests,
+    serving.serve_deployed,
     ingest.ingest_exports,
     ingest.retrain_on_arrival,
     monitoring.count_recommendations,

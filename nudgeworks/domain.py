@@ -6,6 +6,8 @@ INTERVENTIONS = ("Peer-Work", "Reflection", "Additional-Resources", "Reminders")
 LABEL_COLUMNS = ("peer_work", "reflection", "additional_resources", "reminders")
 EXPORT_COLUMNS = (*INDICATORS, *INTERVENTIONS)
 N_CODES = 2 ** len(INTERVENTIONS)
+# Some courses export two more indicators.
+WIDE_INDICATORS = 13
 
 # The columns of the housing regression.
 HOUSING_FEATURES = (
@@ -40,3 +42,8 @@ APPROVED = "Approved"
 APPROVAL_STATUSES = (APPROVED, "Rejected", "PendingManualApproval")
 REQUEST_TYPE = "text/csv"
 RESPONSE_TYPE = "application/json"
+
+
+def export_columns(n_indicators: int) -> tuple[str, ...]:
+    """The header of an export with that many indicators."""
+    return *(f"i{number}" for number in range(1, n_indicators + 1)), *INTERVENTIONS

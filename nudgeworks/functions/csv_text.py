@@ -34,6 +34,11 @@ def lines(text: str) -> str:
     return rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
 
 
+def first_line(text: str) -> str:
+    """The first of a text's ``lines``, or null, found without looking at the others."""
+    return rf"nullif(regexp_extract({text}, r'\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)', 1), '')"
+
+
 def cells(line: str) -> str:
     """The unquoted cells of a line, or null if its quoting is broken."""
     closed = f"concat({line}, ',')"

@@ -30,7 +30,7 @@ def all_finite(items: str) -> str:
     return f"(NOT array_contains({items}, float('-inf')) AND array_max({items}) < float('inf'))"
 
 
-def is_finite_vector(vector: str, width: int) -> str:
+def is_finite_vector(vector: str, width: int | str) -> str:
     """Whether an array holds exactly ``width`` finite values. Never null."""
     return f"((size({vector}) = {width} AND {all_finite(vector)}) IS TRUE)"
 
@@ -40,6 +40,11 @@ def share(part: str, whole: str) -> str:
     return f"coalesce(try_divide(double({part}), {whole}), 0D)"
 
 
+def ticks(time: str) -> str:
+    """A time without a zone as microseconds since 1970."""
+    return f"timestampdiff(MICROSECOND, timestamp_ntz '1970-01-01', {time})"
+
+
 def first_largest(values: str) -> str:
     """The index, from 0, of the first largest value of an array."""
     return f"int(array_position({values}, array_max({values})) - 1)"

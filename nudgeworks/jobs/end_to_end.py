@@ -1,6 +1,7 @@
-"""From raw exports to a new model version: preprocess, train, evaluate, register and gate."""
+"""From raw exports to a new model version and its answers: preprocess, train, evaluate, register, gate and serve."""
 
 import hashlib
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,19 +20,17 @@ from nudgeworks.domain import (
     RESPONSE_TYPE,
 )
 from nudgeworks.functions import codes
-from nudgeworks.jobs import evaluate, release
-from nudgeworks.jobs.inputs import Examples
+from nudgeworks.jobs import classifiers, evaluate, release, score
 from nudgeworks.operators import csv_records, registry, reports
 from nudgeworks.operators.splits import exact_split
 from nudgeworks.session import cached, small_frame
 from nudgeworks.sources import storage
 from nudgeworks.sources.checked import Checked
-from nudgeworks.sources.classifier_store import load_classifier, pair_table, save_classifier
-from nudgeworks.sources.csv_folders import read_indicator_csv, write_indicator_csv
-from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
+from nudgeworks.sources.classifier_store import pair_table
+from nudgeworks.sources.csv_folders import write_indicator_csv
+from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles
 from nudgeworks.sources.tables import REGISTRY_LOG
-from nudgeworks.training.svm import Setting, fit_classifier
-from nudgeworks.training.training_set import TrainingSet
+from nudgeworks.training.svm import Setting
 
 log = logging.getLogger(__name__)
 
@@ -50,27 +49,108 @@ def run_end_to_end(
     approval_status: str = APPROVED,
     threshold: float = GATE_THRESHOLD,
     model_group: str = MODEL_GROUP,
+    c: float = 1.0,
+    kernel: str = "linear",
+    probability: bool = True,
 ) -> DataFrame:
     """Preprocess, train, evaluate and register as one job, and deploy if approved and accurate enough.
 
-    The run's files go to ``output/runs/<run_id>``; the ``registry`` and ``serving`` tables in ``output``
-    are shared by all runs. Calling again with the same ``run_id`` skips the finished stages, and a new id
-    makes a new version. The default id follows from the output location.
+    The run's files go to ``output/runs/<run_id>``; the ``registry`` and ``serving`` tables in ``output`` are shared by
+    all runs. A run is recorded with the content of its source and its parameters, and its default id follows from
+    those. Calling again with the same ones skips the finished stages. Other ones make a new run and version, or are
+    an error if ``run_id`` names an earlier run.
     """
     registry.require_status(approval_status)
     storage.require_apart(spark, [source], [output])
-    if run_id is None:
-        run_id = int.from_bytes(hashlib.sha256(storage.full_uri(spark, output).encode()).digest()[:7])
-    run = _Run(spark, output, run_id, model_group)
-
-    sizes = run.once("preprocess", lambda: run.preprocess(source))
-    run.once("train", run.train)
+    setting, files = Setting(c, kernel=kernel), CsvFiles.at(spark, source)
+    recipe = {
+        "source": storage.full_uri(spark, source),
+        "content": files.signature(),
+        "registry_log": registry_log and storage.full_uri(spark, registry_log),
+        "approval_status": approval_status,
+        "threshold": float(threshold),
+        "model_group": model_group,
+        "c": float(c),
+        "kernel": kernel,
+        "probability": probability,
+    }
+    run = _Run(
+        spark, output, _id_of(storage.full_uri(spark, output), recipe) if run_id is None else run_id, model_group
+    )
+    recorded = run.once("recipe", lambda: recipe)
+    if changed := [name for name in recipe if recorded[name] != recipe[name]]:
+        raise ValueError(
+            f"Run {run.run_id} in {output} was started with another {' and '.join(changed)}; give a new run_id"
+        )
+
+    sizes = run.once("preprocess", lambda: run.preprocess(files, source))
+    run.once("train", lambda: run.train(setting, probability))
     scores = run.once("evaluate", run.evaluate)
     version, status = run.once("register", lambda: run.register(registry_log, approval_status, scores[-1]))
     deployed = run.once("deploy", lambda: status == APPROVED and run.deploy(version, threshold))
     return small_frame(spark, _OUTCOME, [(*sizes, *scores, version, status, deployed)])
 
 
+def release_and_serve(
+    spark: SparkSession,
+    source: str,
+    requests: str,
+    output: str,
+    base_model: str | None = None,
+    base_version: int | None = None,
+    registry_log: str | None = None,
+    approval_status: str = APPROVED,
+    threshold: float = GATE_THRESHOLD,
+    c: float = 1.0,
+    kernel: str = "linear",
+    probability: bool = True,
+) -> DataFrame:
+    """Go from raw exports to answered requests: ``run_end_to_end``, then ``answer_as_deployed``.
+
+    Returns the answers, each with the ``accuracy`` of the newly trained version, whether or not that serves.
+    """
+    storage.require_present(spark, requests)
+    options = {"approval_status": approval_status, "threshold": threshold, "c": c, "kernel": kernel}
+    outcome = run_end_to_end(spark, source, output, registry_log, probability=probability, **options).first()
+    answers = answer_as_deployed(spark, requests, output, base_model, base_version)
+    return answers.withColumn("accuracy", F.lit(outcome.accuracy).cast("double"))
+
+
+def answer_as_deployed(
+    spark: SparkSession,
+    requests: str,
+    output: str,
+    base_model: str | None = None,
+    base_version: int | None = None,
+    model_group: str = MODEL_GROUP,
+) -> DataFrame:
+    """Answer a table of requests with the saved model that the serving table in ``output`` names.
+
+    Until a version has been deployed there, ``base_version`` of ``base_model`` serves. The JSON answers go to a folder
+    in ``output/responses`` that belongs to the requests and the model, so a restart answers nothing twice.
+    """
+    served = release.serving_table(spark, f"{output}/serving").read().where(F.col("model_group") == model_group)
+    entry = release.registry_table(spark, f"{output}/registry").read().join(
+        served, registry.ENTRY_KEY, "left_semi"
+    ).first()
+    if entry:
+        model, stored_as, version = entry.artifacts[0].file_path, None, entry.model_version
+    elif base_model:
+        model, stored_as, version = base_model, base_version, base_version
+    else:
+        raise ValueError(f"No version of {model_group} is deployed in {output}, and there is no base model")
+
+    folder = f"{output}/responses/{_id_of(storage.table_signature(spark, requests), model, version)}"
+    if not storage.exists(spark, f"{folder}.done"):
+        score.write_responses(spark, requests, model, folder, stored_as)
+        storage.write_bytes(spark, f"{folder}.done")
+    return score.read_responses(spark, folder).withColumn("model_version", F.lit(version).cast("bigint"))
+
+
+def _id_of(*parts: object) -> int:
+    return int.from_bytes(hashlib.sha256(json.dumps(parts).encode()).digest()[:7])
+
+
 @dataclass(frozen=True)
 class _Run:
     """The stages of one run. Each reads what the one before wrote, and may be repeated after a stop."""
@@ -93,8 +173,8 @@ class _Run:
             storage.write_bytes(self.spark, marker)
         return storage.read_json(self.spark, result)
 
-    def preprocess(self, source: str) -> tuple[int, int, int]:
-        with cached(csv_records.examples_by_name(read_lines(self.spark, source))) as lines:
+    def preprocess(self, files: CsvFiles, source: str) -> tuple[int, int, int]:
+        with cached(csv_records.examples_by_name(files.lines())) as lines:
             n_lines, examples = lines.count(), Checked(lines, LINE_KEY)
             examples.quarantine(self.at("quarantine"))
             split = exact_split(examples.usable, LINE_KEY)
@@ -106,18 +186,15 @@ class _Run:
                 write_indicator_csv(rows.selectExpr(*indicators, *labels), self.at(channel), ids=())
         return split.n_train, split.n_test, n_lines - split.n_train - split.n_test
 
-    def examples(self, channel: str) -> Examples:
-        """The rows of a CSV folder from ``preprocess``. They carry no id, and the linear trainer needs none."""
-        return Examples.of_indicator_rows(read_indicator_csv(self.spark, self.at(channel), ids=()), key=INDICATORS)
-
-    def train(self) -> None:
-        examples = self.examples("train")
-        training = TrainingSet.of(examples.usable, examples.key, examples.width).require_two_codes(self.at("train"))
-        save_classifier(self.spark, fit_classifier(training, Setting()), self.at("model"))
+    def train(self, setting: Setting, probability: bool) -> None:
+        classifiers.train_classifier(
+            self.spark, self.at("train"), self.at("model"), setting.c, setting.kernel, probability
+        )
 
     def evaluate(self) -> tuple[int, float | None]:
-        classifier = load_classifier(self.spark, self.at("model"))
-        scores = evaluate.report_accuracy(self.examples("test"), classifier, self.at("evaluation")).first()
+        scores = evaluate.evaluate_classifier(
+            self.spark, self.at("model"), self.at("test"), self.at("evaluation")
+        ).first()
         return scores.n_correct, scores.accuracy
 
     def report_json(self) -> str:

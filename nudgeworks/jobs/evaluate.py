@@ -3,18 +3,17 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nudgeworks.domain import HOUSING_TARGET, INDICATORS
+from nudgeworks.domain import HOUSING_TARGET
 from nudgeworks.functions import sql
 from nudgeworks.jobs.inputs import Examples, read_examples
-from nudgeworks.models.pairwise import PairwiseClassifier
+from nudgeworks.models.pairwise import StoredClassifier
 from nudgeworks.operators import scoring
 from nudgeworks.operators.relational import totals_by
 from nudgeworks.operators.reports import metric_report
 from nudgeworks.session import checkpointed, small_frame
 from nudgeworks.sources import storage
-from nudgeworks.sources.classifier_store import load_classifier
+from nudgeworks.sources.classifier_store import load_in_slices
 from nudgeworks.sources.network_store import load_housing_network
 from nudgeworks.sources.tables import HOUSING_BLOCKS
 
@@ -29,18 +28,18 @@ def evaluate_classifier(
     report: str,
     version: int | None = None,
     layout: str = "first",
-    n_indicators: int = len(INDICATORS),
+    n_indicators: int | None = None,
 ) -> DataFrame:
     """Measure how often a stored classifier gets all interventions right, and write the report."""
     with read_examples(spark, test, layout, n_indicators) as examples:
-        return report_accuracy(examples, load_classifier(spark, model, version, examples.width), report)
+        return report_accuracy(examples, load_in_slices(spark, model, version, examples.width), report)
 
 
-def report_accuracy(examples: Examples, classifier: PairwiseClassifier, report: str) -> DataFrame:
+def report_accuracy(examples: Examples, classifier: StoredClassifier, report: str) -> DataFrame:
     """Write the report of a classifier's accuracy on the usable examples, and return it with its counts."""
     spark = examples.rows.sparkSession
-    predicted = scoring.predicted_code(classifier, f"IF({examples.is_usable}, features, NULL)")
-    hits = examples.rows.select((predicted == F.col("code")).alias("is_hit"))
+    rows = examples.rows.selectExpr(f"IF({examples.is_usable}, features, NULL) AS features", "code")
+    hits = scoring.with_predicted(rows, classifier).selectExpr("predicted = code AS is_hit")
     n_all, n_rows, n_correct = hits.selectExpr("count(*)", "count(is_hit)", "count_if(is_hit)").first()
     accuracy = n_correct / n_rows if n_rows else None
     content = metric_report("accuracy", accuracy)

@@ -5,9 +5,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nudgeworks.domain import HOUSING_COLUMNS, HOUSING_FEATURES, HOUSING_TARGET, INDICATORS, N_CODES
+from nudgeworks.domain import HOUSING_COLUMNS, HOUSING_FEATURES, HOUSING_TARGET, INDICATORS
 from nudgeworks.functions import csv_text, sql
 from nudgeworks.operators import csv_records
 from nudgeworks.operators.examples import IS_USABLE, checked_examples
@@ -17,7 +16,6 @@ from nudgeworks.sources import storage
 from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles, read_lines
 from nudgeworks.sources.tables import HOUSING_BLOCKS, INDICATOR_ROWS, SEQUENCE_SAMPLES
-from nudgeworks.sources.tensor_files import TENSOR_KEY, read_tensor_files
 
 LAYOUTS = ("first", "last", "names")
 
@@ -49,43 +47,49 @@ class Examples(Checked):
 
 def require_files(files: CsvFiles, location: str) -> None:
     """Fail if a scan took no file at all."""
-    if files.headers().isEmpty():
+    if files.headers.isEmpty():
         raise ValueError(f"There is no file to read in {location}")
 
 
 @contextmanager
 def read_examples(
-    spark: SparkSession, location: str, layout: str = "first", width: int = len(INDICATORS)
+    spark: SparkSession, location: str, layout: str = "first", width: int | None = None
 ) -> Iterator[Examples]:
     """The examples of an indicator table or of CSV files. Files are parsed once within the ``with`` block.
 
-    ``layout`` tells how CSV columns are read. With ``first``, every file counts whatever its name; its
-    first ``width`` columns are indicators and the rest labels. With ``last``, a .csv file's last four
-    columns are labels, and the most common number of indicators is used. With ``names``, the header decides.
+    ``layout`` tells how CSV columns are read. With ``first``, every file counts whatever its name, and ``width`` is
+    11 unless given. With ``last``, only .csv files count, and without ``width`` they must all have the same one.
+    Either way a file has ``width`` indicators and then four labels, or is unusable as a whole. With ``names``, the
+    header decides. The files may also be given as a table of their texts.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"Unknown layout {layout!r}; expected one of {', '.join(LAYOUTS)}")
-    if storage.is_table(location):
+    storage.require_present(spark, location)
+    is_typed = storage.is_table(location) and "file_text" not in spark.read.parquet(location).columns
+    if (is_typed or layout == "names") and width not in (None, len(INDICATORS)):
+        raise ValueError(f"The rows of {location} are read as {len(INDICATORS)} indicators, not {width}")
+    if is_typed:
         yield Examples.of_indicator_rows(INDICATOR_ROWS.read(spark, location))
         return
 
     files = CsvFiles.at(spark, location, csv_only=layout != "first")
-    lines = files.lines()
-    if layout == "first":
-        parsed = csv_records.examples_from_first(lines, width)
-    elif layout == "last":
-        parsed = csv_records.examples_from_last(lines)
+    if layout == "names":
+        parsed = csv_records.examples_by_name(files.lines())
+    elif width or layout == "first":
+        parsed = csv_records.examples_of_shape(files.lines(), width or len(INDICATORS))
     else:
-        parsed = csv_records.examples_by_name(lines)
+        parsed = csv_records.examples_from_last(files.lines())
     with cached(parsed):
-        widths = parsed.groupBy(F.expr("IF(problem IS NULL, size(features), NULL) AS width")).count()
-        commonest = widths.orderBy(F.isnull("width"), F.desc("count"), "width").first()
-        if commonest is None:
+        n_lines, widths = parsed.selectExpr(
+            "count(*)", "collect_set(IF(problem IS NULL, size(features), NULL))"
+        ).first()
+        if not n_lines:
             require_files(files, location)
-        elif commonest.width:
-            width = commonest.width
-        misfit = f"IF(size(features) <> {width} OR code >= {N_CODES}, 'wrong_width', NULL)"
-        yield Examples(parsed.withColumn("problem", F.expr(f"coalesce(problem, {misfit})")), LINE_KEY, width)
+        if len(widths) > 1:
+            raise ValueError(
+                f"The files in {location} differ in their number of indicators, {sorted(widths)}; name one"
+            )
+        yield Examples(parsed, LINE_KEY, max(widths, default=width or len(INDICATORS)))
 
 
 def read_housing(spark: SparkSession, location: str, channel: str) -> Checked:
@@ -108,9 +112,6 @@ def read_housing(spark: SparkSession, location: str, channel: str) -> Checked:
 
 
 def read_samples(spark: SparkSession, location: str, channel: str, width: int, n_classes: int) -> Checked:
-    """One channel of a table of sequence samples, or all samples of .npz archives."""
-    if storage.is_table(location):
-        rows, key = SEQUENCE_SAMPLES.read(spark, location).where(f"channel = {sql.text(channel)}"), ("sample_id",)
-    else:
-        rows, key = read_tensor_files(spark, location), TENSOR_KEY
-    return Checked(rows.selectExpr("*", f"{sample_problem(width, n_classes)} AS problem"), key)
+    """One channel of a table of sequence samples."""
+    rows = SEQUENCE_SAMPLES.read(spark, location).where(f"channel = {sql.text(channel)}")
+    return Checked(rows.selectExpr("*", f"{sample_problem(width, n_classes)} AS problem"), ("sample_id",))

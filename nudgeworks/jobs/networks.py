@@ -41,10 +41,12 @@ def train_housing(
     batch_size: int = 64,
     learning_rate: float = 0.1,
     epochs_per_merge: int = 10,
+    share_rows: int = regression.SHARE_ROWS,
 ) -> DataFrame:
     """Train the housing network by mini-batches, save it as the next version, and return its test predictions.
 
-    ``train`` and ``test`` are CSV files or folders, or housing tables, of which that channel is read.
+    ``train`` and ``test`` are CSV files or folders, or housing tables, of which that channel is read. Shares of about
+    ``share_rows`` rows learn side by side, so the model depends on that number but not on the size of the cluster.
     """
     folder = _next_version_folder(spark, model)
     train_rows, test_rows = read_housing(spark, train, "train"), read_housing(spark, test, "test")
@@ -54,13 +56,15 @@ def train_housing(
     shapes = {"train_shape": [data.n_train, len(HOUSING_FEATURES)], "test_shape": [data.n_test, len(HOUSING_FEATURES)]}
     log.info("Training the housing network on %s", shapes)
 
-    network, standard_curve = regression.fit_in_batches(data, epochs, batch_size, learning_rate, epochs_per_merge)
+    network, standard_curve = regression.fit_in_batches(
+        data, epochs, batch_size, learning_rate, epochs_per_merge, share_rows
+    )
     unit = float(data.scaling.deviations[-1] ** 2)
     curve = [(epoch, *(mse and mse * unit for mse in errors)) for epoch, *errors in standard_curve]
     test_mse = curve[-1][-1] if curve else None
     log.info("The test mean squared error is %s", test_mse)
     storage.write_json(spark, f"{folder}/summary.json", shapes | {"test_mse": test_mse})
-    _save_curve(spark, regression.CURVE, curve, folder)
+    _save_curve(spark, regression.CURVE, curve, folder, n_train=data.n_train, n_test=data.n_test)
     served = _save_housing(spark, network, data.scaling, folder)
     predictions = scoring.with_house_values(test_rows.usable, served)
     return predictions.selectExpr(*test_rows.key, f"{HOUSING_TARGET} AS actual", "predicted")
@@ -104,20 +108,22 @@ def train_lstm(
     n_layers: int = 2,
     step_width: int = STEP_WIDTH,
     max_classes: int = SEQUENCE_CLASSES,
+    share_rows: int = lstm.SHARE_ROWS,
 ) -> DataFrame:
     """Train and save the LSTM sequence classifier, and return its test predictions.
 
     A sample is usable if each step has ``step_width`` values and its class lies below ``max_classes``. The
-    network gets one logit for each class that the usable train samples have.
+    network gets one logit for each class that the usable train samples have. Shares of about ``share_rows`` samples
+    learn side by side, so the model depends on that number but not on the size of the cluster.
     """
     train_samples = read_samples(spark, train, "train", step_width, max_classes)
     test_samples = read_samples(spark, test, "test", step_width, max_classes)
     train_samples.quarantine(f"{model}/quarantine/train")
     test_samples.quarantine(f"{model}/quarantine/test")
 
-    recipe = lstm.Recipe(epochs, batch_size, learning_rate, hidden_size, n_layers)
-    classifier, curve = lstm.fit_in_batches(train_samples, test_samples, recipe, train)
-    _save_curve(spark, lstm.CURVE, curve, model)
+    recipe = lstm.Recipe(epochs, batch_size, learning_rate, hidden_size, n_layers, share_rows)
+    classifier, curve, (n_train, n_test) = lstm.fit_in_batches(train_samples, test_samples, recipe, train)
+    _save_curve(spark, lstm.CURVE, curve, model, n_train=n_train, n_test=n_test)
     network_store.save_networks(spark, {network_store.SEQUENCE: classifier.network}, model, classifier.classes)
     predictions = scoring.with_sequence_classes(spread(test_samples.usable, *test_samples.key), classifier)
     return predictions.selectExpr(*test_samples.key, "int(y) AS actual", "logits", "predicted")
@@ -147,6 +153,11 @@ def train_softmax(spark: SparkSession, source: str, model: str) -> DataFrame:
     return predictions.selectExpr("sample_id", "channel", "int(y) AS actual", "probabilities", "predicted")
 
 
+def read_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The learning curve that a trainer saved with its model."""
+    return spark.read.parquet(f"{folder}/curve.parquet")
+
+
 def _drawn(blocks: Checked, is_train: bool) -> DataFrame:
     own_draw = draw(blocks.key, SEED, "training")
     return blocks.usable.selectExpr(f"{is_train} AS is_train", f"{own_draw} AS draw", *HOUSING_COLUMNS)
@@ -169,8 +180,9 @@ def _next_version_folder(spark: SparkSession, model: str) -> str:
     return f"{model}/{max((int(name) for name in names if name.isdecimal()), default=0) + 1}"
 
 
-def _save_curve(spark: SparkSession, schema: str, curve: list[tuple], folder: str) -> DataFrame:
+def _save_curve(spark: SparkSession, schema: str, curve: list[tuple], folder: str, **sizes: int) -> DataFrame:
     frame = small_frame(spark, schema, curve)
+    frame = frame.selectExpr("epoch", *(f"{size}L AS {name}" for name, size in sizes.items()), *frame.columns[1:])
     storage.write_table(frame.coalesce(1), f"{folder}/curve.parquet")
     return frame
 

@@ -13,7 +13,7 @@ from nudgeworks.models.kernels import Kernel, Landmarks
 from nudgeworks.operators import csv_records, feature_maps, profiling, sequences
 from nudgeworks.operators.examples import finite_features
 from nudgeworks.operators.splits import exact_split
-from nudgeworks.session import cached, spread
+from nudgeworks.session import scratch_table, spread
 from nudgeworks.sources import storage
 from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.csv_folders import read_indicator_csv, write_csv_folder, write_indicator_csv
@@ -34,34 +34,33 @@ def preprocess(
 ) -> DataFrame:
     """Union all CSV exports by column name, split them exactly, and write train and test CSV folders.
 
-    Malformed lines go to ``quarantine``, by default beside the train folder. A rerun replaces all three
-    outputs. Returns each line's indicators, labels and split.
+    Those hold exactly the indicators and the labels, as training and evaluation read them. Beside each, a folder
+    ending in ``-union`` holds the same rows with all columns. Malformed lines go to ``quarantine``, by default beside
+    the train folder. The text is parsed once, and a rerun replaces all outputs. Returns each line's indicators,
+    labels and split.
     """
     quarantine = quarantine or f"{train.rstrip('/')}-quarantine"
-    storage.require_apart(spark, [source], [train, test, quarantine])
+    unions = [f"{location.rstrip('/')}-union" for location in (train, test)]
+    storage.require_apart(spark, [source], [train, test, *unions, quarantine])
     files = CsvFiles.at(spark, source)
-    columns = csv_records.union_columns(files.headers())
+    columns = csv_records.union_columns(files.headers)
     if not columns:
         require_files(files, source)
     wanted = list(dict.fromkeys([*EXPORT_COLUMNS, *columns]))
-    lines = csv_records.data_lines(files.lines(wanted))
+    records = scratch_table(csv_records.records(files.lines(wanted)), "records")
 
-    verdicts = lines.selectExpr(
-        *LINE_KEY, "IF(is_malformed, line, NULL) AS line", "IF(is_malformed, 'malformed', NULL) AS problem"
-    )
-    with cached(verdicts):
-        checked = Checked(verdicts, LINE_KEY)
-        checked.quarantine(quarantine)
-        split = exact_split(checked.usable, LINE_KEY, fraction, seed).of(lines.where("NOT is_malformed"))
+    Checked(records.drop("row"), LINE_KEY).quarantine(quarantine)
+    split = exact_split(Checked(records, LINE_KEY).usable, LINE_KEY, fraction, seed)
     log.info("The union of %s has %d rows and %d columns", source, split.n_train + split.n_test, len(columns))
-    for rows, location in ((split.train, train), (split.test, test)):
-        write_csv_folder(csv_records.aligned(rows, wanted, columns or wanted), location)
+    for rows, location, union in zip((split.train, split.test), (train, test), unions):
+        write_csv_folder(csv_records.aligned(rows, wanted, EXPORT_COLUMNS), location)
+        write_csv_folder(csv_records.aligned(rows, wanted, columns or wanted), union)
 
-    numbers = csv_text.numbers(csv_records.INDICATOR_CELLS)
+    numbers = csv_text.numbers(f"slice(row, 1, {len(INDICATORS)})")
     return split.rows.selectExpr(
         *LINE_KEY,
         f"transform({numbers}, number -> IF({sql.is_finite('number')}, number, NULL)) AS indicators",
-        f"{csv_text.values(csv_records.LABEL_CELLS)} AS labels",
+        f"slice(row, {len(INDICATORS) + 1}, {len(INTERVENTIONS)}) AS labels",
         "split",
     )
 
@@ -81,7 +80,8 @@ def load_leading_indicators(
     spark: SparkSession, source: str, quarantine: str, n_features: int = len(INDICATORS), csv_only: bool = False
 ) -> DataFrame:
     """Load files by position: the first ``n_features`` columns as indicators, the rest packed into a code."""
-    examples = Checked(csv_records.examples_from_first(read_lines(spark, source, csv_only), n_features), LINE_KEY)
+    parsed = csv_records.examples_from_first(read_lines(spark, source, csv_only), n_features)
+    examples = Checked(scratch_table(parsed, "examples"), LINE_KEY)
     examples.quarantine(quarantine)
     return examples.usable.drop("line")
 
@@ -90,7 +90,8 @@ def load_trailing_labels(
     spark: SparkSession, source: str, quarantine: str, n_labels: int = len(INTERVENTIONS)
 ) -> DataFrame:
     """Load CSV files by position: the last ``n_labels`` columns packed into a code, the rest as indicators."""
-    examples = Checked(csv_records.examples_from_last(read_lines(spark, source), n_labels), LINE_KEY)
+    parsed = csv_records.examples_from_last(read_lines(spark, source), n_labels)
+    examples = Checked(scratch_table(parsed, "examples"), LINE_KEY)
     examples.quarantine(quarantine)
     return examples.usable.drop("line", "n_labels")
 

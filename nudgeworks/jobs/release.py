@@ -7,10 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nudgeworks.domain import APPROVED, GATE_THRESHOLD, REQUEST_TYPE, RESPONSE_TYPE
+from nudgeworks.domain import APPROVED, GATE_THRESHOLD, MODEL_GROUP, REQUEST_TYPE, RESPONSE_TYPE
 from nudgeworks.functions import sql
-from nudgeworks.operators import reports
 from nudgeworks.operators import registry as versions
+from nudgeworks.operators import reports
 from nudgeworks.operators.registry import ENTRY_KEY
 from nudgeworks.session import checkpointed
 from nudgeworks.sources import storage
@@ -39,11 +39,24 @@ def serving_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, schema, ["model_group"])
 
 
+def serving_history(spark: SparkSession, location: str) -> KeyedTable:
+    """Every change of the version that a model group serves, and its time. A null version serves nothing."""
+    schema = "model_group string, since timestamp_ntz, model_version bigint"
+    return KeyedTable(spark, location, schema, ["model_group", "since"])
+
+
+def measured_runs(spark: SparkSession, runs: str, *keep: str) -> DataFrame:
+    """One row per run with its ``accuracy`` and the columns ``keep``. The reports are read once, now."""
+    with reports.reading_reports(spark):
+        return checkpointed(reports.run_accuracies(TRAINING_RUNS.read(spark, runs), *keep))
+
+
 def collect_metrics(spark: SparkSession, runs: str, metrics: str, quarantine: str) -> DataFrame:
     """Merge all runs' reports into one long metric table, and set aside reports that are not valid JSON."""
     notices, table = TRAINING_RUNS.read(spark, runs), metric_table(spark, metrics)
-    storage.write_table(reports.unreadable_reports(notices), quarantine)
-    table.merge(reports.flat_metrics(notices))
+    with reports.reading_reports(spark):
+        storage.write_table(reports.unreadable_reports(notices), quarantine)
+        table.merge(reports.flat_metrics(notices))
     return table.read()
 
 
@@ -52,18 +65,22 @@ def gate_runs(
     runs: str,
     decisions: str,
     metric_path: str | None = None,
-    comparison: str = ">=",
+    comparison: str | None = None,
     threshold: float = GATE_THRESHOLD,
 ) -> DataFrame:
     """Decide for each run whether its model is only registered or also deployed, and store the decisions.
 
     By default a run's accuracy must reach the threshold, or failing that its squared error stay within it.
-    With ``metric_path``, such as ``regression_metrics.mse.value``, that number and ``comparison`` decide.
+    With ``metric_path``, such as ``regression_metrics.mse.value``, or ``comparison``, one rule decides instead: that
+    number (by default the accuracy) must compare so (by default ``>=``) to the threshold.
     """
-    custom = [reports.Rule("metric_value", metric_path, comparison, threshold)] if metric_path else None
-    decided = reports.gate(TRAINING_RUNS.read(spark, runs), custom or reports.release_rules(threshold))
-    table = KeyedTable(spark, decisions, decided.schema.toNullable().toDDL(), ["run_id"])
-    table.merge(decided)
+    rules = reports.release_rules(threshold)
+    if metric_path is not None or comparison is not None:
+        rules = [reports.Rule("metric_value", metric_path or reports.ACCURACY_PATH, comparison or ">=", threshold)]
+    with reports.reading_reports(spark):
+        decided = reports.gate(TRAINING_RUNS.read(spark, runs), rules)
+        table = KeyedTable(spark, decisions, decided.schema.toNullable().toDDL(), ["run_id"])
+        table.merge(decided)
     return table.read()
 
 
@@ -72,20 +89,25 @@ def register_runs(
 ) -> DataFrame:
     """Merge the logged versions into the registry, and register each newly evaluated run as the next version.
 
-    Versions that an earlier call gave out stay as they are, so no run is registered twice.
+    Versions that an earlier call gave out stay as they are, so no run is registered twice. Once the log names such
+    a run or version itself, the log's entry takes the place of the earlier one.
     """
     log, table = REGISTRY_LOG.read(spark, registry_log), registry_table(spark, registry)
-    details = ("model_group", "finished_at", "report_json", "artifacts")
-    known = checkpointed(reports.run_accuracies(TRAINING_RUNS.read(spark, runs), *details))
+    known = measured_runs(spark, runs, "model_group", "finished_at", "report_json", "artifacts")
 
     logged = versions.current_entries(log)
-    given = table.read().where("is_new").select(logged.columns).join(logged, ENTRY_KEY, "left_anti")
+    unlogged = table.read().where("is_new").join(logged, ENTRY_KEY, "left_anti")
+    logged_runs = log.select("run_id").distinct()
+    given = unlogged.join(logged_runs, "run_id", "left_anti").select(logged.columns)
     added = versions.next_entries(known, log.select(logged.columns).union(given), approval_status)
     entries = logged.selectExpr("*", "false AS is_new").union(given.union(added).selectExpr("*", "true"))
     described = entries.join(known.drop("model_group"), "run_id", "left").selectExpr(
         "*", f"{sql.text(REQUEST_TYPE)} AS request_type", f"{sql.text(RESPONSE_TYPE)} AS response_type"
     )
-    table.merge(described)
+    if table.exists() and not unlogged.join(logged_runs, "run_id", "left_semi").isEmpty():
+        table.mirror(described)
+    else:
+        table.merge(described)
     return table.read()
 
 
@@ -103,7 +125,7 @@ def deploy_approved(
     deployable version is removed from the table.
     """
     entries = versions.current_entries(REGISTRY_LOG.read(spark, registry_log))
-    candidates = versions.approved_with_accuracy(entries, reports.run_accuracies(TRAINING_RUNS.read(spark, runs)))
+    candidates = versions.approved_with_accuracy(entries, measured_runs(spark, runs))
     table = serving_table(spark, serving)
     table.mirror(versions.newest_deployable(candidates, threshold, pins))
     return table.read()
@@ -122,3 +144,24 @@ def deploy_registered(
         raise ValueError(f"There is no registry at {registry}")
     table.mirror(versions.newest_deployable(entries.read().where(versions.IS_APPROVED), threshold, pins))
     return table.read()
+
+
+def record_deployments(
+    spark: SparkSession,
+    runs: str,
+    registry_log: str,
+    serving: str,
+    threshold: float = GATE_THRESHOLD,
+    model_group: str = MODEL_GROUP,
+) -> DataFrame:
+    """Record each change of the version that a group serves, with its time, for the scoring stream to follow.
+
+    At any moment the group serves its highest version that is approved then and passes the gate. Run this again when
+    the log has grown; a late change also corrects the history.
+    """
+    in_group, table = f"model_group = {sql.text(model_group)}", serving_history(spark, serving)
+    changes = versions.served_versions(
+        REGISTRY_LOG.read(spark, registry_log).where(in_group), measured_runs(spark, runs), threshold
+    )
+    table.mirror(checkpointed(changes).unionByName(table.read().where(f"NOT ({in_group})")))
+    return table.read()

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nudgeworks.domain import MODEL_GROUP, SERVED_VERSION, STEP_WIDTH
+from nudgeworks.domain import MODEL_GROUP, SERVED_VERSION, STEP_WIDTH, export_columns
 from nudgeworks.functions import codes
 from nudgeworks.operators import csv_records, registry, requests, scoring, sequences
 from nudgeworks.operators.examples import finite_features
 from nudgeworks.operators.hooks import Hooks, answer_with_hooks
-from nudgeworks.session import cached, spread
+from nudgeworks.session import cached, scratch_table, spread
 from nudgeworks.sources import storage
-from nudgeworks.sources.classifier_store import load_classifier, of_width, read_pairs, with_every_classifier
+from nudgeworks.sources.classifier_store import (
+    load_classifier,
+    load_in_slices,
+    of_width,
+    read_pairs,
+    with_every_classifier,
+)
 from nudgeworks.sources.csv_lines import LINE_KEY, read_lines
 from nudgeworks.sources.keyed_table import KeyedTable
 from nudgeworks.sources.network_store import load_housing_network, load_sequence_classifier, load_softmax
@@ -23,24 +29,31 @@ from nudgeworks.sources.tables import (
     SEQUENCE_SAMPLES,
 )
 
+_RESPONSES = (
+    "request_id bigint, status string, codes array<int>, confidences array<double>, response_json string, "
+    "rejected struct<content_type: string, request_body: string>"
+)
+
 
 def transform_files(
     spark: SparkSession, source: str, model: str, output: str, version: int | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Score every line of a tree of CSV files, and write one JSON recommendation for each with its origin.
 
+    The indicators are found by name, as many as the model takes.
     Lines that cannot be scored go to ``quarantine``, by default beside the output. A rerun replaces both.
     Returns every line's status and response as written.
     """
     quarantine = quarantine or f"{output.rstrip('/')}-quarantine"
     storage.require_apart(spark, [source, model], [output, quarantine])
-    classifier = load_classifier(spark, model, version)
-    examples = csv_records.examples_by_name(read_lines(spark, source))
+    classifier = load_in_slices(spark, model, version, width=None)
+    lines = read_lines(spark, source, names=export_columns(classifier.width))
+    examples = csv_records.examples_by_name(lines, classifier.width)
     checked = examples.selectExpr(*LINE_KEY, "line", "features", "nullif(problem, 'bad_labels') AS problem")
     with cached(checked):
         refused = checked.where("problem IS NOT NULL").drop("features")
         storage.write_table(refused, quarantine)
-        scored = checked.where("problem IS NULL").select(*LINE_KEY, scoring.predicted_code(classifier))
+        scored = scoring.with_predicted(checked.where("problem IS NULL"), classifier)
         answers = scored.selectExpr(*LINE_KEY, f"{codes.label_struct('predicted')} AS response")
         storage.replacing(answers, output).format("json").save()
 
@@ -91,6 +104,25 @@ def answer_requests(
     return answer_with_hooks(logged, hooks or Hooks(), model, version)
 
 
+def write_responses(spark: SparkSession, source: str, model: str, output: str, version: int | None = None) -> DataFrame:
+    """Answer each request of a table once with a stored classifier of any width, and write the answers as JSON.
+
+    A rejected request is written with its status and its body instead. Returns the answers as written.
+    """
+    storage.require_apart(spark, [source, model], [output])
+    logged = requests.distinct_requests(SCORE_REQUESTS.read(spark, source))
+    scored = requests.scored_requests(logged, load_classifier(spark, model, version, width=None))
+    response = f"{requests.response_json()} AS response_json"
+    answers = scored.selectExpr("request_id", "status", "codes", "confidences", response, requests.REJECTED)
+    storage.replacing(answers, output).format("json").save()
+    return read_responses(spark, output)
+
+
+def read_responses(spark: SparkSession, location: str) -> DataFrame:
+    """The answers that ``write_responses`` wrote."""
+    return spark.read.schema(_RESPONSES).json(location)
+
+
 def replay_requests(spark: SparkSession, source: str, deployments: str, model: str) -> DataFrame:
     """Rebuild each logged request's answer with the version that its endpoint was serving at that moment."""
     logged = requests.distinct_requests(SCORE_REQUESTS.read(spark, source))
@@ -113,22 +145,39 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Bring the stored recommendations up to the group's newest approved version that can be loaded.
 
-    The table is first filled from ``base_version``. After that only rows whose advice changes are written.
+    The table is first filled from ``base_version``. After that only rows whose advice changes are written: one pass
+    scores the version applied so far beside the new one, so the stored table is not read. A rerun does nothing. Only
+    if the source has changed, or the last call was cut short, are the rows compared with the stored ones.
     """
-    schema = "row_id bigint, old_code int, code int, set_by_version bigint"
-    table = KeyedTable(spark, output, schema, ["row_id"])
-    rows = finite_features(INDICATOR_ROWS.read(spark, source), "row_id")
-    old_code = scoring.predicted_code(load_classifier(spark, model, base_version)).alias("old_code")
-    if not table.exists():
-        first = rows.select("row_id", old_code)
-        table.upsert(first.selectExpr("*", "old_code AS code", f"{base_version}L AS set_by_version"))
-
     changes = REGISTRY_LOG.read(spark, registry_log).where(F.col("model_group") == model_group)
     approved = registry.current_entries(changes).where(registry.IS_APPROVED)
     loadable = approved.join(of_width(read_pairs(spark, model)), "model_version", "left_semi")
     target = loadable.selectExpr(f"coalesce(max(model_version), {base_version})").first()[0]
 
-    code = scoring.predicted_code(load_classifier(spark, model, target)).alias("code")
-    changed = rows.select("row_id", old_code, code).join(table.read(), ["row_id", "code"], "left_anti")
-    table.upsert(changed.selectExpr("*", f"IF(code = old_code, {base_version}L, {target}L) AS set_by_version"))
+    table = KeyedTable(spark, output, "row_id bigint, old_code int, code int, set_by_version bigint", ["row_id"])
+    marker, inputs = f"{output}/applied.json", [base_version, storage.table_signature(spark, source)]
+    noted = storage.read_json(spark, marker) if storage.exists(spark, marker) and storage.n_bytes(spark, marker) else {}
+    applied = noted["version"] if noted.get("inputs") == inputs else None
+    if applied == target:
+        return table.read()
+
+    versions = {"old_code": base_version, "code": target, "code_so_far": base_version if applied is None else applied}
+    predicted = {
+        version: scoring.predicted_code(load_classifier(spark, model, version)) for version in set(versions.values())
+    }
+    rows = finite_features(INDICATOR_ROWS.read(spark, source), "row_id")
+    scored = scratch_table(
+        rows.select("row_id", *(predicted[version].alias(name) for name, version in versions.items())), "codes"
+    )
+    advice = scored.selectExpr("*", f"IF(code = old_code, {base_version}L, {target}L) AS set_by_version")
+
+    storage.write_bytes(spark, marker)
+    if not table.exists():
+        table.upsert(scored.selectExpr("row_id", "old_code", "old_code AS code", f"{base_version}L AS set_by_version"))
+        applied = base_version
+    if applied is None:
+        table.upsert(advice.join(table.read(), ["row_id", "code"], "left_anti"))
+    else:
+        table.upsert(advice.where("code <> code_so_far"))
+    storage.write_json(spark, marker, {"inputs": inputs, "version": target})
     return table.read()

@@ -1,6 +1,6 @@
 """The recommender: one binary classifier for each pair of class codes, combined by vote."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,42 +24,76 @@ def winner(votes: np.ndarray) -> np.ndarray:
     return votes.argmax(axis=-1).astype(np.int32)
 
 
-def shared_vectors(listed: np.ndarray, coefs: np.ndarray, per_pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the pairs' support vectors end to end, the distinct ones and every pair's weight for each."""
-    vectors, places = np.unique(listed, axis=0, return_inverse=True)
-    weights = np.zeros((len(per_pair), len(vectors)))
-    np.add.at(weights, (np.repeat(np.arange(len(per_pair)), per_pair), places.ravel()), coefs)
-    return vectors, weights
+@dataclass(frozen=True, eq=False)
+class Expansion:
+    """Some pairs, by their ``places``, that share a kernel and ``vectors``, and each one's weights for those."""
+
+    kernel: Kernel
+    places: np.ndarray
+    vectors: np.ndarray
+    weights: np.ndarray
+
+    def sums(self, x: np.ndarray) -> np.ndarray:
+        """Each of these pairs' weighted sum of the kernel's values, for each row of ``x``."""
+        slices = np.array_split(x, 1 + len(x) * len(self.vectors) // _KERNEL_VALUES_AT_ONCE)
+        return np.concatenate([self.kernel.between(part, self.vectors) @ self.weights.T for part in slices])
+
+
+def expansions_of(
+    kernels: Sequence[Kernel], listed: np.ndarray, coefs: np.ndarray, per_pair: np.ndarray
+) -> tuple[Expansion, ...]:
+    """Group pairs, given their kernels and their support vectors end to end.
+
+    Pairs with one kernel form one expansion over their distinct vectors, unless they share so few that its matrix
+    would be larger than the lists. So the result never holds more values than the lists do.
+    """
+    owners, expansions = np.repeat(np.arange(len(kernels)), per_pair), []
+    for kernel in dict.fromkeys(kernels):
+        places = np.flatnonzero([other == kernel for other in kernels])
+        own = np.isin(owners, places)
+        vectors, columns = np.unique(listed[own], axis=0, return_inverse=True)
+        if vectors.size + len(places) * len(vectors) <= own.sum() * (listed.shape[1] + 1):
+            weights = np.zeros((len(places), len(vectors)))
+            np.add.at(weights, (np.searchsorted(places, owners[own]), columns.ravel()), coefs[own])
+            expansions.append(Expansion(kernel, places, vectors, weights))
+        else:
+            expansions += [
+                Expansion(kernel, at[None], listed[owners == at], coefs[None, owners == at]) for at in places
+            ]
+    return tuple(expansions)
 
 
 @dataclass(frozen=True, eq=False)
 class PairwiseClassifier:
     """A one-against-one margin classifier.
 
-    Each row of ``weights`` belongs to a row of ``pairs``. It weighs the indicators if the kernel is
-    linear, and otherwise the kernel's values against ``vectors``, which all pairs share. A calibrated
-    classifier has ``sigmoids``: each pair's slope and offset from margin to probability.
+    A linear one has a row of ``weights`` for each row of ``pairs``. In a kernel classifier each pair belongs to one
+    of the ``expansions`` instead. A calibrated classifier has ``sigmoids``: each pair's slope and offset from margin
+    to probability.
     """
 
     pairs: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray | None
     intercepts: np.ndarray
-    kernel: Kernel = Kernel()
-    vectors: np.ndarray | None = None
+    expansions: tuple[Expansion, ...] = ()
     sigmoids: np.ndarray | None = None
 
     @property
     def width(self) -> int:
         """The number of indicators that the classifier takes."""
-        return (self.weights if self.vectors is None else self.vectors).shape[1]
+        return (self.expansions[0].vectors if self.expansions else self.weights).shape[1]
+
+    @property
+    def kernels(self) -> set[Kernel]:
+        """The kernels of the pairs."""
+        return {expansion.kernel for expansion in self.expansions} or {Kernel()}
 
     def margins(self, x: np.ndarray) -> np.ndarray:
         """Every pair's margin for each row of ``x``."""
-        if self.vectors is None:
+        if not self.expansions:
             return x @ self.weights.T + self.intercepts
-        slices = np.array_split(x, 1 + len(x) * len(self.vectors) // _KERNEL_VALUES_AT_ONCE)
-        sums = [self.kernel.between(part, self.vectors) @ self.weights.T for part in slices]
-        return np.concatenate(sums) + self.intercepts
+        order = np.argsort(np.concatenate([expansion.places for expansion in self.expansions]))
+        return np.hstack([expansion.sums(x) for expansion in self.expansions]).take(order, axis=1) + self.intercepts
 
     def votes(self, x: np.ndarray) -> np.ndarray:
         """Every code's votes for each row of ``x``."""
@@ -100,6 +134,7 @@ class SlicedClassifier:
     """
 
     n_slices: int
+    width: int
     load: Callable[[int], PairwiseClassifier]
 
 

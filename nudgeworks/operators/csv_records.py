@@ -13,8 +13,6 @@ from nudgeworks.domain import INDICATORS, INTERVENTIONS
 from nudgeworks.functions import codes, csv_text, sql
 from nudgeworks.operators.relational import totals_by
 
-INDICATOR_CELLS = csv_text.cells_at(f"slice(places, 1, {len(INDICATORS)})")
-LABEL_CELLS = csv_text.cells_at(f"slice(places, {len(INDICATORS) + 1}, {len(INTERVENTIONS)})")
 MAX_LABELS = 31
 # Spark's CSV reader refuses files with more columns than this.
 MAX_UNION_COLUMNS = 20_480
@@ -31,9 +29,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return with_cells(lines.where("row_no > 0"))
 
 
-def examples_by_name(lines: DataFrame) -> DataFrame:
-    """Examples from the columns named after the indicators and interventions, wherever they stand."""
-    return _examples(lines, "true", INDICATOR_CELLS, LABEL_CELLS, str(len(INTERVENTIONS)))
+def examples_by_name(lines: DataFrame, n_features: int = len(INDICATORS)) -> DataFrame:
+    """Examples from lines that were read with the ``export_columns`` of their width, wherever those stand."""
+    features = csv_text.cells_at(f"slice(places, 1, {n_features})")
+    labels = csv_text.cells_at(f"slice(places, {n_features + 1}, {len(INTERVENTIONS)})")
+    return _examples(lines, "true", features, labels, str(len(INTERVENTIONS)))
 
 
 def examples_from_first(lines: DataFrame, n_features: int = len(INDICATORS)) -> DataFrame:
@@ -46,6 +46,11 @@ def examples_from_last(lines: DataFrame, n_labels: int = len(INTERVENTIONS)) ->
     return _by_position(lines, f"(n_columns - {n_labels})", str(n_labels))
 
 
+def examples_of_shape(lines: DataFrame, n_features: int, n_labels: int = len(INTERVENTIONS)) -> DataFrame:
+    """Examples from the files with exactly that many indicators and labels. Any other file is of the wrong width."""
+    return _by_position(lines, str(n_features), str(n_labels), f"n_columns = {n_features + n_labels}")
+
+
 def union_columns(headers: DataFrame) -> list[str]:
     """The columns of a union by name: the most common header's in its order, then all others by name."""
     layouts = totals_by(headers, ["header"], rarity="-count(*)")
@@ -59,15 +64,25 @@ def union_columns(headers: DataFrame) -> list[str]:
     return usual + sorted(column.name for column in columns[len(usual) :])
 
 
-def aligned(records: DataFrame, wanted: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The trimmed cells under ``columns``, from lines read with the ``wanted`` names; null where missing."""
-    row = records.selectExpr(f"{csv_text.values(csv_text.cells_at('places'))} AS row")
+def records(lines: DataFrame) -> DataFrame:
+    """Every data line's ``row``: its trimmed cells under the names that it was read with, null where missing."""
+    return data_lines(lines).selectExpr(
+        "file_path",
+        "row_no",
+        "IF(is_malformed, line, NULL) AS line",
+        "IF(is_malformed, 'malformed', NULL) AS problem",
+        f"{csv_text.values(csv_text.cells_at('places'))} AS row",
+    )
+
+
+def aligned(rows: DataFrame, wanted: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The given ``columns`` of ``records`` that were read with the ``wanted`` names."""
     place_of = {name: place for place, name in enumerate(wanted)}
-    return row.selectExpr(*(f"get(row, {place_of[name]})" for name in columns)).toDF(*columns)
+    return rows.selectExpr(*(f"get(row, {place_of[name]})" for name in columns)).toDF(*columns)
 
 
-def _by_position(lines: DataFrame, n_features: str, n_labels: str) -> DataFrame:
-    fits = f"{n_features} >= 1 AND {n_labels} BETWEEN 1 AND {MAX_LABELS}"
+def _by_position(lines: DataFrame, n_features: str, n_labels: str, condition: str = "true") -> DataFrame:
+    fits = f"{condition} AND {n_features} >= 1 AND {n_labels} BETWEEN 1 AND {MAX_LABELS}"
     features = f"IF(size(cells) >= {n_features}, slice(cells, 1, {n_features}), NULL)"
     labels = f"IF(size(cells) = n_columns, slice(cells, {n_features} + 1, {n_labels}), NULL)"
     return _examples(lines, fits, features, labels, n_labels)

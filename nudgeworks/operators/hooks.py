@@ -1,98 +1,104 @@
-"""Answering requests with a user's own code for loading the model, parsing a request and predicting."""
+"""Answering requests with a user's own code for loading the model, parsing, predicting or responding.
+
+Each step that is not replaced is done as the ordinary endpoint does it, so by default requests are parsed and
+responses written in the JVM. Whatever predicts is called once for all lines of a whole batch of requests.
+"""
 
 import json
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nudgeworks.domain import INDICATORS, INTERVENTIONS, REQUEST_TYPE
-from nudgeworks.functions.csv_text import CELL_PATTERN, NUMBER_PATTERN
-from nudgeworks.models.pairwise import PairwiseClassifier
+from nudgeworks.domain import INDICATORS, REQUEST_TYPE
+from nudgeworks.functions.arrow import from_ragged, to_ragged, with_nulls_of
+from nudgeworks.operators.requests import parsed_requests, response_json
 from nudgeworks.sources import storage
 from nudgeworks.sources.classifier_store import load_classifier
 
-ANSWERS = "request_id bigint, status string, response_json string, error string"
-_CELL, _NUMBER = re.compile(f"({CELL_PATTERN}),"), re.compile(NUMBER_PATTERN)
-
 
 class UnsupportedType(ValueError):
     """Raised by a parse hook for a content type that it does not take."""
 
 
-def parse_csv(body: str | None, content_type: str | None) -> np.ndarray:
-    """The default parse hook: the indicator rows of a CSV body."""
-    if content_type != REQUEST_TYPE:
-        raise UnsupportedType(f"Requests must be {REQUEST_TYPE}, not {content_type}")
-    lines = (body or "").removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").split("\n")
-    rows = [_cells(line) for line in lines if line]
-    if len(rows) < 2 or tuple(rows[0]) != INDICATORS:
-        raise ValueError("The body must have the indicators as its header, and at least one line")
-    for row_no, row in enumerate(rows[1:], start=1):
-        if len(row) != len(INDICATORS) or not all(map(_NUMBER.fullmatch, row)):
-            raise ValueError(f"Line {row_no} is not {len(INDICATORS)} numbers")
-    features = np.array(rows[1:], dtype=float)
-    if not np.isfinite(features).all():
-        raise ValueError("A number is too large")
-    return features
-
-
-def _cells(line: str) -> list[str]:
-    """The unquoted cells of a line; none if its quoting is broken."""
-    found = _CELL.findall(f"{line},")
-    if ",".join(found) != line:
-        return []
-    return [cell[1:-1].replace('""', '"') if cell.startswith('"') else cell for cell in found]
-
-
-def predict_interventions(features: np.ndarray, classifier: PairwiseClassifier) -> list[dict[str, str]]:
-    """The default predict hook: for each row, "0" or "1" by intervention."""
-    return [dict(zip(INTERVENTIONS, f"{code:0{len(INTERVENTIONS)}b}")) for code in classifier.predict(features)]
-
-
-def compact_json(prediction: Any) -> str:
-    """The default respond hook: JSON without white space."""
-    return json.dumps(prediction, separators=(",", ":"))
-
-
 @dataclass(frozen=True)
 class Hooks:
     """The steps of answering a request; replace any of them.
 
-    ``load`` gets the model's URI once per task, so the model need not be picklable; without it the model is
-    a stored classifier. ``parse`` gets the body and content type, and rejects a request by raising
-    ``ValueError``. Any other error fails the task, so that a bug or an outage is never recorded as a
-    request's final answer.
+    - ``load`` gets the model's URI once per task, so the model need not be picklable. Without it the model is a
+      stored classifier, and requests have its width; with it they have ``width`` indicators.
+    - ``parse`` turns a body and its content type into a sequence of rows, or rejects them by raising ``ValueError``.
+    - ``predict`` gets the rows of many requests as one array, and the model, and returns one result for each row.
+      Without it the results are the class codes of ``model.predict(rows)``.
+    - ``respond`` turns the list of one request's results into text. Without it codes become recommendations, and the
+      results of a ``predict`` hook a JSON list.
+
+    Any other error fails the task, so that a bug or an outage is never recorded as a request's final answer.
     """
 
     load: Callable[[str], Any] | None = None
-    parse: Callable[[str | None, str | None], Any] = parse_csv
-    predict: Callable[[Any, Any], Any] = predict_interventions
-    respond: Callable[[Any], str] = compact_json
-
-    def answer(self, model: Any, body: str | None, content_type: str | None) -> tuple[str, str | None, str | None]:
-        """One request's status, response and reason for rejection."""
-        try:
-            parsed = self.parse(body, content_type)
-        except ValueError as error:
-            return "unsupported_type" if isinstance(error, UnsupportedType) else "bad_body", None, str(error)
-        return "ok", self.respond(self.predict(parsed, model)), None
+    parse: Callable[[str | None, str | None], Sequence] | None = None
+    predict: Callable[[np.ndarray, Any], Sequence] | None = None
+    respond: Callable[[list], str] | None = None
+    width: int = len(INDICATORS)
 
 
 def answer_with_hooks(requests: DataFrame, hooks: Hooks, location: str, version: int | None = None) -> DataFrame:
-    """One row of ``ANSWERS`` for each request of a table or a stream, from the model at ``location``."""
+    """For each request of a table or a stream: ``request_id``, ``status``, ``response_json`` and ``error``."""
     uri = storage.full_uri(requests.sparkSession, location)
-    stored = None if hooks.load else load_classifier(requests.sparkSession, location, version)
+    stored = None if hooks.load else load_classifier(requests.sparkSession, location, version, width=None)
+    width, gives_codes = hooks.width if hooks.load else stored.width, not (hooks.predict or hooks.respond)
 
     def answer_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = hooks.load(uri) if hooks.load else stored
         for batch in filter(len, batches):
-            asked = zip(batch["request_body"].to_pylist(), batch["content_type"].to_pylist())
-            columns = (pa.array(column, pa.string()) for column in zip(*(hooks.answer(model, *one) for one in asked)))
-            yield pa.record_batch([batch["request_id"], *columns], ["request_id", "status", "response_json", "error"])
-
-    return requests.select("request_id", "content_type", "request_body").mapInArrow(answer_all, ANSWERS)
+            if hooks.parse:
+                statuses, errors, accepted, rows, lengths = _parsed_by(hooks.parse, batch)
+            else:
+                statuses, errors, accepted = batch["status"], batch["error"], batch["feature_rows"]
+                rows, lengths = to_ragged(accepted, width)
+            results = [] if not len(rows) else hooks.predict(rows, model) if hooks.predict else model.predict(rows)
+            if gives_codes:
+                answers = from_ragged(np.asarray(results, np.int32), lengths)
+            else:
+                answers = _texts(hooks, results, lengths)
+            columns = [batch["request_id"], statuses, with_nulls_of(accepted, answers), errors]
+            yield pa.record_batch(columns, ["request_id", "status", "answer", "error"])
+
+    asked = requests.select("request_id", "content_type", "request_body")
+    if not hooks.parse:
+        error = f"""CASE status
+            WHEN 'unsupported_type' THEN 'Requests must be {REQUEST_TYPE}'
+            WHEN 'bad_body' THEN 'The body must be the header i1 to i{width} and lines of {width} finite numbers'
+        END AS error"""
+        asked = parsed_requests(asked, width).selectExpr("request_id", "status", error, "feature_rows")
+    schema = f"request_id bigint, status string, answer {'array<int>' if gives_codes else 'string'}, error string"
+    response = f"{response_json('answer') if gives_codes else 'answer'} AS response_json"
+    return asked.mapInArrow(answer_all, schema).selectExpr("request_id", "status", response, "error")
+
+
+def _parsed_by(parse: Callable, batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array, pa.Array, np.ndarray, np.ndarray]:
+    """Each request's status, error and number of rows (null if rejected), and the accepted ones' rows and lengths."""
+    verdicts, parts = [], []
+    for body, content_type in zip(batch["request_body"].to_pylist(), batch["content_type"].to_pylist()):
+        try:
+            parts.append(parse(body, content_type))
+            verdicts.append(("ok", None, len(parts[-1])))
+        except ValueError as error:
+            verdicts.append(
+                ("unsupported_type" if isinstance(error, UnsupportedType) else "bad_body", str(error), None)
+            )
+    columns = (pa.array(column, kind) for column, kind in zip(zip(*verdicts), (pa.string(), pa.string(), pa.int64())))
+    return *columns, np.concatenate([*filter(len, parts)] or [[]]), np.array(list(map(len, parts)), np.int64)
+
+
+def _texts(hooks: Hooks, results: Sequence, lengths: np.ndarray) -> pa.Array:
+    listed = results.tolist() if isinstance(results, np.ndarray) else list(results)
+    if len(listed) != lengths.sum():
+        raise TypeError(f"The predict hook returned {len(listed)} results for {lengths.sum()} rows")
+    respond = hooks.respond or (lambda own: json.dumps(own, separators=(",", ":")))
+    return pa.array([respond(listed[start:end]) for start, end in pairwise([0, *lengths.cumsum()])], pa.string())

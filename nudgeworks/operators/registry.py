@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from nudgeworks.domain import APPROVAL_STATUSES, APPROVED, GATE_THRESHOLD
 from nudgeworks.functions import sql
+from nudgeworks.operators import timelines
 from nudgeworks.operators.metrics import passes_gate
 from nudgeworks.operators.ranking import with_place
 from nudgeworks.operators.relational import look_up, totals_by
@@ -51,8 +52,16 @@ def next_entries(runs: DataFrame, registered: DataFrame, approval_status: str =
 
 
 def approved_with_accuracy(entries: DataFrame, accuracies: DataFrame) -> DataFrame:
-    """The approved entries whose run is known and reports an ``accuracy``."""
-    return look_up(entries.where(IS_APPROVED), accuracies.where("accuracy IS NOT NULL"), "run_id", "inner")
+    """The approved entries whose run is known and reports an ``accuracy``, from checkpointed ``accuracies``."""
+    return entries.where(IS_APPROVED).join(accuracies.where("accuracy IS NOT NULL"), "run_id")
+
+
+def served_versions(log: DataFrame, accuracies: DataFrame, threshold: float = GATE_THRESHOLD) -> DataFrame:
+    """Each moment, ``since``, at which a group's highest approved version that passes the gate changes, and to what."""
+    following = "lead(changed_at) OVER (PARTITION BY model_group, model_version ORDER BY changed_at, change_id)"
+    periods = log.selectExpr("*", "changed_at AS since", f"{following} AS until")
+    deployable = checkpointed(approved_with_accuracy(periods, accuracies).where(passes_gate(threshold)))
+    return timelines.changes_of_highest(deployable, "model_group", "model_version")
 
 
 def most_accurate(candidates: DataFrame) -> DataFrame:

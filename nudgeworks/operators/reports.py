@@ -4,12 +4,14 @@ Reports are parsed as variants, which keep a quoted "0.9" apart from the number
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import GATE_THRESHOLD
 from nudgeworks.functions import sql
+from nudgeworks.session import REPEATED_KEYS_SETTING, setting
 
 FAMILY = "regression_metrics"
 ACCURACY_PATH, MSE_PATH = f"{FAMILY}.accuracy.value", f"{FAMILY}.mse.value"
@@ -21,12 +23,18 @@ def metric_report(metric: str, value: float | None) -> dict:
     return {FAMILY: {metric: {"value": value, "standard_deviation": "NaN"}}}
 
 
+def reading_reports(spark: SparkSession) -> AbstractContextManager:
+    """A ``with`` block in which any session can read reports. Their results must be computed within it."""
+    return setting(spark, REPEATED_KEYS_SETTING, "true")
+
+
 def with_report(runs: DataFrame) -> DataFrame:
     """Add ``report``: the parsed ``report_json``, or null unless all of it is one JSON object.
 
-    Of a key that is given twice the last counts, which takes a session setting.
+    Of a key that is given twice the last counts. That takes a session from ``start_session``, or ``reading_reports``.
     """
-    runs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if runs.sparkSession.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
+        raise ValueError(f"Reading reports needs {REPEATED_KEYS_SETTING}=true in the session")
     # The parser stops after the first value. Listing the text with its own hash shows that nothing follows.
     listed = "try_parse_json(concat('[', report_json, ',', xxhash64(report_json), ']'))"
     is_whole = "try_variant_get(listed, '$[1]', 'bigint') = xxhash64(report_json)"

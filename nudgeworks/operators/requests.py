@@ -14,7 +14,10 @@ from nudgeworks.domain import INDICATORS, REQUEST_TYPE
 from nudgeworks.functions import codes, csv_text, sql
 from nudgeworks.functions.arrow import to_vector
 from nudgeworks.models.pairwise import PairwiseClassifier
-from nudgeworks.operators.scoring import line_codes
+from nudgeworks.operators.scoring import confidence_of, line_codes
+
+# What is kept of a request that gets no answer.
+REJECTED = "IF(status = 'ok', NULL, struct(content_type, request_body)) AS rejected"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -33,17 +36,18 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def parsed_requests(requests: DataFrame) -> DataFrame:
-    """Add ``status`` and, if that is ``ok``, the body's ``feature_rows``.
+def parsed_requests(requests: DataFrame, width: int | str = len(INDICATORS)) -> DataFrame:
+    """Add ``status`` and, if that is ``ok``, the body's ``feature_rows``. ``width`` is a number or SQL for one.
 
-    The status is ``unsupported_type`` unless the content type is exactly text/csv, and ``bad_body`` unless
-    the body has exactly the indicators as its header and then one or more lines of that many numbers.
+    The status is ``unsupported_type`` unless the content type is exactly text/csv, and ``bad_body`` unless the
+    body's header is exactly i1, i2 and so on up to the width, and one or more lines of that many numbers follow.
     """
     is_csv = f"content_type <=> {sql.text(REQUEST_TYPE)}"
     lines = csv_text.lines(csv_text.without_byte_order_mark("request_body"))
-    has_header = f"size(lines) > 1 AND {csv_text.cells('get(lines, 0)')} = {sql.array(map(sql.text, INDICATORS))}"
+    names = f"split(concat('i', array_join(CAST(sequence(1, {width}) AS array<string>), ',i')), ',')"
+    has_header = f"size(lines) > 1 AND {csv_text.cells('get(lines, 0)')} = {names}"
     numbers = f"transform(slice(lines, 2, size(lines)), line -> {csv_text.numbers(csv_text.cells('line'))})"
-    is_sound = f"forall(numbers, row -> {sql.is_finite_vector('row', len(INDICATORS))})"
+    is_sound = f"forall(numbers, row -> {sql.is_finite_vector('row', width)})"
     status = f"CASE WHEN NOT {is_csv} THEN 'unsupported_type' WHEN feature_rows IS NULL THEN 'bad_body' ELSE 'ok' END"
     return (
         requests.selectExpr("*", f"IF({is_csv}, {lines}, NULL) AS lines")
@@ -60,9 +64,16 @@ def request_rows(requests: DataFrame) -> DataFrame:
 
 
 def scored_requests(requests: DataFrame, classifier: PairwiseClassifier) -> DataFrame:
-    """Add ``status`` and, if that is ``ok``, the predicted ``codes`` of the request's lines."""
-    predicted = line_codes({0: classifier}, "0", "feature_rows", len(INDICATORS))
-    return parsed_requests(requests).select(*requests.columns, "status", predicted.alias("codes"))
+    """Add ``status`` and, if that is ``ok``, the predicted ``codes`` of the request's lines and their ``confidences``.
+
+    A request must have as many indicators as the classifier takes.
+    """
+    return parsed_requests(requests, classifier.width).select(
+        *requests.columns,
+        "status",
+        line_codes({0: classifier}, "0", "feature_rows").alias("codes"),
+        confidence_of(classifier, "feature_rows").alias("confidences"),
+    )
 
 
 def response_json(predicted: str = "codes") -> str:
@@ -88,9 +99,11 @@ def with_deployed_version(requests: DataFrame, deployments: DataFrame) -> DataFr
     return requests.join(periods, during, "left").select(*requests.columns, "model_version")
 
 
-def replayed_requests(requests: DataFrame, classifiers: Mapping[int, PairwiseClassifier]) -> DataFrame:
+def replayed_requests(requests: DataFrame, classifiers: Mapping[int, PairwiseClassifier], *keep: str) -> DataFrame:
     """Score each request with its own ``model_version``; its status is ``no_model`` if that is not given."""
     has_model = f"model_version IN ({', '.join(map(str, classifiers)) or 'NULL'})"
-    predicted = line_codes(classifiers, "model_version", f"IF({has_model}, feature_rows, NULL)", len(INDICATORS))
+    predicted = line_codes(classifiers, "model_version", f"IF({has_model}, feature_rows, NULL)")
     status = F.expr(f"IF({has_model}, status, 'no_model') AS status")
-    return parsed_requests(requests).select("request_id", "model_version", status, predicted.alias("codes"))
+    widths = " ".join(f"WHEN {version} THEN {classifier.width}" for version, classifier in classifiers.items())
+    parsed = parsed_requests(requests, f"CASE model_version {widths} END" if classifiers else len(INDICATORS))
+    return parsed.select("request_id", "model_version", status, predicted.alias("codes"), *keep)

@@ -21,6 +21,8 @@ from nudgeworks.operators.examples import FEATURES, HAS_FEATURES
 from nudgeworks.operators.sequences import has_steps
 from nudgeworks.session import checkpointed
 
+_ROWS_COUPLED_AT_ONCE = 8_192
+
 
 def predicted_code(classifier: PairwiseClassifier, features: str = "features") -> Column:
     """The code with most votes, as ``predicted``."""
@@ -35,6 +37,26 @@ def class_probabilities(classifier: PairwiseClassifier, features: str = "feature
     return shares.alias("probabilities")
 
 
+def confidence_of(classifier: PairwiseClassifier, lines: str) -> Column:
+    """For each feature row in the array ``lines``, the probability of its predicted code; null if uncalibrated."""
+
+    @F.arrow_udf("array<double>")
+    def confidences(requests: pa.Array) -> pa.Array:
+        x, lengths = to_ragged(requests, classifier.width)
+        parts = np.array_split(x, 1 + len(x) // _ROWS_COUPLED_AT_ONCE)
+        own = [classifier.probabilities(part)[np.arange(len(part)), classifier.predict(part)] for part in parts]
+        return with_nulls_of(requests, from_ragged(np.concatenate(own), lengths))
+
+    return F.lit(None).cast("array<double>") if classifier.sigmoids is None else confidences(lines)
+
+
+def with_predicted(rows: DataFrame, classifier: StoredClassifier) -> DataFrame:
+    """Add the code that a whole or a sliced classifier has ``predicted`` from ``features``."""
+    if isinstance(classifier, SlicedClassifier):
+        return _predicted_in_slices(rows, classifier)
+    return rows.select("*", predicted_code(classifier))
+
+
 def with_predictions(examples: DataFrame, classifier: PairwiseClassifier, *keep: str) -> DataFrame:
     """The ``keep`` columns of examples, with their ``actual`` and ``predicted`` codes."""
     return examples.select(*keep, F.expr("code AS actual"), predicted_code(classifier))
@@ -91,16 +113,17 @@ def recommend(rows: DataFrame, classifier: PairwiseClassifier) -> DataFrame:
     return rows.select("row_id", vote.alias("vote")).selectExpr("row_id", "vote.*", *labels)
 
 
-def line_codes(classifiers: Mapping[int, PairwiseClassifier], version: str, lines: str, width: int) -> Column:
+def line_codes(classifiers: Mapping[int, PairwiseClassifier], version: str, lines: str) -> Column:
     """The code of each feature row in the array ``lines``, by the classifier that ``version`` names."""
 
     @F.arrow_udf("array<int>")
     def line_codes(versions: pa.Array, requests: pa.Array) -> pa.Array:
-        x, lengths = to_ragged(requests, width)
-        owners = np.repeat(to_vector(versions.filter(requests.is_valid())), lengths)
-        predicted = np.zeros(len(x), np.int32)
+        asked, owners = requests.drop_null(), to_vector(versions.filter(requests.is_valid()))
+        lengths = to_vector(asked.value_lengths())
+        predicted = np.zeros(lengths.sum(), np.int32)
         for owner in np.unique(owners).tolist():
-            predicted[owners == owner] = classifiers[owner].predict(x[owners == owner])
+            x, _ = to_ragged(asked.filter(owners == owner), classifiers[owner].width)
+            predicted[np.repeat(owners == owner, lengths)] = classifiers[owner].predict(x)
         return with_nulls_of(requests, from_ragged(predicted, lengths))
 
     return line_codes(F.expr(version), F.expr(lines))

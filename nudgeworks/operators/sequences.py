@@ -102,14 +102,3 @@ def cut_sequences(steps: DataFrame, length: int = SEQUENCE_STEPS) -> DataFrame:
         "steps[0].step_id AS first_step_id",
         "steps.readings AS x",
     )
-
-
-def latest_steps(steps: DataFrame, length: int = SEQUENCE_STEPS) -> DataFrame:
-    """Each learner's last ``length`` distinct steps, oldest first, as ``steps``.
-
-    Spark applies a limit on ``row_number`` within each partition before the shuffle, so a very active
-    learner sends only a few steps from each.
-    """
-    age = "row_number() OVER (PARTITION BY learner_id ORDER BY recorded_at DESC, step_id DESC)"
-    newest = steps.dropDuplicates(_STEP_KEY).selectExpr("*", f"{age} AS age").where(f"age <= {length}")
-    return totals_by(newest, ["learner_id"], steps=_ORDERED_STEPS)

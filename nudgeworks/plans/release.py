@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.jobs import release
-from nudgeworks.operators import registry, reports
+from nudgeworks.operators import registry
 from nudgeworks.operators.artifacts import model_files
 from nudgeworks.session import scratch_location
 from nudgeworks.sources.tables import REGISTRY_LOG, TRAINING_RUNS
@@ -41,5 +41,5 @@ def deploy_approved_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_approved_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's approved version with the best reported accuracy."""
     entries = registry.current_entries(REGISTRY_LOG.load(spark, data_dir))
-    accuracies = reports.run_accuracies(TRAINING_RUNS.load(spark, data_dir))
+    accuracies = release.measured_runs(spark, TRAINING_RUNS.within(data_dir))
     return registry.most_accurate(registry.approved_with_accuracy(entries, accuracies))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks.domain import SERVED_VERSION
+from nudgeworks.jobs import release
 from nudgeworks.operators.losses import PAIR_OBJECTIVES, pair_objectives
 from nudgeworks.session import scratch_location, small_frame
 from nudgeworks.sources.classifier_store import load_classifier
@@ -14,6 +15,7 @@ from nudgeworks.sources.tables import (
     REGISTRY_LOG,
     SCORE_REQUESTS,
     SVM_PAIRS,
+    TRAINING_RUNS,
 )
 from nudgeworks.streaming import approvals, ingest, learners, monitoring, serving
 
@@ -25,6 +27,15 @@ def serve_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "status", "response_json")
 
 
+def serve_promotions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's one answer by the version that approvals and the gate had deployed when it was received."""
+    history = scratch_location(spark, "serving-history")
+    release.record_deployments(spark, TRAINING_RUNS.within(data_dir), REGISTRY_LOG.within(data_dir), history)
+    source, model = SCORE_REQUESTS.within(data_dir), SVM_PAIRS.within(data_dir)
+    answers = serving.serve_deployed(spark, source, history, model, *_output_and_checkpoint(spark))
+    return answers.select("request_id", "model_version", "status", "codes")
+
+
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, typed training table that the arriving exports add up to."""
     return ingest.ingest_exports(spark, EXPORT_FILES.within(data_dir), *_output_and_checkpoint(spark))

@@ -6,9 +6,11 @@ from nudgeworks.plans.shared_sql import (
     LABEL_NAMES,
     REGISTRY_ENTRIES,
     REQUEST_LINES,
+    RUN_METRICS,
     SERVED_PREDICTIONS,
     SOUND_EXAMPLE,
     binary_value,
+    line_cells,
     linear_winners,
     named_cells,
     numbers,
@@ -27,6 +29,34 @@ SELECT request_id, status,
     '[' || array_to_string(list_transform(codes, lambda c: {response('c')}), ',') || ']' AS response_json
 FROM answered"""
 
+PROMOTED_ANSWERS = f"""
+WITH {REQUEST_LINES},
+standing AS (
+    SELECT request_id, model_version, run_id, approval_status
+    FROM bodies JOIN registry_log ON changed_at <= received_at AND model_group = 'interventions'
+    QUALIFY row_number() OVER (PARTITION BY request_id, model_version ORDER BY changed_at DESC, change_id DESC) = 1),
+served AS (
+    SELECT request_id, max(model_version) AS model_version FROM standing JOIN {RUN_METRICS} USING (run_id)
+    WHERE approval_status = 'Approved' AND accuracy >= 0.75 GROUP BY request_id),
+widths AS (
+    SELECT model_version, max(len(weights)) AS n FROM svm_pairs GROUP BY ALL HAVING min(len(weights)) = n),
+shapes AS (
+    SELECT request_id, max(len(x)) AS n_numbers FROM body_lines GROUP BY request_id
+    HAVING min(ifnull(list_count(x), 0)) = n_numbers),
+judged AS MATERIALIZED (
+    SELECT request_id, model_version, CASE
+        WHEN n IS NULL THEN 'no_model'
+        WHEN content_type IS DISTINCT FROM 'text/csv' THEN 'unsupported_type'
+        WHEN n_numbers = n AND {line_cells('lines[1]')} = list_transform(range(1, n + 1), lambda k: 'i' || k) THEN 'ok'
+        ELSE 'bad_body' END AS status
+    FROM bodies LEFT JOIN served USING (request_id) LEFT JOIN widths USING (model_version)
+    LEFT JOIN shapes USING (request_id)),
+accepted AS (FROM body_lines JOIN judged USING (request_id) WHERE status = 'ok'),
+answers AS (
+    SELECT request_id, list(predicted ORDER BY row_no) AS codes
+    FROM {linear_winners('accepted', 'request_id, row_no', 'p.model_version = r.model_version')} GROUP BY request_id)
+FROM judged LEFT JOIN answers USING (request_id)"""
+
 ENDPOINT_DAYS = f"""
 WITH {_ANSWERED}
 SELECT endpoint_name, received_at::DATE AS request_date, count(DISTINCT request_id) AS n_requests,

@@ -1,10 +1,11 @@
 """Queries that train a model, save it, and return what it learnt or predicts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nudgeworks.domain import SERVED_VERSION
-from nudgeworks.jobs import classifiers, networks
-from nudgeworks.jobs.end_to_end import run_end_to_end
+from nudgeworks.domain import SERVED_VERSION, WIDE_INDICATORS
+from nudgeworks.jobs import classifiers, networks, score
+from nudgeworks.jobs.end_to_end import release_and_serve, run_end_to_end
 from nudgeworks.operators.examples import usable_examples
 from nudgeworks.operators.losses import pair_objectives
 from nudgeworks.session import scratch_location, spread
@@ -14,6 +15,7 @@ from nudgeworks.sources.tables import (
     INDICATOR_ROWS,
     NET_LAYERS,
     REGISTRY_LOG,
+    SCORE_REQUESTS,
     SEQUENCE_SAMPLES,
     SVM_PAIRS,
 )
@@ -22,7 +24,29 @@ from nudgeworks.sources.tables import (
 def end_to_end_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of one run from raw exports to a registered and possibly deployed version."""
     output = scratch_location(spark, "end-to-end")
-    return run_end_to_end(spark, EXPORT_FILES.within(data_dir), output, REGISTRY_LOG.within(data_dir))
+    return run_end_to_end(
+        spark, EXPORT_FILES.within(data_dir), output, REGISTRY_LOG.within(data_dir), probability=False
+    )
+
+
+def release_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's answer by the version that serves once a new calibrated one has been through the gate."""
+    exports, requests, base, log = (
+        table.within(data_dir) for table in (EXPORT_FILES, SCORE_REQUESTS, SVM_PAIRS, REGISTRY_LOG)
+    )
+    answers = release_and_serve(spark, exports, requests, scratch_location(spark, "release"), base, SERVED_VERSION, log)
+    return answers.select("request_id", "model_version", "accuracy", "codes", "confidences")
+
+
+def tune_and_serve_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's answer by the best recommender for the exports with 13 indicators, and that one's setting."""
+    folder, exports = scratch_location(spark, "wide"), EXPORT_FILES.within(data_dir)
+    grid = classifiers.tune_classifier(
+        spark, exports, f"{folder}/model", probability=False, n_indicators=WIDE_INDICATORS
+    )
+    best = grid.where("is_best").drop("fold_f1", "is_best").first()
+    answers = score.write_responses(spark, SCORE_REQUESTS.within(data_dir), f"{folder}/model", f"{folder}/responses")
+    return answers.select("request_id", *(F.lit(value).alias(name) for name, value in best.asDict().items()), "codes")
 
 
 def train_linear_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +104,13 @@ def train_housing_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.train_housing(spark, blocks, blocks, scratch_location(spark, "housing-model"))
 
 
+def housing_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The housing network's train and test error, in squared house values, in each of 100 epochs of mini-batches."""
+    blocks, model = HOUSING_BLOCKS.within(data_dir), scratch_location(spark, "housing-model")
+    networks.train_housing(spark, blocks, blocks, model)
+    return networks.read_curve(spark, f"{model}/1")
+
+
 def housing_net_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The housing network's exact learning curve over 100 whole-table steps from its stored start."""
     model = scratch_location(spark, "housing-descent")
@@ -97,6 +128,13 @@ def train_sequence_lstm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.train_lstm(spark, samples, samples, scratch_location(spark, "sequence-model"))
 
 
+def sequence_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new LSTM's train and test loss and accuracy in each of ten epochs of mini-batches."""
+    samples, model = SEQUENCE_SAMPLES.within(data_dir), scratch_location(spark, "sequence-model")
+    networks.train_lstm(spark, samples, samples, model)
+    return networks.read_curve(spark, model)
+
+
 def finetune_sequence_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored LSTM's exact learning curve over ten more whole-table steps."""
     model = scratch_location(spark, "finetuned-model")

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from nudgeworks.domain import INDICATORS, N_CODES
 from nudgeworks.functions.arrow import from_matrix, from_ragged, to_matrix, to_ragged, to_vector
 from nudgeworks.models.kernels import Kernel
-from nudgeworks.models.pairwise import PairwiseClassifier, SlicedClassifier, StoredClassifier, shared_vectors
+from nudgeworks.models.pairwise import Expansion, PairwiseClassifier, SlicedClassifier, StoredClassifier, expansions_of
 from nudgeworks.session import checkpointed
 from nudgeworks.sources import storage
 
 # A model is sent to every task, so its size is checked: this many values are 64 MB.
 MAX_MODEL_VALUES = 8_000_000
 _MAX_PAIRS = math.comb(N_CODES, 2)
+_AMBIGUOUS = "a pair occurs twice; choose one version"
 _SCHEMA = (
     "model_version bigint, model_name string, class_a int, class_b int, intercept double, weights array<double>, "
     "kernel string, poly_degree int, gamma double, vectors array<array<double>>, coefs array<double>, "
@@ -51,41 +52,62 @@ def read_pairs(spark: SparkSession, location: str) -> DataFrame:
 
 def save_classifier(spark: SparkSession, classifier: PairwiseClassifier, location: str, version: int = 1) -> None:
     """Store a classifier, with its calibration if it has one, in place of an earlier one."""
-    n_pairs, kernel = len(classifier.pairs), classifier.kernel
     class_a, class_b = classifier.pairs.astype(np.int32).T
-    columns = {"model_version": [version] * n_pairs, "class_a": class_a, "class_b": class_b}
-    if classifier.vectors is None:
-        columns["weights"] = from_matrix(classifier.weights)
+    columns = {"model_version": [version] * len(class_a), "class_a": class_a, "class_b": class_b}
+    if classifier.expansions:
+        listed = pa.concat_tables(map(_listed_by_pair, classifier.expansions)).sort_by("place").drop_columns("place")
+        columns |= dict(zip(listed.column_names, listed.columns))
     else:
-        used = classifier.weights != 0
-        columns |= {
+        columns["weights"] = from_matrix(classifier.weights)
+    columns["intercept"] = classifier.intercepts
+    if classifier.sigmoids is not None:
+        columns["prob_a"], columns["prob_b"] = classifier.sigmoids.T
+    storage.write_table(spark.createDataFrame(pa.table(columns)).coalesce(1), pair_table(location))
+
+
+def _listed_by_pair(expansion: Expansion) -> pa.Table:
+    n_pairs, kernel, used = len(expansion.places), expansion.kernel, expansion.weights != 0
+    return pa.table(
+        {
+            "place": expansion.places,
             "model_name": [kernel.name] * n_pairs,
             "kernel": [kernel.name] * n_pairs,
             "poly_degree": np.full(n_pairs, kernel.degree, np.int32),
             "gamma": np.full(n_pairs, kernel.gamma),
-            "vectors": from_ragged(from_matrix(classifier.vectors[used.nonzero()[1]]), used.sum(axis=1)),
-            "coefs": from_ragged(classifier.weights[used], used.sum(axis=1)),
+            "vectors": from_ragged(from_matrix(expansion.vectors[used.nonzero()[1]]), used.sum(axis=1)),
+            "coefs": from_ragged(expansion.weights[used], used.sum(axis=1)),
         }
-    columns["intercept"] = classifier.intercepts
-    if classifier.sigmoids is not None:
-        columns["prob_a"], columns["prob_b"] = classifier.sigmoids.T
-    storage.write_table(spark.createDataFrame(pa.table(columns)).coalesce(1), pair_table(location))
+    )
 
 
 def load_classifier(
-    spark: SparkSession, location: str, version: int | str | None = None, width: int = len(INDICATORS)
+    spark: SparkSession, location: str, version: int | str | None = None, width: int | None = len(INDICATORS)
 ) -> PairwiseClassifier:
-    """Load and check one classifier. ``version`` is its number or name, if the location holds several."""
+    """Load and check one classifier of at most ``MAX_MODEL_VALUES`` in all, which any trainer here stays within.
+
+    ``version`` is its number or name, if the location holds several. It must take ``width`` indicators, or any one
+    number of them if that is None.
+    """
+    classifier = load_in_slices(spark, location, version, width)
+    if isinstance(classifier, SlicedClassifier):
+        raise ModelError(f"The classifier at {location} is too large to send to the tasks whole")
+    return classifier
+
+
+def load_in_slices(
+    spark: SparkSession, location: str, version: int | str | None = None, width: int | None = len(INDICATORS)
+) -> StoredClassifier:
+    """``load_classifier`` for batch jobs, which apply a kernel classifier that is too large slice by slice."""
     pairs, label = read_pairs(spark, location), f"The classifier at {location}"
     if version is not None:
         pairs = pairs.where(F.col("model_name" if isinstance(version, str) else "model_version") == version)
         label = f"Classifier {version} at {location}"
-    sized = pairs.withColumn("is_oversized", F.expr(f"{_N_VALUES} > {MAX_MODEL_VALUES // _MAX_PAIRS}"))
-    bounded = {name: F.expr(f"IF(is_oversized, NULL, {name})") for name in ("weights", "vectors", "coefs")}
-    table = sized.withColumns(bounded).limit(_MAX_PAIRS + 1).toArrow()
-    if to_vector(table["is_oversized"]).any():
-        raise ModelError(f"{label} is too large to send to the tasks")
-    return classifier_from_pairs(table, label, width)
+    sizes = [size for (size,) in pairs.selectExpr(_N_VALUES).take(_MAX_PAIRS + 1)]
+    if len(sizes) > _MAX_PAIRS:
+        raise ModelError(f"{label} cannot be loaded: {_AMBIGUOUS}")
+    if sum(sizes) > MAX_MODEL_VALUES:
+        return _sliced(pairs, label, math.ceil(sum(sizes) / MAX_MODEL_VALUES), width)
+    return classifier_from_pairs(pairs.toArrow(), label, width)
 
 
 def with_every_classifier(
@@ -93,6 +115,7 @@ def with_every_classifier(
     key: str,
     apply: Callable[[dict[Any, StoredClassifier], str], DataFrame],
     max_values: int = MAX_MODEL_VALUES,
+    width: int | None = len(INDICATORS),
 ) -> DataFrame:
     """The union of ``apply(classifiers by key, SQL condition on the key)`` over all stored models.
 
@@ -102,36 +125,41 @@ def with_every_classifier(
     """
     n_shares = math.ceil((pairs.selectExpr(f"sum({_N_VALUES})").first()[0] or 0) / max_values)
     if n_shares <= 1:
-        return apply(_load_all(pairs, key), "true")
+        return apply(_load_all(pairs, key, width), "true")
 
     sizes, results = pairs.groupBy(key).agg(F.expr(f"sum({_N_VALUES}) AS n_values")), []
     for number in range(n_shares):
         share = f"pmod(xxhash64({key}), {n_shares}) = {number}"
         oversized = dict(sizes.where(f"{share} AND n_values > {max_values}").collect())
-        classifiers = _load_all(pairs.where(share).where(~F.col(key).isin(list(oversized))), key)
+        classifiers = _load_all(pairs.where(share).where(~F.col(key).isin(list(oversized))), key, width)
         for name, n_values in oversized.items():
-            classifiers[name] = _sliced(pairs.where(F.col(key) == name), name, math.ceil(n_values / max_values))
+            n_slices = math.ceil(n_values / max_values)
+            classifiers[name] = _sliced(pairs.where(F.col(key) == name), f"Classifier {name}", n_slices, width)
         results.append(checkpointed(apply(classifiers, share)))
     return reduce(lambda left, right: left.union(right), results)
 
 
-def _load_all(pairs: DataFrame, key: str) -> dict[Any, StoredClassifier]:
+def _load_all(pairs: DataFrame, key: str, width: int | None) -> dict[Any, StoredClassifier]:
     table = pairs.toArrow()
     names = to_vector(table[key])
     return {
-        name: classifier_from_pairs(table.filter(names == name), f"Classifier {name}")
+        name: classifier_from_pairs(table.filter(names == name), f"Classifier {name}", width)
         for name in np.unique(names).tolist()
     }
 
 
-def _sliced(pairs: DataFrame, name: object, n_slices: int) -> SlicedClassifier:
+def _sliced(pairs: DataFrame, label: str, n_slices: int, width: int | None) -> SlicedClassifier:
     def load(number: int) -> PairwiseClassifier:
         in_slice = f"(item, place) -> place % {n_slices} = {number}"
         columns = {column: F.expr(f"filter({column}, {in_slice})") for column in ("vectors", "coefs")}
         part = pairs.withColumns(columns).withColumn("intercept", F.col("intercept") * int(number == 0))
-        return classifier_from_pairs(part.toArrow(), f"Classifier {name}")
+        return classifier_from_pairs(part.toArrow(), label, width)
 
-    return SlicedClassifier(n_slices, load)
+    widest = pairs.selectExpr("max(array_size(get(vectors, 0)))").first()[0]
+    if widest is None or not pairs.where("weights IS NOT NULL").isEmpty():
+        raise ModelError(f"{label} is too large to send to the tasks, and only support vectors can be sliced")
+    width = width or widest
+    return SlicedClassifier(n_slices, width, load)
 
 
 def of_width(pairs: DataFrame, width: int = len(INDICATORS)) -> DataFrame:
@@ -140,7 +168,13 @@ def of_width(pairs: DataFrame, width: int = len(INDICATORS)) -> DataFrame:
     return pairs.join(misfits, "model_version", "left_anti")
 
 
-def classifier_from_pairs(table: pa.Table, label: str, width: int = len(INDICATORS)) -> PairwiseClassifier:
+def of_one_width(pairs: DataFrame) -> DataFrame:
+    """The pairs of those linear versions whose pairs all have the same number of weights."""
+    widths = pairs.groupBy("model_version").agg(F.expr("min(size(weights)) = max(size(weights)) AS is_even"))
+    return pairs.join(widths.where("is_even"), "model_version", "left_semi")
+
+
+def classifier_from_pairs(table: pa.Table, label: str, width: int | None = len(INDICATORS)) -> PairwiseClassifier:
     """Check one model's pairs and build the classifier. Errors begin with ``label``."""
     try:
         return _classifier(table.sort_by([("class_a", "ascending"), ("class_b", "ascending")]), width)
@@ -161,35 +195,48 @@ def _lengths(lists: pa.Array) -> np.ndarray:
     return to_vector(lists.value_lengths())
 
 
-def _classifier(table: pa.Table, width: int) -> PairwiseClassifier:
+def _classifier(table: pa.Table, width: int | None) -> PairwiseClassifier:
     _require(table.num_rows > 0, "it is missing")
     pairs = np.column_stack([to_vector(table["class_a"]), to_vector(table["class_b"])])
     ordered = (0 <= pairs[:, 0]) & (pairs[:, 0] < pairs[:, 1]) & (pairs[:, 1] < N_CODES)
     _require(ordered.all(), f"its pairs must be ascending codes from 0 to {N_CODES - 1}")
-    _require(len(np.unique(pairs, axis=0)) == len(pairs), "a pair occurs twice; choose one version")
+    _require(len(np.unique(pairs, axis=0)) == len(pairs), _AMBIGUOUS)
 
+    weights, expansions = None, ()
     if _has(table, "kernel"):
-        kernel, vectors, weights = _kernel_expansion(table, width)
+        expansions = _expansions(table, width)
     else:
-        _require((_lengths(table["weights"].combine_chunks()) == width).all(), f"every pair must have {width} weights")
-        kernel, vectors, weights = Kernel(), None, to_matrix(table["weights"], width)
+        lengths = _lengths(table["weights"].combine_chunks())
+        width = _width(lengths, width)
+        _require((lengths == width).all(), f"every pair must have {width} weights")
+        weights = to_matrix(table["weights"], width)
     intercepts, sigmoids = to_vector(table["intercept"]), None
     if _has(table, "prob_a"):
         sigmoids = np.column_stack([to_vector(table["prob_a"]), to_vector(table["prob_b"])])
-    values = (part for part in (weights, intercepts, vectors, sigmoids, kernel.gamma) if part is not None)
-    _require(all(np.isfinite(part).all() for part in values), "it has a value that is not finite")
-    return PairwiseClassifier(pairs.astype(np.int64), weights, intercepts, kernel, vectors, sigmoids)
+    _require_finite(weights, intercepts, sigmoids)
+    return PairwiseClassifier(pairs.astype(np.int64), weights, intercepts, expansions, sigmoids)
+
+
+def _width(lengths: np.ndarray, wanted: int | None) -> int:
+    return wanted or int(np.nanmax(lengths, initial=1))
+
+
+def _require_finite(*parts: np.ndarray | None) -> None:
+    _require(all(part is None or np.isfinite(part).all() for part in parts), "it has a value that is not finite")
 
 
-def _kernel_expansion(table: pa.Table, width: int) -> tuple[Kernel, np.ndarray, np.ndarray]:
-    """The kernel, the distinct support vectors, and every pair's coefficient for each of them."""
+def _expansions(table: pa.Table, width: int | None) -> tuple[Expansion, ...]:
+    """The pairs' kernels, support vectors and coefficients. The pairs need not share a kernel."""
     settings = zip(*(table[name].to_pylist() for name in ("kernel", "gamma", "poly_degree")))
-    kernel, *others = {Kernel(name, gamma, degree if name == "poly" else 1) for name, gamma, degree in settings}
-    _require(not others, "its pairs do not share one finite kernel")
-    _require(None not in (kernel.gamma, kernel.degree) and kernel.degree >= 0, "its gamma or degree is invalid")
-
-    vector_lists, coefs = table["vectors"].combine_chunks(), table["coefs"].combine_chunks()
-    _require((_lengths(vector_lists) == _lengths(coefs)).all(), "every support vector must have one coefficient")
-    _require((_lengths(vector_lists.flatten()) == width).all(), f"every support vector must have {width} values")
-    listed, per_pair = to_ragged(vector_lists, width)
-    return kernel, *shared_vectors(listed, to_vector(coefs.flatten()), per_pair)
+    kernels = [Kernel(name, gamma, degree if name == "poly" else 1) for name, gamma, degree in settings]
+    are_valid = all(None not in (kernel.gamma, kernel.degree) and kernel.degree >= 0 for kernel in kernels)
+    _require(are_valid, "its gamma or degree is invalid")
+
+    vector_lists, coef_lists = table["vectors"].combine_chunks(), table["coefs"].combine_chunks()
+    _require((_lengths(vector_lists) == _lengths(coef_lists)).all(), "every support vector must have one coefficient")
+    lengths = _lengths(vector_lists.flatten())
+    width = _width(lengths, width)
+    _require((lengths == width).all(), f"every support vector must have {width} values")
+    (listed, per_pair), coefs = to_ragged(vector_lists, width), to_vector(coef_lists.flatten())
+    _require_finite(listed, coefs, to_vector(table["gamma"]))
+    return expansions_of(kernels, listed, coefs, per_pair)

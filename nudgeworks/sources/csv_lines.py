@@ -4,7 +4,7 @@ The *line table* has ``file_path``, ``row_no`` and ``line``. Data lines count fr
 one row with ``row_no`` 0 that stands for the file itself, so empty files stay visible.
 
 Each row also describes its file: its ``header``, its ``n_columns``, and the ``places`` at which the wanted
-column names stand. These are worked out once per file. A file that the scan passes over has only its own
+column names stand. These are worked out once per piece. A file that the scan passes over has only its own
 row, with a null header.
 """
 
@@ -24,7 +24,7 @@ from nudgeworks.sources.tables import EXPORT_FILES
 
 LINE_KEY = ("file_path", "row_no")
 _FROM_THE_TOP = ("0L AS lines_before", "string(NULL) AS header_line")
-_LINES_KEPT_TOGETHER = 512
+_LINES_PER_PIECE = 512
 # A text in a table is below 2 GB, which is the work of at most this many scan partitions.
 _PARTITIONS_IN_LARGEST_TEXT = 16
 
@@ -38,10 +38,13 @@ def read_lines(
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Files as ``pieces`` of whole lines. With ``csv_only``, a scan takes just the paths that end in .csv."""
+    """Files as bounded ``pieces`` of whole lines. With ``csv_only``, a scan takes just the paths that end in .csv.
+
+    ``headers`` has the ``header`` of each file that is taken, and is computed from the first line alone.
+    """
 
     pieces: DataFrame
-    pieces_are_bounded: bool
+    headers: DataFrame
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, csv_only: bool = True) -> "CsvFiles":
@@ -56,12 +59,17 @@ class CsvFiles:
     @classmethod
     def of_texts(cls, files: DataFrame, csv_only: bool = True) -> "CsvFiles":
         """The files of rows that each hold a ``file_path`` and its whole ``file_text``."""
-        taken = _is_taken(csv_only)
-        lines = csv_text.lines(f"IF({taken}, {csv_text.without_byte_order_mark('file_text')}, '')")
-        pieces = files.selectExpr(
-            "file_path", f"{taken} AS is_taken", "0L AS start", *_FROM_THE_TOP, f"{lines} AS lines"
+        taken, text = _is_taken(csv_only), csv_text.without_byte_order_mark("file_text")
+        lines = csv_text.lines(f"IF({taken}, {text}, NULL)")
+        starts = f"sequence(0, greatest(size(all_lines) - 1, 0), {_LINES_PER_PIECE})"
+        parts = f"transform({starts}, start -> struct(start, slice(all_lines, start + 1, {_LINES_PER_PIECE})))"
+        pieces = (
+            files.selectExpr("file_path", f"{taken} AS is_taken", f"{lines} AS all_lines")
+            .selectExpr("file_path", "is_taken", "get(all_lines, 0) AS header_line", f"{parts} AS parts")
+            .selectExpr("file_path", "is_taken", "header_line", "inline(parts) AS (start, lines)")
         )
-        return cls(_with_header(pieces), pieces_are_bounded=False)
+        placed = _evened_out(pieces).selectExpr("*", "bigint(start) AS lines_before")
+        return cls(_with_header(placed), _headers(files.where(taken), text))
 
     @classmethod
     def of_tree(cls, tree: FileTree, csv_only: bool = True, piece_bytes: int = PIECE_BYTES) -> "CsvFiles":
@@ -84,11 +92,12 @@ class CsvFiles:
             lines_before = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY start) - n_lines"
             header_line = "min_by(first_line, IF(n_lines > 0, start, NULL)) OVER (PARTITION BY file_path)"
             placed = placed.union(checkpointed(counted.selectExpr(*pieces.columns, lines_before, header_line)))
-        return cls(_with_header(_with_lines(tree, placed)), pieces_are_bounded=True)
+        tops = pieces.where("is_taken AND start = 0").withColumn("stop", F.expr("bigint(NULL)"))
+        return cls(_with_header(_with_lines(tree, placed)), _headers(tree.with_text(tops), "text"))
 
-    def headers(self) -> DataFrame:
-        """The ``header`` of each file that the scan takes."""
-        return self.pieces.where("is_taken AND start = 0").select("header")
+    def signature(self) -> str:
+        """A text that changes with the names and the lines of the files that are taken."""
+        return str(self.pieces.where("is_taken").selectExpr("bit_xor(xxhash64(file_path, start, lines))").first()[0])
 
     def lines(self, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
         """The line table, with the ``places`` of the columns ``names``."""
@@ -96,10 +105,9 @@ class CsvFiles:
             "*", "array_size(header) AS n_columns", f"{csv_text.places_of('names')} AS places"
         )
         kept = "CASE WHEN n_columns > 0 THEN lines WHEN start = 0 THEN array('') END"
-        lines = described.selectExpr("*", f"posexplode({kept}) AS (place, line)").selectExpr(
+        return described.selectExpr("*", f"posexplode({kept}) AS (place, line)").selectExpr(
             "file_path", "lines_before + place AS row_no", "line", "header", "n_columns", "places"
         )
-        return lines if self.pieces_are_bounded else _evened_out(lines)
 
 
 def _is_taken(csv_only: bool) -> str:
@@ -116,9 +124,14 @@ def _with_header(pieces: DataFrame) -> DataFrame:
     return pieces.selectExpr("*", f"IF(is_taken, coalesce({names}, array()), NULL) AS header")
 
 
-def _evened_out(lines: DataFrame) -> DataFrame:
-    """Deal runs of lines to all cores, unless the scan is so large that no one text can hold it up."""
-    n_partitions, cores = lines.rdd.getNumPartitions(), parallelism(lines.sparkSession)
+def _headers(files: DataFrame, text: str) -> DataFrame:
+    tops = files.selectExpr(f"{csv_text.first_line(text)} AS header_line")
+    return tops.selectExpr(f"coalesce({csv_text.cells('header_line')}, array()) AS header")
+
+
+def _evened_out(pieces: DataFrame) -> DataFrame:
+    """Deal pieces to all cores, unless the scan is so large that no one text can hold it up."""
+    n_partitions, cores = pieces.rdd.getNumPartitions(), parallelism(pieces.sparkSession)
     if n_partitions > _PARTITIONS_IN_LARGEST_TEXT * cores:
-        return lines
-    return lines.repartition(max(n_partitions, cores), "file_path", F.expr(f"row_no DIV {_LINES_KEPT_TOGETHER}"))
+        return pieces
+    return pieces.repartition(max(n_partitions, cores), "file_path", "start")

@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from nudgeworks.sources import storage
 PIECE_BYTES = 8 << 20
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 64 << 10
+_ENTRIES_PER_BATCH = 10_000
 _ENTRIES = pa.schema({"file_path": pa.string(), "n_bytes": pa.int64(), "turn": pa.int64(), "is_folder": pa.bool_()})
 
 
@@ -62,25 +64,26 @@ class FileTree:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "FileTree":
-        """List a tree, or a single file, with one Spark job for each level of subfolders."""
+        """List a tree, or a single file, with one Spark job for each level of folders."""
         storage.require_present(spark, location)
         system, root = _open_uri(storage.full_uri(spark, location))
         top = system.get_file_info(root)
-        if top.is_file:
-            root = posixpath.dirname(root)
-        first = _entries("", [top] if top.is_file else system.get_file_info(fs.FileSelector(root)))
-        entries = level = spark.createDataFrame(pa.Table.from_batches([first]))
-        is_nested = any(first["is_folder"].to_pylist())
-        while is_nested:
-            folders = level.where("is_folder").repartition(parallelism(spark), "file_path")
+        root, name = posixpath.split(root) if top.is_file else (root, "")
+        entries = level = spark.createDataFrame(pa.table([[name], [top.size], [0], [not top.is_file]], schema=_ENTRIES))
+        n_folders = int(not top.is_file)
+        while n_folders:
+            folders = level.where("is_folder").repartition(min(n_folders, parallelism(spark)), "file_path")
             level = checkpointed(folders.mapInArrow(partial(_list_folders, system, root), entries.schema))
-            entries, is_nested = entries.union(level), not level.where("is_folder").isEmpty()
+            entries, n_folders = entries.union(level), level.where("is_folder").count()
         files = entries.where("NOT is_folder").drop("is_folder")
         cost, largest = files.selectExpr(f"sum(n_bytes + {_OPEN_COST_BYTES})", "max(n_bytes)").first()
         return cls(system, root, files, largest or 0, max(parallelism(spark), math.ceil((cost or 0) / _TASK_BYTES)))
 
     def with_text(self, pieces: DataFrame) -> DataFrame:
-        """Add ``text`` to numbered pieces of the files: the lines that begin from byte ``start`` up to ``stop``."""
+        """Add ``text`` to numbered pieces of the files: the lines that begin from byte ``start`` up to ``stop``.
+
+        A piece whose ``stop`` is null ends with the file's first line that is not empty.
+        """
         dealt = pieces.repartitionById(self.n_tasks, F.expr(f"int((turn + piece_no) % {self.n_tasks})"))
         schema = pieces.selectExpr("*", "string(NULL) AS text").schema
         return dealt.mapInArrow(partial(_read_pieces, self.system, self.root), schema)
@@ -99,26 +102,24 @@ def _is_content(info: fs.FileInfo) -> bool:
     return info.type == fs.FileType.Directory or (info.is_file and not is_checksum)
 
 
-def _entries(folder: str, found: Iterable[fs.FileInfo]) -> pa.RecordBatch:
-    """The entries of one folder. Files take their turns in order of size, which deals them out evenly."""
-    by_size = sorted(filter(_is_content, found), key=lambda info: (info.size or 0, info.path))
-    rows = [
-        dict(zip(_ENTRIES.names, (posixpath.join(folder, info.base_name), info.size, turn, not info.is_file)))
-        for turn, info in enumerate(by_size, start=zlib.crc32(folder.encode()))
-    ]
-    return pa.RecordBatch.from_pylist(rows, _ENTRIES)
-
-
 def _list_folders(system: fs.FileSystem, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            yield _entries(folder, system.get_file_info(fs.FileSelector(posixpath.join(root, folder))))
-
-
-def _read_lines(system: fs.FileSystem, path: str, start: int, stop: int) -> str:
-    if start >= stop:
+    for folder in (name for batch in batches for name in batch["file_path"].to_pylist()):
+        found = filter(_is_content, system.get_file_info(fs.FileSelector(posixpath.join(root, folder))))
+        entries = (
+            (posixpath.join(folder, info.base_name), info.size, turn, not info.is_file)
+            for turn, info in enumerate(found, start=zlib.crc32(folder.encode()))
+        )
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), _ENTRIES)
+
+
+def _read_lines(system: fs.FileSystem, path: str, start: int, stop: int | None) -> str:
+    if stop is not None and start >= stop:
         return ""
     with io.BufferedReader(system.open_input_file(path)) as file:
+        if stop is None:
+            lines = io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="\n")
+            return next((line for line in lines if line not in ("\n", "\r\n")), "")
         if start:
             file.seek(start - 1)
             file.readline()

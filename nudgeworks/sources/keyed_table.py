@@ -1,7 +1,6 @@
 """Upserts on plain Parquet folders."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +19,22 @@ class KeyedTable:
     Every write adds a numbered folder, either a snapshot or just the changed rows, which counts once Spark
     has marked it ``_SUCCESS``. A write that is cut short is therefore invisible, and repeating one does no
     harm. Nothing is ever deleted: folders before the newest snapshot are left to a retention policy.
+
+    With ``n_buckets``, each folder is partitioned by a hash of the first key column, and snapshots are taken bucket by
+    bucket. A write then reads and rewrites only buckets that it touches. A table's number of buckets must not change,
+    but reading all of it does not need that number.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, key: Sequence[str], n_buckets: int | None = None
+    ):
         self._spark = spark
         self._location = location
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
+        self._bucket = n_buckets and f"concat(pmod(xxhash64({key[0]}), {n_buckets}), '-of-{n_buckets}')"
+        self._n_buckets = n_buckets
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -35,23 +42,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        parts = [
-            self._spark.read.schema(self._schema).parquet(f"{self._location}/{folder}")
-            for folder in self._live_folders()
-        ]
-        if not parts:
-            return small_frame(self._spark, self._schema, [])
-        snapshot, *changes = parts
-        return self._overlaid(snapshot, self._newest(changes)) if changes else snapshot
+        return self._rows_in(self._live_folders().values())
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those buckets that ``rows`` belong to."""
+        live, wanted = self._live_folders(), rows.selectExpr(self._bucket).distinct().collect()
+        return self._rows_in([live[bucket] for (bucket,) in wanted if bucket in live])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys must differ, in place of any stored rows with the same keys."""
-        rows = rows.select(self._columns)
-        n_folders = len(self._live_folders())
-        if n_folders > _CHANGES_PER_SNAPSHOT:
-            self._add(self._overlaid(self.read(), rows), _SNAPSHOT)
-        else:
-            self._add(rows, _CHANGES if n_folders else _SNAPSHOT)
+        self._add(rows.select(self._columns), _CHANGES if self.exists() else _SNAPSHOT)
+        if crowded := [folders for folders in self._live_folders().values() if len(folders) > _CHANGES_PER_SNAPSHOT]:
+            self._add(self._rows_in(crowded), _SNAPSHOT)
 
     def upsert_row(self, values: Sequence) -> None:
         """Upsert one row, given in the order of the table's columns."""
@@ -63,6 +65,8 @@ class KeyedTable:
 
     def mirror(self, rows: DataFrame) -> None:
         """Upsert ``rows`` and remove all other keys. Writes nothing if the table already equals them."""
+        if self._bucket:
+            raise ValueError("A table with buckets cannot lose keys")
         rows = rows.select(self._columns)
         if self.exists():
             stored = self.read()
@@ -70,28 +74,47 @@ class KeyedTable:
                 return
         self._add(rows, _SNAPSHOT)
 
-    def _live_folders(self) -> list[str]:
-        """The newest finished snapshot and the finished changes after it."""
-        live = []
-        for marker in storage.matching(self._spark, self._location, "[0-9]*-*/_SUCCESS"):
-            folder = marker.partition("/")[0]
-            live = [folder] if folder.endswith(_SNAPSHOT) else [*live, folder]
+    def _live_folders(self) -> dict[str, list[str]]:
+        """For each bucket, its newest finished snapshot and the finished changes after it."""
+        finished = [marker.partition("/")[0] for marker in self._matching("[0-9]*-*/_SUCCESS")]
+        parts, live = self._matching("[0-9]*-*/bucket=*"), {}
+        for folder in parts or finished:
+            write, _, bucket = folder.partition("/bucket=")
+            if self._n_buckets and bucket and not bucket.endswith(f"-of-{self._n_buckets}"):
+                raise ValueError(f"The table at {self._location} has bucket {bucket}, not {self._n_buckets} buckets")
+            if write in finished:
+                live[bucket] = [folder] if write.endswith(_SNAPSHOT) else [*live.get(bucket, ()), folder]
         return live
 
+    def _matching(self, pattern: str) -> list[str]:
+        return storage.matching(self._spark, self._location, pattern)
+
     def _add(self, rows: DataFrame, kind: str) -> None:
-        taken = storage.matching(self._spark, self._location, "[0-9]*-*")
+        taken = self._matching("[0-9]*-*")
         number = int(taken[-1].partition("-")[0]) + 1 if taken else 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self._bucket:
+            together = rows.selectExpr("*", f"{self._bucket} AS bucket").hint("rebalance", "bucket")
+            writer = together.write.partitionBy("bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._location}/{number:09d}-{kind}")
 
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = (part.selectExpr("*", f"{number} AS write_no") for number, part in enumerate(changes))
-        newest = F.expr(f"max_by(struct({', '.join(self._columns)}), write_no) AS newest")
-        return reduce(lambda a, b: a.union(b), numbered).groupBy(self._key).agg(newest).select("newest.*")
-
-    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+    def _rows_in(self, buckets: Collection[list[str]]) -> DataFrame:
+        """The snapshots of some buckets, overlaid with the newest of their changes to each key."""
+        folders = [folder for own in buckets for folder in own]
+        snapshots, changes = ([folder for folder in folders if kind in folder] for kind in (_SNAPSHOT, _CHANGES))
+        if not changes:
+            return self._scan(snapshots)
+        newer = self._scan(changes)
+        if len(changes) > 1:
+            # The folders' numbers make a later write's paths sort later.
+            newest = F.expr(f"max_by(struct({', '.join(self._columns)}), _metadata.file_path) AS newest")
+            newer = newer.groupBy(self._key).agg(newest).select("newest.*")
         keys = newer.selectExpr(*(f"{name} AS newer_{name}" for name in self._key))
         same_key = F.expr(" AND ".join(f"{name} <=> newer_{name}" for name in self._key))
-        return older.join(keys, same_key, "left_anti").union(newer)
+        return self._scan(snapshots).join(keys, same_key, "left_anti").union(newer)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self._spark, self._schema, [])
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._location}/{folder}" for folder in folders))

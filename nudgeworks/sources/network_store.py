@@ -19,7 +19,7 @@ from nudgeworks.sources.tables import NET_LAYERS
 
 HOUSING, SEQUENCE, SOFTMAX = "housing", "sequence", "sequence_softmax"
 _SCHEMA = f"{NET_LAYERS.schema}, classes array<int>"
-_MAX_LAYERS = 16
+_N_VALUES = "greatest(aggregate(weights, 0L, (n, row) -> n + greatest(size(row), 1)), 0) + greatest(size(bias), 1)"
 
 Shapes = Mapping[str, tuple[int, int]]
 
@@ -36,6 +36,13 @@ def save_networks(
     storage.write_table(small_frame(spark, _SCHEMA, rows).coalesce(1), _layer_table(location))
 
 
+def require_servable(shapes: Shapes) -> None:
+    """Fail if a network of these shapes has more than ``MAX_MODEL_VALUES``, so that it could not be loaded."""
+    n_values = sum(outputs * (inputs + 1) for outputs, inputs in shapes.values())
+    if n_values > MAX_MODEL_VALUES:
+        raise ModelError(f"A network of {n_values} values is too large to send to the tasks")
+
+
 def load_housing_network(spark: SparkSession, location: str, name: str = HOUSING) -> Network:
     """Load and check a housing network."""
     return _load(spark, location, name, lambda found: regression.SHAPES)[0]
@@ -76,14 +83,15 @@ def _load(
     rows = []
     if storage.exists(spark, _layer_table(location)):
         stored = spark.read.schema(_SCHEMA).parquet(_layer_table(location)).where(F.col("model_name") == name)
-        bounded = F.expr(f"IF(size(flatten(weights)) <= {MAX_MODEL_VALUES // 2}, weights, NULL)")
-        rows = stored.withColumn("weights", bounded).take(_MAX_LAYERS + 1)
+        if (stored.selectExpr(f"sum({_N_VALUES})").first()[0] or 0) > MAX_MODEL_VALUES:
+            raise ModelError(f"{label} is too large to send to the tasks")
+        rows = stored.collect()
     if not rows:
         raise ModelError(f"{label} is missing")
     layers = {row.layer_name: _layer(row, label) for row in rows}
     found = {layer_name: weights.shape for layer_name, (weights, _) in layers.items()}
     wanted = expected(found)
-    if found != wanted or len(rows) > min(len(found), _MAX_LAYERS):
+    if found != wanted or len(rows) > len(found):
         raise ModelError(f"{label} has the wrong shape: found {len(rows)} layers {found}, expected {wanted}")
     return Network.of({layer_name: layers[layer_name] for layer_name in wanted}), rows[0].classes
 
@@ -91,7 +99,7 @@ def _load(
 def _layer(row: Row, label: str) -> Layer:
     widths = {len(output or ()) for output in row.weights or ()}
     if len(widths) != 1 or 0 in widths or len(row.weights) != len(row.bias or ()):
-        raise ModelError(f"{label} has the wrong shape: layer {row.layer_name} is empty, uneven or too large")
+        raise ModelError(f"{label} has the wrong shape: layer {row.layer_name} is empty or uneven")
     weights, bias = np.array(row.weights, dtype=float), np.array(row.bias, dtype=float)
     if not (np.isfinite(weights).all() and np.isfinite(bias).all()):
         raise ModelError(f"{label} has a value that is not finite in layer {row.layer_name}")

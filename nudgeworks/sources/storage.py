@@ -50,6 +50,13 @@ def n_bytes(spark: SparkSession, location: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def table_signature(spark: SparkSession, location: str) -> str:
+    """A text that changes when a file of a table is added, removed or rewritten. No file is opened."""
+    require_present(spark, location)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
     files, path = _resolve(spark, _below(folder, pattern))

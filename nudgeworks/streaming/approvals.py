@@ -7,27 +7,30 @@ from nudgeworks.operators.relational import look_up
 from nudgeworks.session import checkpointed
 from nudgeworks.sources.keyed_table import KeyedTable
 from nudgeworks.sources.tables import REGISTRY_LOG
-from nudgeworks.streaming.running import run_stream
+from nudgeworks.streaming.running import N_BUCKETS, run_stream
 
 _ENTRIES = "model_group string, model_version bigint, run_id bigint, approval_status string"
 _GROUPS = "model_group string, n_versions bigint, n_approved bigint, model_version bigint, run_id bigint"
 
 
 def follow_approvals(
-    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, source: str, output: str, checkpoint: str, every: str | None = None, n_buckets: int = N_BUCKETS
 ) -> DataFrame:
     """Keep every group's highest approved version in ``output/groups``, falling back after a withdrawal.
 
     The stream's state is one latest change per version, so a busy group is spread over all tasks. Changed
-    versions are upserted into ``output/entries``, and their groups are summed up again from there.
+    versions are upserted into ``output/entries``, and their groups are summed up again from the buckets
+    that hold them.
     """
-    entries = KeyedTable(spark, f"{output}/entries", _ENTRIES, registry.ENTRY_KEY)
-    groups = KeyedTable(spark, f"{output}/groups", _GROUPS, ["model_group"])
+    entries = KeyedTable(spark, f"{output}/entries", _ENTRIES, registry.ENTRY_KEY, n_buckets)
+    groups = KeyedTable(spark, f"{output}/groups", _GROUPS, ["model_group"], n_buckets)
 
     def update(batch: DataFrame, _: int) -> None:
         changed = checkpointed(batch)
         entries.upsert(changed)
-        affected = look_up(entries.read(), changed.select("model_group").distinct(), "model_group", "left_semi")
+        affected = look_up(
+            entries.read_near(changed), changed.select("model_group").distinct(), "model_group", "left_semi"
+        )
         groups.upsert(registry.approval_summary(affected))
 
     latest = registry.current_entries(REGISTRY_LOG.stream(spark, source))

@@ -9,7 +9,7 @@ from nudgeworks.operators.csv_records import examples_by_name
 from nudgeworks.session import cached, small_frame
 from nudgeworks.sources import storage
 from nudgeworks.sources.checked import Checked
-from nudgeworks.sources.classifier_store import save_classifier
+from nudgeworks.sources.classifier_store import load_classifier, save_classifier
 from nudgeworks.sources.csv_lines import LINE_KEY, CsvFiles
 from nudgeworks.sources.tables import EXPORT_FILES
 from nudgeworks.streaming.running import batch_folder, run_stream
@@ -35,6 +35,7 @@ def retrain_on_arrival(
 ) -> str | None:
     """Ingest arriving exports, and after each arrival refit the linear recommender on everything so far.
 
+    A refit starts from the last model, which saves most passes, and stops on the same proof as a fresh one.
     Each model is saved as the next version in ``output/models``. An arrival without usable lines makes no
     version, nor does any before there are two codes. Returns the newest model's folder, if there is one.
     """
@@ -47,7 +48,8 @@ def retrain_on_arrival(
         training = TrainingSet.of(ingested_examples(spark, output), LINE_KEY, len(INDICATORS))
         if len(training.pairs):
             folder = f"{output}/models/{version + 1}"
-            save_classifier(spark, fit_classifier(training, Setting(c)), folder, version + 1)
+            start = load_classifier(spark, f"{output}/models/{version}") if version else None
+            save_classifier(spark, fit_classifier(training, Setting(c), start=start), folder, version + 1)
             storage.write_bytes(spark, f"{folder}/{batch_id}.batch")
             log.info("Saved version %d, trained on %d rows", version + 1, training.class_counts().sum())
 

@@ -1,20 +1,27 @@
 """Each learner's class from their latest steps, kept current as activity streams in."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nudgeworks.domain import SEQUENCE_STEPS
+from nudgeworks.functions import sql
+from nudgeworks.functions.arrow import to_vector
 from nudgeworks.operators import sequences
 from nudgeworks.operators.scoring import with_sequence_classes
-from nudgeworks.sources.checked import Checked
+from nudgeworks.session import cached
+from nudgeworks.sources import storage
 from nudgeworks.sources.keyed_table import KeyedTable
 from nudgeworks.sources.network_store import load_sequence_classifier
 from nudgeworks.sources.tables import ACTIVITY_STEPS
-from nudgeworks.streaming.running import batch_folder, run_stream
+from nudgeworks.streaming.running import N_BUCKETS, batch_folder, run_stream
 
-_LEARNERS = (
-    "learner_id bigint, n_steps int, last_step_id bigint, logits array<double>, predicted int, "
-    "steps array<struct<recorded_at: timestamp_ntz, step_id: bigint, readings: array<float>>>"
-)
+_RECENT = "learner_id bigint, n_steps int, last_step_id bigint"
+_STATE = "ticks array<bigint>, step_ids array<bigint>, readings array<array<float>>"
 
 
 def classify_learners(
@@ -25,25 +32,58 @@ def classify_learners(
     checkpoint: str,
     length: int = SEQUENCE_STEPS,
     every: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Reclassify the learners who have new steps, and upsert them into ``output/learners``.
 
-    That table also keeps each learner's last steps, which are all the state there is. A late step takes
-    its place among them by time, and merging a replayed micro-batch again changes nothing.
+    Each learner's last steps are kept in the stream's state store, so a micro-batch costs what it brings and never
+    reads the output. A late step takes its place among them by time.
     """
     classifier = load_sequence_classifier(spark, model)
-    learners = KeyedTable(spark, f"{output}/learners", _LEARNERS, ["learner_id"])
-
-    def update(steps: DataFrame, batch_id: int) -> None:
-        checked = Checked(steps.selectExpr("*", f"{sequences.STEP_PROBLEM} AS problem"), ("step_id",))
-        checked.quarantine(batch_folder(f"{output}/quarantine", batch_id))
-        arrived = sequences.usable_steps(steps)
-        affected = learners.read().join(arrived.select("learner_id").distinct(), "learner_id", "left_semi")
-        recent = sequences.latest_steps(affected.selectExpr("learner_id", "inline(steps)").unionByName(arrived), length)
-        described = recent.selectExpr(
-            "*", "size(steps) AS n_steps", "element_at(steps, -1).step_id AS last_step_id", "steps.readings AS x"
+    schema = f"{_RECENT}, logits array<double>, predicted int"
+    learners = KeyedTable(spark, f"{output}/learners", schema, ["learner_id"], n_buckets)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            unusable = batch.where("unusable IS NOT NULL").select("unusable.*")
+            storage.write_table(unusable, batch_folder(f"{output}/quarantine", batch_id))
+            learners.upsert(with_sequence_classes(batch.where("unusable IS NULL"), classifier))
+
+    steps = ACTIVITY_STEPS.stream(spark, source)
+    checked = steps.selectExpr("*", f"{sequences.STEP_PROBLEM} AS problem")
+    set_aside = checked.where("problem IS NOT NULL").selectExpr("struct(*) AS unusable")
+    updates = _recent_steps(sequences.usable_steps(steps), length).unionByName(set_aside, allowMissingColumns=True)
+    run_stream(spark, updates.writeStream.outputMode("update").foreachBatch(update), checkpoint, every)
+    return learners.read()
+
+
+def newest_per_learner(steps: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Each learner's last ``length`` distinct steps within a batch."""
+    keys = np.column_stack([to_vector(steps[name]) for name in ("learner_id", "tick", "step_id")])
+    distinct, places = np.unique(keys, axis=0, return_index=True)
+    n_later = np.searchsorted(distinct[:, 0], distinct[:, 0], side="right") - np.arange(len(distinct)) - 1
+    return steps.take(places[n_later < length])
+
+
+def _recent_steps(steps: DataFrame, length: int) -> DataFrame:
+    """A row for each learner with new steps: their last ``length`` steps as ``x``, oldest first."""
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (newest_per_learner(batch, length) for batch in batches)
+
+    def remember(key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        recent = list(zip(*state.get)) if state.exists else []
+        for part in arrivals:
+            recent += zip(part["tick"].tolist(), part["step_id"].tolist(), (own.tolist() for own in part["readings"]))
+            recent = sorted({step[:2]: step for step in recent}.values())[-length:]
+        ticks, step_ids, readings = map(list, zip(*recent))
+        state.update((ticks, step_ids, readings))
+        yield pd.DataFrame(
+            {"learner_id": key, "n_steps": [len(recent)], "last_step_id": step_ids[-1:], "x": [readings]}
         )
-        learners.upsert(with_sequence_classes(described, classifier))
 
-    run_stream(spark, ACTIVITY_STEPS.stream(spark, source).writeStream.foreachBatch(update), checkpoint, every)
-    return learners.read().drop("steps")
+    # Thinning before the shuffle keeps a very active learner from flooding one task.
+    timed = steps.selectExpr("learner_id", f"{sql.ticks('recorded_at')} AS tick", "step_id", "readings")
+    by_learner = timed.mapInArrow(thinned, timed.schema).groupBy("learner_id")
+    schema = f"{_RECENT}, x array<array<float>>"
+    return by_learner.applyInPandasWithState(remember, schema, _STATE, "update", GroupStateTimeout.NoTimeout)

@@ -3,6 +3,9 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+# Streams keep their large tables in this many buckets unless told otherwise.
+N_BUCKETS = 16
+
 # State that no watermark ever drops belongs on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,12 +1,22 @@
 """The scoring endpoint as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nudgeworks.operators import requests
+from nudgeworks.domain import MODEL_GROUP
+from nudgeworks.jobs.release import serving_history
+from nudgeworks.operators import requests, timelines
 from nudgeworks.operators.hooks import Hooks, answer_with_hooks
-from nudgeworks.sources.classifier_store import load_classifier
+from nudgeworks.session import cached, checkpointed, small_frame
+from nudgeworks.sources import storage
+from nudgeworks.sources.classifier_store import load_classifier, of_one_width, read_pairs, with_every_classifier
 from nudgeworks.sources.tables import SCORE_REQUESTS
-from nudgeworks.streaming.running import run_stream
+from nudgeworks.streaming.running import batch_folder, run_stream
+
+_ANSWERS = (
+    "request_id bigint, model_version bigint, status string, codes array<int>, response_json string, "
+    "rejected struct<content_type: string, request_body: string>"
+)
 
 
 def serve_requests(
@@ -28,12 +38,53 @@ def serve_requests(
     if hooks:
         answers = answer_with_hooks(arrivals, hooks, model, version)
     else:
-        answers = requests.scored_requests(arrivals, load_classifier(spark, model, version)).selectExpr(
-            "request_id",
-            "status",
-            f"{requests.response_json()} AS response_json",
-            "IF(status = 'ok', NULL, struct(content_type, request_body)) AS rejected",
+        answers = requests.scored_requests(arrivals, load_classifier(spark, model, version, width=None)).selectExpr(
+            "request_id", "status", f"{requests.response_json()} AS response_json", requests.REJECTED
         )
     writer = answers.writeStream.format("json").option("path", output).partitionBy("status")
     run_stream(spark, writer, checkpoint, every)
     return spark.read.schema(answers.schema).json(output).select(answers.columns)
+
+
+def serve_deployed(
+    spark: SparkSession,
+    source: str,
+    serving: str,
+    model: str,
+    output: str,
+    checkpoint: str,
+    model_group: str = MODEL_GROUP,
+    every: str | None = None,
+) -> DataFrame:
+    """Answer each request once, with the version that the serving history names for the moment it was received.
+
+    The history (see ``release.record_deployments``) and the stored linear models are read anew for every micro-batch,
+    so a promotion or a withdrawal changes later answers without a restart. Each version takes requests of its own
+    width. A request gets the status ``no_model`` if no version serves or that version is not stored. A micro-batch
+    that was written before a stop is not answered again, so no answer ever changes.
+    """
+
+    def answer(arrivals: DataFrame, batch_id: int) -> None:
+        session, folder = arrivals.sparkSession, batch_folder(output, batch_id)
+        with cached(arrivals):
+            # Counting also runs the deduplication, whose state has to be saved even if nothing is written.
+            if not arrivals.count() or storage.exists(session, f"{folder}/_SUCCESS"):
+                return
+            history = serving_history(session, serving).read().where(F.col("model_group") == model_group)
+            asked = timelines.with_value_at(arrivals, "received_at", history, "model_version")
+            pairs = read_pairs(session, model).join(
+                asked.select("model_version").distinct(), "model_version", "left_semi"
+            )
+
+            def scored_by(classifiers: dict, share: str) -> DataFrame:
+                return requests.replayed_requests(asked.where(share), classifiers, "content_type", "request_body")
+
+            scored = with_every_classifier(checkpointed(of_one_width(pairs)), "model_version", scored_by, width=None)
+            answers = scored.selectExpr("*", f"{requests.response_json()} AS response_json", requests.REJECTED)
+            storage.replacing(answers.drop("content_type", "request_body"), folder).format("json").save()
+
+    arrivals = requests.distinct_requests(SCORE_REQUESTS.stream(spark, source))
+    run_stream(spark, arrivals.writeStream.foreachBatch(answer), checkpoint, every)
+    if not storage.exists(spark, output):
+        return small_frame(spark, _ANSWERS, [])
+    return spark.read.schema(_ANSWERS).json(output).drop("batch_id")

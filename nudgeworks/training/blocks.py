@@ -2,19 +2,19 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from nudgeworks.functions.arrow import in_tables_of
-from nudgeworks.session import parallelism
 
 BLOCK_ROWS = 65_536
 TASK_ROWS = 16 * BLOCK_ROWS
 _RESULTS_PER_MERGE = 32
+_GATHERING_TASKS_PER_CORE = 3
 
 
 def add(left: Any, right: Any) -> Any:
@@ -32,14 +32,23 @@ class Blocks:
     This is the one place that uses an RDD. A trainer makes up to hundreds of passes, and an RDD keeps the
     packed arrays between them, needs no new query plan for each, and merges the results in a tree. The
     lineage never grows, and a block lost with its executor is packed again from the table.
+
+    Grouped rows make one block for each group, which the caller must keep bounded.
     """
 
-    def __init__(self, rows: DataFrame, pack: Callable[[pa.Table], Any], block_rows: int = BLOCK_ROWS):
-        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, rows: DataFrame | GroupedData, pack: Callable[[pa.Table], Any], block_rows: int = BLOCK_ROWS):
+        def packed(table: pa.Table) -> pa.Table:
+            return pa.table({"block": pa.array([pickle.dumps(pack(table))], pa.binary())})
+
+        def all_packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in in_tables_of(batches, block_rows):
-                yield pa.record_batch({"block": pa.array([pickle.dumps(pack(table))], pa.binary())})
+                yield from packed(table).to_batches()
 
-        blocks = rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        if isinstance(rows, GroupedData):
+            pickled = rows.applyInArrow(packed, "block binary")
+        else:
+            pickled = rows.mapInArrow(all_packed, "block binary")
+        blocks = pickled.rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), _RESULTS_PER_MERGE)))
 
@@ -53,11 +62,27 @@ class Blocks:
         """One pass: the merged results of ``measure(block, *arguments)``. The table must have rows."""
         return self._blocks.map(lambda block: measure(block, *arguments)).treeReduce(merge, self._depth)
 
+    def gathered(
+        self, emit: Callable[[Any], Iterable[tuple]], finish: Callable[[Any, list], Any], keys: Sequence[Hashable]
+    ) -> dict:
+        """One pass and a shuffle: ``finish(key, parts)`` for the keys and parts that ``emit`` makes of the blocks.
+
+        The parts of one key must fit a task. The ``keys`` are dealt to the tasks in turn, so list costly ones first.
+        """
+        turns = {key: turn for turn, key in enumerate(keys)}
+        n_tasks = min(len(keys), _GATHERING_TASKS_PER_CORE * self._blocks.context.defaultParallelism)
+        groups = self._blocks.flatMap(emit).groupByKey(n_tasks, turns.get)
+        return dict(groups.map(lambda group: (group[0], finish(group[0], list(group[1])))).collect())
+
 
-def in_random_shares(rows: DataFrame, n_rows: int, least_rows: int) -> DataFrame:
-    """Deal rows by their ``draw`` into shuffled partitions, for trainers that average local steps.
+def in_random_shares(rows: DataFrame, n_rows: int, share_rows: int) -> GroupedData:
+    """Group rows by their ``draw`` into shares of about ``share_rows``, for trainers that average local steps.
 
-    A share needs ``least_rows`` rows to take enough steps of its own, so small tables use fewer cores.
+    Neither the shares nor the order in which their results are added depend on the cluster or the input's partitions.
     """
-    wanted = max(parallelism(rows.sparkSession), math.ceil(n_rows / TASK_ROWS))
-    return rows.repartition(max(1, min(wanted, n_rows // least_rows)), "draw").sortWithinPartitions("draw")
+    if share_rows < 1:
+        raise ValueError("A share needs at least one row")
+    n_shares = max(1, round(n_rows / share_rows))
+    n_tasks = min(n_shares, max(_RESULTS_PER_MERGE, math.ceil(n_rows / BLOCK_ROWS)))
+    dealt = rows.selectExpr("*", f"pmod(draw, {n_shares}) AS share", f"int(share % {n_tasks}) AS task")
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "share")

@@ -22,8 +22,8 @@ from nudgeworks.operators.losses import PAIR_OBJECTIVES
 from nudgeworks.operators.relational import totals_by
 from nudgeworks.session import checkpointed, parallelism, scratch_location
 from nudgeworks.training.blocks import BLOCK_ROWS, TASK_ROWS
-from nudgeworks.training.hinge import Measure, hinge_sums, minimise_hinge, n_sums
-from nudgeworks.training.linear_svm import NO_FOLD, ClassRows, Problem, fit_problems, rows_by_class
+from nudgeworks.training.hinge import Measure, Problem, hinge_sums, minimise_hinge, n_sums
+from nudgeworks.training.linear_svm import NO_FOLD, ClassRows, fit_problems, rows_by_class
 
 GROUP_PAIRS = f"group bigint, {PAIR_OBJECTIVES}"
 _LEAST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 250_000
@@ -79,8 +79,7 @@ def _fit_small(rows: DataFrame, n_rows: int, width: int, c: float) -> DataFrame:
     def solve(bundle: pa.Table) -> pa.Table:
         classes = rows_by_class(bundle.sort_by("draw"), width)
         problems = _problems({key[:2]: rows.shape[1] for key, rows in classes.items()}, c)
-        costs, sizes = np.full(len(problems), c), np.array([problem.n_rows for problem in problems])
-        return _pair_table(problems, *minimise_hinge(_measure_in_task(classes, problems, width), costs, sizes, width))
+        return _pair_table(problems, *minimise_hinge(_measure_in_task(classes, problems, width), problems, width))
 
     n_bundles = max(1, n_rows // _BUNDLE_ROWS)
     n_tasks = min(n_bundles, max(2 * parallelism(rows.sparkSession), n_bundles // _BUNDLES_PER_TASK))

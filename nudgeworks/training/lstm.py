@@ -9,24 +9,34 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nudgeworks.domain import SEED, SEQUENCE_BATCH_SIZE
+from nudgeworks.functions import sql
 from nudgeworks.functions.arrow import to_ragged, to_vector
 from nudgeworks.functions.draws import draw
-from nudgeworks.models.lstm import Batch, Run, SequenceClassifier, batches_by_length, cross_entropy, untrained
+from nudgeworks.models.lstm import (
+    Batch,
+    Run,
+    SequenceClassifier,
+    batches_by_length,
+    cross_entropy,
+    layer_shapes,
+    untrained,
+)
 from nudgeworks.models.network import Network
-from nudgeworks.session import spread
+from nudgeworks.operators.ranking import with_place
+from nudgeworks.session import parallelism
 from nudgeworks.sources.checked import Checked
+from nudgeworks.sources.network_store import require_servable
 from nudgeworks.training.blocks import Blocks, in_random_shares
 from nudgeworks.training.progress import Progress, fingerprint
 
 CURVE = "epoch int, train_loss double, train_accuracy double, test_loss double, test_accuracy double"
+SHARE_ROWS = 1_536
 
 # Adam's decay rates and its guard against dividing by zero (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 _BLOCK_SAMPLES = 16_384
-_LEAST_BATCHES_PER_SHARE = 40
 
 Samples = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -40,30 +50,33 @@ class Recipe:
     learning_rate: float = 0.001
     hidden_size: int = 64
     n_layers: int = 2
+    share_rows: int = SHARE_ROWS
     dropout: float = 0.2
     seed: int = SEED
 
 
 def fit_in_batches(
     train: Checked, test: Checked, recipe: Recipe, origin: str
-) -> tuple[SequenceClassifier, list[tuple]]:
-    """Train a new classifier. Returns it and its ``CURVE`` from epoch 1, with losses as means of batch means.
+) -> tuple[SequenceClassifier, list[tuple], tuple[int, int]]:
+    """Train a new classifier. Returns it, its ``CURVE`` with losses as means of batch means, and both sample counts.
 
-    Each block of the train samples runs Adam over its own shuffled batches, and after every epoch the
-    blocks' weights and moments are averaged. The train figures are those that the batches met on the way.
-    The test figures are the averaged network's.
+    The train samples are dealt by their draws into shares of about ``share_rows``. Each runs Adam over its own
+    shuffled batches, and after every epoch the shares' weights and moments are averaged. The train figures are those
+    that the batches met on the way. The test figures are the averaged network's.
     """
     samples = train.usable.selectExpr(f"{draw(train.key, recipe.seed, 'training')} AS draw", "x", "y")
     n_train, width, classes = samples.selectExpr("count(*)", "max(size(x[0]))", "sort_array(collect_set(y))").first()
     if not n_train:
         raise ValueError(f"There is no usable train sample in {origin}")
+    require_servable(layer_shapes(width, recipe.hidden_size, recipe.n_layers, len(classes)))
     network = untrained(width, recipe.hidden_size, recipe.n_layers, len(classes), recipe.seed)
     state, n_steps, curve = _fresh_state(network), 0.0, []
+    n_test = test.usable.count()
 
-    shares = in_random_shares(samples, n_train, _LEAST_BATCHES_PER_SHARE * recipe.batch_size)
+    shares = in_random_shares(samples, n_train, recipe.share_rows)
     with (
-        Blocks(shares, partial(_seeded, width=width, classes=classes), _BLOCK_SAMPLES) as blocks,
-        _in_ordered_batches(test, width, classes, recipe.batch_size) as measure,
+        Blocks(shares, partial(_seeded, width=width, classes=classes)) as blocks,
+        _in_ordered_batches(test, n_test, width, classes, recipe.batch_size) as measure,
     ):
         for epoch in range(1, recipe.epochs + 1):
             states, steps, (losses, n_batches, n_correct) = blocks.total(
@@ -73,32 +86,32 @@ def fit_in_batches(
             if not np.isfinite(state).all():
                 raise ValueError(f"Training diverged in epoch {epoch}; lower the learning rate")
             curve.append((epoch, losses / n_batches, 100 * n_correct / n_train, *measure(network.at(state[0]))))
-    return SequenceClassifier(network.at(state[0]), tuple(classes)), curve
+    return SequenceClassifier(network.at(state[0]), tuple(classes)), curve, (n_train, n_test)
 
 
 @contextmanager
 def _in_ordered_batches(
-    test: Checked, width: int, classes: Sequence[int], batch_size: int
+    test: Checked, n_test: int, width: int, classes: Sequence[int], batch_size: int
 ) -> Iterator[Callable[[Network], tuple]]:
     """A function for a network's mean of batch means and its accuracy, over batches in key order.
 
-    Only the last batch can be short, so it is enough to tell its samples from the others.
+    A sample of a class without a logit counts as wrong and enters no mean. A mean of nothing is None.
     """
-    n_test = test.usable.count()
-    n_short = n_test % batch_size
-    last_keys = test.usable.select(*test.key).orderBy(*map(F.desc, test.key)).limit(n_short)
-    short = F.broadcast(last_keys.withColumn("is_short", F.lit(True)))
-    marked = spread(test.usable, *test.key).join(short, list(test.key), "left").fillna(False, "is_short")
+    placed = with_place(test.usable.selectExpr(*test.key, "x", "y", "0 AS whole"), ["whole"], test.key, n_test)
+    n_tasks = max(parallelism(test.rows.sparkSession), n_test // _BLOCK_SAMPLES)
+    batched = placed.selectExpr("x", "y", f"place DIV {batch_size} AS batch_no").repartition(n_tasks, "batch_no")
+    counts = f"int(y IN ({', '.join(map(str, classes))}))"
+    weighted = batched.selectExpr(
+        "x", "y", f"{sql.share(counts, f'sum({counts}) OVER (PARTITION BY batch_no)')} AS weight"
+    )
 
     def measure(network: Network) -> tuple:
         if not n_test:
             return None, None
-        ((short_loss, short_hits), (full_loss, full_hits)), _ = blocks.total(_totals, network, False)
-        batch_means = full_loss / batch_size + short_loss / max(n_short, 1)
-        return batch_means / math.ceil(n_test / batch_size), 100 * (full_hits + short_hits) / n_test
+        loss, n_batches, n_correct = blocks.total(_weighted_totals, network).tolist()
+        return loss / n_batches if n_batches else None, 100 * n_correct / n_test
 
-    pack = partial(_two_parts, flag="is_short", width=width, classes=classes)
-    with Blocks(marked.select("is_short", "x", "y"), pack, _BLOCK_SAMPLES) as blocks:
+    with Blocks(weighted, partial(_weighted, width=width, classes=classes), _BLOCK_SAMPLES) as blocks:
         yield measure
 
 
@@ -158,9 +171,14 @@ def _samples(table: pa.Table, width: int, classes: Sequence[int]) -> Samples:
 
 
 def _seeded(table: pa.Table, width: int, classes: Sequence[int]) -> tuple[int, Samples]:
+    table = table.sort_by("draw")
     return abs(table["draw"][0].as_py()), _samples(table, width, classes)
 
 
+def _weighted(table: pa.Table, width: int, classes: Sequence[int]) -> tuple[np.ndarray, Samples]:
+    return to_vector(table["weight"]), _samples(table, width, classes)
+
+
 def _two_parts(table: pa.Table, flag: str, width: int, classes: Sequence[int]) -> tuple[Samples, Samples]:
     flagged = to_vector(table[flag])
     return _samples(table.filter(flagged), width, classes), _samples(table.filter(~flagged), width, classes)
@@ -185,6 +203,18 @@ def _local_epoch(
     return state.astype(float) * len(order), (n_steps + len(batch_losses)) * len(order), totals
 
 
+def _weighted_totals(block: tuple[np.ndarray, Samples], network: Network) -> np.ndarray:
+    """The weighted sum of the losses, the sum of the weights, and the number of correct samples."""
+    weights, (steps, lengths, targets) = block
+    totals = np.zeros(3)
+    for members, batch in batches_by_length(steps, lengths):
+        logits, own = Run(network, batch).logits, weights[members]
+        totals += own @ cross_entropy(logits, targets[members])[0], own.sum(), (
+            logits.argmax(axis=1) == targets[members]
+        ).sum()
+    return totals
+
+
 def _totals(block: tuple[Samples, Samples], network: Network, with_gradient: bool) -> tuple[np.ndarray, np.ndarray]:
     """The summed loss and the correct samples of each part, and the summed gradient of the first."""
     totals, gradient = np.zeros((2, 2)), np.zeros(len(network.parameters) if with_gradient else 0)

@@ -3,7 +3,7 @@
 All trainers take usable rows with ``is_train`` and the housing columns. Test rows are only measured.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from nudgeworks.training.blocks import Blocks, in_random_shares
 from nudgeworks.training.progress import Progress, fingerprint
 
 CURVE = "epoch int, train_mse double, test_mse double"
-_LEAST_BATCHES_PER_SHARE = 32
+SHARE_ROWS = 3_072
 
 Channels = tuple[np.ndarray, np.ndarray]
 
@@ -74,25 +74,33 @@ class RegressionRows:
 
 
 def fit_in_batches(
-    data: RegressionRows, epochs: int, batch_size: int, learning_rate: float, epochs_per_merge: int, seed: int = SEED
+    data: RegressionRows,
+    epochs: int,
+    batch_size: int,
+    learning_rate: float,
+    epochs_per_merge: int,
+    share_rows: int = SHARE_ROWS,
+    seed: int = SEED,
 ) -> tuple[Network, list[tuple]]:
     """Mini-batch gradient descent. Returns the network and its curve from epoch 1, in standard units.
 
-    Each block of the train rows, which need a random ``draw``, takes its own steps from the shared
-    weights, and the blocks' weights are averaged every ``epochs_per_merge`` epochs (Stich, 2019). The
-    curve measures the average after each epoch over all rows.
+    The train rows are dealt by their random ``draw`` into shares of about ``share_rows``. Each takes its own steps
+    from the common weights, and the shares' weights are averaged every ``epochs_per_merge`` epochs (Stich, 2019). A
+    row's train error is the one just before its batch's step. The test error is the average's after each epoch.
     """
     network, errors = untrained(seed), []
-    train = data.rows.where("is_train").select("draw", *HOUSING_COLUMNS)
-    shares = in_random_shares(train, data.n_train, _LEAST_BATCHES_PER_SHARE * batch_size)
-    with Blocks(shares, partial(_seeded, scaling=data.scaling)) as learners, data.blocks() as everything:
+    shares = in_random_shares(data.rows.where("is_train").select("draw", *HOUSING_COLUMNS), data.n_train, share_rows)
+    test = replace(data, rows=data.rows.where("NOT is_train"), n_train=0)
+    with Blocks(shares, partial(_seeded, scaling=data.scaling)) as learners, test.blocks() as held_out:
         for first in range(0, epochs, epochs_per_merge):
             stretch = range(first, min(first + epochs_per_merge, epochs))
-            averages = learners.total(_local_epochs, network, stretch, batch_size, learning_rate) / data.n_train
+            sums, met = learners.total(_local_epochs, network, stretch, batch_size, learning_rate)
+            averages = sums / data.n_train
             if not np.isfinite(averages).all():
                 raise ValueError(f"Training diverged by epoch {stretch.stop}; lower the learning rate")
             network = network.at(averages[-1])
-            errors.extend(everything.total(_errors, network, averages))
+            measured = held_out.total(_errors, network, averages)[:, 1] if data.n_test else np.zeros(len(stretch))
+            errors.extend(zip(met, measured))
     return network, data.curve(np.array(errors), first_epoch=1)
 
 
@@ -143,23 +151,25 @@ def _channels(table: pa.Table, scaling: Scaling) -> Channels:
 
 
 def _seeded(table: pa.Table, scaling: Scaling) -> tuple[int, np.ndarray]:
+    table = table.sort_by("draw")
     return abs(table["draw"][0].as_py()), _standardised(table, scaling)
 
 
 def _local_epochs(
     block: tuple[int, np.ndarray], start: Network, epochs: range, batch_size: int, learning_rate: float
-) -> np.ndarray:
-    """The block's parameters after each epoch, times its number of rows."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each epoch, the share's parameters after it times its number of rows, and the squared error that it met."""
     seed, rows = block
-    network, after = start.at(start.parameters.copy()), []
-    for epoch in epochs:
+    network, after, met = start.at(start.parameters.copy()), [], np.zeros(len(epochs))
+    for turn, epoch in enumerate(epochs):
         shuffled = rows[np.random.default_rng([seed, epoch]).permutation(len(rows))]
         for first in range(0, len(rows), batch_size):
             # Dividing by the full size keeps a last batch of a few rows from jolting the weights.
-            _, gradient = error_gradient(network, shuffled[first : first + batch_size])
+            error, gradient = error_gradient(network, shuffled[first : first + batch_size])
             network.parameters[:] -= learning_rate / min(batch_size, len(rows)) * gradient
+            met[turn] += error
         after.append(network.parameters * len(rows))
-    return np.array(after)
+    return np.array(after), met
 
 
 def _errors(block: Channels, network: Network, versions: np.ndarray) -> np.ndarray:

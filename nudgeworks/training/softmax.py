@@ -15,7 +15,7 @@ from nudgeworks.functions.arrow import to_matrix, to_vector
 from nudgeworks.models.lstm import cross_entropy
 from nudgeworks.models.network import Network
 from nudgeworks.training.blocks import Blocks
-from nudgeworks.training.newton import NewtonSearch
+from nudgeworks.training.newton import NewtonSearch, NotConverged
 
 _NEVER = -1e300
 _TOLERANCE_PER_ROW = 1e-4
@@ -31,19 +31,23 @@ def fit_softmax(train: DataFrame, width: int, n_classes: int, origin: str) -> Ne
     if not n_rows:
         raise ValueError(f"There is no usable train sample in {origin}")
     # Only differences between logits matter, so the first class's stay at zero.
-    search = NewtonSearch(np.zeros((1, (len(classes) - 1) * (width + 1))))
-    with Blocks(train.select("features", "y"), partial(_packed, width=width, classes=classes)) as blocks:
-        for _ in range(_MAX_PASSES if len(classes) > 1 else 0):
-            sums = blocks.total(_loss_sums, search.trials.reshape(-1, width + 1))
-            if search.advance(np.array([0]), *(np.array([part]) for part in sums))[0] < _TOLERANCE_PER_ROW * n_rows:
-                break
-
     layer = np.zeros((n_classes, width + 1))
     layer[np.setdiff1d(range(n_classes), classes), -1] = _NEVER
-    layer[classes[1:]] = search.trials.reshape(-1, width + 1)
+    if len(classes) > 1:
+        with Blocks(train.select("features", "y"), partial(_packed, width=width, classes=classes)) as blocks:
+            layer[classes[1:]] = _least_loss(blocks, layer[classes[1:]], _TOLERANCE_PER_ROW * n_rows, origin)
     return Network.of({"dense1": (layer[:, :-1], layer[:, -1])})
 
 
+def _least_loss(blocks: Blocks, start: np.ndarray, tolerance: float, origin: str) -> np.ndarray:
+    search = NewtonSearch(start.reshape(1, -1))
+    for _ in range(_MAX_PASSES):
+        sums = blocks.total(_loss_sums, search.trials.reshape(start.shape))
+        if search.advance(np.array([0]), *(np.array([part]) for part in sums))[0] < tolerance:
+            return search.trials.reshape(start.shape)
+    raise NotConverged(f"The softmax model of {origin} is unfinished after {_MAX_PASSES} passes")
+
+
 def _packed(table: pa.Table, width: int, classes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     inputs = np.column_stack([to_matrix(table["features"], width), np.ones(table.num_rows)])
     return inputs, np.searchsorted(classes, to_vector(table["y"]))
