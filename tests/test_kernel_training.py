@@ -10,8 +10,9 @@ from nudgeworks.models.kernels import Kernel
 from nudgeworks.plans import preparation_sql, training
 from nudgeworks.session import small_frame
 from nudgeworks.sources.classifier_store import load_classifier
-from nudgeworks.training import kernel_svm
-from nudgeworks.training.svm import Fit, Setting, fit_all
+from nudgeworks.training import admm, calibration, grid_search, hinge, kernel_svm, svm
+from nudgeworks.training.newton import NotConverged
+from nudgeworks.training.svm import Fit, Setting, Solver, fit_all, fit_classifier
 from nudgeworks.training.training_set import TrainingSet
 from tests import brute_force
 from tests.support import column, in_duckdb, usable_rows, write_files
@@ -43,29 +44,92 @@ def test_a_saved_kernel_model_scores_as_it_did_in_training(spark, awkward_dir, t
     )
     result, saved = result.toArrow().sort_by("row_id"), load_classifier(spark, str(tmp_path))
     x = column(usable_rows(awkward_dir), "x")
-    assert (saved.kernel.name, saved.kernel.gamma) == (name, 0.2)
+    assert [(kernel.name, kernel.gamma) for kernel in saved.kernels] == [(name, 0.2)]
     np.testing.assert_array_equal(saved.predict(x), column(result, "predicted"))
     np.testing.assert_allclose(saved.probabilities(x), column(result, "probabilities"), atol=1e-6)
 
 
-@pytest.mark.parametrize("in_regions", [False, True])
-@pytest.mark.parametrize(("name", "kernel"), KERNELS)
-def test_many_shards_and_a_rare_class_still_give_the_exact_boundaries(spark, monkeypatch, name, kernel, in_regions):
-    if in_regions:
-        monkeypatch.setattr(kernel_svm, "_REGION_SIZE_IN_SHARDS", 2)
-        monkeypatch.setattr(kernel_svm, "_PARTITIONS_PER_SUM", 3)
-        monkeypatch.setattr(kernel_svm, "parallelism", lambda session: 2)
-    random = np.random.default_rng(0)
-    codes = np.repeat([0, 1, 2], [2400, 900, 12])
-    x = np.array([[1, 0, 1], [-1, 1, 1], [0, -3, 1]])[codes] + 0.8 * random.normal(size=(len(codes), 3))
-    rows = small_frame(
-        spark, "id int, code int, features array<double>", zip(range(len(x)), codes.tolist(), x.tolist())
+def clouds(sizes, width=3):
+    codes = np.repeat([0, 1, 2], sizes)
+    centres = np.resize(np.array([[1, 0, 1], [-1, 1, 1], [0, -3, 1]]).T, (width, 3)).T
+    return centres[codes] + 0.8 * np.random.default_rng(0).normal(size=(len(codes), width)), codes
+
+
+def training_set(spark, x, codes):
+    rows = [(at, at % 5, code, row) for at, (code, row) in enumerate(zip(codes.tolist(), x.tolist()))]
+    return TrainingSet.of(
+        small_frame(spark, "id int, fold int, code int, features array<double>", rows), ["id"], x.shape[1]
     )
-    fit = Fit(Kernel(name, 0.2, 3 if name == "poly" else 1), 1.0)
-    sharded = fit_all(TrainingSet.of(rows, ["id"], 3), [fit], shard_rows=400).classifier(fit).predict(x)
-    exact = brute_force.exact_predictions(kernel(0.2), x, codes, x)
-    assert (sharded == exact).mean() > 0.985
-    assert (sharded == exact)[codes == 2].mean() > 0.8
+
+
+@pytest.mark.parametrize("working_rows", [400, 1500])
+@pytest.mark.parametrize(("name", "kernel"), KERNELS)
+def test_pairs_far_above_the_working_set_meet_the_same_tolerance(spark, name, kernel, working_rows):
+    (x, codes), fit = clouds([2400, 900, 12]), Fit(Kernel(name, 0.2, 3 if name == "poly" else 1), 1.0)
+    classifier = fit_all(training_set(spark, x, codes), [fit], Solver(working_rows=working_rows)).classifier(fit)
+    agrees = classifier.predict(x) == brute_force.exact_predictions(kernel(0.2), x, codes, x)
+    assert agrees.mean() > 0.985 and agrees[codes == 2].mean() > 0.8
+
+    own, signs, (expansion,) = x[codes < 2], 1 - 2 * codes[codes < 2], classifier.expansions
+    norm = expansion.weights[0] @ kernel(0.2)(expansion.vectors, expansion.vectors) @ expansion.weights[0]
+    objective = norm / 2 + np.maximum(0, 1 - signs * classifier.margins(own)[:, 0]).sum()
+    assert objective < 1.015 * brute_force.solve_dual(kernel(0.2)(own, own), signs, 1.0, 1e-3)[2]
+
+
+def test_a_polynomial_with_too_many_terms_fails_unless_landmarks_are_chosen(spark):
+    x, codes = clouds([40, 40, 40], width=11)
+    rows, setting = training_set(spark, x, codes), Setting(degree=5, kernel="poly")
+    with pytest.raises(ValueError, match="3003 terms"):
+        fit_classifier(rows, setting)
+    gamma = rows.gamma("scale")
+    exact = brute_force.exact_predictions(lambda a, b: (gamma * a @ b.T) ** 5, x, codes, x)
+    assert (fit_classifier(rows, setting, solver=Solver("landmarks")).predict(x) == exact).mean() > 0.95
+
+
+def test_held_out_rows_shape_neither_the_landmarks_nor_the_gamma_of_their_fold(spark):
+    (x, codes), margins = clouds([60, 60, 20]), []
+    for shift in (0, 0.05):
+        rows = training_set(spark, x + shift * (np.arange(len(x)) % 5 == 2)[:, None], codes)
+        fits = grid_search.fold_fits(rows, Setting(kernel="rbf"))
+        margins.append(fit_all(rows, fits).classifier(fits[2]).margins(x))
+    np.testing.assert_allclose(*margins, atol=1e-6)
+
+
+def test_a_grid_too_large_to_send_is_scored_in_portions(spark, monkeypatch):
+    rows, grid = training_set(spark, *clouds([30, 30, 30])), [
+        Setting(1, 2, "auto", "poly"), Setting(10, 2, "auto", "poly")
+    ]
+    whole = grid_search.fold_scores(rows, grid)
+    monkeypatch.setattr(svm, "MAX_MODEL_VALUES", 150)
+    assert len(
+        list(svm.in_portions(rows, [fit for one in grid for fit in grid_search.fold_fits(rows, one)], Solver()))
+    ) == 2
+    np.testing.assert_allclose(grid_search.fold_scores(rows, grid), whole, atol=0.06)
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "value", "kernel", "named"),
+    [
+        (hinge, "_MAX_PASSES", 1, "linear", "class_a=0, class_b=1"),
+        (calibration, "_MAX_PASSES", 1, "linear", r"sigmoids of the pairs \[\[0, 1\]"),
+        (kernel_svm, "_MAX_ROUNDS", 0, "poly", r"pairs \[\(0, 1\)"),
+    ],
+)
+def test_an_unfinished_solver_names_its_fits_and_returns_nothing(
+    spark, monkeypatch, module, limit, value, kernel, named
+):
+    monkeypatch.setattr(module, limit, value)
+    with pytest.raises(NotConverged, match=named):
+        fit_classifier(
+            training_set(spark, *clouds([60, 60, 20])), Setting(kernel=kernel), True, Solver(working_rows=100)
+        )
+
+
+def test_unsettled_iterations_on_a_working_set_are_an_error(monkeypatch):
+    monkeypatch.setattr(admm, "_ITERATIONS_BETWEEN_CHECKS", (1,))
+    x, codes = clouds([60, 60, 0])
+    with pytest.raises(NotConverged, match="unsettled"):
+        admm.fit_rows(x, 1.0 - 2 * codes, np.ones((1, len(x))))
 
 
 def test_grid_scores_match_exact_cross_validation(spark, small_dir):
@@ -90,13 +154,19 @@ def test_grid_scores_match_exact_cross_validation(spark, small_dir):
 
 def test_tuning_reads_the_last_four_columns_as_labels_and_saves_the_best(spark, tmp_path):
     lines = [f"{a},{b},0,{int(a * b > 0)},0,1" for a in range(-4, 5) for b in range(-4, 5) if a * b]
-    texts = {"a.csv": "\n".join(["p,q,w,x,y,z", *lines]), "wide.csv": "p,q,r,w,x,y,z\n1,1,1,0,0,0,0", "c.txt": "p\n1"}
-    model = tmp_path / "model"
-    classifiers.tune_classifier(spark, write_files(tmp_path / "train", texts), str(model))
+    texts = {
+        "a.csv": "\n".join(["p,q,w,x,y,z", *lines]),
+        "wide.csv": "p,q,r,w,x,y,z" + "\n1,1,1,0,0,0,0" * 99,
+        "c.txt": "p\n1",
+    }
+    model, train = tmp_path / "model", write_files(tmp_path / "train", texts)
+    with pytest.raises(ValueError, match=r"differ in their number of indicators, \[2, 3\]"):
+        classifiers.tune_classifier(spark, train, str(model))
+    classifiers.tune_classifier(spark, train, str(model), n_indicators=2)
     best, saved = json.loads((model / "best_setting.json").read_text()), load_classifier(spark, str(model), width=2)
-    assert best["mean_f1"] == 1 and best["kernel"] == saved.kernel.name != "linear"
+    assert best["mean_f1"] == 1 and best["kernel"] == saved.kernels.pop().name != "linear"
     assert saved.predict(np.array([[3.0, 3.0], [-3.0, 3.0]])).tolist() == [5, 1]
-    assert [row.problem for row in spark.read.parquet(str(model / "quarantine")).collect()] == ["wrong_width"]
+    assert [row.problem for row in spark.read.parquet(str(model / "quarantine")).collect()] == ["wrong_width"] * 99
 
 
 @pytest.mark.parametrize("fault", [{"kernel": "sigmoid"}, {"c": 0}, {"gamma": -1}, {"gamma": "large"}, {"degree": 0}])

@@ -6,10 +6,16 @@ import numpy as np
 import pytest
 
 from nudgeworks.jobs import classifiers, evaluate
+from nudgeworks.operators.examples import usable_examples
+from nudgeworks.operators.losses import pair_objectives
 from nudgeworks.plans import training
 from nudgeworks.session import small_frame
 from nudgeworks.sources.classifier_store import load_classifier
+from nudgeworks.sources.tables import INDICATOR_ROWS
 from nudgeworks.training import group_svm
+from nudgeworks.training.blocks import Blocks
+from nudgeworks.training.svm import Setting, fit_classifier
+from nudgeworks.training.training_set import TrainingSet
 from tests import brute_force
 from tests.awkward_tables import HEADER, ROW, write_data_dir
 from tests.support import column, usable_rows, write_files
@@ -151,3 +157,21 @@ def test_codes_absent_from_training_get_no_probability(spark, awkward_dir):
     shares, trained = column(result, "probabilities"), column(result, "actual")[column(result, "split") == "train"]
     np.testing.assert_allclose(shares.sum(axis=1), 1)
     assert shares.min() >= 0 and set(np.flatnonzero(shares.any(axis=0))) == set(trained) != set(range(16))
+
+
+def test_a_file_with_five_labels_is_unusable_whatever_their_values(spark, small_dir, tmp_path):
+    texts = {"four.csv": f"{HEADER}\n{ROW},0,0,0,1", "five.csv": f"{HEADER},More\n{ROW},0,0,0,0,1\n{ROW},1,0,0,0,1"}
+    folder, model = write_files(tmp_path / "test", texts), f"{small_dir}/svm_pairs.parquet"
+    assert evaluate.evaluate_classifier(spark, model, folder, str(tmp_path / "report"), 8).first()[:2] == (1, 2)
+
+
+def test_a_warm_refit_takes_fewer_passes_to_the_same_tolerance(spark, medium_dir, monkeypatch):
+    examples = usable_examples(INDICATOR_ROWS.load(spark, medium_dir), "row_id")
+    earlier = fit_classifier(TrainingSet.of(examples.where("xxhash64(row_id) % 20 <> 0"), ["row_id"], 11), Setting())
+    everything, passes, objectives, total = TrainingSet.of(examples, ["row_id"], 11), [], [], Blocks.total
+    monkeypatch.setattr(Blocks, "total", lambda *arguments: passes.append(len(objectives)) or total(*arguments))
+    for start in (None, earlier):
+        pairs = pair_objectives(examples, fit_classifier(everything, Setting(), start=start))
+        objectives.append([pair.objective for pair in sorted(pairs.collect())])
+    assert passes.count(1) < 0.75 * passes.count(0)
+    np.testing.assert_allclose(*objectives, rtol=0.011, atol=1.5)

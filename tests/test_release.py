@@ -3,7 +3,9 @@
 import pytest
 
 from nudgeworks.jobs import end_to_end, release
+from nudgeworks.operators import reports
 from nudgeworks.plans import release_sql, streams_sql, training
+from nudgeworks.session import REPEATED_KEYS_SETTING, setting
 from nudgeworks.sources import storage
 from tests.awkward_tables import HEADER, ROW, day, write_data_dir
 from tests.support import assert_same_rows, in_duckdb, write_files
@@ -88,9 +90,13 @@ def test_one_job_leads_from_exports_to_a_deployed_version(spark, medium_dir):
     assert outcome[5:] == (highest[0][0].as_py() + 1, "Approved", True)
 
 
+def separable_exports(folder, label):
+    lines = [f"{value},{ROW[6:]},{int(value > 0)},0,0,{label}" for value in (-9, 9) * 10]
+    return write_files(folder, {"a.csv": "\n".join([HEADER, *lines, "junk"])})
+
+
 def test_a_stopped_run_skips_finished_stages_and_registers_once(spark, tmp_path, monkeypatch):
-    lines = [f"{value},{ROW[6:]},{int(value > 0)},0,0,1" for value in (-9, 9) * 10]
-    source, output = write_files(tmp_path / "in", {"a.csv": "\n".join([HEADER, *lines, "junk"])}), str(tmp_path / "out")
+    source, output = separable_exports(tmp_path / "in", 1), str(tmp_path / "out")
     write_bytes = storage.write_bytes
 
     def stop_before_marking_registration(session, location, *content):
@@ -102,7 +108,7 @@ def test_a_stopped_run_skips_finished_stages_and_registers_once(spark, tmp_path,
         patch.setattr(storage, "write_bytes", stop_before_marking_registration)
         end_to_end.run_end_to_end(spark, source, output)
     with monkeypatch.context() as patch:
-        patch.delattr(end_to_end, "fit_classifier")
+        patch.delattr(end_to_end, "classifiers")
         assert end_to_end.run_end_to_end(spark, source, output).first() == (16, 4, 1, 4, 1.0, 1, "Approved", True)
 
     assert end_to_end.run_end_to_end(
@@ -115,3 +121,64 @@ def test_a_stopped_run_skips_finished_stages_and_registers_once(spark, tmp_path,
 def test_the_end_to_end_job_fails_on_empty_input(spark, empty_dir):
     with pytest.raises(ValueError, match="no usable CSV lines"):
         training.end_to_end_run_job(spark, empty_dir)
+
+
+def test_a_comparison_applies_to_the_accuracy_without_a_path(spark, small_dir, tmp_path):
+    runs, _ = locations(
+        write_data_dir(tmp_path / "data", small_dir, training_runs=[notice(1, "g", 0, 0.9), notice(2, "g", 0, 0.1)])
+    )
+    decisions = release.gate_runs(spark, runs, str(tmp_path / "decisions"), comparison="<=")
+    assert [row.run_id for row in decisions.where("passed").collect()] == [2]
+    with pytest.raises(ValueError, match="Unknown comparison"):
+        release.gate_runs(spark, runs, str(tmp_path / "decisions"), comparison="nonsense")
+
+
+def test_jobs_leave_a_foreign_session_as_they_found_it(spark, awkward_dir, tmp_path):
+    runs, _ = locations(awkward_dir)
+    with setting(spark, REPEATED_KEYS_SETTING, "false"):
+        assert_same_rows(
+            release.gate_runs(spark, runs, str(tmp_path)).toArrow(), in_duckdb(awkward_dir, release_sql.GATE_DECISIONS)
+        )
+        with pytest.raises(ValueError, match=REPEATED_KEYS_SETTING):
+            reports.with_report(spark.read.parquet(runs))
+
+
+def test_a_run_that_the_log_later_rejects_is_neither_kept_twice_nor_served(spark, small_dir, tmp_path):
+    runs, log = [notice(1, "g", 5, 0.8)], [(1, "g", 4, 77, "Rejected", day(0)), (2, "g", 7, 1, "Rejected", day(6))]
+    for n_changes, expected in ((1, (5, 1, "Approved")), (2, (7, 1, "Rejected"))):
+        data_dir = write_data_dir(
+            tmp_path / str(n_changes), small_dir, training_runs=runs, registry_log=log[:n_changes]
+        )
+        entries = release.register_runs(spark, *locations(data_dir), str(tmp_path / "registry"))
+        assert [entry[1:4] for entry in entries.where("run_id = 1").collect()] == [expected]
+    assert release.deploy_registered(spark, str(tmp_path / "registry"), str(tmp_path / "serving")).collect() == []
+
+
+def test_answers_come_from_the_serving_table_and_other_input_makes_a_new_run(spark, small_dir, tmp_path):
+    body = f"{HEADER.partition(',Peer')[0]}\n9,{ROW[6:]}"
+    asked = [(1, day(0), "e", "text/csv", body), (1, day(0), "e", "text/csv", body), (2, day(0), "e", "text/xml", body)]
+    data_dir, output = write_data_dir(tmp_path / "data", small_dir, score_requests=asked), str(tmp_path / "out")
+
+    def answers(label, **options):
+        source, requests = separable_exports(tmp_path / "in", label), f"{data_dir}/score_requests.parquet"
+        return sorted(
+            end_to_end.release_and_serve(
+                spark, source, requests, output, f"{data_dir}/svm_pairs.parquet", 8, **options
+            ).collect()
+        )
+
+    assert answers(1, approval_status="PendingManualApproval", probability=False)[0].model_version == 8
+    accepted, rejected = answers(1)
+    assert (accepted.model_version, accepted.codes, accepted.accuracy) == (2, [9], 1.0)
+    assert accepted.confidences[0] > 0.8
+    assert (rejected.status, rejected.codes, rejected.rejected.content_type) == ("unsupported_type", None, "text/xml")
+    written = sorted(tmp_path.glob("out/responses/*/part-*"))
+    assert answers(1) == [accepted, rejected] and sorted(tmp_path.glob("out/responses/*/part-*")) == written
+    changed, _ = answers(0)
+    assert (changed.model_version, changed.codes) == (3, [8])
+
+    earlier = int(next((tmp_path / "out/runs").iterdir()).name)
+    with pytest.raises(ValueError, match="another .*threshold"):
+        end_to_end.run_end_to_end(spark, str(tmp_path / "in"), output, run_id=earlier, threshold=0.99)
+    with pytest.raises(ValueError, match="no file or folder"):
+        end_to_end.run_end_to_end(spark, str(tmp_path / "absent"), output)

@@ -3,16 +3,18 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import to_vector
+from nudgeworks.jobs import networks
 from nudgeworks.operators.ranking import with_place
 from nudgeworks.operators.relational import look_up, totals_by
-from nudgeworks.operators.sequences import latest_steps
 from nudgeworks.plans import evaluation, exports, preparation, scoring
-from nudgeworks.sources.tables import ACTIVITY_STEPS
+from nudgeworks.streaming.learners import newest_per_learner
 from nudgeworks.training.blocks import Blocks
+from tests.support import assert_same_rows
 
 
 def plan_of(rows, capsys) -> str:
@@ -72,8 +74,10 @@ def test_the_table_is_scanned_and_scored_once(spark, small_dir, capsys, query):
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Join" not in plan
 
 
-def test_old_steps_are_dropped_before_they_are_gathered_by_learner(spark, small_dir, capsys):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(latest_steps(ACTIVITY_STEPS.load(spark, small_dir)), capsys))
+def test_old_steps_are_dropped_before_they_are_gathered_by_learner():
+    ticks = [*range(1000), *range(1000), 5]
+    kept = newest_per_learner(pa.record_batch({"learner_id": [1] * 2000 + [2], "tick": ticks, "step_id": ticks}), 12)
+    assert kept["step_id"].to_pylist() == [*range(988, 1000), 5]
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark, settings):
@@ -109,3 +113,16 @@ def test_blocks_are_bounded_merged_in_a_tree_and_rebuilt_when_lost(spark):
             cached.unpersist(True)
         np.testing.assert_equal(blocks.total(size_and_sum), before)
     assert set(before) == {60, 40} and sum(before.values()).tolist() == [80, sum(range(4000))]
+
+
+@pytest.mark.parametrize(
+    ("train", "name"), [(networks.train_housing, "housing_blocks"), (networks.train_lstm, "sequence_samples")]
+)
+def test_mini_batch_models_do_not_depend_on_the_number_of_cores(spark, small_dir, tmp_path, monkeypatch, train, name):
+    table, results = f"{small_dir}/{name}.parquet", []
+    for n_cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        results.append(
+            train(spark, table, table, str(tmp_path / str(n_cores)), epochs=2, batch_size=1, share_rows=30).toArrow()
+        )
+    assert_same_rows(*results, tolerance=1e-12)

@@ -15,6 +15,7 @@ from nudgeworks.plans import evaluation, scoring, scoring_sql, shared_sql, strea
 from nudgeworks.sources.classifier_store import load_classifier, of_width, read_pairs, with_every_classifier
 from nudgeworks.sources.tables import DEPLOYMENTS, INDICATOR_ROWS, SCORE_REQUESTS
 from tests import brute_force
+from tests.awkward_tables import day, write_data_dir
 from tests.support import assert_same_rows, column, in_duckdb, table_of
 
 SERVED_ACCURACY = f"""
@@ -132,16 +133,18 @@ def test_a_users_hooks_take_over_every_step(spark, awkward_dir):
     def parse(body, content_type):
         if body is None:
             raise ValueError("no body")
-        return len(body)
+        return [len(body)]
 
     source = f"{awkward_dir}/score_requests.parquet"
-    hooks = Hooks(lambda uri: uri.rpartition("/")[2], parse, lambda size, model: [model, size], repr)
+    hooks = Hooks(
+        lambda uri: uri.rpartition("/")[2], parse, lambda sizes, model: [(model, size) for size in sizes.tolist()], repr
+    )
     answers = {
         row.request_id: row[1:] for row in score.answer_requests(spark, source, "/models/mine", hooks=hooks).collect()
     }
     for asked in table_of(awkward_dir, "score_requests").to_pylist():
         body = asked["request_body"]
-        expected = ("bad_body", None, "no body") if body is None else ("ok", repr(["mine", len(body)]), None)
+        expected = ("bad_body", None, "no body") if body is None else ("ok", repr([("mine", len(body))]), None)
         assert answers[asked["request_id"]] == expected
 
 
@@ -149,3 +152,25 @@ def test_a_bug_in_a_hook_is_not_recorded_as_an_answer(spark, awkward_dir):
     hooks = Hooks(load=str, predict=lambda features, model: 1 / 0)
     with pytest.raises(PythonException, match="ZeroDivisionError"):
         score.answer_requests(spark, f"{awkward_dir}/score_requests.parquet", "/models/mine", hooks=hooks).collect()
+
+
+def test_a_predict_hook_gets_the_lines_of_a_whole_batch_parsed_by_the_jvm(spark, small_dir):
+    hooks = Hooks(load=str, predict=lambda rows, model: [len(rows)] * len(rows))
+    answers = score.answer_requests(spark, f"{small_dir}/score_requests.parquet", "/unused", hooks=hooks)
+    sizes = [size for row in answers.where("status = 'ok'").collect() for size in json.loads(row.response_json)]
+    assert set(sizes) == {len(sizes)}
+
+
+def test_a_second_promotion_writes_what_differs_from_the_first(spark, small_dir, tmp_path):
+    rows, model, codes = f"{small_dir}/indicator_rows.parquet", f"{small_dir}/svm_pairs.parquet", []
+    for version in (9, 10):
+        log = write_data_dir(
+            tmp_path / str(version), small_dir, registry_log=[(1, "interventions", version, 1, "Approved", day(0))]
+        )
+        table = score.refresh_recommendations(
+            spark, rows, f"{log}/registry_log.parquet", model, str(tmp_path / "advice")
+        )
+        codes.append(column(table.toArrow().sort_by("row_id"), "code"))
+    x = column(in_duckdb(small_dir, f"FROM {shared_sql.FINITE_ROWS} ORDER BY row_id"), "x")
+    np.testing.assert_array_equal(codes[1], load_classifier(spark, model, 10).predict(x))
+    assert spark.read.parquet(str(max(tmp_path.glob("advice/*-changes")))).count() == (codes[0] != codes[1]).sum()

@@ -173,3 +173,23 @@ def test_the_softmax_model_never_predicts_an_unseen_class(spark, small_dir, tmp_
 def test_training_fails_without_train_samples(spark, empty_dir, query):
     with pytest.raises(ValueError, match=f"no usable train sample in {empty_dir}"):
         query(spark, empty_dir)
+
+
+def test_test_samples_of_an_untrained_class_count_as_wrong_and_enter_no_loss(spark, small_dir, tmp_path):
+    rows = [(at, "train", [[at % 2 - 0.5] * 4], at % 2) for at in range(8)]
+    rows += [(10 + at, "test", [[0.1 * at] * 4], y) for at, y in enumerate([0, 3, 3, 3, 1, 0, 1])]
+    data_dir, model = write_data_dir(tmp_path / "data", small_dir, sequence_samples=rows), str(tmp_path / "model")
+    networks.train_lstm(
+        spark, *[f"{data_dir}/sequence_samples.parquet"] * 2, model, epochs=1, batch_size=2, hidden_size=3
+    )
+    trained = [sample for sample in brute_force.usable_samples(data_dir, "test") if sample["y"] < 2]
+    losses, hits = brute_force.losses_and_hits(named_layers(load_sequence_classifier(spark, model).network), trained)
+    last = networks.read_curve(spark, model).first()
+    expected = 8, 7, np.mean([losses[0], losses[1:3].mean(), losses[3]]), 100 * hits.sum() / 7
+    assert (last.n_train, last.n_test, last.test_loss, last.test_accuracy) == pytest.approx(expected)
+
+
+def test_an_unfinished_softmax_fit_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("nudgeworks.training.softmax._MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="unfinished"):
+        training.train_sequence_softmax(spark, small_dir)

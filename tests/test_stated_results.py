@@ -57,6 +57,7 @@ STATED = [
     (release.deploy_approved_job, release_sql.SERVED_VERSIONS),
     (release.best_approved_version, release_sql.MOST_ACCURATE_VERSIONS),
     (streams.serve_requests_stream, streams_sql.REQUEST_RESPONSES),
+    (streams.serve_promotions_stream, streams_sql.PROMOTED_ANSWERS),
     (streams.stream_ingest_exports, streams_sql.INGESTED_EXAMPLES),
     (streams.stream_endpoint_recommendations, streams_sql.ENDPOINT_DAYS),
     (streams.stream_daily_accuracy_gate, streams_sql.ACCURACY_DAYS),

@@ -1,15 +1,23 @@
 """Keyed tables, stored models and the shared folder."""
 
+from itertools import combinations
 from math import nan
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from nudgeworks.jobs import evaluate, networks
+from nudgeworks.models import lstm
+from nudgeworks.models.kernels import Kernel
+from nudgeworks.models.pairwise import PairwiseClassifier, expansions_of
 from nudgeworks.session import scratch_location, shared_folder, small_frame
-from nudgeworks.sources.classifier_store import ModelError, load_classifier
+from nudgeworks.sources import classifier_store
+from nudgeworks.sources.classifier_store import ModelError, load_classifier, save_classifier
 from nudgeworks.sources.keyed_table import KeyedTable
-from nudgeworks.sources.network_store import load_housing_network, load_sequence_classifier
+from nudgeworks.sources.network_store import load_housing_network, load_sequence_classifier, save_networks
+from tests import brute_force
 from tests.support import table_of, write_table
 
 SCHEMA = "key int, value string"
@@ -56,7 +64,7 @@ def test_an_unfinished_write_is_invisible_and_does_not_block_the_next(spark, tmp
         ({"intercept": nan}, "not finite"),
         ({"class_b": 16}, "from 0 to 15"),
         ({"class_a": -1}, "from 0 to 15"),
-        ({"weights": [0.0] * 100_000}, "too large"),
+        ({"weights": [0.0] * 100_000}, "11 weights"),
     ],
 )
 def test_a_faulty_linear_classifier_is_refused(spark, small_dir, tmp_path, changes, fault):
@@ -117,3 +125,65 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_writes_to_one_key_read_and_rewrite_only_its_bucket(spark, tmp_path):
+    table, one = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_buckets=4), small_frame(
+        spark, SCHEMA, [(7, "any")]
+    )
+    table.upsert(small_frame(spark, SCHEMA, [(key, "first") for key in range(40)]))
+    for turn in range(9):
+        table.upsert_row((7, f"turn {turn}"))
+    first, *later = sorted(tmp_path.iterdir())
+    (bucket,) = {folder.name for write in later for folder in write.glob("bucket=*")}
+    assert len(list(first.glob("bucket=*"))) == 4 and any(write.name.endswith("snapshot") for write in later)
+    assert {file.split("/")[-2] for file in table.read_near(one).inputFiles()} == {bucket}
+    for reader in (table, KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])):
+        assert sorted(reader.read().collect()) == [(key, "turn 8" if key == 7 else "first") for key in range(40)]
+    with pytest.raises(ValueError, match="not 5 buckets"):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], n_buckets=5).upsert(one)
+
+
+def test_a_model_is_judged_by_its_whole_size_and_stays_that_small_when_loaded(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    pairs, per_pair = np.array(list(combinations(range(16), 2))), np.array([7000, *[20] * 119])
+    listed = draw.normal(size=(per_pair.sum(), 11))
+    expansions = expansions_of([Kernel("rbf", 0.1)] * 120, listed, draw.normal(size=len(listed)), per_pair)
+    classifier = PairwiseClassifier(pairs, None, np.zeros(120), expansions)
+    save_classifier(spark, classifier, str(tmp_path))
+    loaded = load_classifier(spark, str(tmp_path))
+    np.testing.assert_allclose(loaded.margins(listed[:9]), classifier.margins(listed[:9]))
+    assert sum(part.vectors.size + part.weights.size for part in loaded.expansions) <= 12 * len(listed)
+
+
+def test_the_pairs_of_a_model_may_differ_in_their_kernel(spark, small_dir, tmp_path):
+    first = table_of(small_dir, "kernel_pairs").to_pylist()[0]
+    table = altered(small_dir, "kernel_pairs", tmp_path, first, kernel="rbf", gamma=0.123)
+    before, after = (
+        load_classifier(spark, at, first["model_name"]) for at in (f"{small_dir}/kernel_pairs.parquet", table)
+    )
+    x = np.random.default_rng(0).normal(size=(5, 11))
+    expected, own = before.margins(x), brute_force.radial_kernel(0.123)(x, np.array(first["vectors"])) @ first["coefs"]
+    expected[:, before.pairs.tolist().index([first["class_a"], first["class_b"]])] = own + first["intercept"]
+    np.testing.assert_allclose(after.margins(x), expected)
+
+
+def test_evaluation_slices_a_kernel_model_above_the_limit_and_a_linear_one_is_refused(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    name = table_of(awkward_dir, "kernel_pairs")["model_name"][0].as_py()
+    places = f"{awkward_dir}/kernel_pairs.parquet", f"{awkward_dir}/indicator_rows.parquet", str(tmp_path)
+    whole = evaluate.evaluate_classifier(spark, *places, name).first()
+    monkeypatch.setattr(classifier_store, "MAX_MODEL_VALUES", 15_000)
+    assert evaluate.evaluate_classifier(spark, *places, name).first() == whole
+    monkeypatch.setattr(classifier_store, "MAX_MODEL_VALUES", 1_000)
+    with pytest.raises(ModelError, match="too large"):
+        load_classifier(spark, f"{awkward_dir}/svm_pairs.parquet", 8)
+
+
+def test_a_deep_network_loads_and_one_too_large_to_load_is_never_trained(spark, small_dir, tmp_path):
+    network, samples = lstm.untrained(4, 3, 20, 4, seed=0), f"{small_dir}/sequence_samples.parquet"
+    save_networks(spark, {"sequence": network}, str(tmp_path))
+    np.testing.assert_array_equal(load_sequence_classifier(spark, str(tmp_path)).network.parameters, network.parameters)
+    with pytest.raises(ModelError, match="too large"):
+        networks.train_lstm(spark, samples, samples, str(tmp_path / "huge"), hidden_size=2_000)

@@ -7,12 +7,15 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from nudgeworks.jobs import release
+from nudgeworks.operators import timelines
 from nudgeworks.operators.hooks import Hooks
 from nudgeworks.plans import preparation_sql, streams, streams_sql
+from nudgeworks.session import small_frame
 from nudgeworks.sources.classifier_store import load_classifier
 from nudgeworks.streaming import approvals, ingest, learners, monitoring, serving
 from tests import brute_force
-from tests.awkward_tables import HEADER, ROW, day, like
+from tests.awkward_tables import HEADER, ROW, day, like, write_data_dir
 from tests.support import assert_same_rows, column, in_duckdb, table_of, write_table
 
 
@@ -91,9 +94,8 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, small_dir, tm
 
 
 def test_hooks_serve_a_stream(spark, awkward_dir, tmp_path):
-    hooks, source = Hooks(
-        load=str, predict=lambda features, model: len(features)
-    ), f"{awkward_dir}/score_requests.parquet"
+    hooks = Hooks(load=str, predict=lambda rows, model: rows[:, 0], respond=lambda results: str(len(results)))
+    source = f"{awkward_dir}/score_requests.parquet"
     answers = serving.serve_requests(
         spark, source, "/unused", str(tmp_path / "out"), str(tmp_path / "state"), hooks=hooks
     )
@@ -150,3 +152,55 @@ def test_each_useful_arrival_makes_exactly_one_version(spark, small_dir, tmp_pat
     assert load_classifier(spark, model, 2).pairs.tolist() == [[0, 1], [0, 8], [1, 8]]
     assert ingest.ingested_examples(spark, str(tmp_path / "output")).count() == 3
     assert [row.line for row in spark.read.parquet(str(tmp_path / "output/quarantine")).collect()] == ["junk"]
+
+
+def test_promotions_and_withdrawals_change_later_answers_and_never_an_earlier_one(spark, small_dir, tmp_path):
+    runs = [(1, "interventions", day(0), '{"regression_metrics": {"accuracy": {"value": 0.9}}}', None)]
+    moves = [(2, "Approved", 1), (1, "Approved", 1), (9, "Approved", 4), (9, "Rejected", 4), (2, "Rejected", 6)]
+    log = [(at, "interventions", version, 1, status, day(when)) for at, (version, status, when) in enumerate(moves)]
+    narrow = f"{HEADER.partition(',Peer')[0]}\n{ROW}"
+    wide = narrow.replace("\n", ",i12,i13\n1,2,")
+    asked = [[(0, narrow), (2, narrow)], [(5, narrow), (2, narrow)], [(7, wide), (8, narrow)]]
+    arrivals = [
+        like(small_dir, "score_requests", [(at, day(at), "e", "text/csv", body) for at, body in own]) for own in asked
+    ]
+    known, history = iter((2, 3, 5)), str(tmp_path / "serving")
+
+    def deploy_and_serve(**places):
+        n_changes = next(known)
+        data_dir = write_data_dir(
+            tmp_path / str(n_changes), small_dir, training_runs=runs, registry_log=log[:n_changes]
+        )
+        release.record_deployments(
+            spark, f"{data_dir}/training_runs.parquet", f"{data_dir}/registry_log.parquet", history
+        )
+        return serving.serve_deployed(spark, serving=history, model=f"{small_dir}/svm_pairs.parquet", **places)
+
+    answers = sorted(run_over_arrivals(tmp_path, arrivals, deploy_and_serve).collect())
+    assert [row[:3] for row in answers] == [
+        (0, None, "no_model"), (2, 2, "ok"), (5, 9, "ok"), (7, 1, "ok"), (8, 1, "bad_body")
+    ]
+    changes = sorted(release.serving_history(spark, history).read().collect())
+    assert [row[1:] for row in changes] == [(day(1), 2), (day(6), 1)]
+
+
+@pytest.mark.parametrize("max_sent", [2, timelines.MAX_SENT_CHANGES])
+def test_a_history_of_overlapping_periods_gives_the_highest_value_at_every_moment(spark, monkeypatch, max_sent):
+    monkeypatch.setattr(timelines, "MAX_SENT_CHANGES", max_sent)
+    periods = [
+        (value, start, start + length)
+        for value, start, length in np.random.default_rng(0).integers(0, (9, 60, 6), (25, 3)).tolist()
+    ]
+    rows = [("g", value, day(start), day(end)) for value, start, end in periods] + [("g", 3, day(70), None)]
+    table = small_frame(spark, "name string, value bigint, since timestamp_ntz, until timestamp_ntz", rows)
+    moments = small_frame(
+        spark, "number int, time timestamp_ntz", [(-9, None), *((at, day(at)) for at in range(-1, 75))]
+    )
+    found = timelines.with_value_at(
+        moments, "time", timelines.changes_of_highest(table, "name", "value"), "value"
+    ).collect()
+    assert len(found) == 77
+    for row in found:
+        assert row.value == max(
+            (value for value, start, end in [*periods, (3, 70, 99)] if start <= row.number < end), default=None
+        )
