@@ -157,11 +157,11 @@ class Run:
 
 
 def cross_entropy(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each sample's loss, and the gradient of that loss at its logits."""
+    """Each sample's loss, which is 0 for a target of -1, and the gradient of that loss at its logits."""
     shifted = logits - logits.max(axis=1, keepdims=True)
     log_shares = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
     wanted = np.arange(logits.shape[1]) == targets[:, None]
-    return -log_shares[wanted], np.exp(log_shares) - wanted
+    return -np.where(wanted, log_shares, 0).sum(axis=1), np.exp(log_shares) - wanted
 
 
 @dataclass(frozen=True, eq=False)

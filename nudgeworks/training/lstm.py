@@ -208,10 +208,8 @@ def _weighted_totals(block: tuple[np.ndarray, Samples], network: Network) -> np.
     weights, (steps, lengths, targets) = block
     totals = np.zeros(3)
     for members, batch in batches_by_length(steps, lengths):
-        logits, own = Run(network, batch).logits, weights[members]
-        totals += own @ cross_entropy(logits, targets[members])[0], own.sum(), (
-            logits.argmax(axis=1) == targets[members]
-        ).sum()
+        logits, own, wanted = Run(network, batch).logits, weights[members], targets[members]
+        totals += own @ cross_entropy(logits, wanted)[0], own.sum(), (logits.argmax(axis=1) == wanted).sum()
     return totals
 
 
