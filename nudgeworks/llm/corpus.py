@@ -52,4 +52,5 @@ def quality_model(statistics: DataFrame, data_dir: str) -> discriminant.QualityM
 def byte_vocabulary(spark: SparkSession, folder: str | None = None) -> bpe.Vocabulary:
     """The 50k byte-level vocabulary in a folder, by default the one that the variable TOKENIZER_DIR names."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    return bpe.read_vocabulary(spark, f"{folder if '://' in folder else f'file://{Path(folder).resolve()}'}/{RANK_FILE}")
+    uri = folder if "://" in folder else f"file://{Path(folder).resolve()}"
+    return bpe.read_vocabulary(spark, f"{uri}/{RANK_FILE}")

@@ -42,7 +42,8 @@ def repeating_weights(weights: Sequence[float]) -> Weighting:
     def weigh(sources: DataFrame) -> DataFrame:
         ordered = sources.selectExpr("*", "0 AS corpus", "source IS NULL AS is_unnamed")
         weight = F.lit([float(weight) for weight in weights])[(F.col("place") % len(weights)).cast("int")]
-        return with_place(ordered, ["corpus"], ["is_unnamed", "source"]).select(*sources.columns, weight.alias("weight"))
+        placed = with_place(ordered, ["corpus"], ["is_unnamed", "source"])
+        return placed.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -96,7 +97,9 @@ def mix(
     docs: DataFrame, targets: DataFrame, size: Column, source: str = "source", key: str = "doc_id", seed: int = 42
 ) -> DataFrame:
     """The mixed corpus: every row of ``docs``, unchanged, as often as ``with_copies`` says."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(key).alias("key"), size.alias("size"))
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(source).alias("source"), F.col(key).alias("key"), size.alias("size")
+    )
     counted = with_copies(rows, targets, F.col("size"), key="key", seed=seed)
     return counted.select(F.inline(F.array_repeat("row", F.col("n_copies").cast("int"))))
 

@@ -100,7 +100,8 @@ def redact(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
         whole = _decoded(texts)
         return [[_masked(*pair) for pair in zip(whole, shared.value.find(whole)[1], strict=True)]]
 
-    return docs.withColumn(text, F.coalesce(text_function("changed string", redacted)(text_bytes(text))["changed"], text))
+    changed = text_function("changed string", redacted)(text_bytes(text))["changed"]
+    return docs.withColumn(text, F.coalesce(changed, text))
 
 
 def _fitted(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:

@@ -14,8 +14,8 @@ from nudgeworks.llm.pii.patterns import Span, luhn_remainder, pattern_spans
 
 # Words that announce each kind of personal data, in English, German, French and Spanish.
 _CUES = {
-    "name": ("Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr", "Dr.", "Prof.", "Dear", "Name:", "my name is", "Herr", "Frau",
-             "Monsieur", "Madame", "Señor", "Señora"),
+    "name": ("Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr", "Dr.", "Prof.", "Dear", "Name:", "my name is",
+             "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"),
     "phone": ("call", "call me on", "phone", "Phone:", "phone number", "Tel.", "tel:", "mobile", "fax", "Telefon",
               "téléphone", "teléfono"),
     "secret": ("password:", "password is", "token =", "token:", "api_key =", "secret =", "Bearer", "Passwort:"),
@@ -41,7 +41,10 @@ def practice_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
     for at, kind, cue, value in reversed(mentions):
         lead = f"{cue} " if cue else ""
         inserted = f"{lead}{value}{rng.choice(('', '', ',', '.'))} "
-        spans = [span if span.start < at else Span(span.kind, span.start + len(inserted), span.end + len(inserted)) for span in spans]
+        spans = [
+            span if span.start < at else Span(span.kind, span.start + len(inserted), span.end + len(inserted))
+            for span in spans
+        ]
         spans += [Span(kind, at + len(lead), at + len(lead) + len(value))] if kind else []
         text = text[:at] + inserted + text[at:]
     return text, spans

@@ -110,7 +110,9 @@ def _gradients(graph: Graph, potentials: Potentials, truth: np.ndarray) -> tuple
     """Observed less expected counts, of the features and of the label pairs on each family of edges."""
     beliefs, messages = _propagate(graph, potentials, _TRAINING_SWEEPS)
     errors, features = truth - _normalised(beliefs), graph.features.ravel()
-    per_label = [np.bincount(features, np.repeat(error, graph.features.shape[1]), len(potentials.unary)) for error in errors.T]
+    per_label = [
+        np.bincount(features, np.repeat(error, graph.features.shape[1]), len(potentials.unary)) for error in errors.T
+    ]
     unary = np.stack(per_label, axis=1).astype(float)
     unary[0] = 0
 

@@ -54,7 +54,9 @@ def token_graph(texts: Sequence[str], known: Sequence[Sequence[Span]], number_of
         at = (nodes + step).clip(0, len(starts) - 1)
         stops = np.where((at == nodes + step) & (documents[at] == documents[nodes]), ends[at], starts[at])
         seen = {}
-        index = [seen.setdefault(joined[a:b], len(seen)) for a, b in zip(starts[at].tolist(), stops.tolist(), strict=True)]
+        index = [
+            seen.setdefault(joined[a:b], len(seen)) for a, b in zip(starts[at].tolist(), stops.tolist(), strict=True)
+        ]
         return list(seen), np.array(index, np.int64)
 
     def numbered(words: Sequence[str], index: np.ndarray, describe: Callable[[str], tuple[str, ...]]) -> np.ndarray:
@@ -113,8 +115,8 @@ def _shape(token: str) -> str:
 
 
 def _own_features(word: str) -> tuple[str, ...]:
-    shape, size = _shape(word), len(word).bit_length()
-    return "any", f"word:{word.lower()}", f"shape:{shape}", f"size:{shape}:{size}", f"digits:{min(len(digits_of(word)), 20)}"
+    shape, size, n_digits = _shape(word), len(word).bit_length(), min(len(digits_of(word)), 20)
+    return "any", f"word:{word.lower()}", f"shape:{shape}", f"size:{shape}:{size}", f"digits:{n_digits}"
 
 
 def _identity(word: str) -> str:

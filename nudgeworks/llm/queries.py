@@ -123,4 +123,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text statistics of all documents, computed once for both learning and judging."""
-    return stored(with_statistics(corpus.documents(spark, data_dir).select("doc_id", "text")).drop("text"), "statistics")
+    docs = corpus.documents(spark, data_dir).select("doc_id", "text")
+    return stored(with_statistics(docs).drop("text"), "statistics")

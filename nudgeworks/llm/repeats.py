@@ -90,7 +90,9 @@ class _Runs:
     @classmethod
     def by_address(cls, parts: list[Self]) -> Self:
         """All runs of the parts in order of address, and otherwise in the order given."""
-        columns = np.hstack([np.zeros((3, 0), np.int64), *([part.addresses, part.starts, part.sizes] for part in parts)])
+        columns = np.hstack(
+            [np.zeros((3, 0), np.int64), *([part.addresses, part.starts, part.sizes] for part in parts)]
+        )
         return cls(*columns)[np.argsort(columns[0], kind="stable")]
 
     def __getitem__(self, chosen: np.ndarray | slice) -> Self:
@@ -230,14 +232,17 @@ def _settle_within(block: _Block, candidates: _Runs, length: int) -> tuple[_Runs
     open_runs, copies, twins = [candidates[is_single]], [], []
     for part in candidates[~is_single].portions():
         positions, addresses = ranges(part.starts, part.sizes), np.repeat(part.addresses, part.sizes)
-        factors = longest_previous_factors(block.data, positions, np.repeat(block.key_at(part.starts), part.sizes), length)
+        factors = longest_previous_factors(
+            block.data, positions, np.repeat(block.key_at(part.starts), part.sizes), length
+        )
         is_copy, distances = factors.lengths >= length, positions - positions[factors.first_equal]
         is_first, is_twin = distances == 0, (distances > 0) & ~is_copy
         open_runs.append(_Runs.of(positions[is_first], addresses[is_first]))
         copies.append(_Runs.of(positions[is_copy], np.zeros(is_copy.sum(), np.int64)))
         twins.append(_Runs.of(positions[is_twin], distances[is_twin]))
     copied, twinned = _Runs.by_address(copies), _Runs.by_address(twins)
-    return _Runs.by_address(open_runs), pack(copied.starts, copied.sizes, twinned.starts, twinned.sizes, twinned.addresses)
+    notes = pack(copied.starts, copied.sizes, twinned.starts, twinned.sizes, twinned.addresses)
+    return _Runs.by_address(open_runs), notes
 
 
 def _find_later_copies(shard: pa.StructScalar, arrived: pa.Table, search: _Search) -> Iterator[tuple]:

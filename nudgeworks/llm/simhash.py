@@ -42,7 +42,9 @@ def fingerprint(text: str = "text", shingle_words: int = 3) -> Column:
 def covering_masks(mask: Column, radius: int) -> Column:
     """Masks that extend ``mask`` so that any ``radius`` of the bits outside it are all outside one of them."""
     n_masks = (1 << radius + 1) - 1
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at))
+    bits = F.transform(
+        F.sequence(F.lit(0), F.lit(63)), lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), at)
+    )
     hidden = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
 
     def extended(vector: Column) -> Column:

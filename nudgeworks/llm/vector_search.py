@@ -72,14 +72,18 @@ class ApproximationFile:
             middle = queries[part].astype(float) @ centres.T
             middle[query_ids[part, None] == self.ids] = -np.inf
             doubt = np.abs(queries[part].astype(float)) @ radii.T + _BOUND_SLACK * reach[part, None]
-            for query_id, query, lower, upper in zip(query_ids[part], queries[part], middle - doubt, middle + doubt, strict=True):
+            for query_id, query, lower, upper in zip(
+                query_ids[part], queries[part], middle - doubt, middle + doubt, strict=True
+            ):
                 rows, scores, n_visited = self._refine(query, lower, upper, k)
                 found.append((np.full(len(rows), query_id), self.ids[rows], scores))
                 n_read += n_visited
         columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
         return pa.table(columns, ["query_id", "vec_id", "score"]), n_read
 
-    def _refine(self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def _refine(
+        self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """Read exact vectors, most promising first, until the k-th best score is above every unread bound."""
         assured = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
         candidates = np.flatnonzero(upper >= max(assured, np.finfo(float).min))

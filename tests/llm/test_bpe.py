@@ -21,7 +21,9 @@ def vocabulary(spark):
 
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
-    encoding = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 

@@ -24,7 +24,9 @@ def profiles(spark):
 
 
 def test_scores_are_cosines_of_bundled_trigram_vectors(spark, profiles):
-    rows = [(at, prose(99, 6, syllables).title() + ", 42!", name) for at, (name, syllables) in enumerate(SYLLABLES.items())]
+    rows = [
+        (at, prose(99, 6, syllables).title() + ", 42!", name) for at, (name, syllables) in enumerate(SYLLABLES.items())
+    ]
     assert profiles.languages == ("east", "north", "south")
     for row in language_id.with_language(frame(spark, rows), profiles).collect():
         profile = plain_profile(profiles.space, row.text)

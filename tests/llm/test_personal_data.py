@@ -51,7 +51,10 @@ def tagger(spark, medium_dir):
 
 def test_the_linear_searches_find_what_the_plain_patterns_do():
     draw, kinds = random.Random(0), set()
-    for pieces in (["a", "b.c", "@", "@x.y", ".", "-", "_", " ", "é", "+"], ["1", "025", "256", "4242", ".", ".7", " ", "-", "+", "("]):
+    for pieces in (
+        ["a", "b.c", "@", "@x.y", ".", "-", "_", " ", "é", "+"],
+        ["1", "025", "256", "4242", ".", ".7", " ", "-", "+", "("],
+    ):
         for _ in range(15_000):
             text = "".join(draw.choices(pieces, k=draw.randint(0, 18)))
             assert pattern_spans(text) == list(plain_spans(text)), text
@@ -69,7 +72,9 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
         for labels in map(np.array, product(range(3), repeat=5)):
             on_edges = sum(table[*labels[ends]].sum() for table, ends in zip(potentials.pairwise, families))
             exact[range(5), labels] += np.exp(potentials.unary[range(5), labels].sum() + on_edges)
-        beliefs = random_field.marginals(random_field.Graph(np.arange(5)[:, None], np.zeros(5, int), families), potentials)
+        beliefs = random_field.marginals(
+            random_field.Graph(np.arange(5)[:, None], np.zeros(5, int), families), potentials
+        )
         np.testing.assert_allclose(beliefs, exact / exact[0].sum(), atol=tolerance)
 
 
@@ -111,7 +116,9 @@ def test_redaction_changes_only_personal_data(spark, tagger):
 def test_a_tagger_learns_from_given_labels(spark):
     names = [prose(seed, 1).title() for seed in range(60)]
     rows = [(f"agent {name} saw {other}", [("name", 6, 6 + len(name))]) for name, other in zip(names, names[1:])]
-    learned = detection.fit_tagger(small_frame(spark, f"text string, spans {detection.SPANS}", [*rows, (None, None), ("", None)]))
+    learned = detection.fit_tagger(
+        small_frame(spark, f"text string, spans {detection.SPANS}", [*rows, (None, None), ("", None)])
+    )
     assert found_in(learned, "agent Orbek saw Paris") == [("name", "Orbek")]
 
 

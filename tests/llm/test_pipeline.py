@@ -57,6 +57,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
 def test_null_and_repeated_rows_each_get_a_result(spark, tmp_path, query):
-    documents = [(None, None), (None, "no id", "en"), (1, "twice over", "en", "s", 10), (1, "twice over", "en", "s", 10)]
+    documents = [
+        (None, None), (None, "no id", "en"), (1, "twice over", "en", "s", 10), (1, "twice over", "en", "s", 10)
+    ]
     data_dir = write_corpus(tmp_path, documents, labels=[(None, 1), (1, None), (1, 1), (1, 1)])
     assert Counter(row.doc_id for row in query(spark, data_dir).collect()) == {None: 2, 1: 2}

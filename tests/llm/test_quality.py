@@ -73,7 +73,9 @@ def test_the_classifier_is_right_on_held_out_labels(spark, medium_dir):
     labels, rows = labels_of(medium_dir), queries.quality_scores(spark, medium_dir).collect()
     assert len(rows) == 1000 and all(row.held_out == (remainder(row.doc_id, 5) == 0) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        ) > 0.9
 
 
 def test_sequential_covering_recovers_planted_rules_despite_noise(spark):

@@ -30,7 +30,9 @@ def plain_removal(rows, length):
 
 
 def test_packets_keep_every_value():
-    columns = [np.array([0, 255, 256]), np.array([-(2**63), 2**63 - 1]), np.array([2**40]), np.array([0.1]), np.zeros(0, int)]
+    columns = [
+        np.array([0, 255, 256]), np.array([-(2**63), 2**63 - 1]), np.array([2**40]), np.array([0.1]), np.zeros(0, int)
+    ]
     np.testing.assert_equal(packets.unpack(packets.pack(*columns)), columns)
 
 
@@ -61,7 +63,9 @@ def test_the_query_matches_the_plain_removal(spark, small_dir, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("length", "block_bytes", "crowded_from"), [(50, 3_000, 4_096), (20, 1_500, 5), (9, 10**6, 3), (1, 900, 2)])
+@pytest.mark.parametrize(
+    ("length", "block_bytes", "crowded_from"), [(50, 3_000, 4_096), (20, 1_500, 5), (9, 10**6, 3), (1, 900, 2)]
+)
 def test_blocks_and_crowded_anchors_change_nothing(spark, length, block_bytes, crowded_from):
     draw = random.Random(length)
     passages = [prose(at, 4 + 3 * at) for at in range(8)] + ["ab" * 70, "é" * 60, "\x00" * 55]

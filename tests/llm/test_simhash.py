@@ -64,8 +64,20 @@ def test_a_long_path_is_one_component(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, keyless = prose(1, 300), prose(2, 300), prose(3, 300)
-    rows = [(5, one), (5, one), (None, one), (9, one + " more"), (5, other), (None, keyless), (None, keyless), (7, None), (8, "")]
+    rows = [
+        (5, one),
+        (5, one),
+        (None, one),
+        (9, one + " more"),
+        (5, other),
+        (None, keyless),
+        (None, keyless),
+        (7, None),
+        (8, ""),
+    ]
     docs = frame(spark, rows, "bits", "key", "leader_key")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted([(5, one), (5, other), (None, keyless), (7, None)], key=repr)
+    assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(
+        [(5, one), (5, other), (None, keyless), (7, None)], key=repr
+    )

@@ -14,7 +14,9 @@ def best_of_all(vectors, query_id, query, k):
 
 
 def test_the_query_matches_its_sql(spark, medium_dir):
-    assert_same_rows(queries.nearest_vectors(spark, medium_dir).toArrow(), in_duckdb(medium_dir, queries_sql.NEAREST_VECTORS))
+    assert_same_rows(
+        queries.nearest_vectors(spark, medium_dir).toArrow(), in_duckdb(medium_dir, queries_sql.NEAREST_VECTORS)
+    )
 
 
 @pytest.mark.parametrize(("bits", "k"), [(1, 5), (4, 500)])
@@ -24,7 +26,9 @@ def test_blocks_with_ties_copies_and_odd_vectors_give_the_exact_ranking(spark, b
     sound += [(200, []), (210, [9]), (220, [1, 2, 3, 4, 5, 6]), (230, [0, 0, 0, 0]), sound[0]]
     unusable = [(300, None), (310, [1.0, None]), (320, [np.nan] * 4), (330, [np.inf, 0.0]), (None, [1.0] * 4)]
     rows = [(key, [x + 0.5 for x in vector], "mine") for key, vector in sound] + [(*row, "mine") for row in unusable]
-    vectors = vector_search.integer_vectors(small_frame(spark, "vec_id bigint, embedding array<float>, id string", rows), 1)
+    vectors = vector_search.integer_vectors(
+        small_frame(spark, "vec_id bigint, embedding array<float>, id string", rows), 1
+    )
     index = vector_search.build_index(vectors, bits, block_rows=40)
     found = vector_search.top_k(index, vectors.where("id % 10 = 0"), k, batch_rows=8).collect()
     expected = [hit for key, vector in sound[:-1] if key % 10 == 0 for hit in best_of_all(sound, key, vector, k)]
