@@ -7,11 +7,10 @@ on, so neighbouring chunks are stitched at the first boundary that both found. A
 """
 
 import base64
-import heapq
-from array import array
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import from_ragged
+from nudgeworks.llm.byte_merges import Vocabulary
 from nudgeworks.llm.columns import SLICE_BYTES, broadcast_model, slices_of, unused_name
 from nudgeworks.sources import storage
 
@@ -28,31 +28,11 @@ from nudgeworks.sources import storage
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
 _PIECE = regex.compile(SPLIT_PATTERN)
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED_PIECE = 32
+_DISTINCT_PIECES_PER_GROUP = 200_000
 # The end of a chunk can cut its last piece short, and can split a contraction into the last two.
 _UNSURE_BOUNDARIES = 2
 
 
-class Vocabulary:
-    """The rank of each token's bytes, which is also its id."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = ranks
-        self._ids_of = _EncodedPieces(ranks)
-
-    def encode(self, pieces: Sequence[str]) -> np.ndarray:
-        """The ids of the pieces, one piece after another."""
-        return np.frombuffer(b"".join(map(self._ids_of.__getitem__, pieces)), np.int32)
-
-    def tokens(self) -> pa.Array:
-        """The bytes of each id from 0 on; null for an id that is not in use."""
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-
 @dataclass(frozen=True)
 class Chunking:
     """A chunk starts every ``size`` characters and reaches ``overlap`` characters into the next."""
@@ -86,11 +66,8 @@ def with_token_ids(
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array, scans: pa.Array) -> pa.Array:
-        ids = [
-            shared.value.encode(stitched_pieces(whole.as_py(), scanned.as_py() or []))
-            for whole, scanned in zip(texts, scans, strict=True)
-        ]
-        return from_ragged(np.concatenate(ids), np.array([len(part) for part in ids]))
+        pieces = (stitched_pieces(whole.as_py(), own.as_py() or []) for whole, own in zip(texts, scans, strict=True))
+        return pa.concat_arrays(list(_encoded_texts(pieces, shared.value)))
 
     whole = F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
     is_long = F.length(whole) > chunking.size
@@ -122,28 +99,6 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids"
     return rows.withColumn("decoded", F.when(F.col(ids).isNotNull(), decoded(ids)))
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: merge the adjacent parts whose bytes have the lowest rank, leftmost first, while any do."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # A part is known by its start. ``ends`` is 0 for a start that has been merged away.
-    ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(piece[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := ranks.get(piece[previous[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, previous[start], end))
-        if end < size and (rank := ranks.get(piece[start : ends[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-
 def scan_chunk(chunk: str, start: int) -> list[int]:
     """The boundaries of the pieces of a chunk that begins at ``start``, but for those that its end may have moved."""
     return list(accumulate(map(len, _PIECE.findall(chunk)[:-_UNSURE_BOUNDARIES]), initial=start))
@@ -164,20 +119,17 @@ def stitched_pieces(text: str, scans: Sequence[Sequence[int]]) -> list[str]:
     return [text[start:end] for start, end in pairwise(boundaries)] + _PIECE.findall(text, boundaries[-1])
 
 
-class _EncodedPieces(dict):
-    """The packed ids of pieces, worked out when first asked for. A bounded number are remembered."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_bytes(piece.encode(), self._ranks)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = ids
-        return ids
+def _encoded_texts(pieces_of_texts: Iterable[list[str]], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The ids of each text, a group of texts at a time. A piece is encoded once for its whole group."""
+    remaining = iter(pieces_of_texts)
+    for first in remaining:
+        numbers, numbered = defaultdict(count().__next__), []
+        for pieces in chain([first], remaining):
+            numbered.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+            if len(numbers) >= _DISTINCT_PIECES_PER_GROUP:
+                break
+        ids = vocabulary.encode(list(map(str.encode, numbers))).take(np.concatenate(numbered))
+        yield pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, numbered)])), ids.values)
 
 
 def _scanned_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
