@@ -1,13 +1,12 @@
 """Intermediate tables in the shared folder. They cut the lineage and outlive any executor."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nudgeworks.session import scratch_location
+from nudgeworks.session import scratch_location, setting
 
+# With this, Spark frees a write's shuffle files as soon as it ends. Nothing reads them again.
 _FREE_SHUFFLE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows of megabytes need row groups that close after a few rows, and gain nothing from dictionaries or statistics.
 _LARGE_ROW_OPTIONS = {
@@ -28,7 +27,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a new table, and read them from there."""
     spark = rows.sparkSession
     location = scratch_location(spark, purpose)
-    with _freeing_shuffles(spark):
+    with setting(spark, _FREE_SHUFFLE_SETTING, "true"):
         rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -39,20 +38,9 @@ def stored_in_buckets(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     name = f"nudgeworks_{uuid.uuid4().hex}"
     writer = rows.write.options(path=scratch_location(spark, purpose), compression="zstd", **_LARGE_ROW_OPTIONS)
     n_buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    with _freeing_shuffles(spark):
+    with setting(spark, _FREE_SHUFFLE_SETTING, "true"):
         writer.bucketBy(n_buckets, key).saveAsTable(name, format="parquet")
     table = spark.table(name)
     # The plan keeps the files and their bucketing, so the catalog need not remember the table.
     spark.sql(f"DROP TABLE {name}")
     return table
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a write's shuffle files when it ends: nothing reads them again."""
-    before = spark.conf.get(_FREE_SHUFFLE_SETTING)
-    spark.conf.set(_FREE_SHUFFLE_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_SETTING, before)
