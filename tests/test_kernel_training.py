@@ -112,7 +112,7 @@ def test_a_grid_too_large_to_send_is_scored_in_portions(spark, monkeypatch):
     [
         (hinge, "_MAX_PASSES", 1, "linear", "class_a=0, class_b=1"),
         (calibration, "_MAX_PASSES", 1, "linear", r"sigmoids of the pairs \[\[0, 1\]"),
-        (kernel_svm, "_MAX_ROUNDS", 0, "poly", r"pairs \[\(0, 1\)"),
+        (kernel_svm, "_MAX_CYCLES", 0, "poly", r"pairs \[\(0, 1\)"),
     ],
 )
 def test_an_unfinished_solver_names_its_fits_and_returns_nothing(
