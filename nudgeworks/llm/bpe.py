@@ -1,36 +1,29 @@
 """Byte-level BPE: encoding texts as token ids, and decoding ids to bytes.
 
-A pattern cuts a text into *pieces*, and each piece is encoded by itself. Finding the pieces is sequential, since each
-starts where the last one ended. So a long text is cut into overlapping chunks that are scanned in parallel, each as if
-a piece started at its first character. A scan that starts wrongly soon meets a true boundary and is right from there
-on, so neighbouring chunks are stitched at the first boundary that both found. A short text is a single chunk.
+A pattern cuts a text into *pieces*, and each piece is encoded by itself. A long text is cut into overlapping
+chunks that different tasks scan, each as if a piece started at its first character. A scan that starts wrongly soon
+meets a true boundary and is right from there on, so neighbouring chunks are stitched at a boundary that both found.
+The stitched pieces are then encoded. A short text is a single chunk.
 """
 
 import base64
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import from_ragged
 from nudgeworks.llm.byte_merges import Vocabulary
 from nudgeworks.llm.columns import SLICE_BYTES, broadcast_model, slices_of, unused_name
+from nudgeworks.llm.pieces import piece_starts, scan_chunk, stitched_starts
 from nudgeworks.sources import storage
 
-# The split pattern of the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
-_PIECE = regex.compile(SPLIT_PATTERN)
-_DISTINCT_PIECES_PER_GROUP = 200_000
-# The end of a chunk can cut its last piece short, and can split a contraction into the last two.
-_UNSURE_BOUNDARIES = 2
+# A piece is encoded once for this much text, however often it occurs there.
+_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -66,8 +59,8 @@ def with_token_ids(
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array, scans: pa.Array) -> pa.Array:
-        pieces = (stitched_pieces(whole.as_py(), own.as_py() or []) for whole, own in zip(texts, scans, strict=True))
-        return pa.concat_arrays(list(_encoded_texts(pieces, shared.value)))
+        groups = slices_of(pc.binary_length(texts).to_numpy(), _GROUP_BYTES)
+        return pa.concat_arrays([_encoded_texts(texts[group], scans[group], shared.value) for group in groups])
 
     whole = F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
     is_long = F.length(whole) > chunking.size
@@ -85,7 +78,7 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids"
 
     The result is binary because a token may end within a character. An id outside the vocabulary is an error.
     """
-    shared = broadcast_model(rows.sparkSession, vocabulary.tokens())
+    shared = broadcast_model(rows.sparkSession, vocabulary.tokens)
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
@@ -99,37 +92,28 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids"
     return rows.withColumn("decoded", F.when(F.col(ids).isNotNull(), decoded(ids)))
 
 
-def scan_chunk(chunk: str, start: int) -> list[int]:
-    """The boundaries of the pieces of a chunk that begins at ``start``, but for those that its end may have moved."""
-    return list(accumulate(map(len, _PIECE.findall(chunk)[:-_UNSURE_BOUNDARIES]), initial=start))
+def _pieces(texts: pa.Array, scans: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The bytes of all pieces of some texts, and how many each text has. A text of one chunk has no scans."""
+    whole = texts.to_pylist()
+    offsets = np.cumsum([0, *map(len, whole)])
+    if scans.null_count == len(scans):
+        starts = piece_starts(whole)
+    else:
+        scanned = ([scan.values.to_numpy() for scan in own.values or ()] for own in scans)
+        starts = np.concatenate([offset + stitched_starts(*one) for offset, *one in zip(offsets, whole, scanned)])
+    data = np.frombuffer("".join(whole).encode() + b" ", np.uint8)
+    # Every byte but a continuation byte starts a character.
+    edges = np.flatnonzero(data & 0xC0 != 0x80)[np.append(starts, -1)].astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return pieces, np.diff(np.searchsorted(starts, offsets))
 
 
-def stitched_pieces(text: str, scans: Sequence[Sequence[int]]) -> list[str]:
-    """The pieces of a text, from the boundaries that the scans of its chunks found.
-
-    Where a piece is longer than the overlap, two scans share no boundary, and the gap is scanned here. So is
-    whatever follows the last scan, which is the whole text if there are none.
-    """
-    boundaries = [0]
-    for scan in scans:
-        places = {boundary: place for place, boundary in enumerate(scan)}
-        while boundaries[-1] not in places and boundaries[-1] < scan[-1]:
-            boundaries.append(_PIECE.match(text, boundaries[-1]).end())
-        boundaries += scan[places.get(boundaries[-1], len(scan)) + 1 :]
-    return [text[start:end] for start, end in pairwise(boundaries)] + _PIECE.findall(text, boundaries[-1])
-
-
-def _encoded_texts(pieces_of_texts: Iterable[list[str]], vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    """The ids of each text, a group of texts at a time. A piece is encoded once for its whole group."""
-    remaining = iter(pieces_of_texts)
-    for first in remaining:
-        numbers, numbered = defaultdict(count().__next__), []
-        for pieces in chain([first], remaining):
-            numbered.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
-            if len(numbers) >= _DISTINCT_PIECES_PER_GROUP:
-                break
-        ids = vocabulary.encode(list(map(str.encode, numbers))).take(np.concatenate(numbered))
-        yield pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, numbered)])), ids.values)
+def _encoded_texts(texts: pa.Array, scans: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    parts = slices_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES // 4)
+    pieces, n_pieces = zip(*(_pieces(texts[part], scans[part]) for part in parts), strict=True)
+    numbered = pa.concat_arrays(pieces).dictionary_encode()
+    ids = vocabulary.encode(numbered.dictionary).take(numbered.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum(np.concatenate([[0], *n_pieces]))), ids.values)
 
 
 def _scanned_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
@@ -137,14 +121,12 @@ def _scanned_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def scanned(chunks: pa.Array, starts: pa.Array) -> pa.Array:
-        scans = [
-            np.array(scan_chunk(chunk.as_py(), start.as_py()), np.int32)
-            for chunk, start in zip(chunks, starts, strict=True)
-        ]
+        scans = [scan_chunk(chunk.as_py(), start.as_py()) for chunk, start in zip(chunks, starts, strict=True)]
         return pa.array(scans, pa.list_(pa.int32()))
 
     # Cutting by a pattern takes one pass over the text, where each ``substring`` would count from its start.
-    cut = f"regexp_extract_all(text, '(?s).{{1,{chunking.size}}}', 0)"
+    # The repeat is possessive, so it needs no stack however the characters' widths alternate.
+    cut = f"regexp_extract_all(text, '(?s).{{1,{chunking.size}}}+', 0)"
     overlapping = f"transform(parts, (part, at) -> concat_ws('', part, left(get(parts, at + 1), {chunking.overlap})))"
     return (
         texts.selectExpr("digest", f"posexplode(transform(array({cut}), parts -> {overlapping})[0]) AS (at, chunk)")

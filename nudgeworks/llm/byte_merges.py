@@ -5,13 +5,14 @@ lowest rank are merged, leftmost first, for as long as any two form a token.
 """
 
 import heapq
-from collections.abc import Sequence
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from nudgeworks.functions.arrow import from_matrix
+from nudgeworks.llm.arrays import mixed
+from nudgeworks.llm.columns import joined_bytes
 
 # Up to this many bytes, pieces are merged side by side in a matrix, which takes time quadratic in their length.
 _LONGEST_IN_MATRIX = 48
@@ -19,36 +20,40 @@ _NO_TOKEN = np.iinfo(np.int32).max
 
 
 class Vocabulary:
-    """The rank of each token's bytes, which is also its id."""
+    """The rank of each token's bytes, which is also its id. ``tokens`` has the bytes of each id, or null."""
 
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        merges = sorted(
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self._pairs, self._merged = np.array([*merges, (np.iinfo(np.int64).max, _NO_TOKEN)]).T.copy()
-        self._merged_bytes = self._merge_of(self._byte_ids[:, None], self._byte_ids)
+        }
+        # Pairs are kept in the order of their hashes, with the place of the first pair for each start of a hash.
+        self._shift = np.uint64(62 - len(merges).bit_length())
+        hashes = mixed(np.array(list(merges), np.int64))
+        order = np.argsort(hashes)
+        self._hashes = np.append(hashes[order], np.uint64(np.iinfo(np.uint64).max))
+        self._merged = np.append(np.array(list(merges.values()))[order], _NO_TOKEN).astype(np.int32)
+        beginnings = np.arange(1 << 64 - int(self._shift), dtype=np.uint64) << self._shift
+        self._first_places = np.searchsorted(self._hashes, beginnings).astype(np.int32)
+        self._merged_bytes = self._merge_of(self._byte_ids.repeat(256), np.tile(self._byte_ids, 256)).reshape(256, 256)
 
-    def tokens(self) -> pa.Array:
-        """The bytes of each id from 0 on; null for an id that is not in use."""
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def encode(self, pieces: Sequence[bytes]) -> pa.Array:
-        """The list of ids of each piece."""
-        lengths = np.fromiter(map(len, pieces), np.int64)
-        whole = np.fromiter(map(self.ranks.get, pieces, repeat(_NO_TOKEN)), np.int32)
-        data, starts = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - lengths
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each of some non-empty pieces of bytes."""
+        lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        whole = pc.index_in(pieces, self.tokens).fill_null(_NO_TOKEN).to_numpy()
+        data, starts = joined_bytes(pieces), np.cumsum(lengths) - lengths
         lengths[whole != _NO_TOKEN] = 0
 
         finished = [np.flatnonzero(whole != _NO_TOKEN), np.flatnonzero(lengths > _LONGEST_IN_MATRIX)]
-        long = [self._encode_long(pieces[at]) for at in finished[1]]
+        long = [self._encode_long(pieces[at].as_py()) for at in finished[1]]
         encodings = [from_matrix(whole[finished[0], None]), pa.array(long, pa.list_(pa.int32()))]
 
         # Each merge shortens a piece by one part, so it joins those that had that many bytes from the start.
@@ -67,9 +72,14 @@ class Vocabulary:
         return pa.concat_arrays(encodings).take(np.argsort(np.concatenate(finished)))
 
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) << 32 | right
-        places = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[places] == pairs, self._merged[places], _NO_TOKEN).astype(np.int32)
+        """The id that each two ids merge into. The hash is one-to-one, so equal hashes are equal pairs."""
+        hashes = mixed(left.astype(np.int64) << 32 | right)
+        places = self._first_places.take((hashes >> self._shift).view(np.int64))
+        behind = np.flatnonzero(self._hashes.take(places) < hashes)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes.take(places[behind]) < hashes[behind]]
+        return np.where(self._hashes.take(places) == hashes, self._merged.take(places), _NO_TOKEN)
 
     def _merge_at(self, parts: np.ndarray, merges: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each row's part ``at`` with the next, and look up what the result forms with its neighbours."""

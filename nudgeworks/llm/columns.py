@@ -75,6 +75,11 @@ class _Unpickled(bytes):
         return pickle.loads, (bytes(self),)
 
 
+def joined_bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of a binary column, one value after another."""
+    return np.frombuffer(pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0].as_py(), np.uint8)
+
+
 def code_points(text: str) -> np.ndarray:
     """The code points of a text."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -46,6 +46,7 @@ ODD_TEXTS = [
     prose(2, 60),
     prose(2, 60),
     prose(2, 60) + " more",
+    "b\N{GRINNING FACE}" * 10_000,
 ]
 
 

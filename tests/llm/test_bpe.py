@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+from itertools import accumulate, product
 
 import pytest
 import regex
 import tiktoken
 
-from nudgeworks.llm import bpe, corpus, queries
+from nudgeworks.llm import bpe, corpus, pieces, queries
 from nudgeworks.session import small_frame
 from tests.llm.corpora import ODD_TEXTS, frame, write_corpus
 
@@ -22,7 +23,7 @@ def vocabulary(spark):
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
     encoding = tiktoken.Encoding(
-        "plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "plain", pat_str=pieces.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")
 
@@ -32,11 +33,24 @@ def tricky_texts(count):
     return ["".join(draw.choice(FRAGMENTS) * draw.choice((1, 1, 1, 9)) for _ in range(30)) for _ in range(count)]
 
 
+def match_starts(text):
+    return [match.start() for match in regex.finditer(pieces.SPLIT_PATTERN, text)]
+
+
+def test_the_pieces_of_many_texts_at_once_are_the_matches_of_the_pattern():
+    texts = ["".join(letters) for size in range(6) for letters in product("' \nslre7!", repeat=size)]
+    texts += [f"a{chr(point)}1 {chr(point)}'d" for point in range(0x3100)] + ["it't we've I'm"]
+    offsets = accumulate(map(len, texts), initial=0)
+    expected = [offset + start for offset, text in zip(offsets, texts) for start in match_starts(text)]
+    assert pieces.piece_starts(texts).tolist() == expected
+    assert pieces.piece_starts(["", ""]).tolist() == []
+
+
 @pytest.mark.parametrize(("size", "overlap"), [(1, 1), (3, 2), (7, 7), (16, 9), (40, 20)])
 def test_stitched_chunks_give_the_pieces_of_one_scan(size, overlap):
     for text in tricky_texts(300):
-        scans = [bpe.scan_chunk(text[start : start + size + overlap], start) for start in range(0, len(text), size)]
-        assert bpe.stitched_pieces(text, scans) == regex.findall(bpe.SPLIT_PATTERN, text)
+        scans = [pieces.scan_chunk(text[start : start + size + overlap], start) for start in range(0, len(text), size)]
+        assert pieces.stitched_starts(text, scans).tolist() == match_starts(text)
 
 
 def test_tiny_chunks_encode_like_tiktoken_whatever_the_ids_and_columns(spark, vocabulary, expected_ids):
