@@ -23,7 +23,7 @@ def least_reachable(size: int, first: np.ndarray, second: np.ndarray) -> np.ndar
 def component_roots(links: DataFrame) -> DataFrame:
     """For links from a ``node`` to a smaller ``parent``: each ``node`` that can reach a smaller one, and the ``root``.
 
-    In every round each node chooses its least parent and links its other parents to that one, and all links then
+    In every step each node chooses its least parent and links its other parents to that one, and all links then
     skip to their parent's own choice (Liu and Tarjan, 2019). The links never grow in number, and long paths halve.
     A node with many links is only aggregated on, or joined in a form that adaptive execution can split.
     """

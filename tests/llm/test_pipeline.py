@@ -8,7 +8,7 @@ import corpus_pipeline
 from nudgeworks.llm import bpe, corpus, queries
 from nudgeworks.llm.pii.patterns import pattern_spans
 from nudgeworks.llm.scratch import stored
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, write_corpus
+from tests.llm.corpora import ODD_TEXTS, write_corpus
 from tests.support import table_of
 
 PER_DOCUMENT = [
@@ -25,10 +25,11 @@ PER_DOCUMENT = [
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir):
-    docs = corpus.documents(spark, small_dir)
-    states = [docs.collect()]
+    clashing = ("document", "score", "predicted", "quality", "n_words", "bits", "changed", "size", "rate", "digest")
+    docs = corpus.documents(spark, small_dir).selectExpr("*", *(f"'mine' AS {name}" for name in clashing))
+    states, columns = [docs.collect()], docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
-        assert docs.toArrow().schema == DOCUMENTS
+        assert docs.dtypes == columns
         docs = stored(stage(spark, docs, small_dir), name)
         states.append(docs.collect())
     raw, good, distinct, redacted, mixed, encoded = states
@@ -40,7 +41,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir):
     assert len(redacted) == len(distinct) and any(pattern_spans(row.text) for row in distinct)
     assert not any(pattern_spans(row.text) or row.n_chars != len(row.text) for row in redacted)
     assert set(mixed) < set(redacted) and set(Counter(mixed).values()) == {1, 2, 3}
-    assert Counter(row[:5] for row in encoded) == Counter(map(tuple, mixed))
+    assert Counter(row[: len(columns)] for row in encoded) == Counter(map(tuple, mixed))
     assert bpe.with_decoded(docs, corpus.byte_vocabulary(spark)).where("string(decoded) <> text").isEmpty()
 
 
