@@ -58,12 +58,21 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.n
 
 def look_up_rows(table: Sequence[np.ndarray], values: np.ndarray, wanted: Sequence[np.ndarray]) -> np.ndarray:
     """The values that a table of ascending distinct rows holds for the wanted rows; 0 for those that it lacks."""
-    if not len(values):
-        return np.zeros(len(wanted[0]), values.dtype)
-    keys = row_keys([np.concatenate(pair) for pair in zip(table, wanted, strict=True)])
-    held, asked = keys[: len(values)], keys[len(values) :]
-    index = np.minimum(np.searchsorted(held, asked), len(held) - 1)
-    return np.where(held[index] == asked, values[index], 0)
+    held, asked = table[0], wanted[0]
+    for own, other in zip(table[1:], wanted[1:], strict=True):
+        radix = int(max(own.max(initial=0), other.max(initial=0))) + 1
+        if (int(max(held.max(initial=0), asked.max(initial=0))) + 1) * radix >= 1 << 63:
+            opens = opens_run(held)
+            held, asked = np.cumsum(opens) - 1, _places_in(held[opens], asked)
+        held, asked = held * radix + own, asked * radix + other
+    return np.append(values, values.dtype.type(0))[_places_in(held, asked)]
+
+
+def _places_in(ascending: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The place of each asked number, or one past the last place."""
+    places = np.searchsorted(ascending, asked)
+    places[np.append(ascending, -1)[places] != asked] = len(ascending)
+    return places
 
 
 def sums_by(index: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ n-gram is a list of columns of ids with the *last* word first, so a shorter one
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from nudgeworks.llm.arrays import distinct_rows, look_up_rows, mixed, opens_run,
 from nudgeworks.llm.good_turing import Discounts
 from nudgeworks.llm.packets import PLACE, pack, unpack
 from nudgeworks.llm.scratch import stored_in_buckets
-from nudgeworks.llm.word_ids import UNKNOWN, WordCorpus, WordCounts, token_block, word_counts
+from nudgeworks.llm.word_ids import UNKNOWN, TokenBlock, Vocabulary, WordCorpus, WordCounts, token_block
 from nudgeworks.sources import storage
 
 SHARD_TOKENS = 1 << 20
@@ -62,10 +63,10 @@ class KatzSummary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. Each row of ``shards`` holds packed ``counts`` from order 2 on and ``weights`` from order 1 on."""
+    """A fitted model. Each of the ``shards`` holds packed ``counts`` from order 2 on and ``weights`` from 1 on."""
 
     summary: KatzSummary
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     shards: DataFrame
 
 
@@ -79,7 +80,7 @@ def fit_katz(
     if order < 2:
         raise ValueError("A backoff model has an order of at least 2")
     spark = corpus.blocks.sparkSession
-    words = word_counts(corpus.vocabulary)
+    words = corpus.vocabulary.counts
     n_shards = packets.n_shards_for(spark, words.n_tokens, shard_tokens)
 
     seen = packets.send(corpus.blocks, partial(_send_counts, order=order, n_shards=n_shards))
@@ -106,6 +107,8 @@ def score_corpus(corpus: WordCorpus, model: KatzModel) -> DataFrame:
     in training), ``score``, the log10 probability of the text, and ``base_score``, the same under smoothed counts
     of single words. An empty or null text is its end token alone. A model of no tokens scores every text 0.
     """
+    if corpus.vocabulary is not model.vocabulary:
+        raise ValueError("The corpus has to be indexed with the model's own vocabulary")
     summary = model.summary
     questions = packets.send(corpus.blocks, partial(_send_questions, summary=summary))
     answers = packets.deliver(questions, model.shards, _answer)
@@ -114,7 +117,7 @@ def score_corpus(corpus: WordCorpus, model: KatzModel) -> DataFrame:
 
 def save_katz(model: KatzModel, location: str) -> None:
     """Write a model as two tables and a small description."""
-    storage.write_table(model.vocabulary, f"{location}/vocabulary.parquet")
+    storage.write_table(model.vocabulary.shards, f"{location}/vocabulary.parquet")
     storage.write_table(model.shards, f"{location}/shards.parquet")
     description = {"n_shards": model.summary.n_shards, "discounts": [each.by_count for each in model.summary.discounts]}
     storage.write_json(model.shards.sparkSession, f"{location}/model.json", description)
@@ -124,17 +127,25 @@ def load_katz(spark: SparkSession, location: str) -> KatzModel:
     """Read what ``save_katz`` wrote."""
     storage.require_present(spark, f"{location}/model.json", "language model")
     description = storage.read_json(spark, f"{location}/model.json")
-    vocabulary = spark.read.parquet(f"{location}/vocabulary.parquet")
+    vocabulary = Vocabulary.of(spark.read.parquet(f"{location}/vocabulary.parquet"))
     discounts = tuple(Discounts(tuple(each)) for each in description["discounts"])
-    summary = KatzSummary(description["n_shards"], word_counts(vocabulary), discounts)
+    summary = KatzSummary(description["n_shards"], vocabulary.counts, discounts)
     return KatzModel(summary, vocabulary, spark.read.parquet(f"{location}/shards.parquet"))
 
 
-def _by_shard(grams: Grams, n_shards: int) -> tuple[np.ndarray, Grams, np.ndarray]:
-    """The shards of the distinct n-grams, those n-grams in order of shard, and each given n-gram's index among them."""
-    shard = mixed(mixed(grams[0]) + (grams[1].view(np.uint64) if len(grams) > 1 else 0)) % np.uint64(n_shards)
-    (shards, *distinct), index = distinct_rows([shard.view(np.int64), *grams])
-    return shards, distinct, index
+def _shards(grams: Grams, n_shards: int) -> np.ndarray:
+    hashes = mixed(mixed(grams[0]) + (grams[1].view(np.uint64) if len(grams) > 1 else 0))
+    return (hashes % np.uint64(n_shards)).view(np.int64)
+
+
+def _coded_by_shard(tokens: TokenBlock, coded: Grams, n_shards: int) -> tuple[np.ndarray, Grams, np.ndarray]:
+    """For n-grams of a block's codes: the distinct ones' shards and ids, by shard, and each one's index among those.
+
+    Codes sort as their ids do but are shorter, so that a whole n-gram usually fits one sort key.
+    """
+    shards = _shards([tokens.ids.take(codes) for codes in coded[:2]], n_shards)
+    (shards, *distinct), index = distinct_rows([shards, *coded])
+    return shards, [tokens.ids.take(codes) for codes in distinct], index
 
 
 def _shortened(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -146,7 +157,7 @@ def _shortened(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]
 def _send_counts(block: pa.StructScalar, order: int, n_shards: int) -> Iterator[tuple]:
     tokens = token_block(block, order)
     ends = tokens.positions[np.repeat(tokens.learns, tokens.n_tokens)]
-    shards, grams, index = _by_shard([tokens.ids[ends - back] for back in range(order)], n_shards)
+    shards, grams, index = _coded_by_shard(tokens, [tokens.codes[ends - back] for back in range(order)], n_shards)
     return packets.scatter(block[PLACE].as_py(), shards, *grams, np.bincount(index))
 
 
@@ -179,7 +190,7 @@ def _send_context_sums(shard: pa.StructScalar, summary: KatzSummary) -> Iterator
             *short, short_counts = tables[length - 2]
             lower = look_up_rows(short, short_counts, grams[:-1])
         terms = counts, summary.discounts[length].of(counts), lower, summary.discounts[length - 1].of(lower)
-        shards, contexts, index = _by_shard(grams[1:], summary.n_shards)
+        (shards, *contexts), index = distinct_rows([_shards(grams[1:], summary.n_shards), *grams[1:]])
         yield from packets.scatter(length, shards, *contexts, *(sums_by(index, term) for term in terms))
 
 
@@ -203,45 +214,67 @@ def _weigh_contexts(shard: pa.StructScalar, arrived: pa.Table, summary: KatzSumm
     yield shard[PLACE].as_py(), tables
 
 
-def _questions(ids: np.ndarray, summary: KatzSummary) -> tuple[np.ndarray, Grams, np.ndarray]:
-    """``_by_shard`` for the longest n-gram that ends at each position, and then for each position's word alone."""
-    padded = np.append(np.full(summary.order - 1, UNKNOWN), ids)
-    earlier = (padded[start : start + len(ids)] for start in reversed(range(summary.order - 1)))
-    return _by_shard([np.tile(ids, 2), *(np.pad(column, (0, len(ids))) for column in earlier)], summary.n_shards)
+class _Questions(NamedTuple):
+    """A block's distinct n-grams by shard, and which is the one that ends at each position or is each word alone."""
+
+    shards: np.ndarray
+    grams: Grams
+    needs_weights: np.ndarray
+    by_position: np.ndarray
+    by_code: np.ndarray
+
+
+def _questions(tokens: TokenBlock, summary: KatzSummary) -> _Questions:
+    """What a block has to ask. A word's own weight lies in the shard of that word after padding.
+
+    Every n-gram of a text that the model learned from has been seen, so only other texts need weights.
+    """
+    padded = np.pad(tokens.codes, (summary.order - 1, 0))
+    coded = [padded[start : start + len(tokens.codes)] for start in reversed(range(summary.order))]
+    contexts = tokens.positions[np.repeat(~tokens.learns, tokens.n_tokens)] - 1
+    alone = np.flatnonzero(np.bincount(tokens.codes[contexts])).astype(np.int32)
+    coded = [np.append(coded[0], alone), *(np.pad(codes, (0, len(alone))) for codes in coded[1:])]
+    shards, grams, index = _coded_by_shard(tokens, coded, summary.n_shards)
+    by_position, by_code = index[: len(tokens.codes)], np.zeros(len(tokens.ids), np.int64)
+    by_code[alone] = index[len(tokens.codes) :]
+    needs_weights = np.zeros(len(shards), bool)
+    needs_weights[by_position[contexts]] = needs_weights[by_code[alone]] = True
+    return _Questions(shards, grams, needs_weights, by_position, by_code)
 
 
 def _send_questions(block: pa.StructScalar, summary: KatzSummary) -> Iterator[tuple]:
-    shards, grams, _ = _questions(token_block(block, summary.order).ids, summary)
-    return packets.scatter(block[PLACE].as_py(), shards, *grams)
+    shards, grams, needs_weights, *_ = _questions(token_block(block, summary.order), summary)
+    return packets.scatter(block[PLACE].as_py(), shards, *grams, needs_weights)
 
 
 def _answer(shard: pa.StructScalar, arrived: pa.Table) -> Iterator[tuple]:
-    """For each block: the counts, and then the weights, of the distinct endings of its n-grams, shortest first."""
-    tables = [unpack(table) for table in shard["counts"].as_py() + shard["weights"].as_py()]
+    """For each block: the counts, then the needed weights, of its n-grams' distinct endings, shortest first."""
+    counts, weights = (list(map(unpack, shard[name].as_py())) for name in ("counts", "weights"))
     for portion in packets.in_portions(arrived):
-        senders, grams = packets.gather(portion)
-        answers = {sender: [] for sender in portion["sender"].to_pylist()}
-        for *held, values in tables:
-            (askers, *wanted), _ = _shortened([senders, *grams[: len(held)]])
-            found = look_up_rows(held, values, wanted)
-            for sender, part in packets.by_place(askers):
-                answers[sender].append(found[part])
-        yield from ((sender, shard[PLACE].as_py(), pack(*columns)) for sender, columns in answers.items())
+        senders, (*grams, needs_weights) = packets.gather(portion)
+        blocks, answers = portion["sender"].to_numpy(), []
+        for tables, rows in ((counts, slice(None)), (weights, np.flatnonzero(needs_weights))):
+            for *held, values in tables:
+                asked = [column[rows] for column in (senders, *grams[: len(held)])]
+                askers, *wanted = asked if len(held) == len(grams) else _shortened(asked)[0]
+                answers.append(np.split(look_up_rows(held, values, wanted), np.searchsorted(askers, blocks[1:])))
+        for block, *columns in zip(blocks.tolist(), *answers, strict=True):
+            yield block, shard[PLACE].as_py(), pack(*columns)
 
 
 def _score_block(block: pa.StructScalar, arrived: pa.Table, summary: KatzSummary) -> Iterator[tuple]:
     order, tokens = summary.order, token_block(block, summary.order)
-    shards, grams, index = _questions(tokens.ids, summary)
-    answers = [np.concatenate(parts) for parts in zip(*map(unpack, arrived["payload"].to_pylist()), strict=True)]
+    shards, grams, needs_weights, by_position, by_code = _questions(tokens, summary)
+    answers = map(np.concatenate, zip(*map(unpack, arrived["payload"].to_pylist()), strict=True))
 
     # By length: the count of the n-gram that ends at each position, and its weight as the next token's context.
-    counts, weights = {1: summary.words.of(grams[0])[index]}, {}
-    for length in range(1, order + 1):
-        answer_of = (np.cumsum(opens_run(shards, *grams[:length])) - 1)[index]
-        if length > 1:
-            counts[length] = answers[length - 2][answer_of]
-        if length < order:
-            weights[length] = answers[order + length - 2][answer_of[len(tokens.ids) * (length == 1) :]]
+    counts, weights = {1: summary.words.of(tokens.ids).take(tokens.codes)}, {}
+    for length in range(2, order + 1):
+        counts[length] = next(answers)[np.cumsum(opens_run(shards, *grams[:length])) - 1][by_position]
+    for length in range(1, order):
+        own, rows = np.zeros(len(shards), np.float32), np.flatnonzero(needs_weights)
+        own[rows] = next(answers)[_shortened([column[rows] for column in (shards, *grams[:length])])[1]]
+        weights[length] = own[by_position] if length > 1 else own[by_code].take(tokens.codes)
 
     def log_probability(length: int, positions: np.ndarray) -> np.ndarray:
         count = counts[length][positions]

@@ -25,37 +25,42 @@ from nudgeworks.llm.scratch import shuffle_partitions, stored_in_buckets
 
 PLACE = "place"
 PACKETS = f"{PLACE} bigint, sender bigint, payload binary"
-# A column starts with its type code and its length.
-_HEADER = "<cI"
+# A column starts with its type code, whether it is stored as steps, and its length.
+_HEADER = "<c?I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _SLICES_PER_BLOCK = 16
 _PORTION_BYTES = 4 << 20
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress columns of numbers. Integers are narrowed and stored byte plane by byte plane."""
+    """Compress columns of numbers. Integers are narrowed, as steps if they ascend, and stored plane by byte plane."""
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = []
     for column in columns:
-        if column.dtype.kind != "f" and column.min(initial=0) >= 0:
+        ascends = False
+        if column.dtype.kind == "i" and column.min(initial=0) >= 0:
+            ascends = bool((column[1:] >= column[:-1]).all())
+            column = np.diff(column, prepend=0) if ascends else column
             column = column.astype(np.min_scalar_type(int(column.max(initial=0))))
-        parts.append(stream.compress(struct.pack(_HEADER, column.dtype.char.encode(), len(column))))
+        parts.append(stream.compress(struct.pack(_HEADER, column.dtype.char.encode(), ascends, len(column))))
         for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, _n_planes(column.dtype)).T:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(payload: bytes, widen: bool = True) -> list[np.ndarray]:
-    """The columns of a packet. Integers come back with 64 bits unless ``widen`` is off."""
+    """The columns of a packet. Integers and booleans come back as 64-bit integers unless ``widen`` is off."""
     data = zstandard.ZstdDecompressor().decompressobj().decompress(payload)
     columns, at = [], 0
     while at < len(data):
-        code, length = struct.unpack_from(_HEADER, data, at)
-        dtype = np.dtype(code.decode())
-        planes = np.frombuffer(data, np.uint8, length * dtype.itemsize, at + _HEADER_BYTES)
-        column = np.stack(planes.reshape(_n_planes(dtype), -1), axis=1).ravel().view(dtype)
-        columns.append(column.astype(np.int64) if widen and dtype.kind != "f" else column)
-        at += _HEADER_BYTES + len(planes)
+        code, ascends, length = struct.unpack_from(_HEADER, data, at)
+        column, at = np.empty(length, code.decode()), at + _HEADER_BYTES
+        for plane in column.view(np.uint8).reshape(-1, _n_planes(column.dtype)).T:
+            plane[:] = np.frombuffer(data, np.uint8, len(plane), at)
+            at += len(plane)
+        if ascends or (widen and column.dtype.kind != "f"):
+            column = column.astype(np.int64)
+        columns.append(np.cumsum(column) if ascends else column)
     return columns
 
 

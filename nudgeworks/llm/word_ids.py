@@ -1,11 +1,16 @@
 """A corpus as blocks of exact word ids, which n-gram models count and score.
 
 A to Z are lower-cased, a word is a run of anything but ASCII white space, and each text ends with one end token. The
-vocabulary is a table. Its ids ascend as counts descend, so common words have short ids, and a word's count follows
-from its id and a small table with one entry for each *distinct* count.
+vocabulary is divided into shards by a hash of the word. A block names each of its words once, so even the commonest
+word reaches its shard once per block. Ids ascend as counts descend: common words have short ids, and a word's count
+follows from its id and a small table with one entry for each *distinct* count.
 """
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +18,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nudgeworks.llm.arrays import ranges
-from nudgeworks.llm.columns import text_bytes
-from nudgeworks.llm.packets import PLACE, in_blocks, pack, unpack
-from nudgeworks.llm.scratch import stored, stored_in_buckets
-from nudgeworks.operators.ranking import with_place
+from nudgeworks.llm import packets
+from nudgeworks.llm.arrays import ranges, sums_by
+from nudgeworks.llm.columns import joined_bytes, text_bytes
+from nudgeworks.llm.packets import PLACE, pack, unpack
+from nudgeworks.llm.scratch import stored_in_buckets
 
 BLOCK_BYTES = 8 << 20
 # The id of every word that the vocabulary lacks, and of the padding before a text.
 UNKNOWN = 0
 # No word is empty, so the empty word stands for the end of a text. It is also the context of a text's first word.
 _END = b""
-_BLOCK_COLUMNS = "keys array<bigint>, learns array<boolean>, tokens binary, words array<binary>, counts array<bigint>"
+_BLOCK_COLUMNS = "keys array<bigint>, learns array<boolean>, tokens binary, words binary"
+_SHARD_COLUMNS = f"{PLACE} bigint, words binary, runs array<struct<count: bigint, n_words: bigint>>"
 
 
 @dataclass(frozen=True)
 class WordCounts:
-    """The first id of each run of words with the same count, that count, and the number of words in the run.
+    """The distinct counts in descending order, and the number of words with each. Ids are given in this order.
 
     N tokens have fewer than sqrt(2N) distinct counts, which bounds the size of this table.
     """
 
-    first_ids: np.ndarray
     counts: np.ndarray
     n_words: np.ndarray
 
@@ -43,24 +48,50 @@ class WordCounts:
         """The number of tokens that were counted."""
         return int(self.counts @ self.n_words)
 
+    @property
+    def first_ids(self) -> np.ndarray:
+        """The first id with each count."""
+        return np.cumsum(self.n_words) - self.n_words + 1
+
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The count of each id; 0 for ``UNKNOWN``."""
         return np.append(0, self.counts)[np.searchsorted(self.first_ids, ids, side="right")]
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Each row of ``shards`` holds its packed ``words``, commonest first, and the ``runs`` of equal counts in them."""
+
+    shards: DataFrame
+    n_shards: int
+    counts: WordCounts
+
+    @classmethod
+    def of(cls, shards: DataFrame) -> Self:
+        """The vocabulary that a table of shards holds."""
+        runs = shards.select(F.inline("runs")).groupBy("count").sum("n_words").toArrow().sort_by(
+            [("count", "descending")]
+        )
+        return cls(shards, shards.count(), WordCounts(*(column.to_numpy() for column in runs.columns)))
+
+
 @dataclass(frozen=True)
 class WordCorpus:
-    """Blocks of documents, and the ``vocabulary`` of ``word``, ``id`` and ``count`` that their ids are from."""
+    """Blocks of documents, and the vocabulary that their ids are from."""
 
     blocks: DataFrame
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
 
 
 @dataclass(frozen=True)
 class TokenBlock:
-    """A block's ids in one sequence. Each text is led by padding and an end token, which are context only."""
+    """A block as one sequence of ``codes``, which are places among its ascending ``ids``.
+
+    Each text is led by padding and an end token, which are context only. ``positions`` are those of all other tokens.
+    """
 
     ids: np.ndarray
+    codes: np.ndarray
     positions: np.ndarray
     n_tokens: np.ndarray
     learns: np.ndarray
@@ -69,77 +100,125 @@ class TokenBlock:
 def index_corpus(
     docs: DataFrame,
     learn_from: Column | None = None,
-    vocabulary: DataFrame | None = None,
+    vocabulary: Vocabulary | None = None,
     text: str = "text",
     key: str = "doc_id",
     block_bytes: int = BLOCK_BYTES,
 ) -> WordCorpus:
     """Turn every whole text into ids. A null text is empty, and ``key`` holds integers that may be null or repeated.
 
-    ``learn_from`` marks the documents that models learn from; by default all. The vocabulary is built from all of
-    their words, unless that of a fitted model is given.
+    ``learn_from`` marks the documents that models learn from, by default all, and the vocabulary is built from all of
+    their words. If the vocabulary of a fitted model is given instead, the corpus is only there to be scored.
     """
-    learns = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
+    learns = F.lit(vocabulary is None) & (F.lit(True) if learn_from is None else learn_from.eqNullSafe(True))
     rows = docs.select(F.col(key).cast("long").alias("key"), learns.alias("learns"), text_bytes(text).alias("text"))
-    blocks = in_blocks(rows, block_bytes, _BLOCK_COLUMNS, _tokenised)
-    # A block names each of its words once, so even the commonest word has only one row per block.
-    uses = blocks.select(PLACE, F.posexplode(F.arrays_zip("words", "counts")).alias("code", "use"))
-    uses = uses.selectExpr(PLACE, "code", "string(use.words) AS word", "use.counts AS count")
+    blocks = packets.in_blocks(rows, block_bytes, _BLOCK_COLUMNS, _tokenised)
+    n_shards = vocabulary.n_shards if vocabulary else packets.n_shards_for(docs.sparkSession, blocks.count(), 1)
+    words = packets.send(blocks.select(PLACE, "words"), partial(_send_words, n_shards=n_shards))
     if vocabulary is None:
-        vocabulary = _ranked(uses.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")))
-    ids = (
-        uses.drop("count")
-        .join(vocabulary.select("word", "id"), "word", "left")
-        .select(PLACE, "code", F.coalesce("id", F.lit(UNKNOWN)).alias("id"))
-        .groupBy(PLACE)
-        .applyInArrow(_ids_by_code, f"{PLACE} bigint, ids binary")
-    )
-    ids = stored_in_buckets(ids, PLACE, "word-ids")
-    return WordCorpus(blocks.drop("words", "counts").join(ids.hint("shuffle_hash"), PLACE), vocabulary)
+        counted = packets.deliver(words, packets.shards(docs.sparkSession, n_shards), _count_words, _SHARD_COLUMNS)
+        vocabulary = Vocabulary.of(stored_in_buckets(counted, PLACE, "vocabulary"))
 
-
-def word_counts(vocabulary: DataFrame) -> WordCounts:
-    """The counts of a vocabulary's ids."""
-    runs = vocabulary.groupBy("count").agg(F.min("id").alias("first_id"), F.count("*").alias("n_words"))
-    table = runs.toArrow().sort_by("first_id")
-    return WordCounts(*(table[name].to_numpy() for name in ("first_id", "count", "n_words")))
+    answers = packets.deliver(words, _with_offsets(vocabulary.shards), partial(_answer_ids, counts=vocabulary.counts))
+    ids = answers.groupBy(PLACE).applyInArrow(_ids_by_code, f"{PLACE} bigint, ids binary")
+    return WordCorpus(
+        blocks.drop("words").join(stored_in_buckets(ids, PLACE, "word-ids").hint("shuffle_hash"), PLACE), vocabulary
+    )
 
 
 def token_block(block: pa.StructScalar, order: int) -> TokenBlock:
     """Lay a block out for n-grams up to ``order``, none of which then reaches into another text."""
-    n_words, codes = unpack(block["tokens"].as_py())
-    (ids_by_code,) = unpack(block["ids"].as_py())
+    n_words, tokens = unpack(block["tokens"].as_py())
+    ids, recoded = np.unique(np.append(*unpack(block["ids"].as_py()), UNKNOWN), return_inverse=True)
     firsts = np.cumsum(n_words + order + 1) - n_words - 1
-    ids = np.full(firsts[-1] + n_words[-1] + 1, UNKNOWN)
-    ids[ranges(firsts, n_words)] = ids_by_code[codes]
-    ids[firsts - 1] = ids[firsts + n_words] = ids_by_code[-1]
+    codes = np.zeros(firsts[-1] + n_words[-1] + 1, np.int32)
+    codes[ranges(firsts, n_words)] = recoded[tokens]
+    codes[firsts - 1] = codes[firsts + n_words] = recoded[0]
     learns = block["learns"].values.to_numpy(zero_copy_only=False)
-    return TokenBlock(ids, ranges(firsts, n_words + 1), n_words + 1, learns)
+    return TokenBlock(ids, codes, ranges(firsts, n_words + 1), n_words + 1, learns)
+
+
+def _pack_words(words: pa.Array, *columns: np.ndarray) -> bytes:
+    return pack(pc.binary_length(words).to_numpy(), joined_bytes(words), *columns)
+
+
+def _unpack_words(*payloads: bytes) -> tuple[pa.Array, list[np.ndarray]]:
+    """The words of one or more results of ``_pack_words``, and the columns beside them."""
+    lengths, data, *columns = zip(*(unpack(payload, widen=False) for payload in payloads), strict=True)
+    offsets = np.append(0, np.cumsum(np.concatenate(lengths))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(data))]
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return words, [np.concatenate(parts, dtype=np.int64, casting="unsafe") for parts in columns]
 
 
 def _tokenised(docs: pa.Table) -> tuple:
-    """A block's words as codes into its own list of words, commonest first, with the end token last."""
+    """A block's words as codes into its own list of words: the end token, and then the commonest first."""
     # These two functions only look at ASCII bytes, so the text need not be valid UTF-8.
     lists = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"].combine_chunks().view(pa.string())))
-    words = lists.flatten().view(pa.binary())
-    is_word = pc.greater(pc.binary_length(words), 0)
-    owners = pc.list_parent_indices(lists).filter(is_word).to_numpy()
-    encoded = words.filter(is_word).dictionary_encode()
-    by_use = np.argsort(-np.bincount(encoded.indices.to_numpy()), kind="stable")
-    codes = np.argsort(by_use)[encoded.indices.to_numpy()]
+    encoded = pa.concat_arrays([pa.array([_END]), lists.flatten().view(pa.binary())]).dictionary_encode()
+    entries = encoded.indices.to_numpy()[1:]
+    # White space at either end of a text splits off an empty string, which is no word.
+    owners, entries = pc.list_parent_indices(lists).to_numpy()[entries > 0], entries[entries > 0]
+    by_use = np.append(0, 1 + np.argsort(-np.bincount(entries)[1:], kind="stable"))
+    codes = np.argsort(by_use).astype(np.int32)[entries]
 
     learns = docs["learns"].to_numpy()
-    counts = np.append(np.bincount(codes[learns[owners]], minlength=len(by_use)), learns.sum())
-    listed = pa.concat_arrays([encoded.dictionary.take(by_use), pa.array([_END])])
+    counts = np.bincount(codes[learns[owners]], minlength=len(by_use))
+    counts[0] = learns.sum()
     tokens = pack(np.bincount(owners, minlength=docs.num_rows), codes)
-    return docs["key"].to_pylist(), learns, tokens, listed.to_pylist(), counts
+    return docs["key"].to_pylist(), learns, tokens, _pack_words(encoded.dictionary.take(by_use), counts)
+
+
+def _send_words(block: pa.StructScalar, n_shards: int) -> Iterator[tuple]:
+    """Each of a block's words, with its count and the step from the previous word's code to its own."""
+    words, (counts,) = _unpack_words(block["words"].as_py())
+    shards = np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64) % n_shards
+    shards, codes = np.divmod(np.sort(shards * len(words) + np.arange(len(words))), len(words))
+    for shard, part in packets.by_place(shards):
+        own = codes[part]
+        yield shard, block[PLACE].as_py(), _pack_words(words.take(own), counts[own], np.diff(own, prepend=0))
+
+
+def _count_words(shard: pa.StructScalar, arrived: pa.Table) -> Iterator[tuple]:
+    words, counts = pa.array([], pa.binary()), np.zeros(0, np.int64)
+    if arrived.num_rows:
+        words, (counts, _) = _unpack_words(*arrived["payload"].to_pylist())
+    encoded = words.filter(counts > 0).dictionary_encode()
+    totals = sums_by(encoded.indices.to_numpy(), counts[counts > 0])
+    runs = zip(*(column[::-1].tolist() for column in np.unique(totals, return_counts=True)), strict=True)
+    yield shard[PLACE].as_py(), _pack_words(encoded.dictionary.take(np.argsort(-totals, kind="stable"))), list(runs)
+
+
+def _with_offsets(shards: DataFrame) -> DataFrame:
+    """Add ``offsets``: for each run of a shard, the number of words with the same count in the shards before it."""
+    before = f"sum(n_words) OVER (PARTITION BY count ORDER BY {PLACE}) - n_words AS before"
+    runs = shards.select(PLACE, F.inline("runs")).selectExpr("*", before)
+    offsets = runs.groupBy(PLACE).agg(
+        F.expr("sort_array(collect_list(struct(count, before)), false).before AS offsets")
+    )
+    return shards.join(offsets.hint("shuffle_hash"), PLACE, "left")
 
 
-def _ranked(counted: DataFrame) -> DataFrame:
-    words = stored(counted, "word-counts").selectExpr("*", "0 AS corpus", "-count AS rarity", "xxhash64(word) AS draw")
-    placed = with_place(words, ["corpus"], ["rarity", "draw"])
-    return stored(placed.selectExpr("word", "place + 1 AS id", "count"), "vocabulary")
+def _answer_ids(shard: pa.StructScalar, arrived: pa.Table, counts: WordCounts) -> Iterator[tuple]:
+    if not arrived.num_rows:
+        return
+    held, _ = _unpack_words(shard["words"].as_py())
+    run_counts, n_words = (column.to_numpy() for column in shard["runs"].values.flatten())
+    firsts = counts.first_ids[np.searchsorted(-counts.counts, -run_counts)] + np.array(
+        shard["offsets"].as_py() or [], np.int64
+    )
+    ids = np.append(ranges(firsts, n_words), UNKNOWN)
+
+    asked = [_unpack_words(payload) for payload in arrived["payload"].to_pylist()]
+    places = pc.index_in(pa.concat_arrays([words for words, _ in asked]), held).fill_null(len(held)).to_numpy()
+    answers = np.split(ids[places], np.cumsum([len(words) for words, _ in asked])[:-1])
+    for sender, (_, (_, steps)), found in zip(arrived["sender"].to_pylist(), asked, answers, strict=True):
+        yield sender, shard[PLACE].as_py(), pack(steps, found)
 
 
-def _ids_by_code(uses: pa.Table) -> pa.Table:
-    return pa.table({PLACE: uses[PLACE][:1], "ids": [pack(uses.sort_by("code")["id"].to_numpy())]})
+def _ids_by_code(answers: pa.Table) -> pa.Table:
+    steps, found = zip(*map(unpack, answers["payload"].to_pylist()), strict=True)
+    codes = np.concatenate(list(map(np.cumsum, steps)))
+    ids = np.empty(len(codes), np.int64)
+    ids[codes] = np.concatenate(found)
+    return pa.table({PLACE: answers[PLACE][:1], "ids": [pack(ids)]})

@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nudgeworks.llm import katz, queries, word_ids
+from nudgeworks.llm import arrays, katz, queries, word_ids
 from nudgeworks.llm.good_turing import LEAST_DISCOUNT, Discounts
 from tests.llm.corpora import ODD_TEXTS, frame, lowered_words, remainder, write_corpus
 
@@ -37,7 +38,9 @@ class PlainKatz:
         if count := self.followers[context][word]:
             return (count - self.discounts[len(context)][min(count, 6)]) / self.totals[context]
         if context not in self.weights:
-            left, lower = (1 - sum(self.probability(h, seen) for seen in self.followers[context]) for h in (context, context[1:]))
+            left, lower = (
+                1 - sum(self.probability(h, seen) for seen in self.followers[context]) for h in (context, context[1:])
+            )
             self.weights[context] = left / lower if context else left
         return self.weights[context] * (self.probability(context[1:], word) if context else 1)
 
@@ -79,7 +82,9 @@ def test_any_order_in_many_blocks_and_shards_matches_the_plain_model(spark, orde
     assert len(rows) == 152
     assert [row.score for row in rows] == pytest.approx([model.score(texts[row.key or 0]) for row in rows], rel=1e-6)
     for context in [(), (START,), ("w1",), ("w1", "w2"), ("w1", "w1", "w1")]:
-        assert sum(model.probability(context[: order - 1], word) for word in [*model.followers[()], "new"]) == pytest.approx(1)
+        assert sum(
+            model.probability(context[: order - 1], word) for word in [*model.followers[()], "new"]
+        ) == pytest.approx(1)
 
 
 def test_a_saved_model_scores_other_documents(spark, tmp_path):
@@ -93,4 +98,17 @@ def test_a_saved_model_scores_other_documents(spark, tmp_path):
 
 def test_a_model_of_no_tokens_scores_zero(spark):
     corpus = word_ids.index_corpus(frame(spark, [(1, "two words"), (2, None)]), learn_from=F.lit(False))
-    assert sorted(katz.score_corpus(corpus, katz.fit_katz(corpus)).collect()) == [(1, False, 3, 0, 0, 0), (2, False, 1, 0, 0, 0)]
+    assert sorted(katz.score_corpus(corpus, katz.fit_katz(corpus)).collect()) == [
+        (1, False, 3, 0, 0, 0), (2, False, 1, 0, 0, 0)
+    ]
+
+
+@pytest.mark.parametrize("largest", [5, 1 << 40])
+def test_rows_are_found_whether_or_not_they_fit_one_key(largest):
+    rows = np.random.default_rng(0).choice([0, 1, 3, largest], (300, 4))
+    table, index = arrays.distinct_rows(list(rows[:100].T))
+    seen = Counter(map(tuple, rows[:100].tolist()))
+    assert list(zip(*table)) == sorted(seen)
+    assert arrays.look_up_rows(table, np.bincount(index), list(rows.T)).tolist() == [
+        seen[tuple(row)] for row in rows.tolist()
+    ]
