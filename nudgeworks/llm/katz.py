@@ -111,7 +111,7 @@ def score_corpus(corpus: WordCorpus, model: KatzModel) -> DataFrame:
         raise ValueError("The corpus has to be indexed with the model's own vocabulary")
     summary = model.summary
     questions = packets.send(corpus.blocks, partial(_send_questions, summary=summary))
-    answers = packets.deliver(questions, model.shards, _answer)
+    answers = packets.ask(questions, corpus.n_blocks, model.shards, summary.n_shards, _answer)
     return packets.deliver(answers, corpus.blocks, partial(_score_block, summary=summary), _SCORES)
 
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -141,6 +142,26 @@ def deliver(
     return here.groupBy(PLACE).cogroup(packets.groupBy(PLACE)).applyInArrow(handled, schema)
 
 
+def ask(
+    questions: DataFrame,
+    n_blocks: int,
+    tables: DataFrame,
+    n_shards: int,
+    answer: Callable[[pa.StructScalar, pa.Table], Iterable[tuple]],
+) -> DataFrame:
+    """``deliver`` for questions to shards that only look things up.
+
+    Where a large corpus asks a few shards, each shard is copied and each copy serves a part of the blocks, so that
+    none gets more than about two blocks' worth of questions.
+    """
+    n_copies = math.ceil(n_blocks / (2 * n_shards))
+    if n_copies <= 1:
+        return deliver(questions, tables, answer)
+    dealt = questions.withColumn(PLACE, F.expr(f"{PLACE} + {n_shards} * pmod(xxhash64(sender), {n_copies})"))
+    copies = tables.withColumn(PLACE, F.expr(f"explode(sequence({PLACE}, {n_shards * n_copies - 1}L, {n_shards}L))"))
+    return deliver(dealt, copies, answer).withColumn("sender", F.col("sender") % n_shards)
+
+
 def _n_planes(dtype: np.dtype) -> int:
     return 1 if dtype.kind == "f" else dtype.itemsize
 

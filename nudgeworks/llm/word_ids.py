@@ -80,6 +80,7 @@ class WordCorpus:
     """Blocks of documents, and the vocabulary that their ids are from."""
 
     blocks: DataFrame
+    n_blocks: int
     vocabulary: Vocabulary
 
 
@@ -113,17 +114,18 @@ def index_corpus(
     learns = F.lit(vocabulary is None) & (F.lit(True) if learn_from is None else learn_from.eqNullSafe(True))
     rows = docs.select(F.col(key).cast("long").alias("key"), learns.alias("learns"), text_bytes(text).alias("text"))
     blocks = packets.in_blocks(rows, block_bytes, _BLOCK_COLUMNS, _tokenised)
-    n_shards = vocabulary.n_shards if vocabulary else packets.n_shards_for(docs.sparkSession, blocks.count(), 1)
+    n_blocks = blocks.count()
+    n_shards = vocabulary.n_shards if vocabulary else packets.n_shards_for(docs.sparkSession, n_blocks, 1)
     words = packets.send(blocks.select(PLACE, "words"), partial(_send_words, n_shards=n_shards))
     if vocabulary is None:
         counted = packets.deliver(words, packets.shards(docs.sparkSession, n_shards), _count_words, _SHARD_COLUMNS)
         vocabulary = Vocabulary.of(stored_in_buckets(counted, PLACE, "vocabulary"))
 
-    answers = packets.deliver(words, _with_offsets(vocabulary.shards), partial(_answer_ids, counts=vocabulary.counts))
+    answer = partial(_answer_ids, counts=vocabulary.counts)
+    answers = packets.ask(words, n_blocks, _with_offsets(vocabulary.shards), n_shards, answer)
     ids = answers.groupBy(PLACE).applyInArrow(_ids_by_code, f"{PLACE} bigint, ids binary")
-    return WordCorpus(
-        blocks.drop("words").join(stored_in_buckets(ids, PLACE, "word-ids").hint("shuffle_hash"), PLACE), vocabulary
-    )
+    indexed = blocks.drop("words").join(stored_in_buckets(ids, PLACE, "word-ids").hint("shuffle_hash"), PLACE)
+    return WordCorpus(indexed, n_blocks, vocabulary)
 
 
 def token_block(block: pa.StructScalar, order: int) -> TokenBlock:

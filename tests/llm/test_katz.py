@@ -87,11 +87,12 @@ def test_any_order_in_many_blocks_and_shards_matches_the_plain_model(spark, orde
         ) == pytest.approx(1)
 
 
-def test_a_saved_model_scores_other_documents(spark, tmp_path):
-    texts = zipf_texts(60)
+def test_a_saved_model_scores_a_much_larger_corpus(spark, tmp_path):
+    texts = zipf_texts(150)
     katz.save_katz(katz.fit_katz(word_ids.index_corpus(frame(spark, enumerate(texts[:50])))), str(tmp_path))
     model, plain = katz.load_katz(spark, str(tmp_path)), PlainKatz(texts[:50], 3)
-    others = word_ids.index_corpus(frame(spark, enumerate(texts[50:])), vocabulary=model.vocabulary)
+    others = word_ids.index_corpus(frame(spark, enumerate(texts[50:])), vocabulary=model.vocabulary, block_bytes=200)
+    assert others.n_blocks > 4 * model.summary.n_shards
     scores = [row.score for row in sorted(katz.score_corpus(others, model).collect())]
     assert scores == pytest.approx(list(map(plain.score, texts[50:])), rel=1e-6)
 
