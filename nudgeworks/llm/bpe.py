@@ -23,7 +23,7 @@ from nudgeworks.sources import storage
 
 MAX_VOCABULARY_BYTES = 64 << 20
 # A piece is encoded once for this much text, however often it occurs there.
-_GROUP_BYTES = 16 << 20
+_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
