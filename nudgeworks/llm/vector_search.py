@@ -26,16 +26,20 @@ _BOUND_SLACK = 1e-9
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """A block of vectors in ascending order of id, their cells, and the least and greatest value in each cell."""
+    """A block of vectors in ascending order of id, their cells, and the least and greatest value in each cell.
+
+    ``copies`` is the number of rows that have each id and vector.
+    """
 
     ids: np.ndarray
+    copies: np.ndarray
     vectors: np.ndarray
     cells: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray, bits: int) -> Self:
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, bits: int, copies: np.ndarray | int = 1) -> Self:
         """Divide each dimension into ``2**bits`` cells that hold about equally many of the vectors."""
         order = np.argsort(ids)
         ids, vectors, n_cells = ids[order], vectors[order], 1 << bits
@@ -46,17 +50,19 @@ class ApproximationFile:
             cells.append(np.searchsorted(marks, values, side="right") - 1)
             lows.append(marks)
             highs.append(ascending[np.append(np.searchsorted(ascending, marks[1:]), len(values)) - 1])
-        return cls(ids, vectors, *(np.stack(part, axis=1) for part in (cells, lows, highs)))
+        copies = np.broadcast_to(copies, len(ids))[order]
+        return cls(ids, copies, vectors, *(np.stack(part, axis=1) for part in (cells, lows, highs)))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Self:
         """Read what ``to_bytes`` wrote."""
-        ids, *matrices = unpack(data)
-        return cls(ids, *(matrix.reshape(-1, len(matrices[0]) // len(ids)) for matrix in matrices))
+        ids, copies, *matrices = unpack(data)
+        return cls(ids, copies, *(matrix.reshape(-1, len(matrices[0]) // len(ids)) for matrix in matrices))
 
     def to_bytes(self) -> bytes:
         """The file, compressed."""
-        return pack(self.ids, *(matrix.ravel() for matrix in (self.vectors, self.cells, self.lows, self.highs)))
+        matrices = self.vectors, self.cells, self.lows, self.highs
+        return pack(self.ids, self.copies, *(matrix.ravel() for matrix in matrices))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[pa.Table, int]:
         """The best ``k`` rows for each query, apart from those with its id, and how many exact vectors were read."""
@@ -76,7 +82,8 @@ class ApproximationFile:
                 query_ids[part], queries[part], middle - doubt, middle + doubt, strict=True
             ):
                 rows, scores, n_visited = self._refine(query, lower, upper, k)
-                found.append((np.full(len(rows), query_id), self.ids[rows], scores))
+                best = np.repeat(np.arange(len(rows)), np.minimum(self.copies[rows], k))[:k]
+                found.append((np.full(len(best), query_id), self.ids[rows[best]], scores[best]))
                 n_read += n_visited
         columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
         return pa.table(columns, ["query_id", "vec_id", "score"]), n_read
@@ -116,14 +123,18 @@ def integer_vectors(rows: DataFrame, scale: float, vector: str = "embedding", ke
 
 
 def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8_192) -> VectorIndex:
-    """Index all rows of ``integer_vectors`` in blocks of about ``block_rows``, with ``2**bits`` cells per dimension."""
+    """Index all rows of ``integer_vectors`` in blocks of about ``block_rows``, with ``2**bits`` cells per dimension.
+
+    A repeated row is filed once with its count, so it cannot swell a block however often it occurs.
+    """
 
     def filed(rows: pa.Table) -> pa.Table:
-        file = ApproximationFile.of(rows["id"].to_numpy(), _padded(rows["vector"]), bits)
+        file = ApproximationFile.of(rows["id"].to_numpy(), _padded(rows["vector"]), bits, rows["count"].to_numpy())
         return pa.table({"block": rows["block"][:1], "file": [file.to_bytes()]})
 
     blocks, n_blocks = _dealt(vectors, block_rows, "block")
-    files = blocks.groupBy("block").applyInArrow(filed, "block bigint, file binary")
+    counted = blocks.groupBy("block", "id", "vector").count()
+    files = counted.groupBy("block").applyInArrow(filed, "block bigint, file binary")
     return VectorIndex(stored_in_buckets(files, "block", "approximation-files"), n_blocks)
 
 

@@ -35,6 +35,18 @@ def test_blocks_with_ties_copies_and_odd_vectors_give_the_exact_ranking(spark, b
     assert sorted(map(tuple, found)) == expected
 
 
+def test_a_row_that_fills_a_third_of_the_table_swells_no_block(spark):
+    rows = [(key, [key % 7, key % 5]) for key in range(400)] + [(1000, [9, -9])] * 200 + [(1001, [10, 0])] * 3
+    vectors = small_frame(spark, "id bigint, vector array<bigint>", rows)
+    index = vector_search.build_index(vectors, block_rows=50)
+    files = [vector_search.ApproximationFile.from_bytes(row.file) for row in index.files.collect()]
+    assert max(len(file.ids) for file in files) < 100 and sum(file.copies.sum() for file in files) == len(rows)
+
+    found = vector_search.top_k(index, vectors.where("id < 10"), 8).collect()
+    expected = [hit for key, vector in rows[:10] for hit in best_of_all(rows, key, vector, 8)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_the_bounds_spare_most_exact_vectors():
     vectors = np.random.default_rng(0).normal(scale=1000, size=(4000, 16)).astype(np.int64)
     file = vector_search.ApproximationFile.of(np.arange(4000), vectors, bits=6)
