@@ -182,3 +182,11 @@ def test_answers_come_from_the_serving_table_and_other_input_makes_a_new_run(spa
         end_to_end.run_end_to_end(spark, str(tmp_path / "in"), output, run_id=earlier, threshold=0.99)
     with pytest.raises(ValueError, match="no file or folder"):
         end_to_end.run_end_to_end(spark, str(tmp_path / "absent"), output)
+
+
+def test_a_run_reaches_its_gate_in_a_foreign_session(spark, tmp_path):
+    with setting(spark, REPEATED_KEYS_SETTING, "false"):
+        source = separable_exports(tmp_path / "in", 1)
+        outcome = end_to_end.run_end_to_end(spark, source, str(tmp_path / "out"), probability=False).first()
+        assert (outcome.accuracy, outcome.deployed) == (1.0, True)
+        assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
