@@ -190,3 +190,12 @@ def test_a_run_reaches_its_gate_in_a_foreign_session(spark, tmp_path):
         outcome = end_to_end.run_end_to_end(spark, source, str(tmp_path / "out"), probability=False).first()
         assert (outcome.accuracy, outcome.deployed) == (1.0, True)
         assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
+
+
+def test_a_release_answers_requests_in_a_foreign_session(spark, small_dir, tmp_path):
+    asked = [(1, day(0), "e", "text/csv", f"{HEADER.partition(',Peer')[0]}\n9,{ROW[6:]}")]
+    requests = f"{write_data_dir(tmp_path / 'data', small_dir, score_requests=asked)}/score_requests.parquet"
+    with setting(spark, REPEATED_KEYS_SETTING, "false"):
+        source = separable_exports(tmp_path / "in", 1)
+        (answer,) = end_to_end.release_and_serve(spark, source, requests, str(tmp_path / "out")).collect()
+    assert (answer.model_version, answer.codes) == (1, [9])
