@@ -12,6 +12,7 @@ from nudgeworks.session import small_frame
 from nudgeworks.sources.classifier_store import load_classifier
 from nudgeworks.training import admm, calibration, grid_search, hinge, kernel_svm, svm
 from nudgeworks.training.newton import NotConverged
+from nudgeworks.training.spaces import ClassLandmarks, Monomials
 from nudgeworks.training.svm import Fit, Setting, Solver, fit_all, fit_classifier
 from nudgeworks.training.training_set import TrainingSet
 from tests import brute_force
@@ -173,3 +174,53 @@ def test_tuning_reads_the_last_four_columns_as_labels_and_saves_the_best(spark,
 def test_invalid_settings_are_refused(fault):
     with pytest.raises(ValueError):
         Setting(**fault)
+
+
+def refinement_of(space, x, codes):
+    """A block of all rows, and each pair's problem at the solution for a tenth of them."""
+    rows = np.column_stack([x, np.arange(len(x)) % 5, np.random.default_rng(1).random(len(x))])
+    problems = {}
+    for number, pair in enumerate(np.array([[0, 1], [0, 2], [1, 2]])):
+        own, fits = np.flatnonzero(np.isin(codes, pair))[::10], kernel_svm.SpaceFits(space, np.ones(2), np.arange(2))
+        costs = np.outer([0.1, 1], np.ones(len(own)))
+        points = space.fit(pair, space.of_pair(x[own], pair), np.where(codes[own] == pair[0], 1.0, -1.0), costs)
+        problems[0, number] = kernel_svm._Open(fits, pair, np.arange(2), points)
+    return {code: rows[codes == code] for code in range(3)}, problems
+
+
+def space_for(name, x, codes):
+    landmarks = np.array([x[codes == code][:32] for code in range(3)])
+    kernel = Kernel("rbf", 0.2 / x.var()) if name == "rbf" else Kernel("poly", 1 / np.square(x).mean(), 3)
+    return Monomials(3, 3, kernel.gamma) if name == "monomials" else ClassLandmarks(kernel, landmarks)
+
+
+@pytest.mark.parametrize("name", ["monomials", "rbf", "poly"])
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1, 40), (1, 3000), (1e14, 0), (1e-14, 0)])
+def test_bounding_the_margins_first_misses_no_loss(name, scale, offset):
+    x, codes = clouds([1500, 900, 600])
+    x = x * scale + offset
+    block, problems = refinement_of(space := space_for(name, x, codes), x, codes)
+    moves = {key: problem.points[::-1] - problem.points for key, problem in problems.items()}
+    found = kernel_svm._losses_along(block, problems, moves)
+    for key, problem in problems.items():
+        points, expected = problem.points + kernel_svm._STEPS[:, None, None] * moves[key], 0
+        for sign, rows in zip((1, -1), map(block.get, problem.pair)):
+            margins = points[..., :-1] @ space.of_pair(rows[:, :3], problem.pair).T + points[..., -1:]
+            expected += ((1 - sign * margins).clip(min=0) * (rows[:, 3] != [[0], [1]])).sum(axis=2)
+        np.testing.assert_allclose(found[key], expected, rtol=1e-7)
+
+
+@pytest.mark.parametrize("name", ["monomials", "rbf"])
+def test_rows_that_clear_their_margins_are_not_measured_again(name):
+    x, codes = clouds([1500, 900, 600])
+    block, problems = refinement_of(space_for(name, x, codes), x, codes)
+    points = {key: problem.points[1:] for key, problem in problems.items()}
+    near = kernel_svm._near_rows(block, problems, points, dict.fromkeys(problems, (0, 0)))
+    assert 0 < sum(len(rows) for *_, rows in near) < 0.25 * 2 * len(x)
+
+
+@pytest.mark.parametrize(("n_rows", "n_fits"), [(0, 1), (100, 3), (2001, 1), (2001, 4), (2001, 40), (2001, 200)])
+def test_tiled_products_equal_plain_ones(n_rows, n_fits):
+    axes, positions, pushes = map(np.random.default_rng(0).random, [(n_rows, 300), (300, n_fits), (n_rows, n_fits)])
+    np.testing.assert_allclose(admm._along_rows(axes, positions), axes @ positions)
+    np.testing.assert_allclose(admm._along_axes(axes, pushes), axes.T @ pushes)
