@@ -224,3 +224,9 @@ def test_tiled_products_equal_plain_ones(n_rows, n_fits):
     axes, positions, pushes = map(np.random.default_rng(0).random, [(n_rows, 300), (300, n_fits), (n_rows, n_fits)])
     np.testing.assert_allclose(admm._along_rows(axes, positions), axes @ positions)
     np.testing.assert_allclose(admm._along_axes(axes, pushes), axes.T @ pushes)
+
+
+def test_moves_are_rounded_only_where_margins_do_not_notice():
+    moves = np.array([[0.1, -0.1 + 1e-9, 0.3]])
+    assert kernel_svm._compact(moves, np.ones((1, 2))).dtype == np.float32
+    assert kernel_svm._compact(moves, np.full((1, 2), 1e9)) is moves

@@ -126,3 +126,17 @@ def test_mini_batch_models_do_not_depend_on_the_number_of_cores(spark, small_dir
             train(spark, table, table, str(tmp_path / str(n_cores)), epochs=2, batch_size=1, share_rows=30).toArrow()
         )
     assert_same_rows(*results, tolerance=1e-12)
+
+
+@pytest.mark.parametrize("n_tasks", [6, 40])
+def test_large_results_of_a_pass_are_merged_before_they_are_collected(spark, n_tasks):
+    merged_here = []
+
+    def joined(left, right):
+        merged_here.append(len(right))
+        return np.concatenate([left, right])
+
+    with Blocks(spark.range(0, 30, 1, n_tasks), lambda table: to_vector(table["id"])) as blocks:
+        for _ in range(2):
+            np.testing.assert_array_equal(blocks.total(np.repeat, 9_000, merge=joined), np.arange(30).repeat(9_000))
+    assert not merged_here
