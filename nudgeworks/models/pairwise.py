@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -10,6 +11,8 @@ from nudgeworks.models.kernels import Kernel
 from nudgeworks.models.network import sigmoid
 
 _KERNEL_VALUES_AT_ONCE = 1 << 19
+_ROWS_AT_ONCE = 1_024
+_LEAST_BLOCK_VECTORS = 64
 _LEAST_PAIR_PROBABILITY = 1e-7
 
 
@@ -35,8 +38,23 @@ class Expansion:
 
     def sums(self, x: np.ndarray) -> np.ndarray:
         """Each of these pairs' weighted sum of the kernel's values, for each row of ``x``."""
-        slices = np.array_split(x, 1 + len(x) * len(self.vectors) // _KERNEL_VALUES_AT_ONCE)
-        return np.concatenate([self.kernel.between(part, self.vectors) @ self.weights.T for part in slices])
+        sums = np.zeros((len(self.weights), len(x)))
+        for users, vectors, weights in self._blocks:
+            n_cuts = max(len(x) // _ROWS_AT_ONCE, len(x) * len(vectors) // _KERNEL_VALUES_AT_ONCE)
+            slices = np.array_split(x, 1 + n_cuts)
+            sums[users] += np.concatenate([self.kernel.between(part, vectors) @ weights.T for part in slices]).T
+        return sums.T
+
+    @cached_property
+    def _blocks(self) -> list[tuple]:
+        """The vectors in groups that the same pairs use, with those pairs and their weights, to skip the zeros."""
+        _, groups = np.unique(np.packbits(self.weights.T != 0, axis=1), axis=0, return_inverse=True)
+        n_groups = groups.max(initial=0) + 1
+        if n_groups * _LEAST_BLOCK_VECTORS > len(self.vectors):
+            return [(slice(None), self.vectors, self.weights)]
+        members = [np.flatnonzero(groups == group) for group in range(n_groups)]
+        users = [np.flatnonzero(self.weights[:, own[0]]) for own in members]
+        return [(pairs, self.vectors[own], self.weights[np.ix_(pairs, own)]) for pairs, own in zip(users, members)]
 
 
 def expansions_of(

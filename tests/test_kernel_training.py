@@ -7,6 +7,7 @@ import pytest
 
 from nudgeworks.jobs import classifiers
 from nudgeworks.models.kernels import Kernel
+from nudgeworks.models.pairwise import Expansion
 from nudgeworks.plans import preparation_sql, training
 from nudgeworks.session import small_frame
 from nudgeworks.sources.classifier_store import load_classifier
@@ -230,3 +231,13 @@ def test_moves_are_rounded_only_where_margins_do_not_notice():
     moves = np.array([[0.1, -0.1 + 1e-9, 0.3]])
     assert kernel_svm._compact(moves, np.ones((1, 2))).dtype == np.float32
     assert kernel_svm._compact(moves, np.full((1, 2), 1e9)) is moves
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2500])
+def test_scoring_skips_the_landmarks_that_a_pair_does_not_use(n_rows):
+    random, kernel = np.random.default_rng(0), Kernel("rbf", 0.2)
+    vectors, x = random.normal(size=(400, 3)), random.normal(size=(n_rows, 3))
+    weights = random.normal(size=(4, 400)) * (np.arange(400) % 4 == np.arange(4)[:, None])
+    expansion = Expansion(kernel, np.arange(4), vectors, weights)
+    np.testing.assert_allclose(expansion.sums(x), kernel.between(x, vectors) @ weights.T, atol=1e-12)
+    assert sum(used.size for *_, used in expansion._blocks) == 400
