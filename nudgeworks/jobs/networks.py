@@ -137,7 +137,7 @@ def finetune_lstm(
     The result does not depend on the order of the samples. A stopped run goes on from its last epoch.
     """
     initial = network_store.load_sequence_classifier(spark, start)
-    samples = spread(_sample_channels(spark, source), "sample_id")
+    samples = _sample_channels(spark, source)
     classifier, curve = lstm.fit_whole_table(samples, initial, epochs, learning_rate, f"{model}/progress", source)
     network_store.save_networks(spark, {network_store.SEQUENCE: classifier.network}, model, classifier.classes)
     return _save_curve(spark, lstm.CURVE, curve, model)

@@ -4,15 +4,24 @@ An LSTM layer takes the step's values followed by its own previous state, and it
 blocks: input gate, forget gate, candidate and output gate.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import iadd
 
 import numpy as np
 
 from nudgeworks.models.network import Layer, Network, flatten
 
 HEAD_UNITS = 16
-_STEPS_AT_ONCE = 1024
+_STEPS_AT_ONCE = 576
+# The three gates come first, and the three blocks that feed the cell come last.
+_PLANE_ORDER = [3, 0, 1, 2]
+_CACHE_LINE = 64
+# BLAS multiplies matrices this small without copying them first.
+_STEPS_PER_PRODUCT = 112
 
 
 def layer_shapes(width: int, hidden: int, n_layers: int, n_classes: int) -> dict[str, tuple[int, int]]:
@@ -42,7 +51,8 @@ def untrained(width: int, hidden: int, n_layers: int, n_classes: int, seed: int)
 class Batch:
     """Sequences of any lengths, laid out time step by time step without padding.
 
-    The longest come first, so those still running at a step are a leading part of the step before.
+    The longest come first, so those still running at a step are a leading part of the step before. A *move* is the
+    rows of a step and of that part, and ``stretches`` lists the moves by the number of sequences still running.
     """
 
     def __init__(self, steps: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
@@ -53,12 +63,12 @@ class Batch:
         rank = np.arange(len(time)) - offsets[time]
         self.values = steps[starts[order][rank] + time]
         self.last = offsets[lengths - 1] + np.argsort(order)
-        self.later = slice(len(lengths), None)
-        self.before_later = (offsets[time - 1] + rank)[self.later]
-        self.moves = [
-            (slice(offsets[t], offsets[t] + n), slice(offsets[t - 1], offsets[t - 1] + n) if t else None)
-            for t, n in enumerate(running)
+        firsts = offsets.tolist()
+        moves = [
+            (slice(firsts[t], firsts[t] + n), slice(firsts[t - 1], firsts[t - 1] + n) if t else None)
+            for t, n in enumerate(running.tolist())
         ]
+        self.stretches = [(n, list(own)) for n, own in groupby(moves, lambda move: move[0].stop - move[0].start)]
 
 
 def batches_by_length(steps: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, Batch]]:
@@ -69,51 +79,84 @@ def batches_by_length(steps: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[
         yield members, Batch(steps, starts[members], lengths[members])
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An unfilled array that starts on a cache line, so that no vector instruction straddles two."""
+    n_bytes = math.prod(shape) * dtype.itemsize
+    memory = np.empty(n_bytes + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE)
+
+
 class _Recurrence:
-    """One LSTM layer run over a batch, keeping what its gradient needs."""
+    """One LSTM layer run over a batch, keeping what its gradient needs.
+
+    That is held in planes with one value for each step and unit. Every gate has its own, so all arithmetic is on
+    unbroken memory, and the gradient is worked out in place.
+    """
 
     def __init__(self, layer: Layer, inputs: np.ndarray, batch: Batch):
-        weights, bias = layer
-        hidden = len(bias) // 4
+        (n_steps, width), hidden, dtype = inputs.shape, len(layer[1]) // 4, inputs.dtype
+        weights, bias = layer[0].reshape(4, hidden, -1), layer[1].reshape(4, hidden)
+        scaled, half = _aligned((4, width + hidden + 1, hidden), dtype), np.array(0.5, dtype)
+        for plane, block in zip(scaled, _PLANE_ORDER):
+            plane[:-1], plane[-1] = weights[block].T, bias[block]
         # sigmoid(v) is tanh(v / 2) / 2 + 1 / 2, so one tanh serves all four blocks.
-        scale = np.repeat([0.5, 0.5, 1.0, 0.5], hidden).astype(weights.dtype)
-        scaled, shift = weights.T * scale, 1 - scale
-        sums = inputs @ scaled[:-hidden] + bias * scale
-        gates = sums.reshape(-1, 4, hidden)
-        cells, squashed, states = np.empty((3, len(inputs), hidden), weights.dtype)
-        for now, before in batch.moves:
-            step = sums[now]
-            if before:
-                step += states[before] @ scaled[-hidden:]
-            np.tanh(step, out=step)
-            step *= scale
-            step += shift
-            np.multiply(gates[now, 0], gates[now, 2], out=cells[now])
-            if before:
-                cells[now] += gates[now, 1] * cells[before]
-            np.multiply(gates[now, 3], np.tanh(cells[now], out=squashed[now]), out=states[now])
+        scaled[:3] *= half
+        joined, planes = np.empty((n_steps, width + hidden + 1), dtype), _aligned((9, n_steps, hidden), dtype)
+        joined[:, :width], joined[: len(batch.last), width:], joined[:, -1] = inputs, 0, 1
+        gates, earlier, (states, entered, retained, cells, squashed) = planes[:4], joined[:, width:-1], planes[4:]
+        retained[: len(batch.last)] = 0
+        for n_running, moves in batch.stretches:
+            leave, enter, forget, candidate = sums = _aligned((4, n_running, hidden), dtype)
+            sigmoids = sums[:3]
+            for now, before in moves:
+                if before:
+                    earlier[now] = states[before]
+                np.tanh(np.matmul(joined[now], scaled, sums), sums)
+                np.add(np.multiply(sigmoids, half, sigmoids), half, sigmoids)
+                gates[:, now] = sums
+                kept = np.multiply(forget, cells[before], retained[now]) if before else retained[now]
+                cell = np.add(np.multiply(enter, candidate, entered[now]), kept, cells[now])
+                np.multiply(leave, np.tanh(cell, squashed[now]), states[now])
         self.states = states
-        self._kept = (weights, inputs, batch, gates, cells, squashed)
-
-    def backward(self, at_states: np.ndarray) -> tuple[Layer, np.ndarray]:
-        """From the loss's gradient at the states, which is used up, those at the layer and its inputs."""
-        weights, inputs, batch, gates, cells, squashed = self._kept
-        hidden = cells.shape[1]
-        at_cells, at_gates = np.zeros_like(cells), np.empty_like(gates)
-        at_sums = at_gates.reshape(len(gates), -1)
-        for now, before in reversed(batch.moves):
-            enter, forget, candidate, leave = gates[now].transpose(1, 0, 2)
-            at_cell = at_cells[now] + at_states[now] * (leave - self.states[now] * squashed[now])
-            slopes = np.multiply(gates[now], 1 - gates[now], out=at_gates[now])
-            slopes[:, 0] *= at_cell * candidate
-            slopes[:, 1] *= at_cell * cells[before] if before else 0
-            slopes[:, 2] = at_cell * enter * (1 - np.square(candidate))
-            slopes[:, 3] *= at_states[now] * squashed[now]
-            if before:
-                at_states[before] += at_sums[now] @ weights[:, -hidden:]
-                np.multiply(at_cell, forget, out=at_cells[before])
-        recurrent = at_sums[batch.later].T @ self.states[batch.before_later]
-        return (np.hstack([at_sums.T @ inputs, recurrent]), at_sums.sum(axis=0)), at_sums @ weights[:, :-hidden]
+        self._kept = (weights, joined, batch, planes)
+
+    def backward(self, at_states: np.ndarray, to_inputs: bool) -> tuple[Layer, np.ndarray | None]:
+        """From the loss's gradient at the states, those at the layer and its inputs. Uses up that and the planes."""
+        weights, joined, batch, planes = self._kept
+        leave, enter, forget, candidate, states, entered, _, cells, squashed = planes
+        hidden, dtype, slopes = cells.shape[1], cells.dtype, planes[4:8]
+        to_cell = np.subtract(leave, np.multiply(states, squashed, squashed), squashed)
+        np.subtract(enter, np.multiply(entered, candidate, cells), cells)
+        for product, gate in zip(slopes[:3], planes):
+            product -= np.multiply(product, gate, candidate)
+        at_leave, at_enter, at_forget, at_candidate = slopes
+        n_wanted = weights.shape[2] if to_inputs else hidden
+        backwards, at_cells = _aligned((4, hidden, n_wanted), dtype), _aligned((len(batch.last), hidden), dtype)
+        backwards[:], at_cells[:] = weights[_PLANE_ORDER, :, -n_wanted:], 0
+        at_joined = _aligned((len(joined), n_wanted), dtype)
+        at_earlier = at_joined[:, -hidden:]
+        for n_running, moves in reversed(batch.stretches):
+            at_cell, by_block = at_cells[:n_running], _aligned((4, n_running, n_wanted), dtype)
+            front, back, first, second = by_block[:2], by_block[2:], by_block[0], by_block[1]
+            for now, before in reversed(moves):
+                at_state, through, slope = at_states[now], to_cell[now], at_leave[now]
+                at_cell += np.multiply(at_state, through, through)
+                slope *= at_state
+                for slope in (at_enter[now], at_forget[now], at_candidate[now]):
+                    slope *= at_cell
+                np.matmul(slopes[:, now], backwards, by_block)
+                front += back
+                np.add(first, second, at_joined[now])
+                if before:
+                    at_state = at_states[before]
+                    at_state += at_earlier[now]
+                    at_cell *= forget[now]
+        at_layer = np.empty((4, hidden, joined.shape[1]), dtype)
+        starts = range(0, len(joined), _STEPS_PER_PRODUCT)
+        parts = (joined[at : at + _STEPS_PER_PRODUCT].T @ slopes[:, at : at + _STEPS_PER_PRODUCT] for at in starts)
+        at_layer[_PLANE_ORDER] = reduce(iadd, parts).mT
+        at_layer = at_layer.reshape(4 * hidden, -1)
+        return (at_layer[:, :-1], at_layer[:, -1]), at_joined[:, :-hidden].copy() if to_inputs else None
 
 
 class Run:
@@ -131,28 +174,29 @@ class Run:
         values = batch.values.astype(network.parameters.dtype)
         for layer in recurrent:
             kept = mask(values) if self._layers else 1
-            recurrence = _Recurrence(layer, values * kept, batch)
+            recurrence = _Recurrence(layer, values * kept if dropout else values, batch)
             self._layers.append((recurrence, kept))
             values = recurrence.states
-        self._states = values
-        head = values[batch.last] @ self._w1.T + b1
+        self._states, self._last = values, values[batch.last]
+        head = self._last @ self._w1.T + b1
         self._passed = (head > 0).astype(head.dtype) * mask(head)
         self._head = head * self._passed
         self.logits = self._head @ self._w2.T + b2
 
     def gradient(self, at_logits: np.ndarray) -> np.ndarray:
-        """The loss's gradient at the parameters, from its gradient at the logits."""
+        """The loss's gradient at the parameters, from its gradient at the logits. A run gives it only once."""
         at_head = at_logits @ self._w2 * self._passed
         layers = [
             (at_logits.T @ self._head, at_logits.sum(axis=0)),
-            (at_head.T @ self._states[self._batch.last], at_head.sum(axis=0)),
+            (at_head.T @ self._last, at_head.sum(axis=0)),
         ]
         at_states = np.zeros_like(self._states)
         at_states[self._batch.last] = at_head @ self._w1
         for recurrence, kept in reversed(self._layers):
-            layer, at_inputs = recurrence.backward(at_states)
+            layer, at_states = recurrence.backward(at_states, to_inputs=recurrence is not self._layers[0][0])
             layers.append(layer)
-            at_states = at_inputs * kept
+            if np.ndim(kept):
+                at_states *= kept
         return flatten(reversed(layers))
 
 

@@ -28,7 +28,7 @@ from nudgeworks.operators.ranking import with_place
 from nudgeworks.session import parallelism
 from nudgeworks.sources.checked import Checked
 from nudgeworks.sources.network_store import require_servable
-from nudgeworks.training.blocks import Blocks, in_random_shares
+from nudgeworks.training.blocks import BLOCK_ROWS, Blocks, evenly_dealt, in_random_shares
 from nudgeworks.training.progress import Progress, fingerprint
 
 CURVE = "epoch int, train_loss double, train_accuracy double, test_loss double, test_accuracy double"
@@ -133,7 +133,8 @@ def fit_whole_table(
     state, totals = saved.get("state", _fresh_state(start.network)), list(saved.get("totals", ()))
 
     pack = partial(_two_parts, flag="is_train", width=start.width, classes=start.classes)
-    with Blocks(samples.select(*columns), pack, _BLOCK_SAMPLES) as blocks:
+    dealt = evenly_dealt(samples.select(*columns), n_train + n_test, BLOCK_ROWS)
+    with Blocks(dealt, pack, _BLOCK_SAMPLES) as blocks:
         for epoch in range(done + 1, epochs + 1):
             before, gradient = blocks.total(_totals, start.network.at(state[0]), True)
             totals.append(before)
@@ -223,4 +224,6 @@ def _totals(block: tuple[Samples, Samples], network: Network, with_gradient: boo
             totals[part] += losses.sum(), (run.logits.argmax(axis=1) == targets[members]).sum()
             if with_gradient and part == 0:
                 gradient += run.gradient(at_logits)
+            # The next batch then gets the memory that is already in the processor's cache.
+            del run
     return totals, gradient

@@ -1,5 +1,7 @@
 """Applying and training the sequence classifiers."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from nudgeworks.models import lstm
 from nudgeworks.operators.scoring import with_sequence_classes
 from nudgeworks.plans import evaluation, scoring, training
 from nudgeworks.sources.network_store import load_sequence_classifier, save_networks
+from nudgeworks.training import lstm as lstm_training
 from tests import brute_force
 from tests.awkward_tables import write_data_dir
 from tests.support import assert_same_rows, column, table_of
@@ -193,3 +196,17 @@ def test_an_unfinished_softmax_fit_is_an_error(spark, small_dir, monkeypatch):
     monkeypatch.setattr("nudgeworks.training.softmax._MAX_PASSES", 1)
     with pytest.raises(ArithmeticError, match="unfinished"):
         training.train_sequence_softmax(spark, small_dir)
+
+
+def peak_bytes(work, *arguments):
+    tracemalloc.start()
+    try:
+        work(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_whole_table_gradient_works_in_little_memory():
+    samples = np.ones((3600, 4)), np.full(300, 12), np.arange(300) % 4
+    assert peak_bytes(lstm_training._totals, (samples,), lstm.untrained(4, 64, 2, 4, seed=0), True) < 12e6
