@@ -156,10 +156,14 @@ def _fresh_state(network: Network) -> np.ndarray:
 
 def _adam_step(state: np.ndarray, gradient: np.ndarray, step: float, learning_rate: float) -> None:
     parameters, first, second = state
-    first += (1 - _BETA_1) * (gradient - first)
-    second += (1 - _BETA_2) * (np.square(gradient) - second)
-    spread = np.sqrt(second) / math.sqrt(1 - _BETA_2**step) + _EPSILON
-    parameters -= learning_rate / (1 - _BETA_1**step) * first / spread
+    # Mini-batches take millions of steps, so all terms are worked out in one spare vector.
+    spare = gradient - first
+    first += np.multiply(spare, 1 - _BETA_1, spare)
+    np.subtract(np.square(gradient, spare), second, spare)
+    second += np.multiply(spare, 1 - _BETA_2, spare)
+    correction = math.sqrt(1 - _BETA_2**step)
+    np.divide(first, np.add(np.sqrt(second, spare), _EPSILON * correction, spare), spare)
+    parameters -= np.multiply(spare, learning_rate * correction / (1 - _BETA_1**step), spare)
 
 
 def _samples(table: pa.Table, width: int, classes: Sequence[int]) -> Samples:
@@ -200,6 +204,7 @@ def _local_epoch(
         batch_losses.append(float(losses.mean()))
         n_correct += int((run.logits.argmax(axis=1) == targets[members]).sum())
         _adam_step(state, run.gradient(at_logits / len(members)), n_steps + len(batch_losses), recipe.learning_rate)
+        del run
     totals = (sum(batch_losses), len(batch_losses), n_correct)
     return state.astype(float) * len(order), (n_steps + len(batch_losses)) * len(order), totals
 

@@ -210,3 +210,9 @@ def peak_bytes(work, *arguments):
 def test_a_whole_table_gradient_works_in_little_memory():
     samples = np.ones((3600, 4)), np.full(300, 12), np.arange(300) % 4
     assert peak_bytes(lstm_training._totals, (samples,), lstm.untrained(4, 64, 2, 4, seed=0), True) < 12e6
+
+
+def test_an_adam_step_needs_one_spare_vector():
+    state, gradient = np.zeros((3, 50_000), np.float32), np.ones(50_000, np.float32)
+    assert peak_bytes(lstm_training._adam_step, state, gradient, 1, 0.001) < 1.5 * gradient.nbytes
+    np.testing.assert_allclose(state[:, 0], [-0.001, 0.1, 0.001], rtol=1e-5)
