@@ -216,3 +216,8 @@ def test_an_adam_step_needs_one_spare_vector():
     state, gradient = np.zeros((3, 50_000), np.float32), np.ones(50_000, np.float32)
     assert peak_bytes(lstm_training._adam_step, state, gradient, 1, 0.001) < 1.5 * gradient.nbytes
     np.testing.assert_allclose(state[:, 0], [-0.001, 0.1, 0.001], rtol=1e-5)
+
+
+def test_scoring_sequences_holds_one_small_batch_at_a_time():
+    classifier = lstm.SequenceClassifier(lstm.untrained(4, 64, 2, 4, seed=0), (0, 1, 2, 3))
+    assert peak_bytes(classifier.logits, np.ones((3600, 4)), np.full(300, 12)) < 7.5e6
