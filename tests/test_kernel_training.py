@@ -183,8 +183,10 @@ def refinement_of(space, x, codes):
     problems = {}
     for number, pair in enumerate(np.array([[0, 1], [0, 2], [1, 2]])):
         own, fits = np.flatnonzero(np.isin(codes, pair))[::10], kernel_svm.SpaceFits(space, np.ones(2), np.arange(2))
-        costs = np.outer([0.1, 1], np.ones(len(own)))
-        points = space.fit(pair, space.of_pair(x[own], pair), np.where(codes[own] == pair[0], 1.0, -1.0), costs)
+        costs, features = np.outer([0.1, 1], np.ones(len(own))), space.of_pair(x[own], pair)
+        size = np.abs(features).mean()
+        points = space.fit(pair, features / size, np.where(codes[own] == pair[0], 1.0, -1.0), costs)
+        points[:, :-1] /= size
         problems[0, number] = kernel_svm._Open(fits, pair, np.arange(2), points)
     return {code: rows[codes == code] for code in range(3)}, problems
 
@@ -208,7 +210,7 @@ def test_bounding_the_margins_first_misses_no_loss(name, scale, offset):
         for sign, rows in zip((1, -1), map(block.get, problem.pair)):
             margins = points[..., :-1] @ space.of_pair(rows[:, :3], problem.pair).T + points[..., -1:]
             expected += ((1 - sign * margins).clip(min=0) * (rows[:, 3] != [[0], [1]])).sum(axis=2)
-        np.testing.assert_allclose(found[key], expected, rtol=1e-7)
+        np.testing.assert_allclose(found[key], expected, rtol=1e-7, equal_nan=False)
 
 
 @pytest.mark.parametrize("name", ["monomials", "rbf"])
