@@ -199,3 +199,11 @@ def test_a_release_answers_requests_in_a_foreign_session(spark, small_dir, tmp_p
         source = separable_exports(tmp_path / "in", 1)
         (answer,) = end_to_end.release_and_serve(spark, source, requests, str(tmp_path / "out")).collect()
     assert (answer.model_version, answer.codes) == (1, [9])
+
+
+def test_a_refused_release_answers_with_the_base_model_in_a_foreign_session(spark, small_dir, tmp_path):
+    source, output = separable_exports(tmp_path / "in", 1), str(tmp_path / "out")
+    requests, base = (f"{small_dir}/{name}.parquet" for name in ("score_requests", "svm_pairs"))
+    with setting(spark, REPEATED_KEYS_SETTING, "false"):
+        answers = end_to_end.release_and_serve(spark, source, requests, output, base, 8, threshold=1.1).collect()
+    assert {answer.model_version for answer in answers} == {8} and any(answer.codes for answer in answers)
