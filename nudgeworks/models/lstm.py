@@ -4,6 +4,7 @@ An LSTM layer takes the step's values followed by its own previous state, and it
 blocks: input gate, forget gate, candidate and output gate.
 """
 
+import ctypes
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from nudgeworks.models.network import Layer, Network, flatten
 
 HEAD_UNITS = 16
 _STEPS_AT_ONCE = 576
+_SEQUENCES_AT_ONCE = 96
 # The three gates come first, and the three blocks that feed the cell come last.
 _PLANE_ORDER = [3, 0, 1, 2]
 _CACHE_LINE = 64
@@ -83,80 +85,93 @@ def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     """An unfilled array that starts on a cache line, so that no vector instruction straddles two."""
     n_bytes = math.prod(shape) * dtype.itemsize
     memory = np.empty(n_bytes + _CACHE_LINE, np.uint8)
-    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE)
+    return np.ndarray(shape, dtype, memory, -ctypes.addressof(ctypes.c_char.from_buffer(memory)) % _CACHE_LINE)
+
+
+def _by_plane(layer: Layer) -> np.ndarray:
+    """One matrix for each block of an LSTM layer, taking a step's values, the state before it and a one."""
+    hidden = len(layer[1]) // 4
+    weights, bias = layer[0].reshape(4, hidden, -1), layer[1].reshape(4, hidden)
+    scaled = _aligned((4, weights.shape[2] + 1, hidden), weights.dtype)
+    for plane, block in zip(scaled, _PLANE_ORDER):
+        plane[:-1], plane[-1] = weights[block].T, bias[block]
+    # sigmoid(v) is tanh(v / 2) / 2 + 1 / 2, so one tanh serves all four blocks.
+    scaled[:3] *= 0.5
+    return scaled
 
 
 class _Recurrence:
     """One LSTM layer run over a batch, keeping what its gradient needs.
 
     That is held in planes with one value for each step and unit. Every gate has its own, so all arithmetic is on
-    unbroken memory, and the gradient is worked out in place.
+    unbroken memory. A step's slopes are taken while it is in the cache, and the gradient is worked out in their place.
     """
 
     def __init__(self, layer: Layer, inputs: np.ndarray, batch: Batch):
         (n_steps, width), hidden, dtype = inputs.shape, len(layer[1]) // 4, inputs.dtype
-        weights, bias = layer[0].reshape(4, hidden, -1), layer[1].reshape(4, hidden)
-        scaled, half = _aligned((4, width + hidden + 1, hidden), dtype), np.array(0.5, dtype)
-        for plane, block in zip(scaled, _PLANE_ORDER):
-            plane[:-1], plane[-1] = weights[block].T, bias[block]
-        # sigmoid(v) is tanh(v / 2) / 2 + 1 / 2, so one tanh serves all four blocks.
-        scaled[:3] *= half
-        joined, planes = np.empty((n_steps, width + hidden + 1), dtype), _aligned((9, n_steps, hidden), dtype)
+        weights, scaled, half = layer[0].reshape(4, hidden, -1), _by_plane(layer), np.array(0.5, dtype)
+        joined, planes = np.empty((n_steps, width + hidden + 1), dtype), _aligned((7, n_steps, hidden), dtype)
         joined[:, :width], joined[: len(batch.last), width:], joined[:, -1] = inputs, 0, 1
-        gates, earlier, (states, entered, retained, cells, squashed) = planes[:4], joined[:, width:-1], planes[4:]
-        retained[: len(batch.last)] = 0
+        at_gates, earlier, (at_candidate, to_cell, forgets, states) = planes[:3], joined[:, width:-1], planes[3:]
+        spare = _aligned((9, len(batch.last), hidden), dtype)
+        cells, spare = spare[0], spare[1:].reshape(-1, hidden)
+        cells[:] = 0
         for n_running, moves in batch.stretches:
-            leave, enter, forget, candidate = sums = _aligned((4, n_running, hidden), dtype)
-            sigmoids = sums[:3]
+            cell, work = cells[:n_running], spare[: 8 * n_running].reshape(8, n_running, hidden)
+            leave, enter, forget, candidate, state, entered, retained, squashed = work
+            sums, sigmoids, products = work[:4], work[:3], work[4:7]
             for now, before in moves:
                 if before:
                     earlier[now] = states[before]
                 np.tanh(np.matmul(joined[now], scaled, sums), sums)
                 np.add(np.multiply(sigmoids, half, sigmoids), half, sigmoids)
-                gates[:, now] = sums
-                kept = np.multiply(forget, cells[before], retained[now]) if before else retained[now]
-                cell = np.add(np.multiply(enter, candidate, entered[now]), kept, cells[now])
-                np.multiply(leave, np.tanh(cell, squashed[now]), states[now])
+                np.add(np.multiply(enter, candidate, entered), np.multiply(forget, cell, retained), cell)
+                np.subtract(enter, np.multiply(entered, candidate, candidate), at_candidate[now])
+                forgets[now], states[now] = forget, np.multiply(leave, np.tanh(cell, squashed), state)
+                np.subtract(leave, np.multiply(state, squashed, squashed), to_cell[now])
+                at_gates[:, now] = np.subtract(products, np.multiply(products, sigmoids, sigmoids), sigmoids)
         self.states = states
         self._kept = (weights, joined, batch, planes)
 
     def backward(self, at_states: np.ndarray, to_inputs: bool) -> tuple[Layer, np.ndarray | None]:
         """From the loss's gradient at the states, those at the layer and its inputs. Uses up that and the planes."""
         weights, joined, batch, planes = self._kept
-        leave, enter, forget, candidate, states, entered, _, cells, squashed = planes
-        hidden, dtype, slopes = cells.shape[1], cells.dtype, planes[4:8]
-        to_cell = np.subtract(leave, np.multiply(states, squashed, squashed), squashed)
-        np.subtract(enter, np.multiply(entered, candidate, cells), cells)
-        for product, gate in zip(slopes[:3], planes):
-            product -= np.multiply(product, gate, candidate)
-        at_leave, at_enter, at_forget, at_candidate = slopes
+        at_leave, at_enter, at_forget, at_candidate, to_cell, forget, _ = planes
+        hidden, dtype, slopes = forget.shape[1], forget.dtype, planes[:4]
         n_wanted = weights.shape[2] if to_inputs else hidden
         backwards, at_cells = _aligned((4, hidden, n_wanted), dtype), _aligned((len(batch.last), hidden), dtype)
-        backwards[:], at_cells[:] = weights[_PLANE_ORDER, :, -n_wanted:], 0
-        at_joined = _aligned((len(joined), n_wanted), dtype)
-        at_earlier = at_joined[:, -hidden:]
+        for plane, block in zip(backwards, _PLANE_ORDER):
+            plane[:] = weights[block, :, -n_wanted:]
+        at_cells[:] = 0
+        # A step's rows of ``at_states`` are free, and still in the cache, when its gradient at the inputs is known.
+        at_inputs = at_states if n_wanted == 2 * hidden else np.empty((len(joined), n_wanted - hidden), dtype)
+        spare = _aligned((4 * len(batch.last), n_wanted), dtype)
         for n_running, moves in reversed(batch.stretches):
-            at_cell, by_block = at_cells[:n_running], _aligned((4, n_running, n_wanted), dtype)
-            front, back, first, second = by_block[:2], by_block[2:], by_block[0], by_block[1]
+            at_cell, by_block = at_cells[:n_running], spare[: 4 * n_running].reshape(4, n_running, n_wanted)
+            front, back, at_joined, second = by_block[:2], by_block[2:], by_block[0], by_block[1]
+            at_input, at_earlier = at_joined[:, :-hidden], at_joined[:, -hidden:]
             for now, before in reversed(moves):
                 at_state, through, slope = at_states[now], to_cell[now], at_leave[now]
                 at_cell += np.multiply(at_state, through, through)
                 slope *= at_state
                 for slope in (at_enter[now], at_forget[now], at_candidate[now]):
                     slope *= at_cell
-                np.matmul(slopes[:, now], backwards, by_block)
-                front += back
-                np.add(first, second, at_joined[now])
+                if before or to_inputs:
+                    np.matmul(slopes[:, now], backwards, by_block)
+                    front += back
+                    at_joined += second
+                if to_inputs:
+                    at_inputs[now] = at_input
                 if before:
                     at_state = at_states[before]
-                    at_state += at_earlier[now]
+                    at_state += at_earlier
                     at_cell *= forget[now]
         at_layer = np.empty((4, hidden, joined.shape[1]), dtype)
         starts = range(0, len(joined), _STEPS_PER_PRODUCT)
         parts = (joined[at : at + _STEPS_PER_PRODUCT].T @ slopes[:, at : at + _STEPS_PER_PRODUCT] for at in starts)
         at_layer[_PLANE_ORDER] = reduce(iadd, parts).mT
         at_layer = at_layer.reshape(4 * hidden, -1)
-        return (at_layer[:, :-1], at_layer[:, -1]), at_joined[:, :-hidden].copy() if to_inputs else None
+        return (at_layer[:, :-1], at_layer[:, -1]), at_inputs if to_inputs else None
 
 
 class Run:
@@ -167,7 +182,7 @@ class Run:
 
     def __init__(self, network: Network, batch: Batch, dropout: float = 0.0, random: np.random.Generator | None = None):
         def mask(like: np.ndarray) -> np.ndarray | int:
-            return (random.random(like.shape) >= dropout).astype(like.dtype) / (1 - dropout) if dropout else 1
+            return (random.random(like.shape) >= dropout) * (1 / like.dtype.type(1 - dropout)) if dropout else 1
 
         *recurrent, (self._w1, b1), (self._w2, b2) = network.layers()
         self._batch, self._layers = batch, []
@@ -200,6 +215,49 @@ class Run:
         return flatten(reversed(layers))
 
 
+def _last_states(stack: list[np.ndarray], batch: Batch) -> np.ndarray:
+    """The top layer's state after each sequence, longest first. Each step overwrites the one before."""
+    n_sequences, dtype = len(batch.last), stack[0].dtype
+    half, layers = np.array(0.5, dtype), []
+    for scaled in stack:
+        joined, cells = (_aligned((n_sequences, size), dtype) for size in scaled.shape[1:])
+        joined[:, -1], cells[:] = 1, 0
+        layers.append((scaled, joined, joined[:, -1 - cells.shape[1] : -1], cells))
+    for n, moves in batch.stretches:
+        running = [
+            (scaled, joined[:n], states[:n], cells[:n], _aligned((4, n, cells.shape[1]), dtype))
+            for scaled, joined, states, cells in layers
+        ]
+        for now, before in moves:
+            values = batch.values[now].astype(dtype)
+            for scaled, joined, state, cell, sums in running:
+                (leave, enter, forget, candidate), sigmoids, width = sums, sums[:3], values.shape[1]
+                if before:
+                    joined[:, :width] = values
+                    np.matmul(joined, scaled, sums)
+                else:
+                    np.add(np.matmul(values, scaled[:, :width], sums), scaled[:, -1:], sums)
+                np.tanh(sums, sums)
+                np.add(np.multiply(sigmoids, half, sigmoids), half, sigmoids)
+                cell *= forget
+                cell += np.multiply(enter, candidate, candidate)
+                values = np.multiply(leave, np.tanh(cell, candidate), leave)
+                state[:] = values
+    return layers[-1][2]
+
+
+def final_logits(network: Network, steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The logits after each sequence's own last step, without dropout and without keeping what a gradient needs."""
+    *recurrent, (w1, b1), (w2, b2) = network.layers()
+    stack, logits = [_by_plane(layer) for layer in recurrent], np.empty((len(lengths), len(b2)))
+    starts, order = lengths.cumsum() - lengths, np.argsort(-lengths, kind="stable")
+    for first in range(0, len(order), _SEQUENCES_AT_ONCE):
+        members = order[first : first + _SEQUENCES_AT_ONCE]
+        states = _last_states(stack, Batch(steps, starts[members], lengths[members]))
+        logits[members] = np.maximum(states @ w1.T + b1, 0) @ w2.T + b2
+    return logits
+
+
 def cross_entropy(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each sample's loss, which is 0 for a target of -1, and the gradient of that loss at its logits."""
     shifted = logits - logits.max(axis=1, keepdims=True)
@@ -223,7 +281,4 @@ class SequenceClassifier:
 
     def logits(self, steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The logits after each sequence's own last step. ``steps`` holds the sequences end to end."""
-        result = np.empty((len(lengths), len(self.classes)))
-        for members, batch in batches_by_length(steps, lengths):
-            result[members] = Run(self.network, batch).logits
-        return result
+        return final_logits(self.network, steps, lengths)

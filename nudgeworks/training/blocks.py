@@ -106,14 +106,16 @@ def evenly_dealt(rows: DataFrame, n_rows: int, task_rows: int = TASK_ROWS) -> Da
     return rows.repartition(n_cores * math.ceil(n_rows / (n_cores * task_rows)))
 
 
-def in_random_shares(rows: DataFrame, n_rows: int, share_rows: int) -> GroupedData:
+def in_random_shares(rows: DataFrame, n_rows: int, share_rows: int, task_multiple: int = 1) -> GroupedData:
     """Group rows by their ``draw`` into shares of about ``share_rows``, for trainers that average local steps.
 
     Neither the shares nor the order in which their results are added depend on the cluster or the input's partitions.
+    Where there are enough shares, the number of tasks is a multiple of ``task_multiple``.
     """
     if share_rows < 1:
         raise ValueError("A share needs at least one row")
     n_shares = max(1, round(n_rows / share_rows))
-    n_tasks = min(n_shares, max(_RESULTS_PER_MERGE, math.ceil(n_rows / BLOCK_ROWS)))
+    n_needed = max(_RESULTS_PER_MERGE, math.ceil(n_rows / BLOCK_ROWS))
+    n_tasks = min(n_shares, task_multiple * math.ceil(n_needed / task_multiple))
     dealt = rows.selectExpr("*", f"pmod(draw, {n_shares}) AS share", f"int(share % {n_tasks}) AS task")
     return dealt.repartitionById(n_tasks, "task").groupBy("task", "share")

@@ -20,6 +20,7 @@ from nudgeworks.models.lstm import (
     SequenceClassifier,
     batches_by_length,
     cross_entropy,
+    final_logits,
     layer_shapes,
     untrained,
 )
@@ -37,6 +38,8 @@ SHARE_ROWS = 1_536
 # Adam's decay rates and its guard against dividing by zero (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 _BLOCK_SAMPLES = 16_384
+# An epoch waits for its last tasks. Most core counts divide this number, so that no core idles meanwhile.
+_TASK_MULTIPLE = 48
 
 Samples = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -73,7 +76,7 @@ def fit_in_batches(
     state, n_steps, curve = _fresh_state(network), 0.0, []
     n_test = test.usable.count()
 
-    shares = in_random_shares(samples, n_train, recipe.share_rows)
+    shares = in_random_shares(samples, n_train, recipe.share_rows, _TASK_MULTIPLE)
     with (
         Blocks(shares, partial(_seeded, width=width, classes=classes)) as blocks,
         _in_ordered_batches(test, n_test, width, classes, recipe.batch_size) as measure,
@@ -212,11 +215,9 @@ def _local_epoch(
 def _weighted_totals(block: tuple[np.ndarray, Samples], network: Network) -> np.ndarray:
     """The weighted sum of the losses, the sum of the weights, and the number of correct samples."""
     weights, (steps, lengths, targets) = block
-    totals = np.zeros(3)
-    for members, batch in batches_by_length(steps, lengths):
-        logits, own, wanted = Run(network, batch).logits, weights[members], targets[members]
-        totals += own @ cross_entropy(logits, wanted)[0], own.sum(), (logits.argmax(axis=1) == wanted).sum()
-    return totals
+    logits = final_logits(network, steps, lengths)
+    loss = weights @ cross_entropy(logits, targets)[0]
+    return np.array([loss, weights.sum(), (logits.argmax(axis=1) == targets).sum()])
 
 
 def _totals(block: tuple[Samples, Samples], network: Network, with_gradient: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import to_vector
@@ -13,7 +14,7 @@ from nudgeworks.operators.ranking import with_place
 from nudgeworks.operators.relational import look_up, totals_by
 from nudgeworks.plans import evaluation, exports, preparation, scoring
 from nudgeworks.streaming.learners import newest_per_learner
-from nudgeworks.training.blocks import Blocks
+from nudgeworks.training.blocks import Blocks, in_random_shares
 from tests.support import assert_same_rows
 
 
@@ -140,3 +141,10 @@ def test_large_results_of_a_pass_are_merged_before_they_are_collected(spark, n_t
         for _ in range(2):
             np.testing.assert_array_equal(blocks.total(np.repeat, 9_000, merge=joined), np.arange(30).repeat(9_000))
     assert not merged_here
+
+
+def test_shares_fill_a_multiple_of_tasks_evenly(spark):
+    shares = in_random_shares(spark.range(960).selectExpr("id AS draw"), 960, 10, task_multiple=24)
+    with Blocks(shares, len) as blocks:
+        by_task = blocks.total(lambda n_rows: {TaskContext.get().partitionId(): [n_rows]})
+    assert by_task == {task: [10, 10] for task in range(48)}

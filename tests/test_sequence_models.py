@@ -221,3 +221,20 @@ def test_an_adam_step_needs_one_spare_vector():
 def test_scoring_sequences_holds_one_small_batch_at_a_time():
     classifier = lstm.SequenceClassifier(lstm.untrained(4, 64, 2, 4, seed=0), (0, 1, 2, 3))
     assert peak_bytes(classifier.logits, np.ones((3600, 4)), np.full(300, 12)) < 7.5e6
+
+
+def test_measuring_a_long_sequence_keeps_no_gates_of_earlier_steps():
+    network, steps, lengths = lstm.untrained(4, 64, 2, 4, seed=0), np.ones((2000, 4)), np.array([2000])
+    assert peak_bytes(lstm.SequenceClassifier(network, (0, 1, 2, 3)).logits, steps, lengths) < 2e6
+    assert peak_bytes(lstm_training._weighted_totals, (np.ones(1), (steps, lengths, np.array([0]))), network) < 2e6
+
+
+@pytest.mark.parametrize(("n_layers", "n_sequences"), [(1, 1), (2, 0), (3, 200)])
+def test_scoring_sequences_of_mixed_lengths_equals_running_each_alone(n_layers, n_sequences):
+    random, network = np.random.default_rng(0), lstm.untrained(3, 5, n_layers, 4, seed=0)
+    lengths = random.integers(1, 20, n_sequences)
+    steps = random.normal(size=(lengths.sum(), 3))
+    logits = lstm.SequenceClassifier(network, (0, 1, 2, 3)).logits(steps, lengths)
+    assert logits.shape == (n_sequences, 4)
+    for row, own in zip(logits, np.split(steps, lengths.cumsum())):
+        assert row == pytest.approx(brute_force.sequence_logits(named_layers(network), own), abs=1e-12)
