@@ -218,8 +218,8 @@ class _Run:
     def deploy(self, version: int, threshold: float) -> bool:
         notice = (self.run_id, self.model_group, self.report_json())
         runs = small_frame(self.spark, "run_id bigint, model_group string, report_json string", [notice])
-        with reports.reading_reports(self.spark):
-            decision = reports.gate(runs, reports.release_rules(threshold)).first()
+        # The evaluate stage wrote this report from a dict, so no key repeats and no session setting is needed.
+        decision = reports.gate(runs, reports.release_rules(threshold), unique_keys=True).first()
         if decision.passed:
             slot = (self.model_group, version, self.run_id, decision.accuracy)
             release.serving_table(self.spark, f"{self.output}/serving").upsert_row(slot)

@@ -28,12 +28,13 @@ def reading_reports(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, REPEATED_KEYS_SETTING, "true")
 
 
-def with_report(runs: DataFrame) -> DataFrame:
+def with_report(runs: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Add ``report``: the parsed ``report_json``, or null unless all of it is one JSON object.
 
     Of a key that is given twice the last counts. That takes a session from ``start_session``, or ``reading_reports``.
+    Any session reads reports that are known to have ``unique_keys``.
     """
-    if runs.sparkSession.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
+    if not unique_keys and runs.sparkSession.conf.get(REPEATED_KEYS_SETTING).lower() != "true":
         raise ValueError(f"Reading reports needs {REPEATED_KEYS_SETTING}=true in the session")
     # The parser stops after the first value. Listing the text with its own hash shows that nothing follows.
     listed = "try_parse_json(concat('[', report_json, ',', xxhash64(report_json), ']'))"
@@ -95,11 +96,14 @@ def release_rules(threshold: float = GATE_THRESHOLD) -> tuple[Rule, Rule]:
     return Rule("accuracy", ACCURACY_PATH, ">=", threshold), Rule("mse", MSE_PATH, "<=", threshold)
 
 
-def gate(runs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One decision per run, by the first rule whose metric it reports. A run with none does not pass."""
+def gate(runs: DataFrame, rules: Sequence[Rule], unique_keys: bool = False) -> DataFrame:
+    """One decision per run, by the first rule whose metric it reports. A run with none does not pass.
+
+    ``with_report`` explains ``unique_keys``.
+    """
     metrics = (f"{number_at(rule.path)} AS {rule.name}" for rule in rules)
     verdicts = (f"{rule.name} {rule.comparison} {sql.double(rule.threshold)}" for rule in rules)
-    measured = with_report(runs).selectExpr("run_id", "model_group", *metrics)
+    measured = with_report(runs, unique_keys).selectExpr("run_id", "model_group", *metrics)
     return measured.dropDuplicates(["run_id", "model_group"]).selectExpr(
         "*",
         f"coalesce({', '.join(verdicts)}, false) AS passed",

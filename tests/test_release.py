@@ -1,5 +1,7 @@
 """Reruns, restarts and options of the gate, the registry, deployment and the end-to-end job."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from nudgeworks.jobs import end_to_end, release
@@ -207,3 +209,20 @@ def test_a_refused_release_answers_with_the_base_model_in_a_foreign_session(spar
     with setting(spark, REPEATED_KEYS_SETTING, "false"):
         answers = end_to_end.release_and_serve(spark, source, requests, output, base, 8, threshold=1.1).collect()
     assert {answer.model_version for answer in answers} == {8} and any(answer.codes for answer in answers)
+
+
+def test_a_release_passes_its_gate_just_as_another_job_stops_reading_reports(spark, small_dir, tmp_path, monkeypatch):
+    asked = [(1, day(0), "e", "text/csv", f"{HEADER.partition(',Peer')[0]}\n9,{ROW[6:]}")]
+    requests = f"{write_data_dir(tmp_path / 'data', small_dir, score_requests=asked)}/score_requests.parquet"
+    source, gate = separable_exports(tmp_path / "in", 1), reports.gate
+
+    def gate_once_the_other_job_ends(*args, **options):
+        other_job.close()
+        return gate(*args, **options)
+
+    monkeypatch.setattr(reports, "gate", gate_once_the_other_job_ends)
+    with setting(spark, REPEATED_KEYS_SETTING, "false"), ExitStack() as other_job:
+        other_job.enter_context(reports.reading_reports(spark))
+        (answer,) = end_to_end.release_and_serve(spark, source, requests, str(tmp_path / "out")).collect()
+        assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
+    assert (answer.model_version, answer.codes, answer.accuracy) == (1, [9], 1.0)
