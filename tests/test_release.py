@@ -226,3 +226,17 @@ def test_a_release_passes_its_gate_just_as_another_job_stops_reading_reports(spa
         (answer,) = end_to_end.release_and_serve(spark, source, requests, str(tmp_path / "out")).collect()
         assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
     assert (answer.model_version, answer.codes, answer.accuracy) == (1, [9], 1.0)
+
+
+def test_a_run_never_switches_the_report_setting_of_its_session(spark, tmp_path, monkeypatch):
+    source, change, changed = separable_exports(tmp_path / "in", 1), spark.conf.set, []
+
+    def noted_change(name, value):
+        changed.append(name)
+        change(name, value)
+
+    with setting(spark, REPEATED_KEYS_SETTING, "false"):
+        monkeypatch.setattr(type(spark.conf), "set", staticmethod(noted_change))
+        outcome = end_to_end.run_end_to_end(spark, source, str(tmp_path / "out"), probability=False).first()
+        assert REPEATED_KEYS_SETTING not in changed
+    assert (outcome.accuracy, outcome.deployed) == (1.0, True)
