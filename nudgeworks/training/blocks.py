@@ -78,8 +78,10 @@ class Blocks:
 
         results = self._blocks.map(lambda block: measure(block, *arguments)).mapPartitionsWithIndex(merged)
         n_affordable = _COLLECTED_BYTES // self._result_bytes.get(measure, _COLLECTED_BYTES)
-        while (n_results := results.getNumPartitions()) > max(1, min(n_affordable, _RESULTS_PER_MERGE)):
-            groups = results.partitionBy(math.ceil(n_results / _RESULTS_PER_MERGE), lambda at: at // _RESULTS_PER_MERGE)
+        n_results = results.getNumPartitions()
+        while n_results > max(1, min(n_affordable, _RESULTS_PER_MERGE)):
+            n_results = math.ceil(n_results / _RESULTS_PER_MERGE)
+            groups = results.partitionBy(n_results, lambda at: at // _RESULTS_PER_MERGE)
             results = groups.mapPartitionsWithIndex(merged_in_order)
         total = reduce(merge, (result for _, result in results.collect()))
         self._result_bytes[measure] = len(pickle.dumps(total))

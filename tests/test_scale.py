@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import to_vector
@@ -148,3 +149,17 @@ def test_shares_fill_a_multiple_of_tasks_evenly(spark):
     with Blocks(shares, len) as blocks:
         by_task = blocks.total(lambda n_rows: {TaskContext.get().partitionId(): [n_rows]})
     assert by_task == {task: [10, 10] for task in range(48)}
+
+
+def test_a_pass_ends_even_if_merging_leaves_empty_partitions(spark, monkeypatch):
+    partition_by, asked = RDD.partitionBy, []
+
+    def with_spare_partitions(results, n_partitions, partition_of):
+        asked.append(n_partitions)
+        assert len(asked) <= 2, "The merging does not end"
+        return partition_by(results, n_partitions + 3, partition_of)
+
+    monkeypatch.setattr(RDD, "partitionBy", with_spare_partitions)
+    with Blocks(spark.range(40, numPartitions=40), lambda table: table["id"].to_pylist()) as blocks:
+        assert blocks.total(list) == list(range(40))
+    assert asked == [2, 1]
