@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from nudgeworks.domain import SEQUENCE_STEPS
 from nudgeworks.functions import sql
@@ -66,7 +67,13 @@ def newest_per_learner(steps: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _recent_steps(steps: DataFrame, length: int) -> DataFrame:
-    """A row for each learner with new steps: their last ``length`` steps as ``x``, oldest first."""
+    """A row for each learner with new steps: their last ``length`` steps as ``x``, oldest first.
+
+    Every learner gets pandas frames of their own, whose columns cost far more than the few values in them.
+    The frames are therefore read and built row by row.
+    """
+    schema = StructType.fromDDL(f"{_RECENT}, x array<array<float>>")
+    columns = pd.Index(schema.names)
 
     def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (newest_per_learner(batch, length) for batch in batches)
@@ -74,16 +81,14 @@ def _recent_steps(steps: DataFrame, length: int) -> DataFrame:
     def remember(key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         recent = list(zip(*state.get)) if state.exists else []
         for part in arrivals:
-            recent += zip(part["tick"].tolist(), part["step_id"].tolist(), (own.tolist() for own in part["readings"]))
+            recent += ((tick, step_id, own.tolist()) for _, tick, step_id, own in part.to_numpy(object).tolist())
             recent = sorted({step[:2]: step for step in recent}.values())[-length:]
         ticks, step_ids, readings = map(list, zip(*recent))
         state.update((ticks, step_ids, readings))
-        yield pd.DataFrame(
-            {"learner_id": key, "n_steps": [len(recent)], "last_step_id": step_ids[-1:], "x": [readings]}
-        )
+        row = [*key, len(recent), step_ids[-1], readings]
+        yield pd.DataFrame(np.array([row], dtype=object), columns=columns, dtype=object)
 
     # Thinning before the shuffle keeps a very active learner from flooding one task.
     timed = steps.selectExpr("learner_id", f"{sql.ticks('recorded_at')} AS tick", "step_id", "readings")
     by_learner = timed.mapInArrow(thinned, timed.schema).groupBy("learner_id")
-    schema = f"{_RECENT}, x array<array<float>>"
     return by_learner.applyInPandasWithState(remember, schema, _STATE, "update", GroupStateTimeout.NoTimeout)

@@ -1,12 +1,15 @@
 """What keeps the jobs working on large, skewed tables and on executors that come and go."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark import RDD
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import to_vector
@@ -14,7 +17,8 @@ from nudgeworks.jobs import networks
 from nudgeworks.operators.ranking import with_place
 from nudgeworks.operators.relational import look_up, totals_by
 from nudgeworks.plans import evaluation, exports, preparation, scoring
-from nudgeworks.streaming.learners import newest_per_learner
+from nudgeworks.sources.tables import ACTIVITY_STEPS
+from nudgeworks.streaming.learners import _recent_steps, newest_per_learner
 from nudgeworks.training.blocks import Blocks, in_random_shares
 from tests.support import assert_same_rows
 
@@ -82,6 +86,17 @@ def test_old_steps_are_dropped_before_they_are_gathered_by_learner():
     assert kept["step_id"].to_pylist() == [*range(988, 1000), 5]
 
 
+def test_a_learner_is_answered_without_work_per_column(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", lambda _, function, *rest: function)
+    remember = _recent_steps(ACTIVITY_STEPS.load(spark, small_dir), 2)
+    readings = list(np.arange(12, dtype=np.float32).reshape(3, 4))
+    steps = pd.DataFrame({"learner_id": 7, "tick": [30, 10, 20], "step_id": [1, 2, 3], "readings": readings})
+    monkeypatch.setattr(pd.DataFrame, "__getitem__", lambda _, name: pytest.fail(f"Made a series of {name}"))
+    (first,), (second,) = (remember((7,), [steps], Mock(exists=False)) for _ in range(2))
+    assert first.to_numpy().tolist() == [[7, 2, 1, [[8, 9, 10, 11], [0, 1, 2, 3]]]]
+    assert first.columns is second.columns and set(first.dtypes) == {np.dtype(object)}
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(300_000).selectExpr("IF(id % 10 = 0, id, -1) AS owner", "id")

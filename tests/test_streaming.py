@@ -11,7 +11,7 @@ from nudgeworks.jobs import release
 from nudgeworks.operators import timelines
 from nudgeworks.operators.hooks import Hooks
 from nudgeworks.plans import preparation_sql, streams, streams_sql
-from nudgeworks.session import small_frame
+from nudgeworks.session import setting, small_frame
 from nudgeworks.sources.classifier_store import load_classifier
 from nudgeworks.streaming import approvals, ingest, learners, monitoring, serving
 from tests import brute_force
@@ -134,6 +134,23 @@ def test_learners_keep_their_steps_across_stops(spark, awkward_dir, tmp_path):
     assert reasons == {"no_learner", "no_time", "bad_readings"}
 
 
+def test_learners_keep_exact_ids_among_copies_ties_late_steps_and_nulls(spark, small_dir, tmp_path):
+    # Made up for the test: neighbouring ids that a double cannot tell apart, and damaged steps.
+    top = 2**63 - 1
+    steps = [(top - at, top - at % 20, day(-(at % 3)), [at / 400, 0.1, -0.2, 0.3]) for at in range(300)]
+    damaged = [(1, None, day(9), [0.0] * 4), (2, top, None, [0.0] * 4), (3, top, day(9), None), (4, 7, day(9), [])]
+    data_dir = write_data_dir(tmp_path / "data", small_dir, activity_steps=steps + steps[::4] + damaged * 2)
+    model, arrivals = f"{data_dir}/net_layers.parquet", shuffled_thirds(data_dir, "activity_steps")
+    # With batches this small, a learner's steps and a task's answers both come in several parts.
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        result = run_over_arrivals(
+            tmp_path, arrivals, lambda **places: learners.classify_learners(spark, model=model, **places)
+        )
+    assert_learners_are_classified(result, data_dir)
+    set_aside = spark.read.parquet(str(tmp_path / "output/quarantine")).collect()
+    assert sorted(row.step_id for row in set_aside) == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_the_newest_model_is_near_optimal_for_all_exports(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
