Add up each file's columns in place in infer_csv_types

Symptom: On 13 MB of exports in 24,000 files, the query wrote 46 MB of shuffle and read 46 MB.
Evidence: A file's line patterns lay in different tasks, so 538,172 per-column rows (17 MB) were shuffled again to be added up; another 25 MB is the reader dealing text to the cores.
Fix: Gather the compact patterns of each file's first 1,000 lines by file before they become columns, so the last sum needs no shuffle; patterns first seen later are summed by all tasks beforehand, so a long file makes no large task.
Effect: at 1 GB of input CPU 270 -> 294 s, shuffle 0.66 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 203 -> 69 MB; at 6 GB of input CPU 926 -> 785 s, shuffle 4.03 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 956 -> 185 MB; with hot keys, at 1 GB of input CPU 297 -> 273 s, shuffle 0.66 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 203 -> 69 MB.

@@ -7,6 +7,10 @@ from nudgeworks.operators.csv_records import with_cells
 from nudgeworks.operators.relational import totals_by
 from nudgeworks.session import checkpointed
 
+_COLUMN_KEY = ("place", "column_name", "is_first_of_its_name")
+# The most lines of one file whose patterns a single task has to take apart.
+_LEADING_LINES = 1_000
+
 
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per file: whether the scan takes it, and if so its columns, good lines and malformed lines."""
@@ -88,18 +92,40 @@ def _column_counts(lines: DataFrame, *keys: str) -> DataFrame:
     kinds = f"array_join(transform(cells, cell -> {csv_text.kind('cell')}), '')"
     sound = with_cells(lines).where("row_no = 0 OR NOT is_malformed")
     lettered = sound.selectExpr("*", f"IF(row_no > 0, {kinds}, NULL) AS kinds")
-    patterns = totals_by(lettered, [*keys, "header", "kinds"], n="count(*)")
-    cells = patterns.selectExpr("*", "posexplode(header) AS (place, column_name)").selectExpr(
-        "*",
-        "substring(kinds, place + 1, 1) AS kind",
-        "array_position(header, column_name) = place + 1 AS is_first_of_its_name",
-    )
+    patterns = totals_by(lettered, [*keys, "header", "kinds"], n="count(*)", first_row="min(row_no)")
+    cells = _gathered_cells(patterns, *keys) if keys else _pattern_cells(patterns)
     return totals_by(
         cells,
-        [*keys, "place", "column_name", "is_first_of_its_name"],
+        [*keys, *_COLUMN_KEY],
         n_files="sum(IF(kind IS NULL, n, 0))",
         n_lines="sum(IF(kind IS NULL, 0, n))",
         n_filled="sum(IF(kind IN ('i', 'n', 't'), n, 0))",
         n_numbers="sum(IF(kind IN ('i', 'n'), n, 0))",
         n_integers="sum(IF(kind = 'i', n, 0))",
     )
+
+
+def _pattern_cells(patterns: DataFrame, *keys: str) -> DataFrame:
+    """A row for each column of each pattern: the ``kind`` of its cell, and the pattern's count ``n``."""
+    return patterns.selectExpr("*", "posexplode(header) AS (place, column_name)").selectExpr(
+        *keys,
+        "place",
+        "column_name",
+        "array_position(header, column_name) = place + 1 AS is_first_of_its_name",
+        "substring(kinds, place + 1, 1) AS kind",
+        "n",
+    )
+
+
+def _gathered_cells(patterns: DataFrame, *keys: str) -> DataFrame:
+    """``_pattern_cells``, partitioned by ``keys`` so that adding them up needs no further shuffle.
+
+    The patterns of a file's leading lines travel whole, which is far less than a row for each column. A long file
+    may have any number of others, so all tasks share in adding those up, and only their sums are gathered.
+    """
+    # Left to itself, Spark would size the tasks by the patterns, which are much smaller than their cells.
+    n_tasks = int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leading = patterns.where(f"first_row <= {_LEADING_LINES}").repartition(n_tasks, *keys)
+    later = _pattern_cells(patterns.where(f"first_row > {_LEADING_LINES}"), *keys)
+    sums = totals_by(later, [*keys, *_COLUMN_KEY, "kind"], n="sum(n)").repartition(n_tasks, *keys)
+    return _pattern_cells(leading, *keys).unionByName(sums)

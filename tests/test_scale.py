@@ -1,6 +1,7 @@
 """What keeps the jobs working on large, skewed tables and on executors that come and go."""
 
 import re
+from itertools import product
 from unittest.mock import Mock
 
 import numpy as np
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 
 from nudgeworks.functions.arrow import to_vector
 from nudgeworks.jobs import networks
+from nudgeworks.operators import profiling
 from nudgeworks.operators.ranking import with_place
 from nudgeworks.operators.relational import look_up, totals_by
 from nudgeworks.plans import evaluation, exports, preparation, scoring
+from nudgeworks.sources.csv_lines import read_lines
 from nudgeworks.sources.tables import ACTIVITY_STEPS
 from nudgeworks.streaming.learners import _recent_steps, newest_per_learner
 from nudgeworks.training.blocks import Blocks, in_random_shares
-from tests.support import assert_same_rows
+from tests.awkward_tables import day, write_data_dir
+from tests.support import assert_same_rows, write_files
 
 
 def plan_of(rows, capsys) -> str:
@@ -80,6 +84,36 @@ def test_the_table_is_scanned_and_scored_once(spark, small_dir, capsys, query):
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Join" not in plan
 
 
+def varied_csv() -> str:
+    """Seven columns and 16,384 lines, no two of which have the same kinds of cells."""
+    return "\n".join(map(",".join, ["abcdefg", *product(["1", "1.5", "NA", "word"], repeat=7)]))
+
+
+@pytest.mark.parametrize("source", ["tree", "export_files.parquet"])
+def test_column_types_are_parsed_once_and_added_up_where_their_file_lies(spark, small_dir, tmp_path, capsys, source):
+    texts = {"long.csv": varied_csv(), "short.csv": "a,b\n1,2\n"}
+    write_files(tmp_path / "tree", texts)
+    write_data_dir(tmp_path, small_dir, export_files=[(path, day(0), text) for path, text in texts.items()])
+    types = profiling.column_types(read_lines(spark, str(tmp_path / source)))
+    assert [row[3:] for row in sorted(types.collect())] == [("string", 4096, 4096)] * 7 + [("bigint", 0, 0)] * 2
+    plan = plan_of(types, capsys).partition("Initial Plan")[0]
+    assert plan.index("posexplode(header") < plan.index("Exchange")
+    assert plan.count("partial_count") == 1
+
+
+def test_column_types_of_short_files_are_shared_among_all_shuffle_partitions(spark, small_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "5"})
+    assert exports.infer_csv_types(spark, small_dir).rdd.getNumPartitions() == 5
+
+
+def test_the_later_patterns_of_a_long_file_are_added_up_before_they_meet(spark):
+    patterns = spark.range(1, 50_001).selectExpr(
+        "'long.csv' AS file_path", "array('a') AS header", "'i' AS kinds", "1L AS n", "id AS first_row"
+    )
+    gathered = profiling._gathered_cells(patterns, "file_path")
+    assert gathered.selectExpr("count(*)", "sum(n)").first() == (profiling._LEADING_LINES + 1, 50_000)
+
+
 def test_old_steps_are_dropped_before_they_are_gathered_by_learner():
     ticks = [*range(1000), *range(1000), 5]
     kept = newest_per_learner(pa.record_batch({"learner_id": [1] * 2000 + [2], "tick": ticks, "step_id": ticks}), 12)
